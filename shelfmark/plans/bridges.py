@@ -16,6 +16,7 @@ from shelfmark.session import run_concurrently, temporary_setting
 from shelfmark.sources.catalog import Database, scratch_database
 from shelfmark.sources.filesystem import child
 from shelfmark.sources.parquet import YEAR, write_parquet
+from shelfmark.sources.releases import require_no_release
 from shelfmark.sources.tables import read_table
 
 # A bridge holds a small part of each file of works. Wide splits keep its own files from being tiny.
@@ -106,6 +107,7 @@ def build_bridges(
     works: DataFrame, database: Database, output_root: str, bridges: Iterable[Bridge] = BRIDGES
 ) -> DataFrame:
     """Write and register bridges, also over an earlier or stopped run; return their row counts."""
+    require_no_release(works.sparkSession, output_root)
     bridges = list(bridges)
     write_bridges(works, output_root, bridges)
     register_bridges(works, database, output_root, bridges)

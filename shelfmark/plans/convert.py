@@ -25,6 +25,7 @@ from shelfmark.sources.filesystem import Location, child, require_separate
 from shelfmark.sources.parquet import YEAR, large_files, write_parquet
 from shelfmark.sources.records import is_corrupt, parse_records, record_counts
 from shelfmark.sources.registry import REGISTRY, Entity, entity_named
+from shelfmark.sources.releases import require_no_release
 from shelfmark.sources.run_log import FAILED, RUNNING, SUCCEEDED, RunLog
 from shelfmark.sources.schemas import checked_fields, declared_schema, with_found_fields
 from shelfmark.sources.snapshot import (
@@ -112,6 +113,8 @@ def convert_entity(
         raise EmptySourceError(f"{name}: {source} does not exist")
     size = folder.usage().size
     lines = read_lines(spark, source, OVERSIZED_FILE_BYTES if size > OVERSIZED_FILE_BYTES else None)
+    if not lines.inputFiles():
+        raise EmptySourceError(f"{name}: {source} holds no data file")
 
     found = _further_fields(spark, name, source, options)
     seen_a_record = options.fields == "inferred" and len(found) > 0
@@ -157,6 +160,7 @@ def convert_entities(
     """
     entity_folders(spark, source_root)
     require_separate(spark, source_root, output_root)
+    require_no_release(spark, output_root)
     run_log = run_log or RunLog.under(spark, output_root)
 
     def attempt(name: str) -> Conversion:

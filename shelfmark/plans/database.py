@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,34 +16,33 @@ from shelfmark.plans.convert import (
 from shelfmark.sources.catalog import Database
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.parquet import YEAR
-from shelfmark.sources.registry import REGISTRY, WORKS
+from shelfmark.sources.registry import REGISTRY, WORKS, Entity
+from shelfmark.sources.releases import complete_release, new_release, released_folders
 from shelfmark.sources.run_log import RunLog
-from shelfmark.sources.schemas import declared_schema
+from shelfmark.sources.schemas import WORKS_SCHEMA
 from shelfmark.sources.tables import union_all
 
 _ENTITY_TABLES = [entity.table for entity in REGISTRY]
 _BRIDGE_TABLES = [bridge.table for bridge in BRIDGES]
 
 
-def register_entities(spark: SparkSession, output_root: str, database_name: str) -> DataFrame:
-    """Register each converted folder under ``output_root`` that has no table yet.
+def register_tables(spark: SparkSession, output_root: str, database_name: str) -> DataFrame:
+    """Register each entity and bridge folder under ``output_root`` that has no table yet.
 
     Returns every such table's ``rows`` and the ``year_partitions`` that the catalog knows.
     """
     database = Database(spark, database_name)
-    root = Location(spark, output_root)
-    folders = root.folder_names()
+    folders = {name: child(output_root, name) for name in Location(spark, output_root).folder_names()}
+    folders |= released_folders(spark, output_root)
     partitions = {}
-    for entity in REGISTRY:
+    for entity in [*REGISTRY, *map(Entity, _BRIDGE_TABLES)]:
         if entity.name not in folders:
             continue
-        folder = root / entity.name
+        folder, by_year = folders[entity.name], entity.partition_by
         # A table without rows that is stored by year has no file to take the columns from.
-        no_files = entity.partition_by and not folder.folder_names()
-        schema = declared_schema(entity.name) if no_files else None
-        database.register(entity.table, str(folder), schema, entity.partition_by)
-        known = database.partition_count(entity.table) if entity.partition_by else 0
-        partitions[entity.table] = known
+        no_files = by_year and not Location(spark, folder).folder_names()
+        database.register(entity.table, folder, WORKS_SCHEMA if no_files else None, by_year)
+        partitions[entity.table] = database.partition_count(entity.table) if by_year else 0
     return (
         database.row_counts(partitions)
         .toDF("entity", "rows")
@@ -90,14 +86,12 @@ def refresh_database(
     Entities and bridges are written to a new folder under ``releases``, and only then are the
     names switched. So new fields show and vanished years go, while an entity that fails, or a
     refresh that is stopped, leaves the old table as it was. Old folders are never removed; see
-    ``unused_folders``.
+    ``releases.superseded_folders``.
     """
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    release = child(output_root, "releases", stamp)
-    run_log = RunLog.under(spark, output_root)
+    release, run_log = new_release(output_root), RunLog.under(spark, output_root)
     conversions = convert_entities(spark, source_root, release, options=options, run_log=run_log)
     database = Database(spark, database_name)
-    _publish(database, conversions, release)
+    complete_release(spark, release, _publish(database, conversions, release))
     return rows_by_table_and_year(database)
 
 
@@ -116,31 +110,16 @@ def rows_by_table_and_year(database: Database) -> DataFrame:
     return union_all([nothing, *labels]).groupBy("table_name", YEAR).agg(F.count("*").alias("rows"))
 
 
-def unused_folders(database: Database, output_root: str) -> list[str]:
-    """Table folders of earlier loads and releases that the database no longer points at."""
-    root = Location(database.spark, output_root)
-    releases = [root / "releases" / name for name in (root / "releases").folder_names()]
-    tables = {entity.name: entity.table for entity in REGISTRY}
-    tables |= {table: table for table in _BRIDGE_TABLES}
-    in_use = {name: database.folder(table) for name, table in tables.items() if database.has(table)}
-    return [
-        str(parent / name)
-        for parent in [root, *releases]
-        for name in parent.folder_names()
-        if name in in_use and not in_use[name].overlaps(parent / name)
-    ]
-
-
-def _publish(database: Database, conversions: list[Conversion], bridge_root: str) -> None:
-    """Write the bridges, then switch all names in one quick pass that moves no data."""
+def _publish(database: Database, conversions: list[Conversion], root: str) -> list[str]:
+    """Write the bridges, then switch all names in one quick pass. Returns the folders' names."""
     converted = {done.entity: done for done in conversions if done.succeeded}
-    works = None
-    if WORKS in converted:
-        works = converted[WORKS].read(database.spark)
-    elif database.has(WORKS.table):
-        works = database.table(WORKS.table)
-    if works is not None:
-        write_bridges(works, bridge_root)
-        register_bridges(works, database, bridge_root)
+    folders = [entity.name for entity in converted]
+    if WORKS in converted or database.has(WORKS.table):
+        fresh = converted.get(WORKS)
+        works = fresh.read(database.spark) if fresh else database.table(WORKS.table)
+        write_bridges(works, root)
+        register_bridges(works, database, root)
+        folders += _BRIDGE_TABLES
     for entity, done in converted.items():
         database.replace(entity.table, done.output, done.schema, entity.partition_by)
+    return folders

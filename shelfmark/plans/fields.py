@@ -87,13 +87,16 @@ def schema_drift(lines: DataFrame, stored: Mapping[str, StructType]) -> DataFram
     )
 
 
+def stored_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
+    return {name: read_table(spark, root, name).schema for name in LINKED_ENTITIES}
+
+
 def run_snapshot_fields(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_fields(read_line_tables(spark, root))
 
 
 def run_schema_drift(spark: SparkSession, root: str) -> DataFrame:
-    stored = {name: read_table(spark, root, name).schema for name in LINKED_ENTITIES}
-    return schema_drift(read_line_tables(spark, root), stored)
+    return schema_drift(read_line_tables(spark, root), stored_schemas(spark, root))
 
 
 def _count_values(records: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable
 
@@ -32,10 +31,6 @@ class Database:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._full(table))
 
-    def folder(self, table: str) -> Location:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._full(table)} AS JSON").first()[0]
-        return Location(self.spark, json.loads(details)["location"])
-
     def register(
         self,
         table: str,

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelfmark.errors import EmptySourceError
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.records import STRICT_JSON
+from shelfmark.sources.tables import union_all
 
 DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz"}
 OVERSIZED_FILE_BYTES = 1 << 30
@@ -88,6 +89,14 @@ def read_placed_lines(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def read_snapshot_lines(spark: SparkSession, source_root: str) -> DataFrame:
+    """``read_placed_lines`` of every folder of a snapshot, with its name as ``entity``."""
+    return union_all(
+        read_placed_lines(spark, child(source_root, name)).select(F.lit(name).alias("entity"), "*")
+        for name in entity_folders(spark, source_root)
+    )
+
+
 def list_data_files(spark: SparkSession, source_root: str) -> DataFrame:
     """The data files of a snapshot as ``entity, folder, file_name, bytes``. None is opened."""
     path = _below(spark, source_root, F.col("path"))

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from shelfmark.operators.literals import literal_table
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.parquet import YEAR
+from shelfmark.sources.releases import released_folders
 from shelfmark.sources.versioned import VersionedTable
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where a table lies under ``root``: at ``<name>.parquet``, or else in the folder ``<name>``."""
+    """Where a table lies under ``root``: ``<name>.parquet``, its newest release, or ``<name>``."""
     with_suffix = child(root, f"{name}.parquet")
-    return with_suffix if Location(spark, with_suffix).exists() else child(root, name)
+    if Location(spark, with_suffix).exists():
+        return with_suffix
+    return released_folders(spark, root).get(name, child(root, name))
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
