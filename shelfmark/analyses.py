@@ -10,6 +10,7 @@ from shelfmark.learning import (
     themes,
     venues,
 )
+from shelfmark.plans import changes
 from shelfmark.reports import (
     authors,
     citations,
@@ -29,10 +30,13 @@ ANALYSES = {
     "works-by-year": overview.run_works_by_year,
     "top-cited-works": overview.run_top_cited_works,
     "bridge-integrity": quality.run_bridge_integrity,
+    "stale-names": quality.run_stale_names,
     "metadata-completeness": quality.run_metadata_completeness,
     "citation-count-check": quality.run_citation_count_check,
     "duplicate-dois": duplicates.run_duplicate_dois,
     "match-preprints": duplicates.run_match_preprints,
+    "canonical-works": duplicates.run_canonical_works,
+    "work-history": changes.run_work_history,
     "author-output-by-year": authors.run_author_output_by_year,
     "author-impact": authors.run_author_impact,
     "coauthor-pairs": authors.run_coauthor_pairs,

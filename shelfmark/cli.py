@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.analyses import ANALYSES
 from shelfmark.errors import ShelfmarkError
-from shelfmark.plans import bridges, cards, convert, database, extracts, fields, serving, updates
+from shelfmark.plans import (
+    bridges,
+    cards,
+    changes,
+    convert,
+    database,
+    extracts,
+    fields,
+    serving,
+    updates,
+)
+from shelfmark.plans.audit import delivery_audit
 from shelfmark.plans.compaction import compact_years
 from shelfmark.plans.preflight import preflight
 from shelfmark.plans.quarantine import quarantine
@@ -33,7 +44,7 @@ from shelfmark.streaming import counts
 from shelfmark.streaming.arrivals import arriving_lines, arriving_works
 from shelfmark.streaming.citations import announce_citations
 from shelfmark.streaming.convert import batch_reports, convert_arrivals
-from shelfmark.streaming.current import keep_current_works
+from shelfmark.streaming.current import CurrentTable, keep_current_works
 
 log = logging.getLogger("shelfmark")
 
@@ -44,7 +55,7 @@ _ARGUMENTS: dict[str, dict] = {
     "tables": {"help": "folder of the Parquet tables"},
     "input": {"help": "folder to read"},
     "output": {"help": "folder to write"},
-    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": ", ".join(ANALYSES)},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of those listed below"},
     "statement": {"help": "Spark SQL"},
     "table": {"help": "name of the table in the database"},
     "text": {"help": "what to look for"},
@@ -91,6 +102,9 @@ def _parser() -> ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, some_failed=False)
+        if "analysis" in arguments:
+            command.formatter_class = RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{key:27}{job.__doc__}" for key, job in ANALYSES.items())
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -167,7 +181,7 @@ def _attach(spark, args):
 @_command("add-year", "year", "input", "--database")
 def _add_year(spark, args):
     """Add one year's folder to the works table by hand."""
-    Database(spark, args.database).add_year(WORKS.table, args.year, args.input)
+    return database.add_year_partition(Database(spark, args.database), args.year, args.input)
 
 
 @_command("flatten", "tables", "--database")
@@ -211,6 +225,12 @@ def _quarantine(spark, args):
     return quarantine(read_snapshot_lines(spark, args.snapshot), args.output)
 
 
+@_command("audit", "snapshot")
+def _audit(spark, args):
+    """Count the damaged, misfiled and still current records in each folder of a snapshot."""
+    return delivery_audit(read_snapshot_lines(spark, args.snapshot)).orderBy(1, 2)
+
+
 @_command("fields", "snapshot")
 def _fields(spark, args):
     """List every field of a snapshot with its type and how often it is filled."""
@@ -227,7 +247,14 @@ def _drift(spark, args):
 @_command("diff", "snapshot", "tables")
 def _diff(spark, args):
     """List the works that a snapshot adds, removes or changes."""
-    return updates.snapshot_diff(_works(spark, args), _delivery(spark, args))
+    return changes.snapshot_diff(_works(spark, args), _delivery(spark, args))
+
+
+@_command("diff-entities", "snapshot", "tables")
+def _diff_entities(spark, args):
+    """List the authors and lookup entities that a snapshot adds, removes or changes."""
+    stored = changes.referenced_entities(spark, args.tables)
+    return changes.entity_changes(stored, read_snapshot_lines(spark, args.snapshot))
 
 
 @_command("upsert", "snapshot", "tables", "output")
@@ -296,6 +323,12 @@ def _stream_current(spark, args):
     keep_current_works(_arrivals(spark, args), args.output, args.every).awaitTermination()
 
 
+@_command("current", "input")
+def _current(spark, args):
+    """Read the table that stream-current keeps."""
+    return CurrentTable(spark, args.input).read()
+
+
 @_command("stream-citations", *_STREAM)
 def _stream_citations(spark, args):
     """Append each citation once, when it is first seen."""

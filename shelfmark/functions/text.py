@@ -19,6 +19,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def words_of(text: str) -> list[str]:
+    """Like ``words``, for the text that a user searches for."""
+    return "".join(c if c.isalpha() or c.isdecimal() else " " for c in text.lower()).split()
+
+
 def folded(text: Column | str) -> Column:
     """The text in lower case and without the accents of Latin letters, composed or not."""
     unmarked = F.regexp_replace(F.lower(F.upper(text)), r"[\u0300-\u036f]", "")

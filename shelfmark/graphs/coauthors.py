@@ -25,4 +25,5 @@ def coauthor_components(works: DataFrame) -> DataFrame:
 
 
 def run_coauthor_components(spark: SparkSession, root: str) -> DataFrame:
+    """Split all authors into the groups that co-authorship connects."""
     return coauthor_components(read_table(spark, root, "works"))

@@ -41,9 +41,8 @@ def citation_communities(works: DataFrame) -> DataFrame:
 
     members = assignments.pop()
     for finer in reversed(assignments):
-        finer = finer.toDF("node", "group")
-        members = salted_join(finer, members.toDF("group", "community"), "group", at_most=graph.size)
-        members = members.drop("group")
+        finer, groups = finer.toDF("node", "group"), members.toDF("group", "community")
+        members = salted_join(finer, groups, "group", at_most=graph.size).drop("group")
     members = stage(members.join(graph.nodes, "node"))
     names = members.groupBy("community").agg(F.min("work_id").alias("community_id"))
     named = salted_join(members, names, "community", at_most=graph.size)
@@ -51,6 +50,7 @@ def citation_communities(works: DataFrame) -> DataFrame:
 
 
 def run_citation_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Group works into research communities by their citation links alone."""
     return citation_communities(read_table(spark, root, "works"))
 
 

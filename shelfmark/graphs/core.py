@@ -23,10 +23,10 @@ def citation_core(works: DataFrame, min_neighbours: int = 7) -> DataFrame:
     degrees = [F.count("*").alias(name) for name in ("core_degree", "degree")]
     members, leaving = stage_counting(links.groupBy("node").agg(*degrees), too_few)
     while leaving:
-        losses = hot.join(links, members.where(too_few), "node", "left_semi").groupBy("other").count()
+        cut = hot.join(links, members.where(too_few), "node", "left_semi")
         remaining = (
             members.where(~too_few)
-            .join(losses.toDF("node", "lost"), "node", "left")
+            .join(cut.groupBy("other").count().toDF("node", "lost"), "node", "left")
             .selectExpr("node", "core_degree - coalesce(lost, 0) AS core_degree", "degree")
         )
         members, leaving = stage_counting(remaining, too_few)
@@ -34,4 +34,5 @@ def citation_core(works: DataFrame, min_neighbours: int = 7) -> DataFrame:
 
 
 def run_citation_core(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the 7-core of the citation graph, the dense heart of the literature."""
     return citation_core(read_table(spark, root, "works"))

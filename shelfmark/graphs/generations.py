@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.graphs.network import citation_graph
 from shelfmark.operators.skew import find_hot_keys
-from shelfmark.operators.staging import stage, stage_counting
-from shelfmark.sources.tables import read_table, union_all
-
-# On very long chains, this many generations at a time are merged to keep the plan small.
-_MAX_PARTS = 16
+from shelfmark.operators.staging import StagedParts
+from shelfmark.sources.tables import read_table
 
 
 def citation_generations(works: DataFrame) -> DataFrame:
@@ -22,26 +19,28 @@ def citation_generations(works: DataFrame) -> DataFrame:
     hot = find_hot_keys(graph.edges, "cited", graph.size)
     mentions = graph.nodes.select("node").union(graph.edges.select("cited"))
     root = mentions.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
-    root, found = stage_counting(root.selectExpr("node", "bigint(NULL) AS via", "0 AS generation"))
+    root = root.selectExpr("node", "bigint(NULL) AS via", "0 AS generation")
 
-    parts, newest, generation = [root], root, 0
+    reached = StagedParts(works.sparkSession)
+    root, found = reached.add_counting(root)
+    newest, generation = root, 0
     while found:
         generation += 1
         citers = (
             hot.join(graph.edges, newest.select(F.col("node").alias("cited")), "cited", "left_semi")
             .groupBy(F.col("citing").alias("node"))
             .agg(F.min("cited").alias("via"))
-            .join(union_all(parts), "node", "left_anti")
+            .join(reached.read(), "node", "left_anti")
         )
-        newest, found = stage_counting(citers.withColumn("generation", F.lit(generation)))
-        parts = [*parts, newest] if len(parts) < _MAX_PARTS else [stage(union_all(parts)), newest]
+        newest, found = reached.add_counting(citers.withColumn("generation", F.lit(generation)))
 
-    reached = union_all(parts).join(graph.nodes, "node")
+    named = reached.read().join(graph.nodes, "node")
     root_id = graph.nodes.join(root, "node").select("work_id").scalar()
-    return hot.join(reached, graph.nodes.toDF("via_work_id", "via"), "via", "left").select(
+    return hot.join(named, graph.nodes.toDF("via_work_id", "via"), "via", "left").select(
         "work_id", root_id.alias("root_id"), "generation", "via_work_id"
     )
 
 
 def run_citation_generations(spark: SparkSession, root: str) -> DataFrame:
+    """Trace all that cites the most cited work, directly or through others."""
     return citation_generations(read_table(spark, root, "works"))

@@ -7,116 +7,102 @@ sum of weights. Citations within a year or to later years are left out, so there
 and no path is longer than the number of years.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.works import cited_ids
+from shelfmark.operators.layers import MAX_BAND_EDGES, Combine, with_inflow
 from shelfmark.operators.relations import current_with_field
-from shelfmark.operators.skew import HotKeys, find_hot_keys, salted_join
+from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage, stage_counting
-from shelfmark.operators.waves import waves
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import read_tables
 
+_FLOW = ["field_id", "earlier", "earlier_year", "later", "later_year"]
+
+_Sweep = Callable[[DataFrame, Combine], DataFrame]
+
 
-def main_paths(works: DataFrame, topics: DataFrame) -> DataFrame:
+def main_paths(
+    works: DataFrame, topics: DataFrame, max_band_edges: int = MAX_BAND_EDGES
+) -> DataFrame:
     """The current works on each field's main path, with their ``step`` from the oldest, at 1.
 
     ``paths`` counts the field's paths through the citation that leads to the work, and
-    ``path_share`` is their share of all the field's paths. Both are null at the first step.
+    ``path_share`` is their share of all the field's paths. Both are null at the first step. The
+    counts are doubles because they grow exponentially with the length of the paths.
     """
     placed = current_with_field(works, topics, "title", YEAR, cited=cited_ids())
     placed, size = stage_counting(placed.dropna(subset=["field_id", YEAR]))
-    flows = stage(_flows(placed, size))
-    hubs = find_hot_keys(flows.select("earlier").union(flows.select("later")), "earlier", size)
-
-    counts = stage(_path_counts(flows, hubs))
-    weighted = hubs.join(flows, counts.selectExpr("id AS earlier", "arriving"), "earlier")
-    weighted = hubs.join(weighted, counts.selectExpr("id AS later", "leaving"), "later")
-    weighted = stage(weighted.selectExpr("earlier AS id", "later", "arriving * leaving AS paths"))
-    origins = counts.where("is_origin").join(placed.select("id", "field_id"), "id")
-    totals = origins.groupBy("field_id").agg(F.sum("leaving").alias("all_paths"))
-
-    return (
-        _heaviest_routes(origins, weighted, hubs)
-        .join(totals, "field_id")
-        .select("field_id", "all_paths", F.posexplode("route").alias("place", "stop"))
-        .join(placed.select("id", "title", YEAR), F.col("stop.id") == F.col("id"))
-        .select(
-            "field_id",
-            (F.col("place") + 1).alias("step"),
-            F.col("id").alias("work_id"),
-            "title",
-            YEAR,
-            "stop.paths",
-            (F.col("stop.paths") / F.col("all_paths")).alias("path_share"),
-        )
+    flows, count = stage_counting(_flows(placed, size))
+    sweep = partial(with_inflow, at_most=count, max_band_edges=max_band_edges)
+
+    route = _heaviest_route(_with_path_counts(flows, sweep), sweep)
+    origins = route.where("weight_before = 0").selectExpr("earlier", "NULL", "NULL")
+    stops = route.selectExpr("later AS id", "paths", "paths / all_paths AS path_share")
+    step = F.row_number().over(Window.partitionBy("field_id").orderBy(YEAR)).alias("step")
+    return placed.join(stops.union(origins), "id").select(
+        "field_id", step, F.col("id").alias("work_id"), "title", YEAR, "paths", "path_share"
     )
 
 
 def run_main_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Find in each field the chain of citations that carries most of its paths."""
     return main_paths(*read_tables(spark, root, "works", "topics"))
 
 
 def _flows(placed: DataFrame, size: int) -> DataFrame:
     """The citations from a ``later`` to an ``earlier`` work of the same field."""
-    citations = placed.select(F.col("id").alias("later"), "field_id", YEAR, F.explode("cited"))
-    citations = citations.toDF("later", "field_id", "later_year", "earlier")
-    targets = placed.select(F.col("id").alias("earlier"), "field_id", YEAR)
+    citations = placed.select("field_id", "id", YEAR, F.explode("cited"))
+    citations = citations.toDF("field_id", "later", "later_year", "earlier")
+    targets = placed.select("field_id", "id", YEAR).toDF("field_id", "earlier", "earlier_year")
     within_field = salted_join(citations, targets, ["earlier", "field_id"], at_most=size)
-    return within_field.where(F.col(YEAR) < F.col("later_year")).select("earlier", "later")
+    return within_field.where("earlier_year < later_year").select(_FLOW)
 
 
-def _path_counts(flows: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Per work, the ways of ``arriving`` from an origin and of ``leaving`` for an end.
+def _with_path_counts(flows: DataFrame, sweep: _Sweep) -> DataFrame:
+    """Add ``paths``: the ways of arriving at the earlier work times those of leaving the later."""
+    arrived = sweep(_directed(flows, "earlier", "later", start=F.lit(1)), "sum")
+    arrived = arrived.selectExpr(*_FLOW, "inflow AS arriving")
+    left = sweep(_directed(arrived, "later", "earlier", start=F.lit(1)), "sum")
+    return left.selectExpr(*_FLOW, "arriving * inflow AS paths")
 
-    Both are counted in the same waves, one running with the flow and one against it. They are
-    doubles because they grow exponentially with the length of the paths.
-    """
-    links = flows.selectExpr("earlier AS id", "true AS forward", "later AS next").union(
-        flows.selectExpr("later", "false", "earlier")
+
+def _heaviest_route(weighted: DataFrame, sweep: _Sweep) -> DataFrame:
+    """The flows on each field's heaviest path, with the ``weight_before`` and ``all_paths``."""
+    forwards = _directed(weighted, "earlier", "later", start=F.lit(0), gain="paths")
+    weighed = sweep(forwards, "max").selectExpr(*_FLOW, "paths", "inflow AS weight_before")
+    heaviest = F.expr("struct(weight_before + paths, later_year, later, earlier)")
+    fields = weighed.groupBy("field_id").agg(
+        F.max_by("later", heaviest).alias("last_work"),
+        F.expr("sum(paths) FILTER (WHERE weight_before = 0) AS all_paths"),
     )
-    one_way_only = (
-        links.groupBy("id")
-        .agg(F.bool_and("forward").alias("forward"), F.bool_or("forward").alias("any_forward"))
-        .where("forward = any_forward")
+    best_into_each = (
+        weighed.groupBy("later")
+        .agg(F.max_by(F.struct(*weighed.columns), heaviest).alias("flow"))
+        .select("flow.*")
+        .join(stage(fields), "field_id")
     )
-
-    def advance(wave: DataFrame) -> DataFrame:
-        return (
-            hubs.join(links, wave.toDF("id", "heading", "paths"), "id")
-            .where("forward = heading AND next IS NOT NULL")
-            .groupBy("next", "forward")
-            .sum("paths")
-            .toDF("id", "forward", "paths")
-        )
-
-    start = stage(one_way_only.selectExpr("id", "forward", "1D AS paths"))
-    return (
-        waves(start, advance)
-        .groupBy("id")
-        .agg(
-            F.expr("sum(paths) FILTER (WHERE forward) AS arriving"),
-            F.expr("sum(paths) FILTER (WHERE NOT forward) AS leaving"),
-            F.expr("bool_or(forward AND wave = 0) AS is_origin"),
-        )
+    # A mark that is sent back from the last work reaches exactly the flows that lead to it.
+    mark = F.col("later") == F.col("last_work")
+    return sweep(_directed(best_into_each, "later", "earlier", mark), "max").where("inflow > 0")
+
+
+def _directed(
+    flows: DataFrame, source: str, target: str, start: Column, gain: str | None = None
+) -> DataFrame:
+    """The flows as edges for ``with_inflow``, with or against the direction of time."""
+    year = F.col(f"{target}_year").cast("bigint")
+    return flows.withColumns(
+        {
+            "graph": F.col("field_id"),
+            "source": F.col(source),
+            "target": F.col(target),
+            "layer": year if target == "later" else -year,
+            "start": start.cast("double"),
+            "gain": F.col(gain) if gain else F.lit(0.0),
+        }
     )
-
-
-def _heaviest_routes(origins: DataFrame, weighted: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Per field the heaviest ``route``. Wave k holds each work's heaviest route of k citations."""
-
-    def advance(wave: DataFrame) -> DataFrame:
-        longer = "array_append(route, named_struct('id', later, 'paths', paths)) AS route"
-        return (
-            hubs.join(weighted, wave, "id")
-            .where("later IS NOT NULL")
-            .groupBy("later", "field_id")
-            .agg(F.expr(f"max(struct(weight + paths AS weight, {longer})) AS best"))
-            .selectExpr("later AS id", "field_id", "best.*")
-        )
-
-    first_stop = "array(named_struct('id', id, 'paths', double(NULL))) AS route"
-    start = stage(origins.selectExpr("id", "field_id", "0D AS weight", first_stop))
-    heaviest = F.max(F.struct("weight", "route"))["route"]
-    return waves(start, advance).groupBy("field_id").agg(heaviest.alias("route"))

@@ -26,8 +26,9 @@ class CitationGraph:
     size: int
 
     def links(self) -> DataFrame:
-        """``node`` and ``other``, both ways round, for every two of which either cites the other."""
-        return self.edges.toDF("node", "other").union(self.edges.select("cited", "citing")).distinct()
+        """``node`` and ``other``, both ways round, wherever one of two cites the other."""
+        both_ways = "stack(2, citing, cited, cited, citing) AS (node, other)"
+        return self.edges.selectExpr(both_ways).distinct()
 
 
 def citation_graph(works: DataFrame) -> CitationGraph:

@@ -45,6 +45,7 @@ def pagerank(works: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 
 def run_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank all works by PageRank on the citation graph."""
     return pagerank(read_table(spark, root, "works"))
 
 

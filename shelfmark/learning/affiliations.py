@@ -43,6 +43,7 @@ def link_affiliations(works: DataFrame, institutions: DataFrame) -> DataFrame:
 
 
 def run_link_affiliations(spark: SparkSession, root: str) -> DataFrame:
+    """Map affiliation text to institutions, also where the supplier has not."""
     return link_affiliations(*read_tables(spark, root, "works", "institutions"))
 
 

@@ -39,9 +39,10 @@ def classify_work_field(works: DataFrame, topics: DataFrame) -> DataFrame:
     counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
     counts = counts.fit(train)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(counts.transform(labels.transform(train)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_field_id", labels=labels.labels)
+    names = IndexToString(inputCol="prediction", outputCol=columns[-1], labels=labels.labels)
     return names.transform(model.transform(counts.transform(titled))).select(columns)
 
 
 def run_classify_work_field(spark: SparkSession, root: str) -> DataFrame:
+    """Tell each work's field from its title, also for works without topics."""
     return classify_work_field(*read_tables(spark, root, "works", "topics"))

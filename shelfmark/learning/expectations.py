@@ -56,6 +56,7 @@ def predict_citation_counts(works: DataFrame) -> DataFrame:
 
 
 def run_predict_citation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Learn how many citations to expect of a work, to spot those that get more."""
     return predict_citation_counts(read_table(spark, root, "works"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import folded, words
-from shelfmark.functions.works import main_source_id, topic_ids
+from shelfmark.functions.works import main_source_id
 from shelfmark.learning.splits import is_train, split
 from shelfmark.learning.voting import learn_clues, vote
 from shelfmark.operators.skew import salted_join
@@ -12,7 +12,8 @@ from shelfmark.operators.staging import stage
 from shelfmark.operators.versions import current
 from shelfmark.sources.tables import read_tables
 
-_NAME_ALONE = "name"
+# The parts of a context are 64-bit hashes. This one is part of every context.
+_NAME_ALONE = 0
 
 
 def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
@@ -24,22 +25,14 @@ def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
     returned as the ``test`` split to show how often the answer is right.
     """
     entries = stage(_entries(works))
-    known, asking = entries.where(is_train()), entries.where(~is_train())
+    known = entries.where(is_train())
+    asking = stage(entries.where(~is_train()).withColumn("name", _plain_name("author_name")))
 
-    spellings = F.array_append(F.coalesce("display_name_alternatives", F.array()), F.col("display_name"))
-    profiles = current(authors, names=spellings).select("id", F.explode("names"))
-    names = (
-        known.select("author_id", "author_name")
-        .union(profiles)
-        .distinct()
-        .select("author_id", F.explode(_ways_to_write("author_name")).alias("name"))
-        .distinct()
-        .join(asking.select("name").distinct(), "name", "left_semi")
-    )
+    names = _names(known, authors).join(asking.select("name").distinct(), "name", "left_semi")
     contexts = known.select("author_id", F.explode("context").alias("context")).union(
         authors.select("id", F.lit(_NAME_ALONE)).distinct()
     )
-    clue = F.struct("name", "context").alias("clue")
+    clue = F.xxhash64("name", "context").alias("clue")
     examples = salted_join(contexts, names, "author_id").select(clue, "author_id", F.lit(1))
     model = learn_clues(examples.toDF("clue", "label", "sightings"))
 
@@ -50,6 +43,7 @@ def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def run_disambiguate_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Assign authorships that carry only a name to known authors."""
     return disambiguate_authors(*read_tables(spark, root, "works", "authors"))
 
 
@@ -60,20 +54,23 @@ def _entries(works: DataFrame) -> DataFrame:
         F.col("authorships.raw_affiliation_string").alias("affiliation"),
         F.col("authorships.institution_ids").alias("institutions"),
     )
+    subject = F.array_append(_parts("topic", "topics.id"), _part("source", main_source_id()))
     # The first and the last author stand for the team, which keeps a long byline linear.
-    last = F.array_size("byline") - 1
-    leads = [F.when(F.col("place") != lead, F.get("byline", lead)["author_id"]) for lead in (0, last)]
-    context = F.concat(
-        F.array(F.lit(_NAME_ALONE)),
-        _tagged("institution", F.col("entry.institutions")),
-        _tagged("affiliation", F.array(F.nullif(F.lower("entry.affiliation"), F.lit("")))),
-        _tagged("lead", F.array(*leads)),
-        _tagged("topic", F.col("topics")),
-        _tagged("source", F.array("source_id")),
+    leads = {
+        "first_id": F.try_element_at("authorships.author.id", F.lit(1)),
+        "last_id": F.try_element_at("authorships.author.id", F.lit(-1)),
+        "last_place": F.array_size("authorships.author.id") - 1,
+    }
+    of_entry = F.array(
+        F.lit(_NAME_ALONE),
+        _part("affiliation", F.lower(F.nullif("entry.affiliation", F.lit("")))),
+        _part("lead", F.expr("if(place > 0, first_id, NULL)")),
+        _part("lead", F.expr("if(place < last_place, last_id, NULL)")),
     )
+    context = F.concat(of_entry, _parts("institution", "entry.institutions"), "subject")
     return (
-        current(works, byline=byline, topics=topic_ids(), source_id=main_source_id())
-        .select("*", F.posexplode("byline").alias("place", "entry"))
+        current(works, byline=byline, subject=subject, **leads)
+        .select("id", "subject", *leads, F.posexplode("byline").alias("place", "entry"))
         .where(F.col("entry.author_name").isNotNull())
         .select(
             F.col("id").alias("work_id"),
@@ -81,23 +78,36 @@ def _entries(works: DataFrame) -> DataFrame:
             "entry.author_name",
             split("entry.author_id").alias("split"),
             "entry.author_id",
-            F.nullif(F.array_join(_name_parts("entry.author_name"), " "), F.lit("")).alias("name"),
-            F.array_distinct(context).alias("context"),
+            F.array_except(context, F.array(F.lit(None))).alias("context"),
         )
     )
 
 
-def _tagged(kind: str, values: Column) -> Column:
-    present = F.coalesce(F.array_compact(values), F.array())
-    return F.transform(present, lambda value: F.concat(F.lit(f"{kind}:"), value))
+def _names(known: DataFrame, authors: DataFrame) -> DataFrame:
+    """Each ``name`` that an author is known by: in full, and as first initial and family name."""
+    alternatives = F.coalesce("display_name_alternatives", F.array())
+    profiles = current(authors, names=F.array_append(alternatives, F.col("display_name")))
+    with_initial = F.regexp_replace("full", r"^(\S).* (\S+)$", "$1 $2")
+    return (
+        known.select("author_id", "author_name")
+        .union(profiles.select("id", F.explode("names")))
+        .distinct()
+        .withColumn("full", _plain_name("author_name"))
+        .select("author_id", F.array("full", with_initial).alias("names"))
+        .select("author_id", F.explode_outer("names").alias("name"))
+        .where(F.col("name") != "")
+        .distinct()
+    )
 
 
-def _name_parts(name: str) -> Column:
+def _plain_name(name: str) -> Column:
     """The plain words of a name, given names first even if it is written "Family, Given"."""
-    return words(F.regexp_replace(folded(name), r"^([^,]*),(.*)$", "$2 $1"))
+    return F.array_join(words(F.regexp_replace(folded(name), r"^([^,]*),(.*)$", "$2 $1")), " ")
+
+
+def _part(kind: str, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value))
 
 
-def _ways_to_write(name: str) -> Column:
-    """A name in full, and as first initial and family name."""
-    full = F.array_join(_name_parts(name), " ")
-    return F.array(full, F.regexp_replace(full, r"^(\S).* (\S+)$", "$1 $2"))
+def _parts(kind: str, values: str) -> Column:
+    return F.coalesce(F.transform(values, lambda value: _part(kind, value)), F.array())

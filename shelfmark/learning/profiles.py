@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import author_ids
 from shelfmark.operators.relations import current_with_field
-from shelfmark.operators.staging import stage_counting
+from shelfmark.operators.staging import checkpointed, stage_counting
 from shelfmark.sources.tables import read_tables
 
 # A profile is a dense vector with one number per field.
 MAX_FIELDS = 5_000
 
-_AUTHORS_PER_TASK = 500_000
+_AUTHORS_PER_TASK = 15_000
+_MAX_TASKS = 2_000
 
 
 def cluster_authors(works: DataFrame, topics: DataFrame, clusters: int = 12) -> DataFrame:
@@ -42,16 +43,17 @@ def cluster_authors(works: DataFrame, topics: DataFrame, clusters: int = 12) ->
     )
     # The starting centres depend on how the rows are laid out, so the data alone fixes the layout.
     profiles = (
-        authors.repartition(math.ceil(count / _AUTHORS_PER_TASK), "author_id")
+        authors.repartition(min(math.ceil(count / _AUTHORS_PER_TASK), _MAX_TASKS), "author_id")
         .sortWithinPartitions("author_id")
-        .select(array_to_vector(shares).alias("features"))
+        .select("author_id", "works", array_to_vector(shares).alias("features"))
+        .transform(checkpointed)
     )
     model = KMeans(k=clusters, seed=0, predictionCol="cluster").fit(profiles)
-    placed = model.transform(authors.withColumn("features", array_to_vector(shares)))
-    return placed.select("author_id", "works", "cluster")
+    return model.transform(profiles).drop("features")
 
 
 def run_cluster_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Group authors into twelve research profiles by their fields."""
     return cluster_authors(*read_tables(spark, root, "works", "topics"))
 
 

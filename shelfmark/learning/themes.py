@@ -1,5 +1,7 @@
 """Themes in the words of titles, to find subjects that the supplied topics miss."""
 
+import math
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import folded, words
 from shelfmark.operators.literals import literal_table
-from shelfmark.operators.staging import stage_counting
+from shelfmark.operators.staging import checkpointed, stage_counting
 from shelfmark.operators.versions import current
+from shelfmark.session import shuffle_tasks
 from shelfmark.sources.tables import read_table
 
 # Bounds the model that every executor holds: one number per theme and word.
@@ -21,6 +24,9 @@ _COLUMNS = (
 _WORDS_PER_THEME = 8
 # Titles are short and mostly about one thing, which a small prior expresses.
 _THEME_PRIOR = 0.05
+# An iteration learns from at least this many titles, and all iterations together from a full pass.
+_MIN_BATCH_TITLES = 4_000
+_MIN_TITLES_PER_TASK = 1_000
 
 
 def title_themes(works: DataFrame, themes: int = 20, iterations: int = 20) -> DataFrame:
@@ -39,11 +45,14 @@ def title_themes(works: DataFrame, themes: int = 20, iterations: int = 20) -> Da
 
     counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
     counts = counts.fit(titles)
-    documents = counts.transform(titles)
+    # Inference costs far more than reading a title, so the tasks are not sized by bytes.
+    tasks = min(math.ceil(count / _MIN_TITLES_PER_TASK), shuffle_tasks(spark))
+    documents = counts.transform(titles.repartition(tasks, "id").sortWithinPartitions("id"))
+    documents = checkpointed(documents.drop("words"))
     model = LDA(
         k=themes,
         maxIter=iterations,
-        subsamplingRate=0.25,
+        subsamplingRate=min(1.0, max(_MIN_BATCH_TITLES / count, 1 / iterations)),
         learningOffset=1.0,
         docConcentration=[_THEME_PRIOR],
         optimizeDocConcentration=False,
@@ -66,4 +75,5 @@ def title_themes(works: DataFrame, themes: int = 20, iterations: int = 20) -> Da
 
 
 def run_title_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Learn twenty themes from the words of titles and give each work its mix."""
     return title_themes(read_table(spark, root, "works"))

@@ -66,6 +66,7 @@ def recommend_sources(works: DataFrame, count: int = 5) -> DataFrame:
 
 
 def run_recommend_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Recommend to each author five sources that they have not published in."""
     return recommend_sources(read_table(spark, root, "works"))
 
 
@@ -74,11 +75,12 @@ def _circle_scores(
 ) -> DataFrame:
     sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
     publishing = F.col("count") + _PRIOR_AUTHORS * F.col("popularity")
+    share = publishing / (F.col("size") + _PRIOR_AUTHORS)
     return (
         salted_join(used, members, "author_id", at_most=pairs)
         .groupBy("circle", "source_id")
         .count()
         .join(popularity, "source_id")
         .join(sizes, "circle")
-        .select("circle", "source_id", (publishing / (F.col("size") + _PRIOR_AUTHORS)).alias("score"))
+        .select("circle", "source_id", share.alias("score"))
     )

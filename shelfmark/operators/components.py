@@ -1,52 +1,87 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (2020).
 
-In each pass every node picks, among itself and its neighbours, the one with the lowest hash, and
-nodes with the same pick are merged. The graph shrinks by a constant factor per pass, so even a
-chain of a million nodes needs only a few dozen, on less data each time.
+In each pass the links are shuffled by node. Every task merges what its own links connect, and names
+each such group after the member with the lowest hash. A node that several tasks have seen ties
+their groups together, and these ties are the much smaller graph of the next pass. Even a chain of a
+million nodes therefore needs only a few passes, on less data each time.
 """
 
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.skew import find_hot_keys, salted_join
-from shelfmark.operators.staging import stage, stage_counting, stage_measuring
+from shelfmark.operators.skew import salted_join
+from shelfmark.operators.staging import stage_counting, stage_measuring
+
+# Bounds the memory of a task: it merges this many Arrow batches of links at a time.
+_BATCHES_PER_MERGE = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column edge list with its component's smallest node and ``size``.
+    """Each ``node`` of a two-column edge list with its smallest ``component`` node and ``size``.
 
     A node without neighbours takes part through an edge to itself.
     """
-    edges, passes = stage(_undirected(edges)), []
+    passes, name = [], F.array_min("groups")
     while True:
-        links = edges.toDF("node", "other").union(edges.select("b", "a"))
-        picks, found = stage_measuring(_picks(links, seed=len(passes)), links=F.max("links"))
-        picks, hubs = picks.drop("links"), find_hot_keys(links, "node", found["links"] or 0)
-        passes.append((picks, hubs))
-
-        merged = hubs.join(edges, picks.toDF("a", "pick_a"), "a")
-        merged = hubs.join(merged, picks.toDF("b", "pick_b"), "b").where("pick_a != pick_b")
-        edges, remaining = stage_counting(_undirected(merged.select("pick_a", "pick_b")))
-        if not remaining:
+        sightings = _groups_within_tasks(edges, seed=len(passes))
+        nodes, found = stage_measuring(
+            sightings.groupBy("node").agg(F.collect_set("group").alias("groups")),
+            nodes=F.count("*"),
+            ties=F.count_if(F.array_size("groups") > 1),
+        )
+        passes.append((nodes.select("node", name.alias("group")), found["nodes"]))
+        if not found["ties"]:
             break
+        edges = nodes.select(name, F.explode(F.array_remove("groups", name))).distinct()
 
-    labels = passes.pop()[0].toDF("node", "label")
-    for picks, hubs in reversed(passes):
-        followed = hubs.join(picks, labels.toDF("pick", "label"), "pick", "left")
-        labels = followed.select("node", F.coalesce("label", "pick").alias("label"))
-    labels, count = stage_counting(labels)
-    components = labels.groupBy("label").agg(
+    members, count = passes.pop()
+    for finer, count in reversed(passes):
+        followed = salted_join(finer, members.toDF("group", "merged"), "group", "left", count)
+        members = followed.select("node", F.coalesce("merged", "group").alias("group"))
+    if passes:
+        members, count = stage_counting(members)
+    components = members.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return salted_join(labels, components, "label", at_most=count).drop("label")
+    return salted_join(members, components, "group", at_most=count).drop("group")
 
 
-def _picks(links: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in links.columns]
-    pick = F.min(F.least(*draws))["end"]
-    return links.groupBy("node").agg(pick.alias("pick"), F.count("*").alias("links"))
+def _groups_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """``node`` and ``group``, once for each merge that the node takes part in."""
 
+    # Nested, so that they are sent to the executors by value and these need not have this package.
+    def lowest_connected(size, node, other):
+        group = np.arange(size)
+        while (apart := node != other).any():
+            node, other = node[apart], other[apart]
+            np.minimum.at(group, np.maximum(node, other), np.minimum(node, other))
+            while not np.array_equal(above := group[group], group):
+                group = above
+            node, other = group[node], group[other]
+        return group
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    ends = edges.columns
-    return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    def merge(batches):
+        while links := list(islice(batches, _BATCHES_PER_MERGE)):
+            ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in links])
+            ends = ends.dictionary_encode()
+            draws = hash_array(ends.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+            order = np.argsort(hash_array(draws + np.uint64(seed)))
+            places = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+            nodes = ends.dictionary.take(order)
+            groups = nodes.take(lowest_connected(len(nodes), *places))
+            yield pa.record_batch({"node": nodes, "group": groups})
+
+    kind = edges.dtypes[0][1]
+    return (
+        edges.toDF("a", "b")
+        .selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        # Rebalancing cuts the links of a hub into several tasks.
+        .hint("rebalance", "node")
+        .sortWithinPartitions("node")
+        .mapInArrow(merge, f"node {kind}, group {kind}")
+    )

@@ -26,6 +26,15 @@ def current_citations(works: DataFrame, *columns: str, **derived: Column) -> Dat
     return rows.withColumn("cited", F.explode("cited"))
 
 
+def citations_received(citations: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of citations per ``cited`` id and further columns, ready to join to works.
+
+    Counting first makes a much cited work a single row. The counts are never broadcast: Spark
+    estimates their size as if no list had been exploded, which is far too low.
+    """
+    return citations.groupBy("cited", *by).count().hint("merge")
+
+
 def listed_citations(works: DataFrame) -> DataFrame:
     """``citing`` and another ``cited`` id, once for every version of the work that lists it."""
     known = works.where(F.col("id").isNotNull())

@@ -125,7 +125,8 @@ def _gather(members: DataFrame) -> DataFrame:
     return (
         salted_join(members, tokens, "token", at_most=found["count"] or 0)
         .groupBy("set")
-        .agg(F.count("*").alias("size"), mask_of("number").alias("mask"), rare_first.alias("tokens"))
+        .agg(F.count("*"), mask_of("number"), rare_first)
+        .toDF("set", "size", "mask", "tokens")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.literals import literal_table
+from shelfmark.session import shuffle_tasks
 
 HOT_KEY_ROWS_SETTING = "spark.shelfmark.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -52,7 +53,7 @@ class HotKeys:
         return joined.drop("_salt")
 
     def dealt(self, rows: DataFrame, on: Keys, salt: str = "_salt") -> DataFrame:
-        """Give each row one of its key's salts, by content, so that a retried task does the same."""
+        """Give each row one of its key's salts, by content, so a retried task does the same."""
         if not self.parts:
             return rows.withColumn(salt, F.lit(0))
         part = F.when(F.col("_parts") > 1, F.pmod(F.hash(*rows.columns), "_parts")).otherwise(0)
@@ -111,7 +112,9 @@ def salted_join(
     return find_hot_keys(many, on, at_most).join(many, few, on, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Keys, at_most: int | None = None) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Keys, at_most: int | None = None
+) -> DataFrame:
     """An inner join in which both sides may have many rows per key, though ``at_most`` so many.
 
     The pairs of a crowded key are cut into square tiles that different tasks work through.
@@ -126,8 +129,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, at_most: int | None
     left = columns.copied(rows.dealt(left, keys, "_row"), keys, "_column")
     right = rows.copied(columns.dealt(right, keys, "_column"), keys, "_row")
     # A fixed number of tasks: going by bytes, Spark would put the tiles back together.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, *tile).join(right, tile).drop("_row", "_column")
+    return left.repartition(shuffle_tasks(spark), *tile).join(right, tile).drop("_row", "_column")
 
 
 def _names(on: Keys) -> list[str]:

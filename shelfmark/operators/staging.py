@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.errors import ShelfmarkError
 from shelfmark.sources.filesystem import TemporaryFolder, child
@@ -56,11 +57,41 @@ def stage_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
 
 def stage_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like ``stage``, and count the rows (those that meet ``where``) in the same pass."""
-    count = F.count("*") if where is None else F.count_if(where)
-    staged, measured = stage_measuring(rows, count=count)
+    staged, measured = stage_measuring(rows, count=_count(where))
     return staged, measured["count"]
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for models that need the partitions and the order within them kept."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+class StagedParts:
+    """A staged table that grows part by part, and is read in one scan however many there are."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = scratch_path(spark, "parts")
+        self._schema: StructType | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` as a further part, and return that part alone."""
+        self._schema = rows.schema
+        return _write_and_read(rows, child(self._path, uuid.uuid4().hex))
+
+    def add_counting(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Like ``add``, and count the rows (those that meet ``where``) in the same pass."""
+        observation = Observation()
+        return self.add(rows.observe(observation, _count(where))), observation.get["count"]
+
+    def read(self) -> DataFrame:
+        """All parts that have been added so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Stage ``rows`` for the length of a block, as a job must that runs for weeks."""
@@ -69,6 +100,10 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, child(folder, "stage"))
 
 
+def _count(where: Column | None) -> Column:
+    return (F.count("*") if where is None else F.count_if(where)).alias("count")
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

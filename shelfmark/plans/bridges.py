@@ -115,30 +115,37 @@ def build_bridges(
 
 
 def run_build_bridges(spark: SparkSession, root: str) -> DataFrame:
+    """Build all six bridge tables in a scratch database and count their rows."""
     return build_bridges(read_table(spark, root, "works"), *scratch_database(spark))
 
 
 def run_flatten_authorships(spark: SparkSession, root: str) -> DataFrame:
+    """Build and return the bridge of who wrote what."""
     return _built_table(spark, root, AUTHORSHIPS)
 
 
 def run_flatten_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Build and return the bridge of where works are published or hosted."""
     return _built_table(spark, root, LOCATIONS)
 
 
 def run_flatten_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Build and return the bridge between works and their scored topics."""
     return _built_table(spark, root, TOPICS)
 
 
 def run_flatten_concepts(spark: SparkSession, root: str) -> DataFrame:
+    """Build and return the bridge between works and their scored concepts."""
     return _built_table(spark, root, CONCEPTS)
 
 
 def run_flatten_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Build and return the citation graph as edges from citing to cited work."""
     return _built_table(spark, root, CITATIONS)
 
 
 def run_flatten_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Build and return the bridge between works and the grants that paid for them."""
     return _built_table(spark, root, GRANTS)
 
 

@@ -21,21 +21,15 @@ from shelfmark.operators.literals import literal_table
 from shelfmark.plans.quarantine import quarantine
 from shelfmark.plans.status import latest_runs
 from shelfmark.session import run_concurrently
-from shelfmark.sources.filesystem import Location, child, require_separate
+from shelfmark.sources.filesystem import child, require_separate
 from shelfmark.sources.parquet import YEAR, large_files, write_parquet
 from shelfmark.sources.records import is_corrupt, parse_records, record_counts
 from shelfmark.sources.registry import REGISTRY, Entity, entity_named
 from shelfmark.sources.releases import require_no_release
 from shelfmark.sources.run_log import FAILED, RUNNING, SUCCEEDED, RunLog
 from shelfmark.sources.schemas import checked_fields, declared_schema, with_found_fields
-from shelfmark.sources.snapshot import (
-    OVERSIZED_FILE_BYTES,
-    entity_folders,
-    infer_schema,
-    read_lines,
-    read_placed_lines,
-)
-from shelfmark.sources.tables import count_rows
+from shelfmark.sources.snapshot import DataFiles, entity_folders, read_placed_lines
+from shelfmark.sources.tables import count_rows, read_table, union_all
 
 log = logging.getLogger(__name__)
 
@@ -108,22 +102,19 @@ def convert_entity(
     """
     entity = entity_named(name)
     require_separate(spark, source, output)
-    folder = Location(spark, source)
-    if not folder.exists():
-        raise EmptySourceError(f"{name}: {source} does not exist")
-    size = folder.usage().size
-    lines = read_lines(spark, source, OVERSIZED_FILE_BYTES if size > OVERSIZED_FILE_BYTES else None)
+    files = DataFiles(spark, source)
+    lines = files.lines()
     if not lines.inputFiles():
-        raise EmptySourceError(f"{name}: {source} holds no data file")
+        raise EmptySourceError(f"{source} holds no data file")
 
-    found = _further_fields(spark, name, source, options)
+    found = _further_fields(spark, name, files, options)
     seen_a_record = options.fields == "inferred" and len(found) > 0
     if not seen_a_record and lines.isEmpty():
-        raise EmptySourceError(f"{name}: {source} holds no record")
+        raise EmptySourceError(f"{source} holds no record")
     schema = with_found_fields(declared_schema(name), found)
     parsed = parse_records(lines, schema, checked_fields(name)).drop("line")
     if options.on_corrupt == "fail" and not parsed.where(is_corrupt()).isEmpty():
-        raise CorruptRecordsError(f"{name}: {source} holds corrupt records")
+        raise CorruptRecordsError(f"{source} holds corrupt records")
 
     keep_corrupt = options.on_corrupt != "quarantine"
     if entity.partition_by:
@@ -131,8 +122,8 @@ def convert_entity(
             by_year = parsed.withColumn(YEAR, F.col("record")[YEAR]).hint("rebalance", YEAR)
             written, counts = _write_counting(by_year, output, YEAR, keep_corrupt)
     else:
-        files = max(entity.files, math.ceil(size / _MAX_SOURCE_BYTES_PER_FILE))
-        written, counts = _write_counting(parsed.repartition(files), output, None, keep_corrupt)
+        tasks = max(entity.files, math.ceil(files.size / _MAX_SOURCE_BYTES_PER_FILE))
+        written, counts = _write_counting(parsed.repartition(tasks), output, None, keep_corrupt)
 
     log.info("%s: %d records read, with %s fields", name, counts["records"], options.fields)
     if counts["corrupt"]:
@@ -201,6 +192,17 @@ def conversion_report(spark: SparkSession, conversions: list[Conversion]) -> Dat
     return outcomes.join(written, "entity", "left")
 
 
+def converted_names(spark: SparkSession, conversions: list[Conversion]) -> DataFrame:
+    """``entity``, ``id`` and ``display_name`` of every row that the conversions wrote."""
+    names = [
+        done.read(spark).select(F.lit(done.entity.name).alias("entity"), "id", "display_name")
+        for done in conversions
+        if done.succeeded
+    ]
+    nothing = literal_table(spark, [], "entity string, id string, display_name string")
+    return union_all([nothing, *names])
+
+
 def resume_conversion(
     spark: SparkSession,
     source_root: str,
@@ -233,12 +235,12 @@ def resume_conversion(
 
 
 def _further_fields(
-    spark: SparkSession, name: str, source: str, options: ConversionOptions
+    spark: SparkSession, name: str, files: DataFiles, options: ConversionOptions
 ) -> StructType:
     if options.fields == "inferred":
-        return infer_schema(spark, source)
+        return files.infer_schema()
     if options.fields == "pinned":
-        return spark.read.parquet(child(options.pinned_root, name)).schema
+        return read_table(spark, options.pinned_root, name).schema
     return StructType()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.literals import literal_table
+from shelfmark.operators.staging import stage
 from shelfmark.plans.bridges import BRIDGES, register_bridges, write_bridges
 from shelfmark.plans.convert import (
     DEFAULT_OPTIONS,
@@ -31,8 +32,8 @@ def register_tables(spark: SparkSession, output_root: str, database_name: str) -
 
     Returns every such table's ``rows`` and the ``year_partitions`` that the catalog knows.
     """
-    database = Database(spark, database_name)
-    folders = {name: child(output_root, name) for name in Location(spark, output_root).folder_names()}
+    database, root = Database(spark, database_name), Location(spark, output_root)
+    folders = {name: child(root, name) for name in root.folder_names()}
     folders |= released_folders(spark, output_root)
     partitions = {}
     for entity in [*REGISTRY, *map(Entity, _BRIDGE_TABLES)]:
@@ -53,6 +54,22 @@ def register_tables(spark: SparkSession, output_root: str, database_name: str) -
     )
 
 
+def add_year_partition(database: Database, year: int, folder: str) -> DataFrame:
+    """Make one year's folder visible in works by hand, for when discovering all partitions fails.
+
+    Returns each year's ``rows_before`` and ``rows_after``, counted through the table.
+    """
+    before = stage(database.table(WORKS.table).groupBy(YEAR).count())
+    database.add_year(WORKS.table, year, folder)
+    after = database.table(WORKS.table).groupBy(YEAR).count()
+    return (
+        before.selectExpr(YEAR, "count AS rows_before", "0 AS rows_after")
+        .union(after.selectExpr(YEAR, "0", "count"))
+        .groupBy(YEAR)
+        .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
+    )
+
+
 def load_snapshot(
     spark: SparkSession,
     source_root: str,

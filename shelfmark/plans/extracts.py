@@ -60,6 +60,7 @@ def extract_domains(
 
 
 def run_extract_domains(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write one self-contained extract per subject domain and count what each holds."""
     tables = read_tables(spark, root, "works", "authors", "institutions", "sources", "topics")
     return extract_domains(*tables, output or scratch_path(spark, "extracts"))
 

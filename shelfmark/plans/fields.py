@@ -66,7 +66,8 @@ def schema_drift(lines: DataFrame, stored: Mapping[str, StructType]) -> DataFram
         for field in schema
         for path, kind in _paths(field.name, field.dataType)
     ]
-    old = literal_table(lines.sparkSession, columns, "entity string, path string, stored_type string")
+    spark = lines.sparkSession
+    old = literal_table(spark, columns, "entity string, path string, stored_type string")
     new = snapshot_fields(lines.where(F.col("entity").isin(list(stored))))
     change = (
         F.when(F.col("stored_type").isNull(), "new")
@@ -92,10 +93,12 @@ def stored_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
 
 
 def run_snapshot_fields(spark: SparkSession, root: str) -> DataFrame:
+    """List every field of a snapshot with its type and how often it is filled."""
     return snapshot_fields(read_line_tables(spark, root))
 
 
 def run_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """List the fields that the next snapshot adds, drops or retypes."""
     return schema_drift(read_line_tables(spark, root), stored_schemas(spark, root))
 
 
@@ -108,14 +111,10 @@ def _count_values(records: DataFrame) -> DataFrame:
     kinds = {dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double"}
     kinds |= {str: "string", type(None): None}
 
-    def reject(constant):
-        raise ValueError(constant)
-
     def objects(lines):
-        decode = json.JSONDecoder(parse_constant=reject).decode
         for line in lines:
             with suppress(ValueError, RecursionError):
-                if isinstance(value := decode(line), dict):
+                if isinstance(value := json.loads(line), dict):
                     yield value
 
     def values_by_path(roots):

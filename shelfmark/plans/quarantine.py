@@ -38,4 +38,5 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Set the corrupt lines of a snapshot aside, with their place and the reason."""
     return quarantine(read_line_tables(spark, root), output or scratch_path(spark, "quarantine"))

@@ -97,6 +97,7 @@ def run_most_cited_statement(
 
 
 def run_export_authorships(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Export who wrote what as CSV, and return it as it is read back."""
     output = output or scratch_path(spark, "authorships-csv")
     return export_authorships(read_table(spark, root, "works"), output)
 

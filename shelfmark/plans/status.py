@@ -34,4 +34,5 @@ def job_status(runs: DataFrame) -> DataFrame:
 
 
 def run_job_status(spark: SparkSession, root: str) -> DataFrame:
+    """Show the latest conversion of every entity in the table ``job_runs``."""
     return job_status(read_table(spark, root, "job_runs"))

@@ -14,12 +14,11 @@ from shelfmark.operators.staging import scratch_path, stage
 from shelfmark.operators.versions import current, latest_rows, newer_rows
 from shelfmark.sources.parquet import YEAR, read_back, write_partitioned
 from shelfmark.sources.records import parse_records
-from shelfmark.sources.schemas import WORKS_SCHEMA
+from shelfmark.sources.schemas import works_fields
 from shelfmark.sources.snapshot import only_records
 from shelfmark.sources.tables import read_table, read_tables
 from shelfmark.sources.versioned import VersionedTable
 
-COMPARED_FIELDS = ("cited_by_count", "publication_year", "referenced_works", "title")
 EDGE_BUCKETS = 16
 
 _PLACE = ("folder", "file_name", "line_no")
@@ -27,7 +26,7 @@ _SUMMARY = ("updated_date", "title", YEAR, "cited_by_count")
 _EDGE = ["citing_work_id", "cited_work_id"]
 
 
-def delivered_works(lines: DataFrame, schema: StructType = WORKS_SCHEMA) -> DataFrame:
+def delivered_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """The latest record of each id in a delivery. Of equally late ones, the last line wins."""
     records = parse_records(only_records(lines), schema).select(
         "record.*", F.struct(*_PLACE).alias("_place")
@@ -51,32 +50,6 @@ def store_latest_versions(works: DataFrame, output: str) -> DataFrame:
     return read_back(latest, output).select("id", *_SUMMARY).join(history, "id")
 
 
-def snapshot_diff(works: DataFrame, lines: DataFrame) -> DataFrame:
-    """The works that a delivery has ``added``, ``removed`` or ``changed``, and in which fields."""
-    compared = F.struct(*COMPARED_FIELDS)
-    old = current(works, old=compared)
-    new = delivered_works(lines, _fields(*COMPARED_FIELDS)).select("id", compared.alias("new"))
-    change = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .otherwise("changed")
-    )
-    differing = [
-        F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in COMPARED_FIELDS
-    ]
-    return (
-        old.join(new, "id", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            "id",
-            change.alias("change"),
-            F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_fields"),
-            F.col("old.cited_by_count").alias("old_cited_by_count"),
-            F.col("new.cited_by_count").alias("new_cited_by_count"),
-        )
-    )
-
-
 def upsert_works(
     table: VersionedTable, lines: DataFrame, loaded: DataFrame | None = None
 ) -> DataFrame:
@@ -88,7 +61,7 @@ def upsert_works(
     if not table.exists() and loaded is None:
         raise ValueError(f"{table.location} has no version yet, so the loaded works are needed")
     stored = table.read() if table.exists() else loaded
-    winners = stage(newer_rows(delivered_works(lines, stored.schema), stored, YEAR))
+    winners = stage(newer_rows(delivered_records(lines, stored.schema), stored, YEAR))
     is_new = F.col("replaces").isNull()
 
     if table.exists():
@@ -115,7 +88,7 @@ def update_citation_edges(
         table.replace(edges, "bucket", buckets=buckets)
     stored, buckets = table.read(), table.version.notes["buckets"]
 
-    delivered = delivered_works(lines, _fields("referenced_works"))
+    delivered = delivered_records(lines, works_fields("referenced_works"))
     renewed = stage(newer_rows(delivered, works).select("id", "referenced_works"))
     before = stored.join(renewed, F.col("citing_work_id") == F.col("id"), "left_semi")
     changes = stage(
@@ -136,14 +109,11 @@ def update_citation_edges(
 
 
 def run_latest_versions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store one current row per work, and say how many rows and versions it replaces."""
     output = output or scratch_path(spark, "current-works")
     return store_latest_versions(read_table(spark, root, "works"), output)
 
 
-def run_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_diff(*read_tables(spark, root, "works", "raw_works"))
-
-
 def run_upsert_works(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Merge ``raw_works`` into ``works`` and show every stored work with what happened to it."""
     works, lines = read_tables(spark, root, "works", "raw_works")
@@ -156,15 +126,11 @@ def run_upsert_works(spark: SparkSession, root: str, output: str | None = None)
 def run_update_citation_edges(
     spark: SparkSession, root: str, output: str | None = None
 ) -> DataFrame:
+    """Apply ``raw_works`` to the stored citation edges and list the edges that changed."""
     table = VersionedTable(spark, output or scratch_path(spark, "citation-edges"))
     return update_citation_edges(table, *read_tables(spark, root, "works", "raw_works"))
 
 
-def _fields(*names: str) -> StructType:
-    """Part of the works schema, so that the parser skips the rest of each line."""
-    return StructType([WORKS_SCHEMA[name] for name in ("id", "updated_date", *names)])
-
-
 def _edges(works: DataFrame, buckets: int) -> DataFrame:
     return works.select(
         F.col("id").alias("citing_work_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import affiliations, author_ids, stated_citations
 from shelfmark.operators.pairs import frequent_pairs
-from shelfmark.operators.relations import current_citations
+from shelfmark.operators.relations import citations_received, current_citations
 from shelfmark.operators.staging import stage
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
@@ -86,12 +86,9 @@ def author_self_citations(works: DataFrame) -> DataFrame:
     joined, so a much cited work or a prolific author is a single row.
     """
     citations = current_citations(works, authors=author_ids())
-    received = citations.groupBy("cited").agg(F.count("*").alias("citations"))
-    received_from = (
-        citations.select("cited", F.explode("authors").alias("author_id"))
-        .groupBy("cited", "author_id")
-        .agg(F.count("*").alias("own"))
-    )
+    by_author = citations.select("cited", F.explode("authors").alias("author_id"))
+    received = citations_received(citations).toDF("cited", "citations")
+    received_from = citations_received(by_author, "author_id").toDF("cited", "author_id", "own")
     return (
         current(works, authors=author_ids())
         .withColumnRenamed("id", "cited")
@@ -138,20 +135,25 @@ def author_moves(works: DataFrame, institutions: DataFrame) -> DataFrame:
 
 
 def run_author_output_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Count each author's works per year, in all and as first author."""
     return author_output_by_year(*read_tables(spark, root, "works", "authors"))
 
 
 def run_author_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Give every author's output, citations, h-index and active years."""
     return author_impact(read_table(spark, root, "works"))
 
 
 def run_coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Build the weighted network of authors who wrote together more than once."""
     return coauthor_pairs(read_table(spark, root, "works"))
 
 
 def run_author_self_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Measure how many of each author's citations come from their own works."""
     return author_self_citations(read_table(spark, root, "works"))
 
 
 def run_author_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Trace the moves of authors between institutions."""
     return author_moves(*read_tables(spark, root, "works", "institutions"))

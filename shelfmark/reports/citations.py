@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import cited_ids
 from shelfmark.operators.ranking import with_standing
-from shelfmark.operators.relations import current_citations, current_with_field
+from shelfmark.operators.relations import citations_received, current_citations, current_with_field
 from shelfmark.operators.skew import find_hot_keys
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
@@ -14,7 +14,7 @@ from shelfmark.sources.tables import read_table, read_tables
 
 def citations_by_year(works: DataFrame) -> DataFrame:
     """Each work's citations per citing year, with its ``age`` then and the total so far."""
-    received = current_citations(works, YEAR).dropna().groupBy("cited", YEAR).count()
+    received = citations_received(current_citations(works, YEAR).dropna(), YEAR)
     so_far = F.sum("citations").over(Window.partitionBy("work_id").orderBy("citing_year"))
     return (
         received.toDF("work_id", "citing_year", "citations")
@@ -40,9 +40,9 @@ def field_citation_flows(works: DataFrame, topics: DataFrame) -> DataFrame:
         current_with_field(works, topics, YEAR, cited=cited_ids())
         .where(has_field)
         .select(F.explode("cited"), "field_id", YEAR)
-        .toDF("id", "citing_field_id", "citing_year")
-        .groupBy("id", "citing_field_id", "citing_year")
-        .count()
+        .toDF("cited", "citing_field_id", "citing_year")
+        .transform(citations_received, "citing_field_id", "citing_year")
+        .withColumnRenamed("cited", "id")
     )
     age = F.col("citing_year").cast("bigint") - F.col(YEAR)
     share = F.col("citations") / F.sum("citations").over(Window.partitionBy("citing_field_id"))
@@ -55,7 +55,8 @@ def field_citation_flows(works: DataFrame, topics: DataFrame) -> DataFrame:
             F.sum("count").alias("citations"),
             F.percentile("age", 0.5, F.col("count")).alias("median_age"),
         )
-        .select("citing_field_id", "cited_field_id", "citations", share.alias("share"), "median_age")
+        .withColumn("share", share)
+        .select("citing_field_id", "cited_field_id", "citations", "share", "median_age")
     )
 
 
@@ -95,16 +96,20 @@ def retracted_work_citers(works: DataFrame) -> DataFrame:
 
 
 def run_citations_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Give every work its citations per year and in total so far."""
     return citations_by_year(read_table(spark, root, "works"))
 
 
 def run_field_citation_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Measure how much each field cites each other one, and how far back."""
     return field_citation_flows(*read_tables(spark, root, "works", "topics"))
 
 
 def run_normalized_citation_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Rate each work's citations against works of its field, year and type."""
     return normalized_citation_impact(*read_tables(spark, root, "works", "topics"))
 
 
 def run_retracted_work_citers(spark: SparkSession, root: str) -> DataFrame:
+    """Flag the works that rest on retracted ones."""
     return retracted_work_citers(read_table(spark, root, "works"))

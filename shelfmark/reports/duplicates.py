@@ -2,11 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import clean_doi, words
-from shelfmark.functions.works import author_ids
+from shelfmark.functions.works import author_ids, stated_citations
+from shelfmark.operators.components import connected_components
 from shelfmark.operators.similarity import best_matches
 from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage, stage_counting
@@ -18,11 +19,10 @@ def duplicate_dois(works: DataFrame) -> DataFrame:
     """The current works that share a DOI, each with the most cited of them as the one to keep."""
     with_doi = current(works, "cited_by_count", clean_doi=clean_doi("doi"))
     with_doi, count = stage_counting(with_doi.where(F.col("clean_doi").isNotNull()))
-    cited = F.col("cited_by_count")
-    preference = F.struct(cited.isNull(), F.bitwise_not(cited), "id")
+    keep = F.min_by("id", _most_cited_first())
     shared = (
         with_doi.groupBy("clean_doi")
-        .agg(F.count("*").alias("group_size"), F.min_by("id", preference).alias("keep_work_id"))
+        .agg(F.count("*").alias("group_size"), keep.alias("keep_work_id"))
         .where(F.col("group_size") > 1)
     )
     carriers = with_doi.select(F.col("id").alias("work_id"), "clean_doi")
@@ -47,9 +47,42 @@ def match_preprints(works: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     return matches.toDF("preprint_id", "article_id", "similarity")
 
 
+def canonical_works(works: DataFrame) -> DataFrame:
+    """For each work that has a double, the one id under which their research should be counted.
+
+    Works belong together if a chain of shared DOIs and preprint matches ties them. The canonical
+    one is the most cited that is no preprint, and ``group_citations`` are those of all of them.
+    """
+    same_doi = duplicate_dois(works).select("work_id", "keep_work_id")
+    groups = connected_components(same_doi.union(match_preprints(works).drop("similarity")))
+    members = groups.toDF("id", "component", "group_size")
+    members, count = stage_counting(members.join(current(works, "type", "cited_by_count"), "id"))
+    preference = F.struct(F.col("type").eqNullSafe("preprint"), _most_cited_first())
+    chosen = members.groupBy("component").agg(
+        F.min_by("id", preference).alias("canonical_work_id"),
+        F.sum(stated_citations()).alias("group_citations"),
+    )
+    return salted_join(members, chosen, "component", at_most=count).select(
+        F.col("id").alias("work_id"), "canonical_work_id", "group_size", "group_citations"
+    )
+
+
 def run_duplicate_dois(spark: SparkSession, root: str) -> DataFrame:
+    """Find different works that carry the same DOI, and the one to keep."""
     return duplicate_dois(read_table(spark, root, "works"))
 
 
 def run_match_preprints(spark: SparkSession, root: str) -> DataFrame:
+    """Link each preprint to the article that it was published as."""
     return match_preprints(read_table(spark, root, "works"))
+
+
+def run_canonical_works(spark: SparkSession, root: str) -> DataFrame:
+    """Map works with a shared DOI, and published preprints, to one id each."""
+    return canonical_works(read_table(spark, root, "works"))
+
+
+def _most_cited_first() -> Column:
+    """An ascending order: by falling citation count, null last, and then by id."""
+    cited = F.col("cited_by_count")
+    return F.struct(cited.isNull(), F.bitwise_not(cited), "id")

@@ -70,12 +70,15 @@ def most_referenced(works: DataFrame, one_in: int = 5_000) -> DataFrame:
 
 
 def run_authors_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate how many different authors publish on each topic."""
     return authors_per_topic(read_table(spark, root, "works"))
 
 
 def run_citation_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate each year's median, top-tenth and top-hundredth citation counts."""
     return citation_quantiles(read_table(spark, root, "works"))
 
 
 def run_most_referenced(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate which works dominate the citation edges."""
     return most_referenced(read_table(spark, root, "works"))

@@ -134,16 +134,20 @@ def funder_portfolio(works: DataFrame, funders: DataFrame) -> DataFrame:
 
 
 def run_institution_output(spark: SparkSession, root: str) -> DataFrame:
+    """Rank institutions per year by their works, counted whole and in fractions."""
     return institution_output(*read_tables(spark, root, "works", "institutions"))
 
 
 def run_institution_family_output(spark: SparkSession, root: str) -> DataFrame:
+    """Credit each institution with the works and authors of the units below it."""
     return institution_family_output(*read_tables(spark, root, "works", "institutions"))
 
 
 def run_country_collaboration(spark: SparkSession, root: str) -> DataFrame:
+    """Count the works that each two countries wrote together."""
     return country_collaboration(*read_tables(spark, root, "works", "institutions"))
 
 
 def run_funder_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise what each funder's grants have produced."""
     return funder_portfolio(*read_tables(spark, root, "works", "funders"))

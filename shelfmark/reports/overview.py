@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.works import stated_citations
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import read_table, read_tables
 
@@ -23,6 +24,15 @@ def works_by_year(works: DataFrame, years: int = 20) -> DataFrame:
     return works.groupBy(YEAR).count().orderBy(F.desc_nulls_last(YEAR)).limit(years)
 
 
+def year_totals(works: DataFrame) -> DataFrame:
+    """Per publication year its ``rows``, those ``with_id`` and their ``citations``."""
+    return works.groupBy(YEAR).agg(
+        F.count("*").alias("rows"),
+        F.count("id").alias("with_id"),
+        F.sum(stated_citations()).alias("citations"),
+    )
+
+
 def works_of_year(works: DataFrame, year: int) -> DataFrame:
     """The rows of one publication year. Of a table stored by year, only that folder is read."""
     return works.where(F.col(YEAR) == year).select("id", "title", YEAR, "cited_by_count")
@@ -39,16 +49,20 @@ def top_cited_works(works: DataFrame, above: int = 1000, rows: int = 100) -> Dat
 
 
 def run_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Count all works and all authors, the first check after a load."""
     return totals(*read_tables(spark, root, "works", "authors"))
 
 
 def run_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Show five works with all their columns."""
     return preview(read_table(spark, root, "works"))
 
 
 def run_works_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Count the works of the 20 latest publication years."""
     return works_by_year(read_table(spark, root, "works"))
 
 
 def run_top_cited_works(spark: SparkSession, root: str) -> DataFrame:
+    """List the 100 most cited works among those with over 1,000 citations."""
     return top_cited_works(read_table(spark, root, "works"))

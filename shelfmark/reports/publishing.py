@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import main_source_id
 from shelfmark.operators.hierarchy import final_owners
-from shelfmark.operators.relations import current_citations
+from shelfmark.operators.relations import citations_received, current_citations
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import read_tables
 
 
 def open_access_by_year(works: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per year the works that are free to read, have a free PDF, or are free only in repositories."""
+    """Per year the works that are free to read, with a free PDF, or free only in repositories."""
     locations = F.arrays_zip(
         F.col("locations.is_oa").alias("is_oa"),
         F.col("locations.source.id").alias("source_id"),
@@ -49,7 +49,7 @@ def open_access_by_year(works: DataFrame, sources: DataFrame) -> DataFrame:
 
 def source_two_year_impact(works: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source and year, that year's mean citations to its works of the two years before."""
-    received = current_citations(works, YEAR).groupBy("cited", YEAR).count()
+    received = citations_received(current_citations(works, YEAR), YEAR)
     following_years = F.array(F.try_add(YEAR, F.lit(1)), F.try_add(YEAR, F.lit(2)))
     return (
         current(works, YEAR, source_id=main_source_id())
@@ -90,12 +90,15 @@ def publisher_group_shares(
 
 
 def run_open_access_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Track the share of works that are free to read."""
     return open_access_by_year(*read_tables(spark, root, "works", "sources"))
 
 
 def run_source_two_year_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Give each source's mean citations to its works of the two years before."""
     return source_two_year_impact(*read_tables(spark, root, "works", "sources"))
 
 
 def run_publisher_group_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Measure the yearly market share of each publishing group."""
     return publisher_group_shares(*read_tables(spark, root, "works", "sources", "publishers"))

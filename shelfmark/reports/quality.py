@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import has_text
 from shelfmark.operators.literals import literal_table
-from shelfmark.operators.relations import current_citations
+from shelfmark.operators.relations import citations_received, current_citations
 from shelfmark.operators.versions import current
 from shelfmark.plans import bridges
 from shelfmark.sources.parquet import YEAR
@@ -59,6 +59,32 @@ def bridge_integrity(entities: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def stale_names(entities: Mapping[str, DataFrame]) -> DataFrame:
+    """The names in the bridges that differ from their entity's current one, with their ``rows``.
+
+    A bridge carries the name that the work's record gave. Grouping by it splits these entities.
+    """
+    mentions, names = [], []
+    for entity, (bridge, column) in _FOREIGN_KEYS.items():
+        name_leaf = bridge.leaves.get(column.replace("_id", "_name"))
+        if name_leaf is None:
+            continue
+        table, rows = F.lit(bridge.table), entities[entity]
+        listed = F.inline(F.arrays_zip(bridge.leaves[column], name_leaf))
+        mentions.append(entities["works"].select(table, listed).toDF("tbl", "id", "listed_name"))
+        if "updated_date" in rows.columns:
+            rows = current(rows, "display_name")
+        names.append(rows.select(table, "id", "display_name").toDF("tbl", "id", "current_name"))
+    return (
+        union_all(mentions)
+        .groupBy("tbl", "id", "listed_name")
+        .agg(F.count("*").alias("rows"))
+        .join(union_all(names).dropna(), ["tbl", "id"])
+        .where(~F.col("listed_name").eqNullSafe(F.col("current_name")))
+        .select("tbl", "id", "listed_name", "current_name", "rows")
+    )
+
+
 def metadata_completeness(works: DataFrame) -> DataFrame:
     """Per publication year, the number of rows in which each main field is filled."""
 
@@ -81,7 +107,7 @@ def metadata_completeness(works: DataFrame) -> DataFrame:
 
 def citation_count_check(works: DataFrame) -> DataFrame:
     """Each current work's ``stated`` count, the citations ``observed`` here, and the ``gap``."""
-    received = current_citations(works).groupBy(F.col("cited").alias("id")).count()
+    received = citations_received(current_citations(works)).withColumnRenamed("cited", "id")
     observed = F.coalesce("count", F.lit(0))
     return (
         current(works, stated=F.col("cited_by_count"))
@@ -96,12 +122,20 @@ def citation_count_check(works: DataFrame) -> DataFrame:
 
 
 def run_bridge_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Count the rows of each bridge that fail to join to their entity table."""
     return bridge_integrity({name: read_table(spark, root, name) for name in _FOREIGN_KEYS})
 
 
+def run_stale_names(spark: SparkSession, root: str) -> DataFrame:
+    """List the names in the bridges that their entity no longer goes by."""
+    return stale_names({name: read_table(spark, root, name) for name in _FOREIGN_KEYS})
+
+
 def run_metadata_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Measure per year how often the main fields of works are filled."""
     return metadata_completeness(read_table(spark, root, "works"))
 
 
 def run_citation_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each work's stated citation count with the citations in the table."""
     return citation_count_check(read_table(spark, root, "works"))

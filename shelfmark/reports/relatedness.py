@@ -80,12 +80,15 @@ def disruption_scores(works: DataFrame) -> DataFrame:
 
 
 def run_cocitation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Find pairs of works that are often cited together."""
     return cocitation_pairs(read_table(spark, root, "works"))
 
 
 def run_bibliographic_coupling(spark: SparkSession, root: str) -> DataFrame:
+    """Find related works by the overlap of their reference lists."""
     return bibliographic_coupling(read_table(spark, root, "works"))
 
 
 def run_disruption_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score whether a work displaces its sources or is cited along with them."""
     return disruption_scores(read_table(spark, root, "works"))

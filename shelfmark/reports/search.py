@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import words
+from shelfmark.functions.text import words, words_of
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import read_table
@@ -36,7 +36,7 @@ def ranked_title_search(works: DataFrame, terms: Sequence[str], rows: int = 100)
 
     Titles are reduced to a length and term counts as they are read; only hits keep their text.
     """
-    terms = list(dict.fromkeys(term.lower() for term in terms))
+    terms = list(dict.fromkeys(words_of(" ".join(terms))))
     if not terms:
         raise ValueError("There is nothing to search for")
     counts = {
@@ -65,18 +65,21 @@ def ranked_title_search(works: DataFrame, terms: Sequence[str], rows: int = 100)
 
 
 def run_title_search(spark: SparkSession, root: str, phrase: str = EXAMPLE_PHRASE) -> DataFrame:
+    """Show up to five works whose title holds a phrase exactly."""
     return title_search(read_table(spark, root, "works"), phrase)
 
 
 def run_title_search_any_case(
     spark: SparkSession, root: str, phrase: str = EXAMPLE_PHRASE
 ) -> DataFrame:
+    """Find all works whose title holds a phrase in any case."""
     return title_search_any_case(read_table(spark, root, "works"), phrase)
 
 
 def run_ranked_title_search(
     spark: SparkSession, root: str, terms: Sequence[str] = EXAMPLE_TERMS
 ) -> DataFrame:
+    """Find the 100 works whose titles fit some words best."""
     return ranked_title_search(read_table(spark, root, "works"), terms)
 
 

@@ -116,20 +116,25 @@ def concept_rollup(works: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def run_topic_hierarchy_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count works and citations at every level of the subject hierarchy."""
     return topic_hierarchy_counts(*read_tables(spark, root, "works", "topics"))
 
 
 def run_topic_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Show how each topic grows from year to year."""
     return topic_growth(read_table(spark, root, "works"))
 
 
 def run_top_works_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """List the ten most cited works of every topic."""
     return top_works_per_topic(read_table(spark, root, "works"))
 
 
 def run_concept_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Find concepts that are tagged together, and how far above chance."""
     return concept_cooccurrence(read_table(spark, root, "works"))
 
 
 def run_concept_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Count the works under each concept, through narrower ones at any depth."""
     return concept_rollup(*read_tables(spark, root, "works", "concepts"))

@@ -27,6 +27,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# For many small jobs on one machine, where compiling and allocating outweigh the data.
+SMALL_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 _SETTINGS_LOCK = threading.Lock()
 _OVERRIDDEN: dict[tuple[SparkSession, str], list[str | None]] = {}
 
@@ -36,8 +48,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. A default applies only where cluster and caller set nothing."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Start or join a session. A default applies only where cluster and caller set nothing.
+
+    Spark's web page stays off unless ``settings`` turn it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
@@ -45,6 +61,11 @@ def build_session(
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to spread a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block.

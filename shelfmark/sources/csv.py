@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.parquet import require_not_read_from
+from shelfmark.sources.parquet import require_replaceable
 
 _DIALECT = {
     "header": "true",
@@ -25,7 +25,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one file per task, replacing an earlier export at ``path``."""
-    require_not_read_from(rows, path)
+    require_replaceable(rows, path)
     rows.write.options(nullValue="", emptyValue='""', **_DIALECT).csv(path, mode="overwrite")
 
 

@@ -40,6 +40,10 @@ class Location:
         mine, theirs = child(self, ""), child(other, "")
         return mine.startswith(theirs) or theirs.startswith(mine)
 
+    def names(self) -> list[str]:
+        """Names of all that is directly inside, sorted; of a file, its own name."""
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
     def folder_names(self) -> list[str]:
         """Names of the folders directly inside, sorted; none if this folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())

@@ -20,7 +20,7 @@ _SHUFFLED_BYTES_PER_FILE = "384m"
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``rows`` as they are partitioned, replacing any earlier output at ``path``."""
-    require_not_read_from(rows, path)
+    require_replaceable(rows, path, partition_by)
     rows.write.option("partitionOverwriteMode", "static").parquet(
         path, mode="overwrite", partitionBy=partition_by, compression="snappy"
     )
@@ -52,9 +52,19 @@ def partition_folder(column: str, value: object) -> str:
     return f"{column}={NULL_PARTITION if value is None else value}"
 
 
-def require_not_read_from(rows: DataFrame, path: str) -> None:
-    """Refuse to replace files that ``rows`` come from: Spark would delete before it reads."""
-    target = urlsplit(child(Location(rows.sparkSession, path), ""), allow_fragments=False)
+def require_replaceable(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Refuse to overwrite anything but an earlier, perhaps unfinished, output of Spark.
+
+    Nor may it hold files that ``rows`` come from, as Spark would delete them before it reads.
+    """
+    folder = Location(rows.sparkSession, path)
+    if not folder.exists():
+        return
+    own = ("part-", ".part-", "_", "._", ".spark-staging", f"{partition_by or YEAR}=")
+    foreign = [name for name in folder.names() if not name.startswith(own)]
+    if foreign:
+        raise ValueError(f"The output {path} holds {foreign[0]}, which no earlier run has written")
+    target = urlsplit(child(folder, ""), allow_fragments=False)
     for file in map(urlsplit, rows.inputFiles()):
         if file[:2] == target[:2] and child(unquote(file.path), "").startswith(target.path):
             raise ValueError(f"The output {path} holds files that it is made from")

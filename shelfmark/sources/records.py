@@ -26,7 +26,8 @@ MISTYPED = "mistyped"
 # Some other declared field does. That is worth a warning, but the record is not corrupt.
 DRIFTED = "drifted"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON, plus the NaN and Infinity that many writers emit: one such score costs no record.
+JSON_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def parse_records(lines: DataFrame, schema: StructType, checked: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +85,7 @@ def _parse_line(schema: StructType) -> Column:
         .add("whole", BooleanType())
         .add("complaint", StringType())
     )
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "complaint", **STRICT_JSON}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "complaint", **JSON_DIALECT}
     return F.from_json(envelope, envelope_schema, options)
 
 

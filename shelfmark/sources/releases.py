@@ -33,7 +33,8 @@ def released_folders(spark: SparkSession, root: str) -> dict[str, str]:
     for release in releases.folder_names():
         completed = releases / release / _COMPLETED
         if completed.exists():
-            paths |= {name: child(releases, release, name) for name in completed.read_text().split()}
+            names = completed.read_text().split()
+            paths |= {name: child(releases, release, name) for name in names}
     return paths
 
 
@@ -50,6 +51,7 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     releases = first_load / _RELEASES
     superseded = [child(first_load, name) for name in first_load.folder_names() if name in current]
     for release in releases.folder_names():
-        paths = {name: child(releases, release, name) for name in (releases / release).folder_names()}
-        superseded += [path for name, path in paths.items() if path < current.get(name, "")]
+        for name in (releases / release).folder_names():
+            if (path := child(releases, release, name)) < current.get(name, ""):
+                superseded.append(path)
     return superseded

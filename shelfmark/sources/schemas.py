@@ -13,12 +13,16 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
+# A nested object with more different keys than this is stored as a map.
+MAX_OBJECT_FIELDS = 500
+
 _TEXT = StringType()
 
 
@@ -88,6 +92,11 @@ def declared_schema(entity: str) -> StructType:
     return _DECLARED.get(entity, _named())
 
 
+def works_fields(*names: str) -> StructType:
+    """``id``, ``updated_date`` and the named fields of works; the parser skips all others."""
+    return StructType([WORKS_SCHEMA[name] for name in ("id", "updated_date", *names)])
+
+
 def checked_fields(entity: str) -> tuple[str, ...]:
     """The fields in which a value of the wrong type makes the record corrupt."""
     return WORKS_CHECKED_FIELDS if entity == "works" else ()
@@ -107,6 +116,23 @@ def with_found_fields(declared: DataType, found: DataType | None) -> DataType:
     return declared
 
 
+def with_open_objects_as_maps(schema: StructType) -> StructType:
+    """Make a map of each object whose keys are data, such as an index of an abstract's words.
+
+    Inference gives such an object one field per key ever seen. The map's values are JSON text.
+    """
+
+    def closed(kind: DataType) -> DataType:
+        if isinstance(kind, ArrayType):
+            return ArrayType(closed(kind.elementType))
+        if not isinstance(kind, StructType):
+            return kind
+        is_open = len(kind) > MAX_OBJECT_FIELDS
+        return MapType(_TEXT, _TEXT) if is_open else with_open_objects_as_maps(kind)
+
+    return StructType([StructField(field.name, closed(field.dataType)) for field in schema])
+
+
 def unique_names(names: list[str]) -> list[str]:
     """Tell apart names that are equal but for case: ``id, Id`` becomes ``id, Id_2``."""
     original = {name.lower() for name in names}

@@ -6,22 +6,89 @@ whose names start with ``.`` or ``_`` are hidden.
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.errors import EmptySourceError
+from shelfmark.operators.staging import scratch_path
 from shelfmark.sources.filesystem import Location, child
-from shelfmark.sources.records import STRICT_JSON
+from shelfmark.sources.records import JSON_DIALECT
+from shelfmark.sources.schemas import with_open_objects_as_maps
 from shelfmark.sources.tables import union_all
 
 DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz"}
-OVERSIZED_FILE_BYTES = 1 << 30
+# A file of up to this size is never worth cutting into pieces.
+SMALL_FILE_BYTES = 16 << 20
 
+_LINES_PER_PIECE = 10_000
 _UNPARSED = "_unparsed_line"
 
 
+class DataFiles:
+    """The data files of one entity, ready to be read by all cores.
+
+    Gzip cannot be split, so one task has to inflate a whole file. A file that holds over twice a
+    core's share of the entity is therefore first cut into pieces in the shared folder, which
+    leaves the far dearer inference and parsing to many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, small_bytes: int = SMALL_FILE_BYTES):
+        folder = Location(spark, source)
+        if not folder.exists():
+            raise EmptySourceError(f"{source} does not exist")
+        self.size = folder.usage().size
+        self._spark, self._paths, self._options = spark, [source], DATA_FILES
+        if self.size > small_bytes:
+            fair_share = self.size // spark.sparkContext.defaultParallelism
+            self._cut_files_over(max(small_bytes, 2 * fair_share))
+
+    def lines(self) -> DataFrame:
+        """The records, as a column ``line``."""
+        return self._reader(self._spark).text(self._paths).toDF("line").where(is_not_blank())
+
+    def infer_schema(self) -> StructType:
+        """Every field of every record. This reads all files once."""
+        try:
+            return self._inferred(self._spark)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return StructType()
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+        # Some keys differ only in case. Other jobs may be using the session, so it is left alone.
+        case_sensitive = self._spark.newSession()
+        case_sensitive.conf.set("spark.sql.caseSensitive", "true")
+        return self._inferred(case_sensitive)
+
+    def _inferred(self, spark: SparkSession) -> StructType:
+        reader = self._reader(spark).options(columnNameOfCorruptRecord=_UNPARSED, **JSON_DIALECT)
+        fields = [field for field in reader.json(self._paths).schema if field.name != _UNPARSED]
+        return with_open_objects_as_maps(StructType(fields))
+
+    def _cut_files_over(self, size: int) -> None:
+        listing = self._reader(self._spark).load(self._paths, "binaryFile")
+        if listing.where(F.col("length") > size).select("path").isEmpty():
+            return
+        pieces = scratch_path(self._spark, "pieces")
+        text = self._reader(self._spark).text(self._paths)
+        writer = text.where(F.col("_metadata.file_size") > size).write
+        writer.option("maxRecordsPerFile", _LINES_PER_PIECE).text(pieces, compression="snappy")
+        # Only paths are collected, which is no more than Spark's own list of the files.
+        uncut = listing.where(F.col("length") <= size).select("path").collect()
+        self._paths = [pieces, *(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in uncut)]
+        self._options = {"recursiveFileLookup": "true"}
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.options(**self._options)
+
+
 def entity_folders(spark: SparkSession, source_root: str) -> list[str]:
     """Names of the folders in a snapshot. It is an error if there is none."""
     root = Location(spark, source_root)
@@ -42,30 +109,11 @@ def only_records(placed_lines: DataFrame) -> DataFrame:
     return placed_lines.where(F.col("file_name").endswith(".gz") & is_not_blank())
 
 
-def read_lines(
-    spark: SparkSession, source: str, oversized_bytes: int | None = OVERSIZED_FILE_BYTES
-) -> DataFrame:
-    """The records of one entity, as a column ``line``.
-
-    Gzip cannot be split, so one task has to inflate a whole file. The lines of an oversized file
-    are dealt out right away, which leaves the far dearer parsing to many tasks.
-    """
-    files = spark.read.options(**DATA_FILES).text(source)
-    if oversized_bytes is not None:
-        oversized = F.col("_metadata.file_size") > oversized_bytes
-        files = files.where(~oversized).union(files.where(oversized).hint("rebalance"))
-    return files.toDF("line").where(is_not_blank())
-
-
 def read_placed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every line of an entity's data files as ``folder, file_name, line_no, line``."""
 
     # Nested, so that it is sent to the executors by value and they need not import this package.
     def number_lines(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         open_file, lines_read = None, 0
         for batch in batches:
             runs = pc.run_end_encode(batch["path"])
@@ -110,26 +158,6 @@ def list_data_files(spark: SparkSession, source_root: str) -> DataFrame:
     )
 
 
-def infer_schema(spark: SparkSession, source: str) -> StructType:
-    """Every field of every record of one entity. This reads all its files once."""
-    try:
-        return _inferred(spark, source)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return StructType()
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-    # Some keys differ only in case. Other jobs may be using the session, so it is left as it is.
-    case_sensitive = spark.newSession()
-    case_sensitive.conf.set("spark.sql.caseSensitive", "true")
-    return _inferred(case_sensitive, source)
-
-
-def _inferred(spark: SparkSession, source: str) -> StructType:
-    reader = spark.read.options(columnNameOfCorruptRecord=_UNPARSED, **DATA_FILES, **STRICT_JSON)
-    return StructType([field for field in reader.json(source).schema if field.name != _UNPARSED])
-
-
 def _below(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(child(Location(spark, root), "")) + 1))
 

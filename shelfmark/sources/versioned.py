@@ -5,7 +5,7 @@ the folders making up the table. A job that stops half way leaves the last versi
 partitions that a change does not touch are not rewritten. There is one writer at a time.
 
     <path>/_versions/00000002.json
-    <path>/written=3f9c.../publication_year=2024/part-....parquet
+    <path>/written=v2-3f9c.../publication_year=2024/part-....parquet
 """
 
 from __future__ import annotations
@@ -61,26 +61,28 @@ class VersionedTable:
         rows: DataFrame,
         partition_by: str | None = None,
         only: Iterable[object] | None = None,
+        rebalance: bool = True,
         **notes: Any,
     ) -> None:
         """Make ``rows`` the content of the table, or ``only`` of the partitions with these values.
 
-        ``notes`` are published in the same step, for instance the last batch that was applied.
+        Without ``rebalance`` the rows are not shuffled into large files, which suits a table that
+        is soon rewritten. ``notes``, such as the last batch applied, are published with it.
         """
-        written = f"written={uuid.uuid4().hex}"
+        number = self.version.number + 1
+        written = f"written=v{number}-{uuid.uuid4().hex}"
         target = self.location / written
         if partition_by is None:
             write_parquet(rows, str(target))
             folders = [written]
         else:
-            write_partitioned(rows, str(target), partition_by)
+            (write_partitioned if rebalance else write_parquet)(rows, str(target), partition_by)
             folders = [child(written, name) for name in target.folder_names()]
         if only is not None:
             replaced = {partition_folder(partition_by, value) for value in only}
             if not replaced.issuperset(map(_partition, folders)):
                 raise ValueError("Some rows lie outside the partitions that they are to replace")
             folders += [old for old in self.version.folders if _partition(old) not in replaced]
-        number = self.version.number + 1
         version = Version(number, rows.schema.jsonValue(), partition_by, sorted(folders), notes)
         self._versions.create_file(f"{number:08d}.json", json.dumps(asdict(version)))
         self.version = version

@@ -45,14 +45,19 @@ class CurrentTable:
         """Let each changed row take the place of the stored one with its id."""
         table, rows = self._table, changes.drop("replaces")
         if not table.exists():
-            table.replace(rows.withColumn(_LAYER, F.lit(_BASE)), _LAYER)
+            self._write(rows, _BASE)
             return
         written = table.version.notes.get("written", 0) + table.partition_bytes(_RECENT)
         if written < table.partition_bytes(_BASE):
-            recent = _overlaid(self._layer(_RECENT), rows).withColumn(_LAYER, F.lit(_RECENT))
-            table.replace(recent, _LAYER, only=[_RECENT], written=written)
+            self._write(_overlaid(self._layer(_RECENT), rows), _RECENT, written)
         else:
-            table.replace(_overlaid(self.read(), rows).withColumn(_LAYER, F.lit(_BASE)), _LAYER)
+            self._write(_overlaid(self.read(), rows), _BASE)
+
+    def _write(self, rows: DataFrame, layer: str, written: int = 0) -> None:
+        """Replace the recent layer, or both layers by a new base."""
+        only = [_RECENT] if layer == _RECENT else None
+        rows = rows.withColumn(_LAYER, F.lit(layer))
+        self._table.replace(rows, _LAYER, only, rebalance=False, written=written)
 
     def _layer(self, name: str) -> DataFrame:
         return self._table.read().where(F.col(_LAYER) == name).drop(_LAYER)
