@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -82,7 +82,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = args.run(build_session(f"shelfmark {args.command}"), args)
+        spark = build_session(f"shelfmark {args.command}", settings=dict(args.conf))
+        result = args.run(spark, args)
         if result is not None and args.save:
             (write_csv if args.csv else write_parquet)(result, args.save)
         elif result is not None:
@@ -98,6 +99,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="store the whole result instead")
     parser.add_argument("--csv", action="store_true", help="store it as CSV, not as Parquet")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -110,6 +114,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         _COMMANDS[name] = run, arguments

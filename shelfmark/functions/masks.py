@@ -8,19 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bit_of(element: str) -> Column:
+    """The mask of a set that holds just this element."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(element), 64))
+
+
 def mask_of(element: str) -> Column:
     """An aggregate that gives the mask of a group's elements."""
-    return F.bit_or(_bit(element))
+    return F.bit_or(bit_of(element))
 
 
-def may_hold(mask: Column | str, element: str) -> Column:
-    return F.bit_get(mask, F.pmod(F.hash(element), 64)) == 1
+def may_hold(mask: str, element: str) -> Column:
+    """False only if the set certainly lacks the element."""
+    return F.col(mask).bitwiseAND(bit_of(element)) != 0
 
 
 def least_difference(mask: str, other_mask: str) -> Column:
     """A lower bound on the number of elements that only one of two sets has."""
     return F.bit_count(F.col(mask).bitwiseXOR(F.col(other_mask)))
-
-
-def _bit(element: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(element), 64))

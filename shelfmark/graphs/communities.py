@@ -103,10 +103,15 @@ class _Level:
         placed = salted_join(placed, volumes, "community", at_most=self.size)
         gain = f"weight - degree / {self.total} * (volume - if(is_own, degree, 0))"
         rests = f"pmod(hash(node), {_RESTS_ONCE_IN}) = {sweep % _RESTS_ONCE_IN}"
+        offers = self.hubs.join(choices.where(f"node = other OR NOT {rests}"), placed, "other")
+        offers = offers.withColumn("is_own", F.expr("node = other")).drop("other")
+        # All offers to a node meet in one task, which passes on the best. A hub gets several tasks.
+        task = ["node", "part"] if self.hubs.parts else ["node"]
         return (
-            self.hubs.join(choices.where(f"node = other OR NOT {rests}"), placed, "other")
-            .groupBy("node", "degree", "community", "volume")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(node = other) AS is_own"))
+            self.hubs.dealt(offers, "node", "part", by="community")
+            .repartition(*task)
+            .groupBy(*task, "degree", "community", "volume")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
             .groupBy("node", "degree")
             .agg(F.expr(f"max_by(community, ({gain}, is_own, -community)) AS community"))
         )

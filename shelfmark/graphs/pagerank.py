@@ -22,8 +22,8 @@ def pagerank(works: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     graph = citation_graph(works)
     # The list of a work that cites very many is cut into several rows.
     hot = find_hot_keys(graph.edges, "citing", graph.size)
-    lists = hot.dealt(graph.edges, "citing", "part").groupBy("citing", "part")
-    lists = lists.agg(F.collect_list("cited").alias("cited"))
+    lists = hot.dealt(graph.edges, "citing", "part").repartition("citing", "part")
+    lists = lists.groupBy("citing", "part").agg(F.collect_list("cited").alias("cited"))
     shares = graph.edges.groupBy("citing").agg((damping / F.count("*")).alias("share"))
     outlets = stage(hot.join(lists, shares, "citing").withColumnRenamed("citing", "node"))
 

@@ -1,73 +1,63 @@
-"""Themes in the words of titles, to find subjects that the supplied topics miss."""
+"""Themes in the words of titles, to find subjects that the supplied topics miss.
 
-import math
+The model is a mixture of unigrams (Nigam et al., 2000): a title is taken to draw all its words from
+one theme, which suits texts this short far better than a theme for each word. It is fitted by
+expectation maximisation. In a pass, every task weighs its titles against the themes and adds up how
+often each theme used each word; only these sums are shuffled.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import folded, words
 from shelfmark.operators.literals import literal_table
-from shelfmark.operators.staging import checkpointed, stage_counting
+from shelfmark.operators.staging import stage_counting
 from shelfmark.operators.versions import current
-from shelfmark.session import shuffle_tasks
 from shelfmark.sources.tables import read_table
 
-# Bounds the model that every executor holds: one number per theme and word.
+# Bounds the model that is collected and sent to the tasks: one number per theme and word.
 VOCABULARY_SIZE = 1 << 16
 
 _COLUMNS = (
     "work_id string, theme int, theme_share double, theme_words array<string>, mix array<double>"
 )
 _WORDS_PER_THEME = 8
-# Titles are short and mostly about one thing, which a small prior expresses.
-_THEME_PRIOR = 0.05
-# An iteration learns from at least this many titles, and all iterations together from a full pass.
-_MIN_BATCH_TITLES = 4_000
-_MIN_TITLES_PER_TASK = 1_000
+# How much of the general word frequencies is blended into each theme, in the first and the last
+# pass. Starting high keeps the themes from locking onto their random beginnings.
+_SMOOTHING = (0.7, 0.3)
 
 
-def title_themes(works: DataFrame, themes: int = 20, iterations: int = 20) -> DataFrame:
-    """Each current work's ``mix`` of themes, learned by online latent Dirichlet allocation.
+def title_themes(works: DataFrame, themes: int = 20, passes: int = 16) -> DataFrame:
+    """Each current work's ``mix``: for every theme, the chance that its title belongs to it.
 
     ``theme`` numbers its strongest theme from 0, ``theme_share`` is that theme's part of the mix
-    and ``theme_words`` are the theme's most likely words. Works whose titles hold nothing but stop
+    and ``theme_words`` are the theme's most telling words. Works whose titles hold nothing but stop
     words get no row.
     """
     spark = works.sparkSession
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    titles = remover.transform(current(works, all_words=words(folded("title"))).dropna())
-    titles, count = stage_counting(titles.where(F.array_size("words") > 0).select("id", "words"))
+    titles, count = stage_counting(_titles(works))
     if not count:
         return literal_table(spark, [], _COLUMNS)
 
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    counts = counts.fit(titles)
-    # Inference costs far more than reading a title, so the tasks are not sized by bytes.
-    tasks = min(math.ceil(count / _MIN_TITLES_PER_TASK), shuffle_tasks(spark))
-    documents = counts.transform(titles.repartition(tasks, "id").sortWithinPartitions("id"))
-    documents = checkpointed(documents.drop("words"))
-    model = LDA(
-        k=themes,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(_MIN_BATCH_TITLES / count, 1 / iterations)),
-        learningOffset=1.0,
-        docConcentration=[_THEME_PRIOR],
-        optimizeDocConcentration=False,
-        seed=0,
-    ).fit(documents)
-
-    vocabulary = counts.vocabulary
-    labels = [
-        (theme.topic, [vocabulary[index] for index in theme.termIndices])
-        for theme in model.describeTopics(_WORDS_PER_THEME).collect()
-    ]
+    vocabulary, general = _commonest_words(titles)
+    counts = general * np.random.default_rng(0).exponential(size=(themes, len(general)))
+    for smoothing in np.linspace(*_SMOOTHING, passes):
+        blended = smoothing * general + (1 - smoothing) * _shares(counts)
+        counts = _word_counts(titles, _weigher(vocabulary, blended), counts.shape)
+    # One further use per word, on average, keeps a word that a theme lacks from ruling it out.
+    chances = _shares(counts + len(general) * general)
+
+    telling = np.argsort(chances * np.log(general / chances))[:, :_WORDS_PER_THEME]
+    labels = [(theme, vocabulary.take(best).to_pylist()) for theme, best in enumerate(telling)]
     strongest = F.array_max("mix")
     return (
-        model.transform(documents)
-        .select(F.col("id").alias("work_id"), vector_to_array("topicDistribution").alias("mix"))
+        _mixes(titles, _weigher(vocabulary, chances))
         .withColumn("theme", (F.array_position("mix", strongest) - 1).cast("int"))
         .join(literal_table(spark, labels, "theme int, theme_words array<string>"), "theme", "left")
         .select("work_id", "theme", strongest.alias("theme_share"), "theme_words", "mix")
@@ -77,3 +67,67 @@ def title_themes(works: DataFrame, themes: int = 20, iterations: int = 20) -> Da
 def run_title_themes(spark: SparkSession, root: str) -> DataFrame:
     """Learn twenty themes from the words of titles and give each work its mix."""
     return title_themes(read_table(spark, root, "works"))
+
+
+def _titles(works: DataFrame) -> DataFrame:
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    titles = current(works, all_words=F.array_distinct(words(folded("title")))).dropna()
+    return remover.transform(titles).where(F.array_size("words") > 0).select("id", "words")
+
+
+def _commonest_words(titles: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The vocabulary, and each word's share of all uses."""
+    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).toArrow()
+    return commonest["word"].combine_chunks(), _shares(commonest["count"].to_numpy())
+
+
+def _weigher(vocabulary: pa.Array, chances: np.ndarray) -> Callable:
+    """A function from a batch to its themes-by-titles mix, and each known word's title and number.
+
+    Like the functions that call it, it is nested so that the executors need not have this package.
+    """
+    log_chances = np.log(chances).astype(np.float32)
+
+    def weigh(batch):
+        numbers = pc.index_in(batch["words"].flatten(), vocabulary)
+        title = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
+        word = numbers.drop_null().to_numpy()
+        fit = np.stack([np.bincount(title, theme[word], len(batch)) for theme in log_chances])
+        odds = np.exp(fit - fit.max(axis=0))
+        return odds / odds.sum(axis=0), title, word
+
+    return weigh
+
+
+def _word_counts(titles: DataFrame, weigh: Callable, shape: tuple[int, int]) -> np.ndarray:
+    """How often each theme uses each word, a title counting for a theme by its share of the mix."""
+    themes = [f"theme_{number}" for number in range(shape[0])]
+
+    def add_up(batches):
+        sums = np.zeros(shape)
+        for mix, title, word in map(weigh, batches):
+            sums += [np.bincount(word, shares[title], shape[1]) for shares in mix]
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["word", *themes])
+
+    columns = ", ".join(["word bigint", *(f"{theme} double" for theme in themes)])
+    totals = titles.select("words").mapInArrow(add_up, columns).groupBy("word").sum(*themes)
+    word, *sums = (column.to_numpy() for column in totals.toArrow().columns)
+    counts = np.zeros(shape)
+    counts[:, word] = sums
+    return counts
+
+
+def _mixes(titles: DataFrame, weigh: Callable) -> DataFrame:
+    def mix_of_each(batches):
+        for batch in batches:
+            mix = weigh(batch)[0]
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(mix), mix.T.ravel())
+            yield pa.record_batch({"work_id": batch["id"], "mix": lists})
+
+    return titles.mapInArrow(mix_of_each, "work_id string, mix array<double>")
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), np.finfo(float).tiny)

@@ -25,6 +25,7 @@ def recommend_sources(works: DataFrame, count: int = 5) -> DataFrame:
 
     An author with n sources of their own finds their best ones among the first n + ``count`` of
     each circle's ranking, so the result is exact without scoring every source for every author.
+    A ranking has at most one row per source, however many works and authors there are.
     """
     used, pairs = stage_counting(
         current(works, source_id=main_source_id(), authors=author_ids())

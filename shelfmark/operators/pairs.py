@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.masks import mask_of, may_hold
+from shelfmark.functions.masks import bit_of, mask_of
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.skew import find_hot_keys, salted_join, tiled_join
 from shelfmark.operators.staging import stage, stage_measuring
@@ -42,11 +42,11 @@ def frequent_pairs(
     numbered = stage(hot_items.join(members, items.drop("groups"), "item").drop("item"))
 
     taking_part = numbered.where(~F.array_contains("sat_out", F.col("group")).eqNullSafe(True))
-    shared = _meetings(taking_part, details, largest).select("a", "b", *details)
+    shared = _meetings(taking_part, details, largest)
     if largest > small_group:
-        with_absences = taking_part.where(F.col("sat_out").isNotNull())
-        missed = _missed_meetings(_meetings(with_absences, [], largest), numbered, details)
-        shared = shared.unionByName(missed)
+        lookup = salted_join(numbered, large, "group", "left_semi", largest)
+        lookup = stage(lookup.select("group", F.col("number").alias("b"), *details))
+        shared = shared.unionByName(_missed_meetings(taking_part, lookup, largest))
 
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     pairs = shared.groupBy("a", "b").agg(F.count("*").alias("shared"), *aggregates)
@@ -72,30 +72,26 @@ def _items(members: DataFrame, in_large: DataFrame, min_shared: int) -> DataFram
 
 
 def _meetings(taking_part: DataFrame, details: list[str], largest: int) -> DataFrame:
-    def side(name: str, *columns: str) -> DataFrame:
-        return taking_part.select(
-            "group",
-            F.col("number").alias(name),
-            F.col("sat_out").alias(f"sat_out_{name}"),
-            F.col("large_groups").alias(f"large_groups_{name}"),
-            *columns,
-        )
+    """One row per pair ``a`` < ``b`` and ``group`` in which both take part."""
+    first = taking_part.select("group", F.col("number").alias("a"), *details)
+    second = taking_part.select("group", F.col("number").alias("b"))
+    return tiled_join(first, second, "group", largest).where("a < b")
 
-    return tiled_join(side("a", *details), side("b"), "group", largest).where("a < b")
 
+def _missed_meetings(taking_part: DataFrame, lookup: DataFrame, largest: int) -> DataFrame:
+    """One row per pair that has met and shared ``group`` that either of the two sat out.
 
-def _missed_meetings(met: DataFrame, numbered: DataFrame, details: list[str]) -> DataFrame:
-    """One row per pair that has met and shared group that either of the two sat out."""
-    a_sat_out = F.array_contains("sat_out_a", F.col("group"))
-    other = F.when(a_sat_out, F.col("b")).otherwise(F.col("a"))
-    others_groups = F.when(a_sat_out, F.col("large_groups_b")).otherwise(F.col("large_groups_a"))
+    Wherever two items meet, each asks the ``lookup`` whether the other is in a group it sat out.
+    """
+    asking = taking_part.selectExpr("group", "number AS a", "explode(sat_out) AS missed")
+    asked = taking_part.selectExpr("group", "number AS b", "large_groups").dropna()
     return (
-        met.withColumn("group", F.explode(F.array_union("sat_out_a", "sat_out_b")))
-        .where(may_hold(others_groups, "group"))
-        .select("a", "b", "group", other.alias("number"))
+        tiled_join(asking.withColumn("bit", bit_of("missed")), asked, "group", largest)
+        .where("a != b AND (large_groups & bit) != 0")
+        .selectExpr("missed AS group", "a", "b")
+        .join(lookup, ["group", "b"])
+        .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
         .distinct()
-        .join(numbered.where(may_hold("large_groups", "group")), ["group", "number"])
-        .select("a", "b", *details)
     )
 
 

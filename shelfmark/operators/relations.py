@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.works import cited_ids, main_topic_id
+from shelfmark.operators.skew import HotKeys, find_hot_keys
 from shelfmark.operators.versions import current
 
 
@@ -35,6 +36,11 @@ def citations_received(citations: DataFrame, *by: str) -> DataFrame:
     return citations.groupBy("cited", *by).count().hint("merge")
 
 
+def much_cited(works: DataFrame) -> HotKeys:
+    """The hot keys for a join on the cited id, found without first reducing the versions."""
+    return find_hot_keys(works.select(F.explode("referenced_works").alias("cited")), "cited")
+
+
 def listed_citations(works: DataFrame) -> DataFrame:
     """``citing`` and another ``cited`` id, once for every version of the work that lists it."""
     known = works.where(F.col("id").isNotNull())

@@ -124,6 +124,8 @@ def _gather(members: DataFrame) -> DataFrame:
     rare_first = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
     return (
         salted_join(members, tokens, "token", at_most=found["count"] or 0)
+        # Sets are bounded here, and gathering scraps of them before the shuffle would save nothing.
+        .repartition("set")
         .groupBy("set")
         .agg(F.count("*"), mask_of("number"), rare_first)
         .toDF("set", "size", "mask", "tokens")

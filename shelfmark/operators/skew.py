@@ -24,7 +24,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Bounds what is collected and broadcast. Any further key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 # In a many-to-many join, a task meets about this many rows of a key from each side at a time.
-TILE_ROWS = 1_000
+TILE_ROWS = 2_500
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
@@ -52,11 +52,15 @@ class HotKeys:
         joined = self.dealt(many, keys).join(self.copied(few, keys), [*keys, "_salt"], how)
         return joined.drop("_salt")
 
-    def dealt(self, rows: DataFrame, on: Keys, salt: str = "_salt") -> DataFrame:
-        """Give each row one of its key's salts, by content, so a retried task does the same."""
+    def dealt(self, rows: DataFrame, on: Keys, salt: str = "_salt", by: Keys = ()) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The salt follows from the columns ``by``, or else from all, so a retried task does the same.
+        """
         if not self.parts:
             return rows.withColumn(salt, F.lit(0))
-        part = F.when(F.col("_parts") > 1, F.pmod(F.hash(*rows.columns), "_parts")).otherwise(0)
+        content = F.hash(*(_names(by) or rows.columns))
+        part = F.when(F.col("_parts") > 1, F.pmod(content, "_parts")).otherwise(0)
         return self._with_parts(rows, on).withColumn(salt, part).drop("_parts")
 
     def copied(self, rows: DataFrame, on: Keys, salt: str = "_salt") -> DataFrame:
@@ -122,14 +126,15 @@ def tiled_join(
     spark, keys = left.sparkSession, _names(on)
     side = min(TILE_ROWS, hot_key_rows(spark))
     rows, columns = (find_hot_keys(table, keys, at_most, side) for table in (left, right))
-    if not rows.parts and not columns.parts:
-        return left.join(right, keys)
-    _require_same_types(left, right, keys)
-    tile = [*keys, "_row", "_column"]
-    left = columns.copied(rows.dealt(left, keys, "_row"), keys, "_column")
-    right = rows.copied(columns.dealt(right, keys, "_column"), keys, "_row")
-    # A fixed number of tasks: going by bytes, Spark would put the tiles back together.
-    return left.repartition(shuffle_tasks(spark), *tile).join(right, tile).drop("_row", "_column")
+    tile = keys
+    if rows.parts or columns.parts:
+        _require_same_types(left, right, keys)
+        tile = [*keys, "_row", "_column"]
+        left = columns.copied(rows.dealt(left, keys, "_row"), keys, "_column")
+        right = rows.copied(columns.dealt(right, keys, "_column"), keys, "_row")
+    # A fixed number of tasks: Spark sizes them by the rows that go in, not those that come out.
+    left = left.repartition(shuffle_tasks(spark), *tile)
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
 def _names(on: Keys) -> list[str]:

@@ -13,7 +13,13 @@ from shelfmark.plans.updates import delivered_records
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.registry import LINKED_ENTITIES, WORKS
 from shelfmark.sources.schemas import works_fields
-from shelfmark.sources.tables import read_line_tables, read_table, read_tables, union_all
+from shelfmark.sources.tables import (
+    read_line_tables,
+    read_named_tables,
+    read_table,
+    read_tables,
+    union_all,
+)
 
 COMPARED_FIELDS = ("cited_by_count", "publication_year", "referenced_works", "title")
 
@@ -91,7 +97,7 @@ def run_work_history(spark: SparkSession, root: str) -> DataFrame:
 
 def referenced_entities(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables under ``root`` that works refer to, by name."""
-    return {name: read_table(spark, root, name) for name in LINKED_ENTITIES if name != WORKS.name}
+    return read_named_tables(spark, root, *(name for name in LINKED_ENTITIES if name != WORKS.name))
 
 
 def _differences(stored: DataFrame, delivered: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -22,13 +22,18 @@ from shelfmark.plans.quarantine import quarantine
 from shelfmark.plans.status import latest_runs
 from shelfmark.session import run_concurrently
 from shelfmark.sources.filesystem import child, require_separate
-from shelfmark.sources.parquet import YEAR, large_files, write_parquet
+from shelfmark.sources.parquet import YEAR, in_storage_order, large_files, write_parquet
 from shelfmark.sources.records import is_corrupt, parse_records, record_counts
 from shelfmark.sources.registry import REGISTRY, Entity, entity_named
 from shelfmark.sources.releases import require_no_release
 from shelfmark.sources.run_log import FAILED, RUNNING, SUCCEEDED, RunLog
 from shelfmark.sources.schemas import checked_fields, declared_schema, with_found_fields
-from shelfmark.sources.snapshot import DataFiles, entity_folders, read_placed_lines
+from shelfmark.sources.snapshot import (
+    DataFiles,
+    entity_folders,
+    gzip_sized_tasks,
+    read_placed_lines,
+)
 from shelfmark.sources.tables import count_rows, read_table, union_all
 
 log = logging.getLogger(__name__)
@@ -102,28 +107,19 @@ def convert_entity(
     """
     entity = entity_named(name)
     require_separate(spark, source, output)
-    files = DataFiles(spark, source)
-    lines = files.lines()
-    if not lines.inputFiles():
-        raise EmptySourceError(f"{source} holds no data file")
-
-    found = _further_fields(spark, name, files, options)
-    seen_a_record = options.fields == "inferred" and len(found) > 0
-    if not seen_a_record and lines.isEmpty():
-        raise EmptySourceError(f"{source} holds no record")
-    schema = with_found_fields(declared_schema(name), found)
-    parsed = parse_records(lines, schema, checked_fields(name)).drop("line")
-    if options.on_corrupt == "fail" and not parsed.where(is_corrupt()).isEmpty():
-        raise CorruptRecordsError(f"{source} holds corrupt records")
-
     keep_corrupt = options.on_corrupt != "quarantine"
-    if entity.partition_by:
-        with large_files(spark):
-            by_year = parsed.withColumn(YEAR, F.col("record")[YEAR]).hint("rebalance", YEAR)
-            written, counts = _write_counting(by_year, output, YEAR, keep_corrupt)
-    else:
-        tasks = max(entity.files, math.ceil(files.size / _MAX_SOURCE_BYTES_PER_FILE))
-        written, counts = _write_counting(parsed.repartition(tasks), output, None, keep_corrupt)
+    with gzip_sized_tasks(spark):
+        files = DataFiles(spark, source)
+        parsed = _parsed(name, files, options)
+        if options.on_corrupt == "fail" and not parsed.where(is_corrupt()).isEmpty():
+            raise CorruptRecordsError(f"{source} holds corrupt records")
+        if entity.partition_by:
+            with large_files(spark):
+                by_year = parsed.withColumn(YEAR, F.col("record")[YEAR]).hint("rebalance", YEAR)
+                written, counts = _write_counting(by_year, output, YEAR, keep_corrupt)
+        else:
+            tasks = max(entity.files, math.ceil(files.size / _MAX_SOURCE_BYTES_PER_FILE))
+            written, counts = _write_counting(parsed.repartition(tasks), output, None, keep_corrupt)
 
     log.info("%s: %d records read, with %s fields", name, counts["records"], options.fields)
     if counts["corrupt"]:
@@ -234,14 +230,19 @@ def resume_conversion(
     )
 
 
-def _further_fields(
-    spark: SparkSession, name: str, files: DataFiles, options: ConversionOptions
-) -> StructType:
+def _parsed(name: str, files: DataFiles, options: ConversionOptions) -> DataFrame:
+    """``record`` and ``fault`` of each line, with the fields that the options ask for."""
+    lines, found = files.lines(), StructType()
+    if not lines.inputFiles():
+        raise EmptySourceError(f"{files.source} holds no data file")
     if options.fields == "inferred":
-        return files.infer_schema()
+        found = files.infer_schema()
+    if not found.fields and lines.isEmpty():
+        raise EmptySourceError(f"{files.source} holds no record")
     if options.fields == "pinned":
-        return read_table(spark, options.pinned_root, name).schema
-    return StructType()
+        found = read_table(lines.sparkSession, options.pinned_root, name).schema
+    schema = with_found_fields(declared_schema(name), found)
+    return parse_records(lines, schema, checked_fields(name)).drop("line")
 
 
 def _write_counting(
@@ -253,5 +254,7 @@ def _write_counting(
     if not keep_corrupt:
         observed = observed.where(~is_corrupt())
     rows = observed.select("record.*")
+    if partition_by:
+        rows = in_storage_order(rows)
     write_parquet(rows, output, partition_by)
     return rows.schema, observation.get

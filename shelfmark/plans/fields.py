@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from shelfmark.operators.literals import literal_table
 from shelfmark.sources.registry import LINKED_ENTITIES
 from shelfmark.sources.snapshot import only_records
-from shelfmark.sources.tables import read_line_tables, read_table
+from shelfmark.sources.tables import read_line_tables, read_named_tables
 
 _KINDS_OF_COLUMNS = {
     StructType: "struct",
@@ -89,7 +89,8 @@ def schema_drift(lines: DataFrame, stored: Mapping[str, StructType]) -> DataFram
 
 
 def stored_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
-    return {name: read_table(spark, root, name).schema for name in LINKED_ENTITIES}
+    tables = read_named_tables(spark, root, *LINKED_ENTITIES)
+    return {name: rows.schema for name, rows in tables.items()}
 
 
 def run_snapshot_fields(spark: SparkSession, root: str) -> DataFrame:

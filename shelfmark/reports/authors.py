@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import affiliations, author_ids, stated_citations
 from shelfmark.operators.pairs import frequent_pairs
-from shelfmark.operators.relations import citations_received, current_citations
+from shelfmark.operators.relations import current_citations, much_cited
 from shelfmark.operators.staging import stage
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
@@ -82,24 +82,17 @@ def coauthor_pairs(works: DataFrame, min_works: int = 2) -> DataFrame:
 def author_self_citations(works: DataFrame) -> DataFrame:
     """How many of the citations to each author's works come from works of that same author.
 
-    Citations are counted per cited work, and per cited work and citing author, before either is
-    joined, so a much cited work or a prolific author is a single row.
+    A citation travels with its byline, so no row per citation and author is ever shuffled.
     """
-    citations = current_citations(works, authors=author_ids())
-    by_author = citations.select("cited", F.explode("authors").alias("author_id"))
-    received = citations_received(citations).toDF("cited", "citations")
-    received_from = citations_received(by_author, "author_id").toDF("cited", "author_id", "own")
+    citations = current_citations(works, citing_authors=author_ids())
+    bylines = current(works, authors=author_ids()).withColumnRenamed("id", "cited")
+    is_own = F.array_contains("citing_authors", F.col("author_id"))
     return (
-        current(works, authors=author_ids())
-        .withColumnRenamed("id", "cited")
-        .join(received, "cited")
-        .select("cited", F.explode("authors").alias("author_id"), "citations")
-        .join(received_from, ["cited", "author_id"], "left")
+        much_cited(works)
+        .join(citations, bylines, "cited")
+        .withColumn("author_id", F.explode("authors"))
         .groupBy("author_id")
-        .agg(
-            F.sum("citations").alias("citations"),
-            F.sum(F.coalesce("own", F.lit(0))).alias("self_citations"),
-        )
+        .agg(F.count("*").alias("citations"), F.count_if(is_own).alias("self_citations"))
         .withColumn("self_share", F.col("self_citations") / F.col("citations"))
     )
 

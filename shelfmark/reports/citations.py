@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import cited_ids
 from shelfmark.operators.ranking import with_standing
-from shelfmark.operators.relations import citations_received, current_citations, current_with_field
-from shelfmark.operators.skew import find_hot_keys
+from shelfmark.operators.relations import (
+    citations_received,
+    current_citations,
+    current_with_field,
+    much_cited,
+)
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import read_table, read_tables
@@ -86,9 +90,9 @@ def retracted_work_citers(works: DataFrame) -> DataFrame:
             F.explode("cited").alias("cited"),
         )
     )
-    much_cited = find_hot_keys(works.select(F.explode("referenced_works").alias("cited")), "cited")
     return (
-        much_cited.join(references, retracted, "cited", "left_semi")
+        much_cited(works)
+        .join(references, retracted, "cited", "left_semi")
         .groupBy("work_id", YEAR, "n_references")
         .agg(F.sort_array(F.collect_list("cited")).alias("retracted_ids"))
         .withColumn("retracted_share", F.array_size("retracted_ids") / F.col("n_references"))

@@ -11,7 +11,7 @@ from shelfmark.operators.relations import citations_received, current_citations
 from shelfmark.operators.versions import current
 from shelfmark.plans import bridges
 from shelfmark.sources.parquet import YEAR
-from shelfmark.sources.tables import read_table, union_all
+from shelfmark.sources.tables import read_named_tables, read_table, union_all
 
 # Each bridge with the column that refers to an entity, by that entity's name.
 _FOREIGN_KEYS = {
@@ -123,12 +123,12 @@ def citation_count_check(works: DataFrame) -> DataFrame:
 
 def run_bridge_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Count the rows of each bridge that fail to join to their entity table."""
-    return bridge_integrity({name: read_table(spark, root, name) for name in _FOREIGN_KEYS})
+    return bridge_integrity(read_named_tables(spark, root, *_FOREIGN_KEYS))
 
 
 def run_stale_names(spark: SparkSession, root: str) -> DataFrame:
     """List the names in the bridges that their entity no longer goes by."""
-    return stale_names({name: read_table(spark, root, name) for name in _FOREIGN_KEYS})
+    return stale_names(read_named_tables(spark, root, *_FOREIGN_KEYS))
 
 
 def run_metadata_completeness(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,10 @@ from shelfmark.sources.tables import read_table, read_tables
 
 
 def topic_hierarchy_counts(works: DataFrame, topics: DataFrame) -> DataFrame:
-    """Distinct works and their citations per topic, subfield, field and domain, and in ``all``."""
+    """Distinct works and their citations per topic, subfield, field and domain, and in ``all``.
+
+    Works are first counted per distinct set of topics, and only those sets climb the hierarchy.
+    """
     levels = {
         "topic": F.col("id"),
         "subfield": F.col("subfield_id"),
@@ -29,20 +32,25 @@ def topic_hierarchy_counts(works: DataFrame, topics: DataFrame) -> DataFrame:
         .withColumnRenamed("id", "topic_id")
         .dropna()
     )
+    totals = [F.sum(name).alias(name) for name in ("works", "citations")]
     grand_total_of_nothing = literal_table(
         works.sparkSession,
-        [("all", "all", None, 0)],
-        "level string, node_id string, id string, citations bigint",
+        [("all", "all", 0, 0)],
+        "level string, node_id string, works bigint, citations bigint",
     )
     return (
-        current(works, citations=stated_citations(), topics=topic_ids())
+        current(works, citations=stated_citations(), topics=F.sort_array(topic_ids()))
+        .withColumn("works", F.lit(1))
+        .groupBy("topics")
+        .agg(*totals)
         .withColumn("topic_id", F.explode("topics"))
         .join(nodes, "topic_id")
-        .select("level", "node_id", "id", "citations")
+        .select("topics", *grand_total_of_nothing.columns)
         .distinct()
+        .drop("topics")
         .union(grand_total_of_nothing)
         .groupBy("level", "node_id")
-        .agg(F.count("id").alias("works"), F.sum("citations").alias("citations"))
+        .agg(*totals)
     )
 
 

@@ -42,6 +42,15 @@ def large_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def in_storage_order(works: DataFrame) -> DataFrame:
+    """Works sorted within each task as they should lie in their files.
+
+    A write by year sorts by year anyway. Sorting by citations too lets a query for much cited works
+    skip nearly all pages of a file by their statistics.
+    """
+    return works.sortWithinPartitions(YEAR, "cited_by_count")
+
+
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """What was written from ``rows`` to ``path``, with the same columns even if it is empty."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

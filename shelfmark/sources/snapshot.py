@@ -7,17 +7,20 @@ whose names start with ``.`` or ``_`` are hidden.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.errors import EmptySourceError
 from shelfmark.operators.staging import scratch_path
+from shelfmark.session import temporary_setting
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.records import JSON_DIALECT
 from shelfmark.sources.schemas import with_open_objects_as_maps
@@ -29,6 +32,7 @@ SMALL_FILE_BYTES = 16 << 20
 
 _LINES_PER_PIECE = 10_000
 _UNPARSED = "_unparsed_line"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class DataFiles:
@@ -43,15 +47,16 @@ class DataFiles:
         folder = Location(spark, source)
         if not folder.exists():
             raise EmptySourceError(f"{source} does not exist")
-        self.size = folder.usage().size
-        self._spark, self._paths, self._options = spark, [source], DATA_FILES
+        self.source, self.size = source, folder.usage().size
+        self._spark = spark
+        self._open([source], DATA_FILES)
         if self.size > small_bytes:
             fair_share = self.size // spark.sparkContext.defaultParallelism
             self._cut_files_over(max(small_bytes, 2 * fair_share))
 
     def lines(self) -> DataFrame:
         """The records, as a column ``line``."""
-        return self._reader(self._spark).text(self._paths).toDF("line").where(is_not_blank())
+        return self._text.toDF("line").where(is_not_blank())
 
     def infer_schema(self) -> StructType:
         """Every field of every record. This reads all files once."""
@@ -68,25 +73,39 @@ class DataFiles:
         return self._inferred(case_sensitive)
 
     def _inferred(self, spark: SparkSession) -> StructType:
-        reader = self._reader(spark).options(columnNameOfCorruptRecord=_UNPARSED, **JSON_DIALECT)
-        fields = [field for field in reader.json(self._paths).schema if field.name != _UNPARSED]
+        reader = spark.read.options(**self._options, **JSON_DIALECT)
+        found = reader.json(self._paths, columnNameOfCorruptRecord=_UNPARSED).schema
+        fields = [field for field in found if field.name != _UNPARSED]
         return with_open_objects_as_maps(StructType(fields))
 
+    def _open(self, paths: list[str], options: dict[str, str]) -> None:
+        self._paths, self._options = paths, options
+        self._text = self._spark.read.options(**options).text(paths)
+
     def _cut_files_over(self, size: int) -> None:
-        listing = self._reader(self._spark).load(self._paths, "binaryFile")
-        if listing.where(F.col("length") > size).select("path").isEmpty():
+        oversized = self._text.where(F.col("_metadata.file_size") > size)
+        if oversized.isEmpty():
             return
         pieces = scratch_path(self._spark, "pieces")
-        text = self._reader(self._spark).text(self._paths)
-        writer = text.where(F.col("_metadata.file_size") > size).write
-        writer.option("maxRecordsPerFile", _LINES_PER_PIECE).text(pieces, compression="snappy")
+        oversized.write.option("maxRecordsPerFile", _LINES_PER_PIECE).text(pieces, "snappy")
         # Only paths are collected, which is no more than Spark's own list of the files.
+        listing = self._spark.read.load(self.source, "binaryFile", **DATA_FILES)
         uncut = listing.where(F.col("length") <= size).select("path").collect()
-        self._paths = [pieces, *(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in uncut)]
-        self._options = {"recursiveFileLookup": "true"}
+        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in uncut]
+        self._open([pieces, *literal], {"recursiveFileLookup": "true"})
+
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(**self._options)
+@contextmanager
+def gzip_sized_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, files are packed into tasks as suits gzip, whose bytes stand for many more.
+
+    With Spark's defaults, the largest of many small files all end up in the first task.
+    """
+    with (
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "32m"),
+        temporary_setting(spark, "spark.sql.files.openCostInBytes", "128k"),
+    ):
+        yield
 
 
 def entity_folders(spark: SparkSession, source_root: str) -> list[str]:

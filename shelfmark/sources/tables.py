@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.literals import literal_table
+from shelfmark.session import run_concurrently
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.releases import released_folders
@@ -34,7 +35,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, name) for name in names]
+    """Several tables, whose files are listed side by side."""
+    return run_concurrently(spark, lambda name: read_table(spark, root, name), names)
+
+
+def read_named_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    return dict(zip(names, read_tables(spark, root, *names), strict=True))
 
 
 def read_all_columns(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.relations import listed_citations
+from shelfmark.streaming.repeats import first_sightings
 from shelfmark.streaming.running import start
 
 CITATION_COLUMNS = "citing_work_id string, cited_work_id string"
@@ -16,6 +17,6 @@ def announce_citations(works: DataFrame, output: str, every: str | None = None)
 
     The state is keyed by the pair, so a much cited work spreads over all tasks.
     """
-    new = listed_citations(works).toDF("citing_work_id", "cited_work_id").dropDuplicates()
+    new = first_sightings(listed_citations(works).toDF("citing_work_id", "cited_work_id"))
     writer = new.writeStream.format("parquet").options(path=output, compression="snappy")
     return start(works.sparkSession, writer, output, every)

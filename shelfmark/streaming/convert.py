@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfmark.sources.parquet import YEAR, large_files
 from shelfmark.sources.records import parse_records, record_counts
@@ -26,10 +27,16 @@ class BatchReport(NamedTuple):
     corrupt: int
 
 
-def convert_arrivals(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each record of a stream of lines exactly once to Parquet stored by year."""
+def convert_arrivals(
+    lines: DataFrame, output: str, every: str | None = None, schema: StructType = WORKS_SCHEMA
+) -> StreamingQuery:
+    """Append each record of a stream of lines exactly once to Parquet stored by year.
+
+    A stream cannot infer fields. To keep more than the declared ones, pass a loaded table's schema.
+    """
+    # A batch may be a single large file, which one task inflates but all should parse.
     rows = (
-        parse_records(lines, WORKS_SCHEMA, WORKS_CHECKED_FIELDS)
+        parse_records(lines.hint("rebalance"), schema, WORKS_CHECKED_FIELDS)
         .select("record", "fault", F.col("record")[YEAR].alias(YEAR))
         .hint("rebalance", YEAR)
         .observe(_COUNTS, *record_counts())

@@ -13,6 +13,7 @@ from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import union_all
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.current import CurrentTable
+from shelfmark.streaming.repeats import first_sightings
 from shelfmark.streaming.running import start
 
 
@@ -21,7 +22,7 @@ def count_hourly_updates(works: DataFrame, output: str, every: str | None = None
     counts = (
         works.select("id", "updated_date", "is_retracted")
         .dropna(subset=["id", "updated_date"])
-        .dropDuplicates(["id", "updated_date"])
+        .transform(first_sightings)
         .groupBy(F.window("updated_date", "1 hour").start.alias("hour_start"))
         .agg(F.count("*").alias("versions"), F.count_if("is_retracted").alias("retracted_versions"))
     )

@@ -20,8 +20,8 @@ def run_sql(sql: str, root: str | Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted_rows(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    columns = [column.to_pylist() for column in _as_arrow(result).columns]
+    return sorted_rows(zip(*columns, strict=True))
 
 
 def sorted_rows(rows) -> list[tuple]:
@@ -41,13 +41,17 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, root: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, root: str | Path) -> None:
     """The same columns, types and rows as the statement gives."""
-    found, expected = result.toArrow(), run_sql(sql, root)
+    found, expected = _as_arrow(result), run_sql(sql, root)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_rows(found, rows_of(expected))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         both_undefined = math.isnan(found) and math.isnan(expected)

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from shelfmark.operators.skew import HOT_KEY_ROWS_SETTING
-from shelfmark.session import SMALL_JOB_SETTINGS, build_session, temporary_setting
+from shelfmark.session import SMALL_JOB_SETTINGS, build_session
 from shelfmark.sources.catalog import Database
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.settings import like_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,11 +53,7 @@ def empty_root(tmp_path_factory, odd_rows) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: salted keys and shuffled joins."""
-    with (
-        temporary_setting(spark, HOT_KEY_ROWS_SETTING, "12"),
-        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
+    with like_large_tables(spark):
         yield
 
 

@@ -63,11 +63,18 @@ def test_works_are_stored_by_year_with_corrupt_records_counted(spark, convert, t
 def test_sound_records_survive_unchanged_and_raise_no_warning(spark, convert, data_dir, caplog):
     original = spark.read.parquet(str(data_dir / "sf0.001" / "works.parquet"))
     rows = original.toArrow().to_pylist()
-    done = convert({"a/0.gz": rows[::2], "b/0.gz": rows[1::2]})
+    with caplog.at_level(logging.WARNING, "shelfmark"):
+        done = convert({"a/0.gz": rows[::2], "b/0.gz": rows[1::2]})
     assert (done.records, done.corrupt, caplog.text) == (len(rows), 0, "")
     assert original.exceptAll(done.read(spark).select(original.columns)).isEmpty()
 
 
+def test_a_years_file_is_sorted_by_citations(convert, tmp_path):
+    convert({"0.gz": [work(f"W{count}", cited_by_count=count) for count in (5, 2000, 0, 70)]})
+    (file,) = parquet_files(tmp_path)
+    assert pq.read_table(file)["cited_by_count"].to_pylist() == [0, 5, 70, 2000]
+
+
 def test_a_second_conversion_replaces_all_years(spark, convert, tmp_path):
     convert({"0.gz": [work("W1", 2205), work("W2", 2020)]})
     convert({"0.gz": [work("W3", 2020)]})

@@ -15,6 +15,7 @@ from shelfmark.learning.profiles import cluster_authors, run_cluster_authors
 from shelfmark.learning.splits import is_held_out
 from shelfmark.learning.themes import run_title_themes, title_themes
 from shelfmark.learning.venues import recommend_sources, run_recommend_sources
+from shelfmark.operators.relations import current_with_field
 from shelfmark.sources.tables import read_table, read_tables
 from tests.builders import authorship, current_works, table, work
 from tests.comparing import assert_rows
@@ -182,6 +183,14 @@ def test_fewer_sources_are_recommended_only_if_fewer_exist(spark):
     assert_rows(recommend_sources(table(spark, "works", rows)), [("A1", 1, "S2")])
 
 
+def test_themes_rediscover_the_fields_without_seeing_them(spark, data_dir):
+    works, topics = read_tables(spark, str(data_dir / "sf0.1"), "works", "topics")
+    fields = current_with_field(works, topics).dropna().withColumnRenamed("id", "work_id")
+    counts = title_themes(works).join(fields, "work_id").groupBy("theme", "field_id").count()
+    counts = counts.toPandas()
+    assert counts.groupby("theme")["count"].max().sum() > 0.6 * counts["count"].sum()
+
+
 def test_titles_with_separate_words_get_separate_themes(spark):
     subjects = [["salt", "marsh", "tide", "reed"], ["star", "orbit", "comet", "dust"]]
     dice = np.random.default_rng(0)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfmark.plans.bridges import AUTHORSHIPS, flatten
-from shelfmark.reports import authors, overview, search, subjects
+from shelfmark.reports import authors, citations, overview, search, subjects
 from shelfmark.session import temporary_setting
 from shelfmark.sources.parquet import write_partitioned
 from shelfmark.sources.tables import read_path, read_table
@@ -67,4 +67,4 @@ def test_a_large_topic_is_cut_to_its_top_before_the_shuffle(works, plan_of):
 
 
 def test_citation_counts_are_never_broadcast(works, plan_of):
-    assert "Broadcast" not in plan_of(authors.author_self_citations(works))
+    assert "Broadcast" not in plan_of(citations.citations_by_year(works))

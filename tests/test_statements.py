@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -31,7 +33,8 @@ from shelfmark.reports import (
     subjects,
 )
 from shelfmark.statements import statement
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql
+from tests.settings import like_large_tables
 
 JOBS = {
     "plans/job_status": status.run_job_status,
@@ -96,27 +99,33 @@ JOBS = {
     "graphs/coauthor_components": coauthors.run_coauthor_components,
 }
 
-each_job = pytest.mark.parametrize("name", JOBS)
 
+@pytest.fixture(scope="module", params=["sample_root", "odd_root", "empty_root"])
+def tables(request):
+    return request.param
 
-def check(spark, name, root):
-    assert_matches_sql(JOBS[name](spark, root), statement(*name.split("/")), root)
 
+@pytest.fixture(scope="module")
+def root(request, tables):
+    return request.getfixturevalue(tables)
 
-@each_job
-def test_on_sample_tables(spark, sample_root, name):
-    check(spark, name, sample_root)
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables, root):
+    """The selected jobs, started side by side because one so small leaves most cores idle."""
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    settings = like_large_tables(spark) if tables == "odd_root" else nullcontext()
+    with settings, ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda n: JOBS[n](spark, root).toArrow(), name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-@each_job
-def test_on_odd_and_skewed_tables(spark, odd_root, as_if_large, name):
-    assert len(run_sql(statement(*name.split("/")), odd_root)) > 0
-    check(spark, name, odd_root)
 
-
-@each_job
-def test_on_empty_tables(spark, empty_root, name):
-    check(spark, name, empty_root)
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_matches_its_statement(results, tables, root, name):
+    found = results[name].result()
+    assert_matches_sql(found, statement(*name.split("/")), root)
+    assert len(found) > 0 or tables == "empty_root"
 
 
 def test_no_statement_is_left_out():
