@@ -38,7 +38,7 @@ from shelfmark.sources.registry import WORKS
 from shelfmark.sources.releases import superseded_folders
 from shelfmark.sources.run_log import FAILED, RunLog
 from shelfmark.sources.snapshot import read_placed_lines, read_snapshot_lines
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import read_path, read_table
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming import counts
 from shelfmark.streaming.arrivals import arriving_lines, arriving_works
@@ -61,6 +61,7 @@ _ARGUMENTS: dict[str, dict] = {
     "text": {"help": "what to look for"},
     "year": {"type": int},
     "--database": {"default": "scholarly", "help": "default: %(default)s"},
+    "--works": {"help": "take the works from this folder, such as a merged one"},
     "--entity": {"action": "append", "help": "convert only this one; may be repeated"},
     "--fields": {"choices": ["inferred", "declared", "pinned"], "default": "inferred"},
     "--pinned-root": {"help": "earlier conversion to take the fields from"},
@@ -195,10 +196,11 @@ def _add_year(spark, args):
     return database.add_year_partition(Database(spark, args.database), args.year, args.input)
 
 
-@_command("flatten", "tables", "--database")
+@_command("flatten", "tables", "--database", "--works")
 def _flatten(spark, args):
     """Build the six bridge tables."""
-    return bridges.build_bridges(_works(spark, args), Database(spark, args.database), args.tables)
+    works = read_path(spark, args.works) if args.works else _works(spark, args)
+    return bridges.build_bridges(works, Database(spark, args.database), args.tables)
 
 
 @_command("sql", "tables", "statement", "output", "--database")

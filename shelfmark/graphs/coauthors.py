@@ -19,7 +19,8 @@ def coauthor_components(works: DataFrame) -> DataFrame:
     bylines = bylines.withColumn("centre", F.array_min("authors")).dropna()
     centres = bylines.select("id", "centre").distinct()
     smallest = centres.groupBy("id").agg(F.min("centre").alias("smallest"))
-    between_versions = find_hot_keys(works, "id").join(centres, smallest, "id").drop("id")
+    versions = find_hot_keys(works, "id").join(centres, smallest, "id")
+    between_versions = versions.drop("id").where("centre != smallest")
     links = bylines.select("centre", F.explode("authors")).union(between_versions)
     return connected_components(links).toDF("author_id", "component_id", "component_size")
 

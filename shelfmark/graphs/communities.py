@@ -55,7 +55,7 @@ def run_citation_communities(spark: SparkSession, root: str) -> DataFrame:
 
 
 class _Level:
-    """A graph of ``node``, ``other`` and ``weight``, listed both ways round, and its totals."""
+    """A graph of ``node``, ``other`` and ``weight``, listed in both directions, and its totals."""
 
     def __init__(self, links: DataFrame):
         self.links = stage(links)

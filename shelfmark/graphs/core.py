@@ -23,7 +23,7 @@ def citation_core(works: DataFrame, min_neighbours: int = 7) -> DataFrame:
     degrees = [F.count("*").alias(name) for name in ("core_degree", "degree")]
     members, leaving = stage_counting(links.groupBy("node").agg(*degrees), too_few)
     while leaving:
-        cut = hot.join(links, members.where(too_few), "node", "left_semi")
+        cut = hot.among(links, members.where(too_few).select("node"), leaving)
         remaining = (
             members.where(~too_few)
             .join(cut.groupBy("other").count().toDF("node", "lost"), "node", "left")

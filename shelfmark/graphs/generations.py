@@ -27,7 +27,7 @@ def citation_generations(works: DataFrame) -> DataFrame:
     while found:
         generation += 1
         citers = (
-            hot.join(graph.edges, newest.select(F.col("node").alias("cited")), "cited", "left_semi")
+            hot.among(graph.edges, newest.select(F.col("node").alias("cited")), found)
             .groupBy(F.col("citing").alias("node"))
             .agg(F.min("cited").alias("via"))
             .join(reached.read(), "node", "left_anti")

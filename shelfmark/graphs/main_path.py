@@ -7,28 +7,22 @@ sum of weights. Citations within a year or to later years are left out, so there
 and no path is longer than the number of years.
 """
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.works import cited_ids
-from shelfmark.operators.layers import MAX_BAND_EDGES, Combine, with_inflow
+from shelfmark.operators.layers import Combine, with_inflow
 from shelfmark.operators.relations import current_with_field
 from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage, stage_counting
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.tables import read_tables
 
-_FLOW = ["field_id", "earlier", "earlier_year", "later", "later_year"]
-
-_Sweep = Callable[[DataFrame, Combine], DataFrame]
+_FORWARDS = ("earlier", "later")
+_BACKWARDS = ("later", "earlier")
 
 
-def main_paths(
-    works: DataFrame, topics: DataFrame, max_band_edges: int = MAX_BAND_EDGES
-) -> DataFrame:
+def main_paths(works: DataFrame, topics: DataFrame) -> DataFrame:
     """The current works on each field's main path, with their ``step`` from the oldest, at 1.
 
     ``paths`` counts the field's paths through the citation that leads to the work, and
@@ -38,9 +32,8 @@ def main_paths(
     placed = current_with_field(works, topics, "title", YEAR, cited=cited_ids())
     placed, size = stage_counting(placed.dropna(subset=["field_id", YEAR]))
     flows, count = stage_counting(_flows(placed, size))
-    sweep = partial(with_inflow, at_most=count, max_band_edges=max_band_edges)
 
-    route = _heaviest_route(_with_path_counts(flows, sweep), sweep)
+    route = _heaviest_route(_with_path_counts(flows, count), count)
     origins = route.where("weight_before = 0").selectExpr("earlier", "NULL", "NULL")
     stops = route.selectExpr("later AS id", "paths", "paths / all_paths AS path_share")
     step = F.row_number().over(Window.partitionBy("field_id").orderBy(YEAR)).alias("step")
@@ -60,49 +53,54 @@ def _flows(placed: DataFrame, size: int) -> DataFrame:
     citations = citations.toDF("field_id", "later", "later_year", "earlier")
     targets = placed.select("field_id", "id", YEAR).toDF("field_id", "earlier", "earlier_year")
     within_field = salted_join(citations, targets, ["earlier", "field_id"], at_most=size)
-    return within_field.where("earlier_year < later_year").select(_FLOW)
+    return within_field.where("earlier_year < later_year")
 
 
-def _with_path_counts(flows: DataFrame, sweep: _Sweep) -> DataFrame:
+def _with_path_counts(flows: DataFrame, count: int) -> DataFrame:
     """Add ``paths``: the ways of arriving at the earlier work times those of leaving the later."""
-    arrived = sweep(_directed(flows, "earlier", "later", start=F.lit(1)), "sum")
-    arrived = arrived.selectExpr(*_FLOW, "inflow AS arriving")
-    left = sweep(_directed(arrived, "later", "earlier", start=F.lit(1)), "sum")
-    return left.selectExpr(*_FLOW, "arriving * inflow AS paths")
+    flows = _swept(flows, count, _FORWARDS, "sum", "arriving", start="1")
+    flows = _swept(flows, count, _BACKWARDS, "sum", "leaving", start="1")
+    return flows.withColumn("paths", F.expr("arriving * leaving")).drop("arriving", "leaving")
 
 
-def _heaviest_route(weighted: DataFrame, sweep: _Sweep) -> DataFrame:
+def _heaviest_route(flows: DataFrame, count: int) -> DataFrame:
     """The flows on each field's heaviest path, with the ``weight_before`` and ``all_paths``."""
-    forwards = _directed(weighted, "earlier", "later", start=F.lit(0), gain="paths")
-    weighed = sweep(forwards, "max").selectExpr(*_FLOW, "paths", "inflow AS weight_before")
+    flows = _swept(flows, count, _FORWARDS, "max", "weight_before", start="0", gain="paths")
     heaviest = F.expr("struct(weight_before + paths, later_year, later, earlier)")
-    fields = weighed.groupBy("field_id").agg(
+    fields = flows.groupBy("field_id").agg(
         F.max_by("later", heaviest).alias("last_work"),
         F.expr("sum(paths) FILTER (WHERE weight_before = 0) AS all_paths"),
     )
     best_into_each = (
-        weighed.groupBy("later")
-        .agg(F.max_by(F.struct(*weighed.columns), heaviest).alias("flow"))
+        flows.groupBy("later")
+        .agg(F.max_by(F.struct(*flows.columns), heaviest).alias("flow"))
         .select("flow.*")
         .join(stage(fields), "field_id")
     )
     # A mark that is sent back from the last work reaches exactly the flows that lead to it.
-    mark = F.col("later") == F.col("last_work")
-    return sweep(_directed(best_into_each, "later", "earlier", mark), "max").where("inflow > 0")
-
-
-def _directed(
-    flows: DataFrame, source: str, target: str, start: Column, gain: str | None = None
+    marked = _swept(best_into_each, count, _BACKWARDS, "max", "mark", start="later = last_work")
+    return marked.where("mark > 0")
+
+
+def _swept(
+    flows: DataFrame,
+    count: int,
+    direction: tuple[str, str],
+    combine: Combine,
+    name: str,
+    start: str,
+    gain: str = "0",
 ) -> DataFrame:
-    """The flows as edges for ``with_inflow``, with or against the direction of time."""
+    """Add as ``name`` what ``with_inflow`` carries to each of at most ``count`` flows."""
+    source, target = direction
     year = F.col(f"{target}_year").cast("bigint")
-    return flows.withColumns(
+    roles = {"field_id": "graph", source: "source", target: "target", name: "inflow"}
+    edges = flows.withColumns(
         {
-            "graph": F.col("field_id"),
-            "source": F.col(source),
-            "target": F.col(target),
-            "layer": year if target == "later" else -year,
-            "start": start.cast("double"),
-            "gain": F.col(gain) if gain else F.lit(0.0),
+            "layer": year if direction == _FORWARDS else -year,
+            "start": F.expr(start).cast("double"),
+            "gain": F.expr(gain).cast("double"),
         }
     )
+    swept = with_inflow(edges.withColumnsRenamed(roles), combine, count).drop("layer", "gain")
+    return swept.withColumnsRenamed({role: column for column, role in roles.items()})

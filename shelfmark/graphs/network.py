@@ -26,7 +26,7 @@ class CitationGraph:
     size: int
 
     def links(self) -> DataFrame:
-        """``node`` and ``other``, both ways round, wherever one of two cites the other."""
+        """``node`` and ``other``, in both directions, wherever one of two cites the other."""
         both_ways = "stack(2, citing, cited, cited, citing) AS (node, other)"
         return self.edges.selectExpr(both_ways).distinct()
 

@@ -48,7 +48,8 @@ def cluster_authors(works: DataFrame, topics: DataFrame, clusters: int = 12) ->
         .select("author_id", "works", array_to_vector(shares).alias("features"))
         .transform(checkpointed)
     )
-    model = KMeans(k=clusters, seed=0, predictionCol="cluster").fit(profiles)
+    # The block solver fails if there are fewer different profiles than clusters.
+    model = KMeans(k=clusters, seed=0, solver="row", predictionCol="cluster").fit(profiles)
     return model.transform(profiles).drop("features")
 
 

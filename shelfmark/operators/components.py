@@ -1,9 +1,9 @@
 """Connected components by randomised contraction, after Bögeholz, Brand and Todor (2020).
 
-In each pass the links are shuffled by node. Every task merges what its own links connect, and names
-each such group after the member with the lowest hash. A node that several tasks have seen ties
-their groups together, and these ties are the much smaller graph of the next pass. Even a chain of a
-million nodes therefore needs only a few passes, on less data each time.
+In each pass every task merges what its own links connect, and names each such group after the
+member with the lowest hash. A node that several tasks have seen ties their groups together. These
+ties, shuffled by node, are the much smaller graph of the next pass. Even a chain of a million nodes
+therefore needs only a few passes, on less data each time.
 """
 
 from itertools import islice
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append((nodes.select("node", name.alias("group")), found["nodes"]))
         if not found["ties"]:
             break
-        edges = nodes.select(name, F.explode(F.array_remove("groups", name))).distinct()
+        edges = _by_node(nodes.select(name, F.explode(F.array_remove("groups", name))).distinct())
 
     members, count = passes.pop()
     for finer, count in reversed(passes):
@@ -77,11 +77,10 @@ def _groups_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "group": groups})
 
     kind = edges.dtypes[0][1]
-    return (
-        edges.toDF("a", "b")
-        .selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        # Rebalancing cuts the links of a hub into several tasks.
-        .hint("rebalance", "node")
-        .sortWithinPartitions("node")
-        .mapInArrow(merge, f"node {kind}, group {kind}")
-    )
+    return edges.toDF("node", "other").mapInArrow(merge, f"node {kind}, group {kind}")
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, beside the others of its node. A hub's go to several tasks."""
+    links = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    return links.hint("rebalance", "node").sortWithinPartitions("node")

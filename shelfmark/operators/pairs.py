@@ -9,50 +9,85 @@ then looked up for just the pairs that have met, which makes the counts whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.masks import bit_of, mask_of
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.skew import find_hot_keys, salted_join, tiled_join
-from shelfmark.operators.staging import stage, stage_measuring
+from shelfmark.operators.staging import stage, stage_counting, stage_measuring
 
 # Up to this size, pairing a group's members costs less than sitting it out and looking it up.
 SMALL_GROUP = 64
 
+Combine = Callable[[str], Column]
+
 
 def frequent_pairs(
-    members: DataFrame, min_shared: int, small_group: int = SMALL_GROUP, **measures: Column
+    members: DataFrame, min_shared: int, small_group: int = SMALL_GROUP, **measures: Combine
 ) -> DataFrame:
     """The pairs of items that share at least ``min_shared`` groups.
 
-    ``members`` has one row per ``group`` and ``item``, and is read several times. Any further
-    columns describe the group, and ``measures`` aggregate them over a pair's shared groups.
-    Returns ``item_a`` < ``item_b``, the number of groups ``shared``, each item's own ``groups_a``
-    and ``groups_b``, and the measures.
+    ``members`` has one row per ``group`` and ``item``, and is read several times. ``measures``
+    name further columns that describe the group, each with ``F.sum``, ``F.min`` or ``F.max`` to
+    combine it over a pair's shared groups. Returns ``item_a`` < ``item_b``, each item's own
+    ``groups_a`` and ``groups_b``, the number of groups ``shared``, and the measures.
     """
-    details = [name for name in members.columns if name not in ("group", "item")]
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large, found = stage_measuring(sizes.where(F.col("size") > small_group), size=F.max("size"))
+    members, measures = members.withColumn("shared", F.lit(1)), {"shared": F.sum, **measures}
+    totals = [combine(name).alias(name) for name, combine in measures.items()]
+    large = _groups(members).where(F.col("size") > small_group)
+    large, found = stage_measuring(large, size=F.max("size"), count=F.count("*"))
     largest = found["size"] or small_group
-    in_large = salted_join(members, large, "group", at_most=largest)
+    if found["count"] >= min_shared:
+        members, large = _with_copies_merged(members, large, largest, min_shared, totals)
 
+    in_large = salted_join(members, large, "group", at_most=largest)
     items, found = stage_measuring(_items(members, in_large, min_shared), groups=F.max("groups"))
     hot_items = find_hot_keys(members, "item", found["groups"] or 0)
     numbered = stage(hot_items.join(members, items.drop("groups"), "item").drop("item"))
 
     taking_part = numbered.where(~F.array_contains("sat_out", F.col("group")).eqNullSafe(True))
-    shared = _meetings(taking_part, details, largest)
+    shared = _meetings(taking_part, list(measures), largest)
     if largest > small_group:
         lookup = salted_join(numbered, large, "group", "left_semi", largest)
-        lookup = stage(lookup.select("group", F.col("number").alias("b"), *details))
+        lookup = stage(lookup.select("group", F.col("number").alias("b"), *measures))
         shared = shared.unionByName(_missed_meetings(taking_part, lookup, largest))
 
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    pairs = shared.groupBy("a", "b").agg(F.count("*").alias("shared"), *aggregates)
+    pairs = shared.groupBy("a", "b").agg(*totals)
     return _with_items(pairs.where(F.col("shared") >= min_shared), items)
 
 
+def _groups(members: DataFrame) -> DataFrame:
+    """Each group's ``size``, and a 128-bit fingerprint of its items as ``content``."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    content = F.struct(*halves).alias("content")
+    return members.groupBy("group").agg(F.count("*").alias("size"), content)
+
+
+def _with_copies_merged(
+    members: DataFrame, large: DataFrame, largest: int, min_shared: int, totals: list[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Let one group stand for equal large ones, such as the bylines of a consortium's papers.
+
+    Only ``min_shared`` or more copies are merged. All their pairs belong to the result, so the
+    merged group is no longer among the large ones that can be sat out.
+    """
+    repeated = (
+        large.groupBy("size", "content")
+        .agg(F.min("group").alias("stand_in"), F.count("*").alias("copies"))
+        .where(F.col("copies") >= min_shared)
+    )
+    copies, count = stage_counting(salted_join(large, repeated, ["size", "content"]))
+    if not count:
+        return members, large
+    hot = find_hot_keys(members, "group", largest)
+    merged = hot.join(members, copies, "group").groupBy(F.col("stand_in").alias("group"), "item")
+    others = hot.join(members, copies, "group", "left_anti")
+    return stage(others.unionByName(merged.agg(*totals))), large.join(copies, "group", "left_anti")
+
+
 def _items(members: DataFrame, in_large: DataFrame, min_shared: int) -> DataFrame:
     """The items with enough groups, each with a short ``number`` and the groups it sits out."""
     largest_first = [F.desc("size"), F.desc("group")]
@@ -64,7 +99,7 @@ def _items(members: DataFrame, in_large: DataFrame, min_shared: int) -> DataFram
     masks = in_large.groupBy("item").agg(mask_of("group").alias("large_groups"))
     return (
         members.groupBy("item")
-        .agg(F.count("*").alias("groups"))
+        .agg(F.sum("shared").alias("groups"))
         .where(F.col("groups") >= min_shared)
         .join(sat_out.join(masks, "item"), "item", "left")
         .withColumn("number", F.monotonically_increasing_id())

@@ -25,6 +25,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 # In a many-to-many join, a task meets about this many rows of a key from each side at a time.
 TILE_ROWS = 2_500
+# About 30 MB as a hash table.
+MAX_BROADCAST_NUMBERS = 1_000_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
@@ -52,6 +54,12 @@ class HotKeys:
         joined = self.dealt(many, keys).join(self.copied(few, keys), [*keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def among(self, many: DataFrame, numbers: DataFrame, count: int) -> DataFrame:
+        """The rows of ``many`` whose key is one of ``count`` numbers; few are broadcast."""
+        if count <= MAX_BROADCAST_NUMBERS:
+            return many.join(F.broadcast(numbers), numbers.columns, "left_semi")
+        return self.join(many, numbers, numbers.columns, "left_semi")
+
     def dealt(self, rows: DataFrame, on: Keys, salt: str = "_salt", by: Keys = ()) -> DataFrame:
         """Give each row one of its key's salts.
 

@@ -14,17 +14,15 @@ from shelfmark.sources.tables import union_all
 WAVES_PER_JOB = 5
 
 
-def waves(
-    start: DataFrame, advance: Callable[[DataFrame], DataFrame], last: int | None = None
-) -> DataFrame:
+def waves(start: DataFrame, advance: Callable[[DataFrame], DataFrame], last: int) -> DataFrame:
     """``start``, ``advance(start)`` and so on, numbered from 0 in the column ``wave``.
 
-    It ends after wave ``last``, or else with the first empty wave.
+    It ends after wave ``last``, or earlier with the first empty wave.
     """
     finished, wave, number = [start.withColumn("wave", F.lit(0))], start, 0
-    while number != last:
+    while number < last:
         chain = []
-        while len(chain) < WAVES_PER_JOB and number != last:
+        while len(chain) < WAVES_PER_JOB and number < last:
             wave, number = advance(wave), number + 1
             chain.append(wave.withColumn("wave", F.lit(number)))
         is_newest = F.col("wave") == number

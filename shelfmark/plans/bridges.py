@@ -116,7 +116,7 @@ def build_bridges(
 
 def run_build_bridges(spark: SparkSession, root: str) -> DataFrame:
     """Build all six bridge tables in a scratch database and count their rows."""
-    return build_bridges(read_table(spark, root, "works"), *scratch_database(spark))
+    return build_bridges(read_table(spark, root, "works"), *scratch_database(spark, "bridges"))
 
 
 def run_flatten_authorships(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +151,7 @@ def run_flatten_grants(spark: SparkSession, root: str) -> DataFrame:
 
 def _built_table(spark: SparkSession, root: str, bridge: Bridge) -> DataFrame:
     works = read_table(spark, root, "works")
-    database, folder = scratch_database(spark)
+    database, folder = scratch_database(spark, bridge.table)
     write_bridges(works, folder, [bridge])
     register_bridges(works, database, folder, [bridge])
     return database.table(bridge.table)

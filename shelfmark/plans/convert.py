@@ -21,7 +21,7 @@ from shelfmark.operators.literals import literal_table
 from shelfmark.plans.quarantine import quarantine
 from shelfmark.plans.status import latest_runs
 from shelfmark.session import run_concurrently
-from shelfmark.sources.filesystem import child, require_separate
+from shelfmark.sources.filesystem import Location, as_pattern, child, require_separate
 from shelfmark.sources.parquet import YEAR, in_storage_order, large_files, write_parquet
 from shelfmark.sources.records import is_corrupt, parse_records, record_counts
 from shelfmark.sources.registry import REGISTRY, Entity, entity_named
@@ -29,9 +29,10 @@ from shelfmark.sources.releases import require_no_release
 from shelfmark.sources.run_log import FAILED, RUNNING, SUCCEEDED, RunLog
 from shelfmark.sources.schemas import checked_fields, declared_schema, with_found_fields
 from shelfmark.sources.snapshot import (
-    DataFiles,
     entity_folders,
     gzip_sized_tasks,
+    infer_schema,
+    read_lines,
     read_placed_lines,
 )
 from shelfmark.sources.tables import count_rows, read_table, union_all
@@ -90,7 +91,7 @@ class Conversion:
         return self.error is None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.output)
+        return spark.read.schema(self.schema).parquet(as_pattern(self.output))
 
 
 def convert_entity(
@@ -109,16 +110,16 @@ def convert_entity(
     require_separate(spark, source, output)
     keep_corrupt = options.on_corrupt != "quarantine"
     with gzip_sized_tasks(spark):
-        files = DataFiles(spark, source)
-        parsed = _parsed(name, files, options)
+        parsed = _parsed(spark, name, source, options)
         if options.on_corrupt == "fail" and not parsed.where(is_corrupt()).isEmpty():
             raise CorruptRecordsError(f"{source} holds corrupt records")
         if entity.partition_by:
-            with large_files(spark):
+            with large_files(parsed):
                 by_year = parsed.withColumn(YEAR, F.col("record")[YEAR]).hint("rebalance", YEAR)
                 written, counts = _write_counting(by_year, output, YEAR, keep_corrupt)
         else:
-            tasks = max(entity.files, math.ceil(files.size / _MAX_SOURCE_BYTES_PER_FILE))
+            size = Location(spark, source).usage().size
+            tasks = max(entity.files, math.ceil(size / _MAX_SOURCE_BYTES_PER_FILE))
             written, counts = _write_counting(parsed.repartition(tasks), output, None, keep_corrupt)
 
     log.info("%s: %d records read, with %s fields", name, counts["records"], options.fields)
@@ -230,17 +231,16 @@ def resume_conversion(
     )
 
 
-def _parsed(name: str, files: DataFiles, options: ConversionOptions) -> DataFrame:
+def _parsed(spark: SparkSession, name: str, source: str, options: ConversionOptions) -> DataFrame:
     """``record`` and ``fault`` of each line, with the fields that the options ask for."""
-    lines, found = files.lines(), StructType()
-    if not lines.inputFiles():
-        raise EmptySourceError(f"{files.source} holds no data file")
-    if options.fields == "inferred":
-        found = files.infer_schema()
+    if not Location(spark, source).exists():
+        raise EmptySourceError(f"{source} does not exist")
+    lines = read_lines(spark, source)
+    found = infer_schema(lines) if options.fields == "inferred" else StructType()
     if not found.fields and lines.isEmpty():
-        raise EmptySourceError(f"{files.source} holds no record")
+        raise EmptySourceError(f"{source} holds no record")
     if options.fields == "pinned":
-        found = read_table(lines.sparkSession, options.pinned_root, name).schema
+        found = read_table(spark, options.pinned_root, name).schema
     schema = with_found_fields(declared_schema(name), found)
     return parse_records(lines, schema, checked_fields(name)).drop("line")
 

@@ -88,7 +88,7 @@ def run_most_cited_statement(
     spark: SparkSession, root: str, above: int = 1000, rows: int = 20
 ) -> DataFrame:
     """Ask for the most cited works the way an application does, and get text cells back."""
-    database, folder = scratch_database(spark)
+    database, folder = scratch_database(spark, "application")
     database.attach("works", table_path(spark, root, "works"))
     parameters = {"above": above, "rows": rows}
     location = child(folder, "result")

@@ -64,16 +64,12 @@ def coauthor_pairs(works: DataFrame, min_works: int = 2) -> DataFrame:
     members = bylines.select(
         F.col("id").alias("group"),
         F.explode("authors").alias("item"),
-        (F.array_size("authors") - 1).alias("others"),
-        YEAR,
-    )
-    pairs = frequent_pairs(
-        stage(members),
-        min_works,
-        strength=F.sum(1 / F.col("others")),
-        first_year=F.min(YEAR),
-        last_year=F.max(YEAR),
+        F.try_divide(F.lit(1), F.array_size("authors") - 1).alias("strength"),
+        F.col(YEAR).alias("first_year"),
+        F.col(YEAR).alias("last_year"),
     )
+    measures = {"strength": F.sum, "first_year": F.min, "last_year": F.max}
+    pairs = frequent_pairs(stage(members), min_works, **measures)
     return pairs.drop("groups_a", "groups_b").withColumnsRenamed(
         {"item_a": "author_a", "item_b": "author_b", "shared": "works"}
     )

@@ -137,10 +137,13 @@ class Database:
         return f"LOCATION {_literal(str(Location(self.spark, path)))}"
 
 
-def scratch_database(spark: SparkSession) -> tuple[Database, str]:
-    """A new database and a scratch folder for its tables, to try a job without touching others."""
+def scratch_database(spark: SparkSession, label: str | None = None) -> tuple[Database, str]:
+    """A database and a new scratch folder for its tables, to try a job without touching others.
+
+    It is named ``shelfmark_<label>``, and is a new one each time if there is no label.
+    """
     folder = scratch_path(spark, "database")
-    return Database(spark, f"shelfmark_{uuid.uuid4().hex}", folder), folder
+    return Database(spark, f"shelfmark_{label or uuid.uuid4().hex}", folder), folder
 
 
 def _literal(text: str) -> str:

@@ -5,6 +5,7 @@ Only metadata and tiny bookkeeping files pass through here; rows are read and wr
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import NamedTuple
 
@@ -103,6 +104,11 @@ def child(folder: object, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def as_pattern(path: str) -> str:
+    """What to hand to Spark's readers, which take any path for a pattern, to read just this one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def require_separate(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output whose replacement would destroy the source it is made from."""
     if Location(spark, source).overlaps(Location(spark, output)):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import AbstractContextManager
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfmark.session import temporary_setting
 from shelfmark.sources.filesystem import Location, child
@@ -15,7 +16,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Shuffled rows shrink to between a third and two thirds as Parquet, so a task that is given this
 # much of them writes a file of 128 to 256 MB.
-_SHUFFLED_BYTES_PER_FILE = "384m"
+_SHUFFLED_BYTES_PER_FILE = 384 << 20
+_SHUFFLED_BYTES_PER_STORED_BYTE = 3
+_MIN_SHUFFLED_BYTES_PER_FILE = 32 << 20
+
+_WRITTEN_BY_SPARK = re.compile(
+    r"\.?(part-.*\.(parquet|csv)|_SUCCESS|_temporary|spark-staging-.*)(\.crc)?"
+)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -31,22 +38,28 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: str = YEAR) -> N
 
     Rebalancing gives a small partition one file, and cuts a large one into as many as it needs.
     """
-    with large_files(rows.sparkSession):
+    with large_files(rows):
         write_parquet(rows.hint("rebalance", partition_by), path, partition_by)
 
 
-def large_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, a rebalanced write aims at files of 128 to 256 MB."""
-    return temporary_setting(
-        spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLED_BYTES_PER_FILE
-    )
+def large_files(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, a rebalanced write of ``rows`` aims at files of 128 to 256 MB.
+
+    Only where one such file would be more than a core's share of the whole table is a large
+    partition cut finer, so that the other cores do not wait for it.
+    """
+    spark = rows.sparkSession
+    shuffled = _SHUFFLED_BYTES_PER_STORED_BYTE * _input_bytes(rows)
+    share = max(shuffled // spark.sparkContext.defaultParallelism, _MIN_SHUFFLED_BYTES_PER_FILE)
+    size = min(share, _SHUFFLED_BYTES_PER_FILE)
+    return temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(size))
 
 
 def in_storage_order(works: DataFrame) -> DataFrame:
     """Works sorted within each task as they should lie in their files.
 
     A write by year sorts by year anyway. Sorting by citations too lets a query for much cited works
-    skip nearly all pages of a file by their statistics.
+    skip the pages of all the others by their statistics.
     """
     return works.sortWithinPartitions(YEAR, "cited_by_count")
 
@@ -69,11 +82,16 @@ def require_replaceable(rows: DataFrame, path: str, partition_by: str | None = N
     folder = Location(rows.sparkSession, path)
     if not folder.exists():
         return
-    own = ("part-", ".part-", "_", "._", ".spark-staging", f"{partition_by or YEAR}=")
-    foreign = [name for name in folder.names() if not name.startswith(own)]
-    if foreign:
-        raise ValueError(f"The output {path} holds {foreign[0]}, which no earlier run has written")
+    for name in folder.names():
+        if not (_WRITTEN_BY_SPARK.fullmatch(name) or name.startswith(f"{partition_by or YEAR}=")):
+            raise ValueError(f"The output {path} holds {name}, which no earlier run has written")
     target = urlsplit(child(folder, ""), allow_fragments=False)
     for file in map(urlsplit, rows.inputFiles()):
         if file[:2] == target[:2] and child(unquote(file.path), "").startswith(target.path):
             raise ValueError(f"The output {path} holds files that it is made from")
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` come from. Spark gives a huge one if it knows none."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))

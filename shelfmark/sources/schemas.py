@@ -116,21 +116,24 @@ def with_found_fields(declared: DataType, found: DataType | None) -> DataType:
     return declared
 
 
-def with_open_objects_as_maps(schema: StructType) -> StructType:
-    """Make a map of each object whose keys are data, such as an index of an abstract's words.
+def storable(inferred: StructType) -> StructType:
+    """An inferred schema as a table can hold it.
 
-    Inference gives such an object one field per key ever seen. The map's values are JSON text.
+    A key that some record repeats becomes one field. A nested object whose keys are data, such as
+    an index of an abstract's words, becomes a map to JSON text instead of one field per key.
     """
 
-    def closed(kind: DataType) -> DataType:
+    def nested(kind: DataType) -> DataType:
         if isinstance(kind, ArrayType):
-            return ArrayType(closed(kind.elementType))
-        if not isinstance(kind, StructType):
-            return kind
-        is_open = len(kind) > MAX_OBJECT_FIELDS
-        return MapType(_TEXT, _TEXT) if is_open else with_open_objects_as_maps(kind)
-
-    return StructType([StructField(field.name, closed(field.dataType)) for field in schema])
+            return ArrayType(nested(kind.elementType))
+        if isinstance(kind, StructType):
+            return MapType(_TEXT, _TEXT) if len(kind) > MAX_OBJECT_FIELDS else storable(kind)
+        return kind
+
+    fields: dict[str, DataType] = {}
+    for field in inferred:
+        fields.setdefault(field.name, nested(field.dataType))
+    return _struct(**fields)
 
 
 def unique_names(names: list[str]) -> list[str]:

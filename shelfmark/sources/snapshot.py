@@ -6,14 +6,12 @@ whose names start with ``.`` or ``_`` are hidden.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +19,9 @@ from pyspark.sql.types import StructType
 from shelfmark.errors import EmptySourceError
 from shelfmark.operators.staging import scratch_path
 from shelfmark.session import temporary_setting
-from shelfmark.sources.filesystem import Location, child
+from shelfmark.sources.filesystem import Location, as_pattern, child
 from shelfmark.sources.records import JSON_DIALECT
-from shelfmark.sources.schemas import with_open_objects_as_maps
+from shelfmark.sources.schemas import storable
 from shelfmark.sources.tables import union_all
 
 DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz"}
@@ -32,67 +30,6 @@ SMALL_FILE_BYTES = 16 << 20
 
 _LINES_PER_PIECE = 10_000
 _UNPARSED = "_unparsed_line"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
-
-class DataFiles:
-    """The data files of one entity, ready to be read by all cores.
-
-    Gzip cannot be split, so one task has to inflate a whole file. A file that holds over twice a
-    core's share of the entity is therefore first cut into pieces in the shared folder, which
-    leaves the far dearer inference and parsing to many tasks.
-    """
-
-    def __init__(self, spark: SparkSession, source: str, small_bytes: int = SMALL_FILE_BYTES):
-        folder = Location(spark, source)
-        if not folder.exists():
-            raise EmptySourceError(f"{source} does not exist")
-        self.source, self.size = source, folder.usage().size
-        self._spark = spark
-        self._open([source], DATA_FILES)
-        if self.size > small_bytes:
-            fair_share = self.size // spark.sparkContext.defaultParallelism
-            self._cut_files_over(max(small_bytes, 2 * fair_share))
-
-    def lines(self) -> DataFrame:
-        """The records, as a column ``line``."""
-        return self._text.toDF("line").where(is_not_blank())
-
-    def infer_schema(self) -> StructType:
-        """Every field of every record. This reads all files once."""
-        try:
-            return self._inferred(self._spark)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return StructType()
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
-        # Some keys differ only in case. Other jobs may be using the session, so it is left alone.
-        case_sensitive = self._spark.newSession()
-        case_sensitive.conf.set("spark.sql.caseSensitive", "true")
-        return self._inferred(case_sensitive)
-
-    def _inferred(self, spark: SparkSession) -> StructType:
-        reader = spark.read.options(**self._options, **JSON_DIALECT)
-        found = reader.json(self._paths, columnNameOfCorruptRecord=_UNPARSED).schema
-        fields = [field for field in found if field.name != _UNPARSED]
-        return with_open_objects_as_maps(StructType(fields))
-
-    def _open(self, paths: list[str], options: dict[str, str]) -> None:
-        self._paths, self._options = paths, options
-        self._text = self._spark.read.options(**options).text(paths)
-
-    def _cut_files_over(self, size: int) -> None:
-        oversized = self._text.where(F.col("_metadata.file_size") > size)
-        if oversized.isEmpty():
-            return
-        pieces = scratch_path(self._spark, "pieces")
-        oversized.write.option("maxRecordsPerFile", _LINES_PER_PIECE).text(pieces, "snappy")
-        # Only paths are collected, which is no more than Spark's own list of the files.
-        listing = self._spark.read.load(self.source, "binaryFile", **DATA_FILES)
-        uncut = listing.where(F.col("length") <= size).select("path").collect()
-        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in uncut]
-        self._open([pieces, *literal], {"recursiveFileLookup": "true"})
 
 
 @contextmanager
@@ -128,6 +65,35 @@ def only_records(placed_lines: DataFrame) -> DataFrame:
     return placed_lines.where(F.col("file_name").endswith(".gz") & is_not_blank())
 
 
+def read_lines(spark: SparkSession, source: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """The records of one entity, as a column ``line``.
+
+    Gzip cannot be split, so one task has to inflate a whole file. A file that holds over twice a
+    core's share of the entity is therefore first cut into pieces in the shared folder, which
+    leaves the far dearer inference and parsing to many tasks.
+    """
+    text, size = _read_text(spark, source), Location(spark, source).usage().size
+    limit = max(small_bytes, 2 * size // spark.sparkContext.defaultParallelism)
+    oversized = F.col("_metadata.file_size") > limit
+    if size > limit and not text.where(oversized).isEmpty():
+        pieces = scratch_path(spark, "pieces")
+        writer = text.where(oversized).write.option("maxRecordsPerFile", _LINES_PER_PIECE)
+        writer.text(pieces, compression="snappy")
+        text = text.where(~oversized).union(spark.read.text(pieces))
+    return text.toDF("line").where(is_not_blank())
+
+
+def infer_schema(lines: DataFrame) -> StructType:
+    """Every field of every record. This reads all the lines once."""
+    # Python lacks the reader's variant for a table of strings. Unlike the one for files, it lists
+    # nothing again and accepts records whose keys repeat or differ only in case.
+    spark = lines.sparkSession
+    strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(columnNameOfCorruptRecord=_UNPARSED, **JSON_DIALECT)
+    found = DataFrame(reader._jreader.json(strings), spark).schema
+    return storable(StructType([field for field in found if field.name != _UNPARSED]))
+
+
 def read_placed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every line of an entity's data files as ``folder, file_name, line_no, line``."""
 
@@ -148,8 +114,7 @@ def read_placed_lines(spark: SparkSession, source: str) -> DataFrame:
     # The path arrives as a URL, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return (
-        spark.read.options(**DATA_FILES)
-        .text(source)
+        _read_text(spark, source)
         .select(_below(spark, source, path).alias("path"), F.col("value").alias("line"))
         .mapInArrow(number_lines, "path string, line string, line_no bigint")
         .select(*_folder_and_name("path"), "line_no", "line")
@@ -170,13 +135,17 @@ def list_data_files(spark: SparkSession, source_root: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")
         .options(**DATA_FILES)
-        .load(source_root)
+        .load(as_pattern(source_root))
         .select(F.split(path, "/", 2).alias("parts"), F.col("length").alias("bytes"))
         .where(F.array_size("parts") == 2)
         .select(F.get("parts", 0).alias("entity"), *_folder_and_name(F.get("parts", 1)), "bytes")
     )
 
 
+def _read_text(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.options(**DATA_FILES).text(as_pattern(source))
+
+
 def _below(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(child(Location(spark, root), "")) + 1))
 

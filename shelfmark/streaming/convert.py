@@ -43,7 +43,7 @@ def convert_arrivals(
         .select("record.*")
     )
     writer = rows.writeStream.format("parquet").options(path=output, compression="snappy")
-    with large_files(lines.sparkSession):
+    with large_files(rows):
         return start(lines.sparkSession, writer.partitionBy(YEAR), output, every)
 
 

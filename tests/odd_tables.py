@@ -47,6 +47,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     ids = [f"W{number}" for number in range(120)] + _ODD_IDS
     works = _versions(dice, ids, lambda: _work(dice, ids))
+    works += _consortium_papers(dice, ids)
     authors = _versions(dice, [f"A{number}" for number in range(60)], lambda: _author(dice))
     lookups = _lookups(dice)
     new_works = _versions(dice, [*ids[10:], "W900", "W901"], lambda: _work(dice, ids))
@@ -126,6 +127,16 @@ def _work(dice: _Dice, ids: list[str]) -> dict:
     }
 
 
+def _consortium_papers(dice: _Dice, ids: list[str]) -> list[dict]:
+    """Four works with the same long references, and all but the last with the same long byline."""
+    team = [{"author": {"id": f"A{number}"}} for number in range(80, 150)]
+    return [
+        _work(dice, ids)
+        | {"id": f"W70{n}", "authorships": team[n // 3 :], "referenced_works": ids[20:90]}
+        for n in range(4)
+    ]
+
+
 def _author(dice: _Dice) -> dict:
     return {
         "display_name": dice.one_of(["Ada Salt", "Salt, Ada", "Bo Ärger", "Other"]),

@@ -75,6 +75,19 @@ def test_a_result_can_be_saved(run, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["works,authors\n2,1\n"]
 
 
+def test_bridges_can_follow_a_merge(run):
+    run("upsert {second} {tables} {out}/merged")
+    printed = run("flatten {out}/bridges --works {out}/merged --database merged")
+    assert "|works_citations|2|" in printed
+
+
+def test_a_refresh_needs_only_the_folders(run):
+    run("convert {first} {out}/db --entity works")
+    assert "|works_citations|2022|1|" in run("refresh {second} {out}/db --database next")
+    printed = run("sql {out}/db 'SELECT id FROM works WHERE fee = 1' {out}/result --database later")
+    assert "|1|W3|" in printed
+
+
 def test_streams_feed_each_other(run):
     run("stream-convert {first}/works {out}/works")
     run("stream-current {out}/works {out}/current")

@@ -94,6 +94,18 @@ def test_awkward_keys_are_kept(spark, convert):
     assert row == {"id": "a", "display_name": None, "Id_2": "b", "x.y z": 1, "geo": geo}
 
 
+def test_a_repeated_key_keeps_its_last_value(spark, convert):
+    lines = ['{"id": "a", "id": "b", "geo": {"lat": 1, "lat": 2}}', '{"id": "c"}']
+    stored = convert({"0.gz": lines}, "awards").read(spark)
+    assert_rows(stored.select("id", "geo.lat"), [("b", 2), ("c", None)])
+
+
+def test_a_folder_name_is_no_pattern(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a[1]/0.gz": [{"id": "x"}], "a1/0.gz": [{"id": "y"}]})
+    conversions = convert_entities(spark, source, str(tmp_path / "out"), ["a[1]"])
+    assert_rows(converted_names(spark, conversions), [("a[1]", "x", None)])
+
+
 def test_an_object_whose_keys_are_data_becomes_a_map(spark, convert):
     works = [work(f"W{n}", index={f"word{n}": [n]}) for n in range(MAX_OBJECT_FIELDS + 1)]
     assert convert({"0.gz": works}).read(spark).where("id = 'W7'").first()["index"] == {

@@ -152,6 +152,13 @@ def test_clusters_are_tight_and_do_not_depend_on_partitioning(spark, sample_root
     assert sum(scatter(shares[clusters == number]) for number in range(12)) < 0.6 * scatter(shares)
 
 
+def test_fewer_profiles_than_clusters_get_one_each(spark):
+    rows = [work("W2", by=["A1", "A2"], topic="T1"), work("W3", by=["A3"], topic="T2")]
+    topics = table(spark, "topics", [{"id": f"T{n}", "field_id": f"F{n}"} for n in (1, 2)])
+    found = dict(cluster_authors(table(spark, "works", rows), topics).drop("works").collect())
+    assert found["A1"] == found["A2"] != found["A3"]
+
+
 def test_recommendations_beat_the_most_popular_sources(spark, data_dir):
     root, used, later = str(data_dir / "sf0.1"), defaultdict(set), defaultdict(set)
     for name, row in read_works(root).items():

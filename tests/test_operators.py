@@ -14,7 +14,7 @@ from shelfmark.operators.layers import with_inflow
 from shelfmark.operators.literals import literal_table
 from shelfmark.operators.pairs import frequent_pairs
 from shelfmark.operators.similarity import best_matches, similar_sets
-from shelfmark.operators.skew import find_hot_keys, salted_join, tiled_join
+from shelfmark.operators.skew import MAX_BROADCAST_NUMBERS, find_hot_keys, salted_join, tiled_join
 from shelfmark.session import temporary_setting
 from tests.comparing import assert_rows
 
@@ -51,6 +51,12 @@ def test_salting_does_not_change_a_join(spark, skewed, as_if_large, how):
     assert_rows(salted_join(skewed, few, "key", how), skewed.join(few, "key", how).collect())
 
 
+@pytest.mark.parametrize("count", [3, MAX_BROADCAST_NUMBERS + 1])
+def test_rows_are_found_among_few_or_many_numbers(spark, skewed, as_if_large, count):
+    found = find_hot_keys(skewed, "key").among(skewed, spark.range(3).toDF("key"), count)
+    assert_rows(found, skewed.where("key < 3").collect())
+
+
 def test_joins_that_salting_would_change_are_refused(skewed, as_if_large):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, "key", "full")
@@ -66,6 +72,8 @@ def test_tiling_does_not_change_a_join(skewed, as_if_large):
 @pytest.mark.parametrize(("min_shared", "small_group"), [(1, 4), (2, 4), (3, 1), (3, 64)])
 def test_frequent_pairs_are_exact(spark, min_shared, small_group):
     groups = random_sets(80, 60, [2, 4, 6, 50])
+    groups |= {f"twice{n}": {0, 1, *range(100, 170)} for n in range(2)}
+    groups |= {f"often{n}": {0, 2, *range(160, 230)} for n in range(4)}
     shared = Counter(pair for items in groups.values() for pair in combinations(sorted(items), 2))
     own = Counter(item for items in groups.values() for item in items)
     assert_rows(
@@ -74,6 +82,14 @@ def test_frequent_pairs_are_exact(spark, min_shared, small_group):
     )
 
 
+def test_many_copies_of_a_large_group_are_paired_up_once(spark):
+    members = spark.range(400_000).selectExpr("id DIV 400 AS group", "id % 400 AS item")
+    members = members.selectExpr("*", "group AS first", "group AS last", "0.5D AS weight")
+    pairs = frequent_pairs(members, 2, first=F.min, last=F.max, weight=F.sum)
+    values = pairs.drop("item_a", "item_b")
+    assert_rows(values.groupBy(values.columns).count(), [(1000, 1000, 1000, 0, 999, 500.0, 79_800)])
+
+
 def test_one_huge_group_is_not_paired_up(spark):
     huge = spark.range(100_000).selectExpr("-1L AS group", "id AS item")
     couples = spark.range(100_000).selectExpr("id DIV 2", "id")

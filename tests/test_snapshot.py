@@ -1,6 +1,7 @@
 """Looking into a snapshot's files before they are converted."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.errors import EmptySourceError
@@ -8,7 +9,7 @@ from shelfmark.plans.fields import schema_drift
 from shelfmark.plans.preflight import preflight
 from shelfmark.session import temporary_setting
 from shelfmark.sources.registry import REGISTRY
-from shelfmark.sources.snapshot import DataFiles, read_snapshot_lines
+from shelfmark.sources.snapshot import infer_schema, read_lines, read_snapshot_lines
 from tests.builders import as_line, write_files
 from tests.comparing import assert_rows
 
@@ -41,7 +42,8 @@ def test_preflight_stops_without_an_entity_folder(spark, tmp_path):
 def test_lines_keep_their_place_across_batches_and_odd_paths(spark, tmp_path):
     lines = ["a", "", "c", "d", "e"]
     places = [("", "0.gz"), ("a b/c+d", "1%20.gz"), ("k=v", "0.gz")]
-    root = write_files(tmp_path / "a mirror", {f"works/{d}/{name}": lines for d, name in places})
+    files = {f"works/{folder}/{name}": lines for folder, name in places}
+    root = write_files(tmp_path / "a [mirror]", files)
     with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         assert_rows(
             read_snapshot_lines(spark, root),
@@ -53,12 +55,13 @@ def test_a_file_that_holds_most_of_an_entity_is_cut_into_pieces(spark, tmp_path,
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     large, small = [{"n": n} for n in range(25_000)], [{"rare": True}]
     root = write_files(tmp_path, {"a/large.gz": large, "b [1]/{x}*.gz": small, "c.gz.tmp": small})
-    files = DataFiles(spark, root, small_bytes=1_000)
+    lines = read_lines(spark, root, small_bytes=1_000)
 
-    assert len(files.lines().inputFiles()) >= 4
-    assert not any(file.endswith("large.gz") for file in files.lines().inputFiles())
-    assert files.infer_schema().names == ["n", "rare"]
-    assert_rows(files.lines(), [(as_line(record),) for record in large + small])
+    (tmp_path / "a" / "large.gz").write_text("Spoiled on purpose: it must not be opened again.")
+    per_file = lines.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert sorted(count for _, count in per_file.collect()) == [1, 5_000, 10_000, 10_000]
+    assert infer_schema(lines).names == ["n", "rare"]
+    assert_rows(lines, [(as_line(record),) for record in large + small])
 
 
 def test_drift_lists_new_gone_and_retyped_paths(spark, tmp_path):

@@ -32,11 +32,11 @@ def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
     write_parquet(spark.range(3), str(folder))
     with pytest.raises(ValueError, match="made from"):
         write_parquet(spark.read.parquet(str(folder)), str(folder))
-    (folder / "notes.txt").write_text("keep me")
-    for target in (tmp_path, folder, folder / "notes.txt"):
+    (folder / "part-0.gz").write_text("keep me")
+    for target in (tmp_path, folder, folder / "part-0.gz"):
         with pytest.raises(ValueError, match="no earlier run has written"):
             write_parquet(spark.range(1), str(target))
-    assert (folder / "notes.txt").read_text() == "keep me"
+    assert (folder / "part-0.gz").read_text() == "keep me"
 
 
 def test_a_version_replaces_only_the_named_partitions(spark, tmp_path):
