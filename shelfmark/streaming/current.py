@@ -23,7 +23,8 @@ class CurrentTable:
     """One row per id, stored so that merging a small batch does not rewrite a large table.
 
     A batch is merged into a small recent layer, whose rows hide those of the base. Once as much
-    has been written to that layer as the base holds, the two are folded into a new base.
+    has been written to that layer as the base holds, the two are folded into a new base. Read the
+    table through this class: its folders alone still hold the hidden rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):

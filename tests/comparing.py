@@ -15,7 +15,7 @@ def run_sql(sql: str, root: str | Path) -> pa.Table:
         for path in Path(root).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -83,6 +83,20 @@ def test_each_citation_is_announced_once(spark, odd_rows, replay):
     assert_rows(read_path(spark, replay(announce_citations)), expected)
 
 
+def test_a_running_stream_picks_up_later_files(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    write_table(inbox / "0.parquet", "works", [work("W1", cites=["W2"])] * 3)
+    write_table(inbox / ".arriving", "works", [work("W1", cites=["W2", "W3"], updated_date=day(1))])
+    stream = announce_citations(arriving_works(spark, str(inbox)), output, every="1 second")
+    try:
+        stream.processAllAvailable()
+        (inbox / ".arriving").rename(inbox / "1.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(read_path(spark, output), [("W1", "W2"), ("W1", "W3")])
+
+
 def test_each_version_is_counted_in_its_hour(spark, odd_rows, replay):
     versions = {(row.get("id"), row.get("updated_date")): row for row in odd_rows["works"]}
     counts, retracted = Counter(), Counter()
