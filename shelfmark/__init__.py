@@ -1,3 +1,10 @@
 """Load snapshots of scholarly metadata into Parquet tables and analyse them with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

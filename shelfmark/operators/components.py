@@ -51,20 +51,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return salted_join(members, components, "group", at_most=count).drop("group")
 
 
+def lowest_connected(size: int, node: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to ``size`` - 1, the lowest that it is linked to."""
+    group = np.arange(size)
+    while (apart := node != other).any():
+        node, other = node[apart], other[apart]
+        np.minimum.at(group, np.maximum(node, other), np.minimum(node, other))
+        while not np.array_equal(above := group[group], group):
+            group = above
+        node, other = group[node], group[other]
+    return group
+
+
 def _groups_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and ``group``, once for each merge that the node takes part in."""
 
-    # Nested, so that they are sent to the executors by value and these need not have this package.
-    def lowest_connected(size, node, other):
-        group = np.arange(size)
-        while (apart := node != other).any():
-            node, other = node[apart], other[apart]
-            np.minimum.at(group, np.maximum(node, other), np.minimum(node, other))
-            while not np.array_equal(above := group[group], group):
-                group = above
-            node, other = group[node], group[other]
-        return group
-
     def merge(batches):
         while links := list(islice(batches, _BATCHES_PER_MERGE)):
             ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in links])
