@@ -9,13 +9,15 @@ count as hot changes only where rows meet, never the result.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.text import quoted
 from shelfmark.operators.literals import literal_table
 from shelfmark.session import shuffle_tasks
 
@@ -29,6 +31,7 @@ TILE_ROWS = 2_500
 MAX_BROADCAST_NUMBERS = 1_000_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_UNHASHABLE = re.compile("map<|variant")
 
 Keys = str | Sequence[str]
 
@@ -43,16 +46,19 @@ class HotKeys:
         """The keys that are hot in either."""
         return HotKeys(Counter(self.parts) | Counter(other.parts))
 
-    def join(self, many: DataFrame, few: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-        """``many.join(few, on, how)``, where only ``many`` has many rows per key."""
+    def join(
+        self, many: DataFrame, few: DataFrame, on: Keys, how: str = "inner", by: Keys = ()
+    ) -> DataFrame:
+        """``many.join(few, on, how)``, where only ``many`` has many rows per key; see ``dealt``."""
         keys = _names(on)
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would repeat the copied rows")
         if not self.parts:
             return many.join(few, keys, how)
         _require_same_types(many, few, keys)
-        joined = self.dealt(many, keys).join(self.copied(few, keys), [*keys, "_salt"], how)
-        return joined.drop("_salt")
+        salt = _free_name("_salt", many, few)
+        dealt, copied = self.dealt(many, keys, salt, by), self.copied(few, keys, salt)
+        return dealt.join(copied, [*keys, salt], how).drop(salt)
 
     def among(self, many: DataFrame, numbers: DataFrame, count: int) -> DataFrame:
         """The rows of ``many`` whose key is one of ``count`` numbers; few are broadcast."""
@@ -67,24 +73,29 @@ class HotKeys:
         """
         if not self.parts:
             return rows.withColumn(salt, F.lit(0))
-        content = F.hash(*(_names(by) or rows.columns))
-        part = F.when(F.col("_parts") > 1, F.pmod(content, "_parts")).otherwise(0)
-        return self._with_parts(rows, on).withColumn(salt, part).drop("_parts")
+        hashable = [quoted(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        content = F.hash(*(_names(by) or hashable))
+        return self._salted(
+            rows, on, salt, lambda parts: F.when(parts > 1, F.pmod(content, parts)).otherwise(0)
+        )
 
     def copied(self, rows: DataFrame, on: Keys, salt: str = "_salt") -> DataFrame:
         """Repeat each row for every one of its key's salts."""
         if not self.parts:
             return rows.withColumn(salt, F.lit(0))
-        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        return self._with_parts(rows, on).withColumn(salt, every_part).drop("_parts")
-
-    def _with_parts(self, rows: DataFrame, on: Keys) -> DataFrame:
-        hot = literal_table(rows.sparkSession, self.parts.items(), "_hash bigint, _parts int")
+        return self._salted(rows, on, salt, lambda parts: F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    def _salted(
+        self, rows: DataFrame, on: Keys, salt: str, choose: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add the salt that ``choose`` derives from the number of parts of each row's key."""
+        key, parts = _free_name("_hash", rows), _free_name("_parts", rows)
+        hot = literal_table(rows.sparkSession, self.parts.items(), f"{key} bigint, {parts} int")
         return (
-            rows.withColumn("_hash", F.xxhash64(*_names(on)))
-            .join(F.broadcast(hot), "_hash", "left")
-            .withColumn("_parts", F.coalesce("_parts", F.lit(1)))
-            .drop("_hash")
+            rows.withColumn(key, F.xxhash64(*_names(on)))
+            .join(F.broadcast(hot), key, "left")
+            .withColumn(salt, choose(F.coalesce(parts, F.lit(1))))
+            .drop(key, parts)
         )
 
 
@@ -149,6 +160,13 @@ def _names(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _free_name(name: str, *tables: DataFrame) -> str:
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _require_same_types(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"Both sides need the same types in {keys} to hash alike")
