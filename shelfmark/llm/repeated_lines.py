@@ -117,7 +117,11 @@ class LineIndex:
         return with_findings(documents, dropped, lambda found: _without(found["numbers"]))
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        tables = [self._read(run) for run in runs] or [literal_table(self._spark, [], _RUN_COLUMNS)]
+        if not runs:
+            return literal_table(self._spark, [], _RUN_COLUMNS)
+        # The filter makes the union work on rows. Over bare scans, Spark 4.1 plans as if it had
+        # zipped their buckets but in fact appends them, and the sums stay apart.
+        tables = [self._read(run).where(F.col("documents") > 0) for run in runs]
         return union_all(tables).groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int) -> Run:
