@@ -3,7 +3,8 @@
 Where a root holds more sets than a region, not all of them become each other's candidates. Sets
 that stand under several such roots form a crowd: the many variants of one text. Most of a crowd is
 joined by its forest neighbours. Only the members left outside its largest component are compared
-with all the others, in tiles of bounded size, and a tile returns a spanning forest, never its pairs.
+with all the others, in tiles of bounded size, and a tile returns a spanning forest, never its
+pairs.
 """
 
 import numpy as np
@@ -93,20 +94,22 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("row", "column"))
 
     shared = _intersection_sizes(shingles, left, right)
-    rows, columns = np.nonzero((100 + percent) * shared >= percent * (sizes[left, None] + sizes[right]))
+    together = sizes[left, None] + sizes[right]
+    rows, columns = np.nonzero((100 + percent) * shared >= percent * together)
     names, node = np.unique(tile["component"].to_numpy(), return_inverse=True)
     lowest = names[lowest_connected(len(names), node[left[rows]], node[right[columns]])]
     return pa.table({"doc_id": lowest[lowest != names], "other": names[lowest != names]})
 
 
 def _intersection_sizes(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For different sets, as a product of 0/1 matrices over the shingles that occur twice or more."""
+    """For different sets, as a product of 0/1 matrices over the shingles that recur."""
     _, shingle, holders = np.unique(
         sets.flatten().to_numpy(), return_inverse=True, return_counts=True
     )
     recurs = holders > 1
     owner = sets.value_parent_indices().to_numpy()[recurs[shingle]]
-    product, column = np.divmod((np.cumsum(recurs) - 1)[shingle[recurs[shingle]]], _SHINGLES_PER_PRODUCT)
+    renumbered = (np.cumsum(recurs) - 1)[shingle[recurs[shingle]]]
+    product, column = np.divmod(renumbered, _SHINGLES_PER_PRODUCT)
     shared = np.zeros((len(left), len(right)))
     for number in np.unique(product):
         chosen = product == number

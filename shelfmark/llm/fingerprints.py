@@ -107,7 +107,9 @@ class Fingerprinter:
         return let(
             fingerprint,
             lambda digits: F.transform(
-                starts, lambda at: F.conv(F.substring(digits, at, _PACK_DIGITS), 16, 10).cast("long")
+                starts, lambda at: F.conv(
+                    F.substring(digits, at, _PACK_DIGITS), 16, 10
+                ).cast("long")
             ),
         )
 
@@ -124,4 +126,5 @@ class Fingerprinter:
 
 def with_fingerprint(documents: DataFrame, method: Fingerprinter | None = None) -> DataFrame:
     """Add the ``fingerprint`` of each ``text``. It is never null."""
-    return documents.withColumn("fingerprint", (method or Fingerprinter()).fingerprint(F.col("text")))
+    method = method or Fingerprinter()
+    return documents.withColumn("fingerprint", method.fingerprint(F.col("text")))

@@ -40,6 +40,7 @@ IMPLIED_ENDS = {
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Generated names such as "c3ad9f" hold words only by chance.
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[A-Za-z]*\d+[A-Za-z][^\W_]*")
+_CUT_OFF_MARKUP = re.compile("<[!/A-Za-z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +71,8 @@ def page_lines(html: str) -> list[Line]:
     """The visible lines in page order, with references decoded and white space collapsed."""
     reader = _LineReader()
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<!"))
-    reader.close()
+    if not _CUT_OFF_MARKUP.match(reader.rawdata):
+        reader.close()
     return reader.marked_lines()
 
 
@@ -138,7 +140,9 @@ class _LineReader(HTMLParser):
         free = list(accumulate((not covered for covered in furniture), initial=0))
         articles = [(start, end) for start, end in spans["article"] if free[end] > free[start]]
         article = _covered([span for span in articles if is_anchored(*span)] or articles, lines)
-        return [Line(*line[:-2], *marks) for line, *marks in zip(lines, furniture, article, strict=True)]
+        return [
+            Line(*line[:-2], *marks) for line, *marks in zip(lines, furniture, article, strict=True)
+        ]
 
     def _role(self, tag: str, attributes: dict[str, str]) -> str:
         if tag in UNSEEN or self._roles["unseen"]:
@@ -181,7 +185,9 @@ class _LineReader(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             block = self._block()
             is_link = 3 * self._linked > 2 * len(text)
-            line = Line(text, block.path, self._joint, block.tag == "h1", block.tag in PROSE, is_link)
+            line = Line(
+                text, block.path, self._joint, block.tag == "h1", block.tag in PROSE, is_link
+            )
             self._lines.append(line)
             self._joint = block.block
         self._parts, self._linked = [], 0

@@ -42,7 +42,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's group of near copies by 4-word shingles, and whether it is the one to keep."""
+    """Each document's group of near copies by 4-word shingles, and whether it is kept."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), shingle_words=4)
     return groups.drop("text_hash")
 

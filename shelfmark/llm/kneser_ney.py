@@ -143,7 +143,8 @@ def _toxic_share(counts: pd.DataFrame, shared: np.ndarray, toxic_rate: float) ->
     """The toxic class's part of each count: as observed, or ``shared``, by their posterior odds.
 
     Documents are the evidence, since one document may repeat a word at will. Without a difference,
-    a rare expression's documents are toxic at the shared rate, and a common one's at ``toxic_rate``.
+    a rare expression's documents are toxic at the shared rate, and a common one's at
+    ``toxic_rate``.
     """
     times, toxic_times, total, toxic = (counts[name].to_numpy() for name in _COUNTS)
     observed = toxic / np.maximum(total, 1)

@@ -61,7 +61,9 @@ class LanguageModel:
         )
 
 
-def fit_languages(examples: DataFrame, vocabulary: Iterable[bytes], passes: int = 3) -> LanguageModel:
+def fit_languages(
+    examples: DataFrame, vocabulary: Iterable[bytes], passes: int = 3
+) -> LanguageModel:
     """Learn from every row of ``text`` and ``lang`` that has a language and a letter."""
     examples = examples.select(F.col("lang").cast("string"), sound_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -133,7 +135,9 @@ def _word_counts(examples: DataFrame, languages: list[str]) -> DataFrame:
     )
 
 
-def _expected_pieces(counts: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
+def _expected_pieces(
+    counts: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray
+) -> np.ndarray:
     """How often each language is expected to use each piece, over all segmentations."""
     shape = log_probabilities.shape
 

@@ -35,7 +35,7 @@ class PieceTrie:
         return cls(len(pieces), pd.Index(list(children)), piece_at)
 
     def occurrences(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, length and number of each piece in ``data`` that fits the ``room`` at its start."""
+        """Start, length and number of each piece in ``data`` that fits its start's ``room``."""
         found = []
         start, node, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(start):
@@ -77,7 +77,7 @@ class Lattice:
         self._first_stretches = stretch[in_word == 0]
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        """The forward algorithm: per word, the log of the summed probability of its segmentations."""
+        """The forward algorithm: per word, the log of the sum over its segmentations."""
         forward = self._sweep(weights, self._initial, self._source, self._target, self._begin)
         return np.add.reduceat(forward[self._final], self._first_stretches)
 

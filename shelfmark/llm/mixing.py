@@ -90,7 +90,7 @@ def source_targets(documents: DataFrame, recipe: Recipe, size: Column) -> DataFr
 
 
 def with_copies(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
-    """Add each document's ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
+    """Add each document's ``size`` and ``copies``, and its ``source_size`` and ``target``.
 
     ``size`` defaults to the words of ``text``; a null size is 0. Documents without a source form
     one source. A source of size or weight 0 is not taken. The draw follows from ``doc_id`` and the

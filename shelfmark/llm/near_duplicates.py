@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm import forest
 from shelfmark.llm.columns import IDENTITY, identity, spare_name, with_findings
 from shelfmark.llm.crowds import find_crowds, missing_links
-from shelfmark.llm.tokens import by_portions, lists, spaced_words, structs, tokenize, window_hashes
+from shelfmark.llm.tokens import by_portions, spaced_words, structs, tokenize, window_hashes
 from shelfmark.operators.components import connected_components
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.skew import HotKeys, salted_join
@@ -133,7 +133,8 @@ def _candidates(regions: DataFrame, crowds: DataFrame | None, percent: int) -> D
     )
     if crowds is None:
         return pairs.drop("common")
-    pairs = pairs.join(crowds, "doc_id", "left").join(crowds.toDF("other", "theirs"), "other", "left")
+    theirs = crowds.toDF("other", "theirs")
+    pairs = pairs.join(crowds, "doc_id", "left").join(theirs, "other", "left")
     within = F.coalesce(F.col("crowd") == F.col("theirs"), F.lit(False))
     both_ways = pairs.where(within).selectExpr(
         "stack(2, doc_id, other, other, doc_id) AS (doc_id, other)", "common"

@@ -5,6 +5,8 @@ a cut also go to the stretch across it, so a window within each stretch sees wha
 whole table would. Only three keys per cut reach the driver.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -24,7 +26,7 @@ def with_neighbours(rows: DataFrame, key: str, value: Column, reach: int = 1) ->
     stretches = shuffle_tasks(rows.sparkSession)
     cuts, own = _cuts(rows.select(F.col(key).alias("key")), stretches, reach), F.col(key)
 
-    def passed(is_past) -> Column:
+    def passed(is_past: Callable[[Column], Column]) -> Column:
         """The number of cuts of which ``is_past`` holds, by binary search."""
         steps = F.lit([1 << bit for bit in reversed(range(stretches.bit_length()))])
         return F.aggregate(
@@ -33,7 +35,9 @@ def with_neighbours(rows: DataFrame, key: str, value: Column, reach: int = 1) ->
             lambda at, step: F.when(is_past(F.get(cuts, at + step - 1)), at + step).otherwise(at),
         )
 
-    visited = F.sequence(passed(lambda cut: own > cut["last"]), passed(lambda cut: own >= cut["first"]))
+    visited = F.sequence(
+        passed(lambda cut: own > cut["last"]), passed(lambda cut: own >= cut["first"])
+    )
     order = Window.partitionBy("_stretch").orderBy(key)
     distances = range(1, reach + 1)
     return (
@@ -51,7 +55,7 @@ def with_neighbours(rows: DataFrame, key: str, value: Column, reach: int = 1) ->
 
 
 def _cuts(keys: DataFrame, stretches: int, reach: int) -> Column:
-    """A sorted array of cuts. Each lies before ``middle``; ``first`` to ``last`` go to both sides."""
+    """The sorted cuts. Each lies before ``middle``; ``first`` to ``last`` go to both sides."""
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     beside = F.col("keys")
     cuts = (

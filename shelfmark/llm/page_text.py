@@ -46,7 +46,9 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
     Copies of the page among them are passed over, so repeated rows do not erase each other. A page
     without neighbours, or without a host, is judged by its markup. Null HTML gives an empty text.
     """
-    page_type, result_type = (to_arrow_type(DataType.fromDDL(x)) for x in (_PAGE_TYPE, _RESULT_TYPE))
+    page_type, result_type = (
+        to_arrow_type(DataType.fromDDL(x)) for x in (_PAGE_TYPE, _RESULT_TYPE)
+    )
 
     def parse(documents: pa.Array) -> pa.Array:
         parsed = map(page_lines, documents.to_pylist())
@@ -111,8 +113,8 @@ def _subsequence_lengths(own: list[int], other: list[int]) -> np.ndarray:
 
 
 def _difference(hashes: list[int], lines: list[Line], neighbours: list[list[int]]) -> tuple:
-    alignments = [set(common_subsequence(hashes, other)) for other in neighbours if other]
-    alignments = [shared for shared in alignments if not _is_copy(lines, shared)]
+    alignments = [set(common_subsequence(hashes, other)) for other in neighbours]
+    alignments = [shared for shared in alignments if shared and not _is_copy(lines, shared)]
     votes = Counter(place for shared in alignments for place in shared)
     own = [
         place

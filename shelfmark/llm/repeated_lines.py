@@ -72,7 +72,9 @@ class LineIndex:
         complete = [
             Run(*map(int, match.groups()), name)
             for name in self._folder.folder_names()
-            if (match := _RUN_FOLDER.fullmatch(name)) and (self._folder / name / "_SUCCESS").exists()
+            if (match := _RUN_FOLDER.fullmatch(name)) and (
+                self._folder / name / "_SUCCESS"
+            ).exists()
         ]
         runs: list[Run] = []
         for run in sorted(complete, key=lambda run: (run.first_batch, -run.level)):
@@ -99,11 +101,11 @@ class LineIndex:
             runs[-len(full) :] = [self._write(self._merged(full), level, first, number)]
 
     def repeated(self) -> DataFrame:
-        """The ``hash`` of each line that is in ``min_documents`` documents of all batches so far."""
+        """The ``hash`` of each line that is in ``min_documents`` documents so far."""
         return self._merged(self.runs()).where(self._is_repeated).select("hash")
 
     def strip(self, documents: DataFrame, hashes: DataFrame) -> DataFrame:
-        """Take the repeated lines out of ``text``; ``hashes`` are the documents' ``line_hashes``."""
+        """Take the repeated lines out of ``text``; ``hashes`` are its ``line_hashes``."""
         lines = (
             hashes.select(*IDENTITY, F.posexplode("hashes").alias("number", "hash"))
             .where(F.col("hash").isNotNull())

@@ -47,7 +47,7 @@ def judge_urls(
     confidence: float = 0.95,
     further_suffixes: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` by ``url``.
+    """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict``, and its host's reputation.
 
     The longest rule that fits decides, and the first listed among equally long ones. Without one,
     ``rule`` is null and the page is blocked if ``bad_rate_bound`` exceeds ``max_bad_rate``.
@@ -62,7 +62,9 @@ def judge_urls(
         F.col("machine").alias(key), F.struct("bad_rate", "bad_rate_bound").alias(packed)
     )
     pages = pages.withColumns({"host": urls.host(), "path": urls.path()})
-    pages = salted_join(pages.withColumn(key, urls.machine(F.col("host"))), reputations, key, "left")
+    pages = salted_join(
+        pages.withColumn(key, urls.machine(F.col("host"))), reputations, key, "left"
+    )
 
     rule, reputation = _longest_rule(rules), F.col(packed)
     by_reputation = F.when(reputation["bad_rate_bound"] > max_bad_rate, BLOCK).otherwise(ALLOW)
@@ -81,7 +83,7 @@ def host_reputations(
     confidence: float = 0.95,
     further_suffixes: Sequence[str] = (),
 ) -> DataFrame:
-    """The posterior ``bad_rate`` and its lower ``bad_rate_bound`` for each ``machine`` in either table.
+    """Each ``machine`` of either table, with its ``bad_rate`` and lower ``bad_rate_bound``.
 
     ``outcomes`` has the ``url`` of labelled pages and whether each was ``bad``. Every row counts,
     unless ``bad`` is null. The bound is that of a normal curve with the posterior's two moments.
@@ -90,7 +92,9 @@ def host_reputations(
     sightings = outcomes.select(machine, bad).unionByName(pages.select(machine), True)
     hosts, count = stage_counting(
         sightings.groupBy("machine")
-        .agg(F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("bad"))
+        .agg(
+            F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("bad")
+        )
         .withColumn("domain", urls.registered_domain(F.col("machine"), further_suffixes))
         .withColumn("suffix", urls.public_suffix(F.col("domain"), further_suffixes))
         .withColumn("web", F.lit(""))
@@ -129,7 +133,7 @@ def _evidence_as(rows: DataFrame, level: str) -> DataFrame:
 
 
 def _weight(pages: Column, strength: float) -> Column:
-    """What one page says about the parent. However large a child is, it is only one draw from it."""
+    """What one page says about the parent. However large, a child is only one draw from it."""
     return (strength + 1) / (strength + pages)
 
 

@@ -157,7 +157,9 @@ def _candidates(texts: pa.Array) -> pa.Array:
     def described(match: re.Match) -> tuple:
         text, (start, end) = match.string, match.span(match.lastgroup)
         before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
-        return start, match.lastgroup, text[start:end], before, text[end : end + _CONTEXT_CHARACTERS]
+        return start, match.lastgroup, text[start:end], before, text[
+            end : end + _CONTEXT_CHARACTERS
+        ]
 
     found = [[*map(described, _CANDIDATE.finditer(text))] for text in texts.to_pylist()]
     return pa.array(found, pa.list_(pa.struct(_CANDIDATE_FIELDS)))
@@ -169,7 +171,9 @@ def dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
     for run in re.findall("[a-z]{4,}", value.lower()):
         at = 0
         while at < len(run):
-            fits = (n for n in _WORD_LENGTHS if at + n <= len(run) and run[at : at + n] in dictionary)
+            fits = (
+                n for n in _WORD_LENGTHS if at + n <= len(run) and run[at : at + n] in dictionary
+            )
             length = next(fits, 0)
             covered, at = covered + length, at + max(length, 1)
     return covered / max(len(value), 1)

@@ -1,4 +1,4 @@
-"""Cutting the texts of an Arrow batch into hashed tokens, with NumPy and without a loop per word."""
+"""Cutting the texts of an Arrow batch into hashed tokens, without a Python loop per word."""
 
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -132,7 +132,7 @@ def by_portions(
     column: str = "text",
     size: int = PORTION_BYTES,
 ) -> Column:
-    """Apply ``function`` to a column of texts, so that its memory does not follow the batch size."""
+    """Apply ``function`` to a column of texts, a portion at a time to bound its memory."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[portion]) for portion in portions(texts, size)])
