@@ -1,25 +1,27 @@
 """Research communities from citation links alone, by the Louvain method (Blondel et al., 2008).
 
 In a sweep, nodes move at the same time to the neighbouring community that raises modularity most.
-A quarter of them rest, or neighbours would swap places for ever. After some sweeps each community
-becomes one node of a much smaller graph, and so on until modularity stops growing. Weights are
-whole numbers and ties go by node number, so the same works always give the same communities.
+A quarter of them rest, or neighbours would swap places for ever. Once sweeps gain no more, each
+community becomes one node of a much smaller graph, and so on until modularity stops growing.
+Weights are whole numbers and ties go by node number, so the same works always give the same
+communities.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.graphs.network import citation_graph
 from shelfmark.operators.skew import find_hot_keys, salted_join
-from shelfmark.operators.staging import stage, stage_measuring
+from shelfmark.operators.staging import StagedSteps, stage, stage_measuring
 from shelfmark.sources.tables import read_table
 
-# Merging cannot be undone, so single works get longer to settle than the groups made from them.
-_SWEEPS_OVER_WORKS = 8
-_SWEEPS_OVER_GROUPS = 3
 _RESTS_ONCE_IN = 4
+# Modularity has converged when a sweep adds less than this share of it, or a level less than this.
+_MIN_SWEEP_GAIN = 0.02
 _MIN_GAIN = 0.02
 
 
@@ -27,10 +29,10 @@ def citation_communities(works: DataFrame) -> DataFrame:
     """Each linked work with the smallest id in its community as ``community_id``."""
     graph = citation_graph(works)
     level = _Level(graph.links().withColumn("weight", F.lit(1).cast("bigint")))
-    assignments = [level.settle(_SWEEPS_OVER_WORKS)]
+    assignments = [level.settle()]
     level = level.merged(assignments[0])
     while True:
-        assignment = level.settle(_SWEEPS_OVER_GROUPS)
+        assignment = level.settle()
         coarser = level.merged(assignment)
         gain = coarser.modularity - level.modularity
         if gain > 0:
@@ -70,14 +72,15 @@ class _Level:
             inside=F.sum("inside"),
             squares=F.sum(F.col("degree").cast("decimal(18)") * F.col("degree")),
         )
-        self.size, self.total = found["size"], found["total"] or 1
+        self.size, self.total, self.inside = found["size"], found["total"] or 1, found[
+            "inside"
+        ] or 0
         # The modularity of the grouping in which every node is a community of its own.
-        inside, squares = found["inside"] or 0, int(found["squares"] or 0)
-        self.modularity = inside / self.total - squares / self.total**2
+        self.modularity = self._modularity(found)
         self.hubs = find_hot_keys(self.links, "node", self.size)
 
-    def settle(self, sweeps: int) -> DataFrame:
-        """``node`` and ``community`` after some sweeps that start from one community per node."""
+    def settle(self) -> DataFrame:
+        """``node`` and ``community``, once no node would move or moves gain nothing."""
         # A link of no weight to itself lets every node see its own community among the choices.
         degrees = self.nodes.select("node", "degree")
         choices = stage(
@@ -86,8 +89,22 @@ class _Level:
             )
         )
         state = degrees.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            state = stage(self._sweep(choices, state, sweep))
+        steps, reached, idle = StagedSteps(choices.sparkSession), -1.0, 0
+        for sweep in count():
+            state, before = steps.advance(
+                self._sweep(choices, state, sweep),
+                restless=F.count_if("restless"),
+                inside=F.sum("inside") + self.inside,
+                squares=F.sum(F.col("degree").cast("decimal(18)") * F.col("own_volume")),
+            )
+            modularity = self._modularity(before)
+            gain = modularity - reached
+            # A sweep in which all that would move had to rest changes nothing, and proves nothing.
+            idle = 0 if gain else idle + 1
+            is_flat = idle == _RESTS_ONCE_IN if idle else gain < _MIN_SWEEP_GAIN * abs(modularity)
+            if is_flat or not before["restless"]:
+                break
+            reached = modularity
         return state.select("node", "community")
 
     def merged(self, assignment: DataFrame) -> _Level:
@@ -97,13 +114,17 @@ class _Level:
         summed = links.groupBy("community", "other_community").sum("weight")
         return _Level(summed.toDF("node", "other", "weight"))
 
+    def _modularity(self, sums: dict) -> float:
+        return (sums["inside"] or 0) / self.total - int(sums["squares"] or 0) / self.total**2
+
     def _sweep(self, choices: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
+        """Each node's next ``community``, and what it had in the one that it was in."""
         volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
         placed = state.selectExpr("node AS other", "community")
         placed = salted_join(placed, volumes, "community", at_most=self.size)
         gain = f"weight - degree / {self.total} * (volume - if(is_own, degree, 0))"
         rests = f"pmod(hash(node), {_RESTS_ONCE_IN}) = {sweep % _RESTS_ONCE_IN}"
-        offers = self.hubs.join(choices.where(f"node = other OR NOT {rests}"), placed, "other")
+        offers = self.hubs.join(choices, placed, "other")
         offers = offers.withColumn("is_own", F.expr("node = other")).drop("other")
         # All offers to a node meet in one task, which passes on the best. A hub gets several tasks.
         task = ["node", "part"] if self.hubs.parts else ["node"]
@@ -113,5 +134,12 @@ class _Level:
             .groupBy(*task, "degree", "community", "volume")
             .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
             .groupBy("node", "degree")
-            .agg(F.expr(f"max_by(community, ({gain}, is_own, -community)) AS community"))
+            .agg(
+                F.expr(f"max_by(community, ({gain}, is_own, -community)) AS best"),
+                F.expr("max(community) FILTER (WHERE is_own) AS own"),
+                F.expr("max(weight) FILTER (WHERE is_own) AS inside"),
+                F.expr("max(volume) FILTER (WHERE is_own) AS own_volume"),
+            )
+            .selectExpr("*", f"if({rests}, own, best) AS community", "best != own AS restless")
+            .drop("best", "own")
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.graphs.network import citation_graph
 from shelfmark.operators.skew import find_hot_keys
-from shelfmark.operators.staging import stage, stage_counting
+from shelfmark.operators.staging import StagedSteps, stage
 from shelfmark.sources.tables import read_table
 
 
@@ -16,20 +16,21 @@ def citation_core(works: DataFrame, min_neighbours: int = 7) -> DataFrame:
     works that it removes. Returns each member's ``core_degree`` and overall ``degree``.
     """
     graph = citation_graph(works)
-    links = stage(graph.links())
+    links = stage(graph.links().orderBy("node", "other"))
     hot = find_hot_keys(links, "node", graph.size)
     too_few = F.col("core_degree") < min_neighbours
 
     degrees = [F.count("*").alias(name) for name in ("core_degree", "degree")]
-    members, leaving = stage_counting(links.groupBy("node").agg(*degrees), too_few)
-    while leaving:
+    steps, count = StagedSteps(works.sparkSession), F.count_if(too_few)
+    members, found = steps.advance(links.groupBy("node").agg(*degrees), leaving=count)
+    while leaving := found["leaving"]:
         cut = hot.among(links, members.where(too_few).select("node"), leaving)
         remaining = (
             members.where(~too_few)
             .join(cut.groupBy("other").count().toDF("node", "lost"), "node", "left")
             .selectExpr("node", "core_degree - coalesce(lost, 0) AS core_degree", "degree")
         )
-        members, leaving = stage_counting(remaining, too_few)
+        members, found = steps.advance(remaining, leaving=count)
     return graph.nodes.join(members, "node").drop("node")
 
 

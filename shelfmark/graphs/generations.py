@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.graphs.network import citation_graph
 from shelfmark.operators.skew import find_hot_keys
-from shelfmark.operators.staging import StagedParts
+from shelfmark.operators.staging import StagedParts, stage
 from shelfmark.sources.tables import read_table
 
 
@@ -13,7 +13,8 @@ def citation_generations(works: DataFrame) -> DataFrame:
     """Every work from which citations lead to the most cited one, by a shortest chain.
 
     ``generation`` is the length of that chain and ``via_work_id`` its next work, the smallest id
-    if there is a choice. Only the newest generation meets the edges in each step.
+    if there is a choice. Only the newest generation meets the edges in each step, and these are
+    sorted so that a small generation reads only its own.
     """
     graph = citation_graph(works)
     hot = find_hot_keys(graph.edges, "cited", graph.size)
@@ -21,13 +22,14 @@ def citation_generations(works: DataFrame) -> DataFrame:
     root = mentions.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
     root = root.selectExpr("node", "bigint(NULL) AS via", "0 AS generation")
 
+    edges = stage(graph.edges.orderBy("cited", "citing"))
     reached = StagedParts(works.sparkSession)
     root, found = reached.add_counting(root)
     newest, generation = root, 0
     while found:
         generation += 1
         citers = (
-            hot.among(graph.edges, newest.select(F.col("node").alias("cited")), found)
+            hot.among(edges, newest.select(F.col("node").alias("cited")), found)
             .groupBy(F.col("citing").alias("node"))
             .agg(F.min("cited").alias("via"))
             .join(reached.read(), "node", "left_anti")

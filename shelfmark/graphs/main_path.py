@@ -7,11 +7,14 @@ sum of weights. Citations within a year or to later years are left out, so there
 and no path is longer than the number of years.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.works import cited_ids
-from shelfmark.operators.layers import Combine, with_inflow
+from shelfmark.operators.layers import MAX_BAND_EDGES, Combine, with_inflow
 from shelfmark.operators.relations import current_with_field
 from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage, stage_counting
@@ -22,18 +25,22 @@ _FORWARDS = ("earlier", "later")
 _BACKWARDS = ("later", "earlier")
 
 
-def main_paths(works: DataFrame, topics: DataFrame) -> DataFrame:
+def main_paths(works: DataFrame, topics: DataFrame, band_edges: int = MAX_BAND_EDGES) -> DataFrame:
     """The current works on each field's main path, with their ``step`` from the oldest, at 1.
 
     ``paths`` counts the field's paths through the citation that leads to the work, and
     ``path_share`` is their share of all the field's paths. Both are null at the first step. The
     counts are doubles because they grow exponentially with the length of the paths.
+
+    Thin years are worked through together, with at most ``band_edges`` citations in a task. That
+    changes only the plan; with 0 every year is a join of its own.
     """
     placed = current_with_field(works, topics, "title", YEAR, cited=cited_ids())
     placed, size = stage_counting(placed.dropna(subset=["field_id", YEAR]))
     flows, count = stage_counting(_flows(placed, size))
 
-    route = _heaviest_route(_with_path_counts(flows, count), count)
+    sweep = partial(_swept, count=count, band_edges=band_edges)
+    route = _heaviest_route(_with_path_counts(flows, sweep), sweep)
     origins = route.where("weight_before = 0").selectExpr("earlier", "NULL", "NULL")
     stops = route.selectExpr("later AS id", "paths", "paths / all_paths AS path_share")
     step = F.row_number().over(Window.partitionBy("field_id").orderBy(YEAR)).alias("step")
@@ -56,16 +63,16 @@ def _flows(placed: DataFrame, size: int) -> DataFrame:
     return within_field.where("earlier_year < later_year")
 
 
-def _with_path_counts(flows: DataFrame, count: int) -> DataFrame:
+def _with_path_counts(flows: DataFrame, sweep: Callable[..., DataFrame]) -> DataFrame:
     """Add ``paths``: the ways of arriving at the earlier work times those of leaving the later."""
-    flows = _swept(flows, count, _FORWARDS, "sum", "arriving", start="1")
-    flows = _swept(flows, count, _BACKWARDS, "sum", "leaving", start="1")
+    flows = sweep(flows, _FORWARDS, "sum", "arriving", start="1")
+    flows = sweep(flows, _BACKWARDS, "sum", "leaving", start="1")
     return flows.withColumn("paths", F.expr("arriving * leaving")).drop("arriving", "leaving")
 
 
-def _heaviest_route(flows: DataFrame, count: int) -> DataFrame:
+def _heaviest_route(flows: DataFrame, sweep: Callable[..., DataFrame]) -> DataFrame:
     """The flows on each field's heaviest path, with the ``weight_before`` and ``all_paths``."""
-    flows = _swept(flows, count, _FORWARDS, "max", "weight_before", start="0", gain="paths")
+    flows = sweep(flows, _FORWARDS, "max", "weight_before", start="0", gain="paths")
     heaviest = F.expr("struct(weight_before + paths, later_year, later, earlier)")
     fields = flows.groupBy("field_id").agg(
         F.max_by("later", heaviest).alias("last_work"),
@@ -78,18 +85,20 @@ def _heaviest_route(flows: DataFrame, count: int) -> DataFrame:
         .join(stage(fields), "field_id")
     )
     # A mark that is sent back from the last work reaches exactly the flows that lead to it.
-    marked = _swept(best_into_each, count, _BACKWARDS, "max", "mark", start="later = last_work")
+    marked = sweep(best_into_each, _BACKWARDS, "max", "mark", start="later = last_work")
     return marked.where("mark > 0")
 
 
 def _swept(
     flows: DataFrame,
-    count: int,
     direction: tuple[str, str],
     combine: Combine,
     name: str,
     start: str,
     gain: str = "0",
+    *,
+    count: int,
+    band_edges: int,
 ) -> DataFrame:
     """Add as ``name`` what ``with_inflow`` carries to each of at most ``count`` flows."""
     source, target = direction
@@ -102,5 +111,6 @@ def _swept(
             "gain": F.expr(gain).cast("double"),
         }
     )
-    swept = with_inflow(edges.withColumnsRenamed(roles), combine, count).drop("layer", "gain")
+    swept = with_inflow(edges.withColumnsRenamed(roles), combine, count, band_edges)
+    swept = swept.drop("layer", "gain")
     return swept.withColumnsRenamed({role: column for column, role in roles.items()})

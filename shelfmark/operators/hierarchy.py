@@ -41,3 +41,32 @@ def final_owners(links: DataFrame) -> DataFrame:
     above_own_parent = links.join(above.toDF("parent", "node"), ["parent", "node"], "left_semi")
     tops = roots.unionByName(above_own_parent).select(F.col("node").alias("ancestor"))
     return above.join(tops, "ancestor").groupBy("node").agg(F.min("ancestor").alias("owner"))
+
+
+def chain_ends(steps: DataFrame) -> DataFrame:
+    """For nodes with one ``next`` each, the ``end`` of each ``node``'s chain.
+
+    That is the first value that is no node, or the smallest node of the cycle that it runs into.
+    Unlike ``final_owners`` this keeps one row per node, so it suits many and long chains: in each
+    pass a node jumps to where its target has got to, remembering the smallest value on the way.
+    """
+    jumps = steps.select("node", "next", F.col("next").alias("least"), F.lit(False).alias("ended"))
+    jumps, count = stage_counting(jumps)
+    going, going_before, distance = count, None, 1
+    while going:
+        # No chain has ended lately and the jumps outrun any that is left, so every target still
+        # going lies on a cycle and has seen all of it.
+        only_cycles = going == going_before and distance >= going
+        onwards = jumps.select(F.col("node").alias("next"), F.struct("*").alias("there"))
+        jumps = salted_join(jumps, onwards, "next", "left", count)
+        if only_cycles:
+            return jumps.select("node", F.coalesce("there.least", "next").alias("end"))
+        further = jumps.select(
+            "node",
+            F.coalesce("there.next", "next").alias("next"),
+            F.least("least", "there.least").alias("least"),
+            F.coalesce("there.ended", F.lit(True)).alias("ended"),
+        )
+        going_before, distance = going, 2 * distance
+        jumps, going = stage_counting(further, ~F.col("ended"))
+    return jumps.select("node", F.col("next").alias("end"))

@@ -3,10 +3,12 @@
 import re
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.literals import literal_table
+from shelfmark.operators.skew import salted_join
+from shelfmark.operators.staging import stage_counting
 
 _TASK_AND_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
@@ -30,3 +32,17 @@ def with_row_numbers(stored: DataFrame, name: str) -> DataFrame:
         .withColumn(name, F.col("_first") + F.col("_index"))
         .drop("_file", "_first", "_index")
     )
+
+
+def with_places_in_groups(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
+    """Add each row's ``place`` from 1 in its non-null ``group``, and the ``group_size``.
+
+    Unlike a window, this sorts a large group across many tasks.
+    """
+    ordered, count = stage_counting(rows.orderBy(group, *order))
+    numbered = with_row_numbers(ordered, "place")
+    groups = numbered.groupBy(group).agg(
+        (F.min("place") - 1).alias("_earlier"), F.count("*").alias("group_size")
+    )
+    placed = salted_join(numbered, groups, group, at_most=count)
+    return placed.withColumn("place", F.col("place") - F.col("_earlier")).drop("_earlier")

@@ -9,12 +9,11 @@ then looked up for just the pairs that have met, which makes the counts whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.masks import bit_of, mask_of
+from shelfmark.operators.packing import MIN_SAVING, Combine, meetings_in_packs, pack_similar_groups
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.skew import find_hot_keys, salted_join, tiled_join
 from shelfmark.operators.staging import stage, stage_counting, stage_measuring
@@ -22,8 +21,6 @@ from shelfmark.operators.staging import stage, stage_counting, stage_measuring
 # Up to this size, pairing a group's members costs less than sitting it out and looking it up.
 SMALL_GROUP = 64
 
-Combine = Callable[[str], Column]
-
 
 def frequent_pairs(
     members: DataFrame, min_shared: int, small_group: int = SMALL_GROUP, **measures: Combine
@@ -42,6 +39,16 @@ def frequent_pairs(
     largest = found["size"] or small_group
     if found["count"] >= min_shared:
         members, large = _with_copies_merged(members, large, largest, min_shared, totals)
+    saving = max(min_shared, MIN_SAVING)
+    packing = found["count"] >= saving and pack_similar_groups(
+        members, large, largest, saving, measures
+    )
+    if packing:
+        # Like a merged group, a pack is not among the large ones that can be sat out.
+        packs, replaced, largest_pack = packing
+        others = salted_join(members, replaced, "group", "left_anti", largest)
+        members = stage(others.unionByName(packs, allowMissingColumns=True))
+        large, largest = large.join(replaced, "group", "left_anti"), max(largest, largest_pack)
 
     in_large = salted_join(members, large, "group", at_most=largest)
     items, found = stage_measuring(_items(members, in_large, min_shared), groups=F.max("groups"))
@@ -49,7 +56,12 @@ def frequent_pairs(
     numbered = stage(hot_items.join(members, items.drop("groups"), "item").drop("item"))
 
     taking_part = numbered.where(~F.array_contains("sat_out", F.col("group")).eqNullSafe(True))
-    shared = _meetings(taking_part, list(measures), largest)
+    in_pack = F.col("mask").isNotNull() if packing else F.lit(False)
+    shared = _meetings(taking_part.where(~in_pack), list(measures), largest)
+    if packing:
+        shared = shared.unionByName(
+            meetings_in_packs(taking_part.where(in_pack), measures, largest)
+        )
     if largest > small_group:
         lookup = salted_join(numbered, large, "group", "left_semi", largest)
         lookup = stage(lookup.select("group", F.col("number").alias("b"), *measures))
@@ -60,10 +72,11 @@ def frequent_pairs(
 
 
 def _groups(members: DataFrame) -> DataFrame:
-    """Each group's ``size``, and a 128-bit fingerprint of its items as ``content``."""
+    """Each group's ``size``, a 128-bit fingerprint of its ``content`` and its ``least_hash``."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
     content = F.struct(*halves).alias("content")
-    return members.groupBy("group").agg(F.count("*").alias("size"), content)
+    least_hash = F.min(F.xxhash64("item")).alias("least_hash")
+    return members.groupBy("group").agg(F.count("*").alias("size"), content, least_hash)
 
 
 def _with_copies_merged(

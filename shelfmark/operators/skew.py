@@ -13,6 +13,8 @@ import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ MAX_HOT_KEYS = 10_000
 TILE_ROWS = 2_500
 # About 30 MB as a hash table.
 MAX_BROADCAST_NUMBERS = 1_000_000
+# Up to so many keys are looked up in the files' statistics instead of being joined.
+MAX_LOOKUPS = 200
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _UNHASHABLE = re.compile("map<|variant")
@@ -62,6 +66,8 @@ class HotKeys:
 
     def among(self, many: DataFrame, numbers: DataFrame, count: int) -> DataFrame:
         """The rows of ``many`` whose key is one of ``count`` numbers; few are broadcast."""
+        if count <= MAX_LOOKUPS:
+            return looked_up(many, numbers.columns[0], [number for (number,) in numbers.collect()])
         if count <= MAX_BROADCAST_NUMBERS:
             return many.join(F.broadcast(numbers), numbers.columns, "left_semi")
         return self.join(many, numbers, numbers.columns, "left_semi")
@@ -83,7 +89,9 @@ class HotKeys:
         """Repeat each row for every one of its key's salts."""
         if not self.parts:
             return rows.withColumn(salt, F.lit(0))
-        return self._salted(rows, on, salt, lambda parts: F.explode(F.sequence(F.lit(0), parts - 1)))
+        return self._salted(
+            rows, on, salt, lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
+        )
 
     def _salted(
         self, rows: DataFrame, on: Keys, salt: str, choose: Callable[[Column], Column]
@@ -104,6 +112,13 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def looked_up(rows: DataFrame, key: str, values: Sequence) -> DataFrame:
+    """The rows with one of a few keys. Files sorted by it are read only where those lie."""
+    # Spark hands a list of up to ten values to Parquet as it is, and a longer one as a mere range.
+    matches = [F.col(key).isin(values[at : at + 10]) for at in range(0, len(values), 10)]
+    return rows.where(reduce(or_, matches, F.lit(False)))
+
+
 def find_hot_keys(
     rows: DataFrame, on: Keys, at_most: int | None = None, hot_rows: int | None = None
 ) -> HotKeys:

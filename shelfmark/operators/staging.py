@@ -92,6 +92,25 @@ class StagedParts:
         return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
 
 
+class StagedSteps:
+    """The states of an iteration. Each is removed once its successor is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``stage_measuring``. The state that it returned before can no longer be read."""
+        observation = Observation()
+        rows = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark), "shelfmark")
+        state = _write_and_read(rows, child(folder, "stage"))
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return state, observation.get
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Stage ``rows`` for the length of a block, as a job must that runs for weeks."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.works import affiliations, author_ids, stated_citations
 from shelfmark.operators.pairs import frequent_pairs
-from shelfmark.operators.relations import current_citations, much_cited
+from shelfmark.operators.relations import citations_received, current_citations, much_cited
 from shelfmark.operators.staging import stage
 from shelfmark.operators.versions import current
 from shelfmark.sources.parquet import YEAR
@@ -78,17 +78,22 @@ def coauthor_pairs(works: DataFrame, min_works: int = 2) -> DataFrame:
 def author_self_citations(works: DataFrame) -> DataFrame:
     """How many of the citations to each author's works come from works of that same author.
 
-    A citation travels with its byline, so no row per citation and author is ever shuffled.
+    A citation costs one intersection of two bylines, and a work's citations are counted before
+    they are credited to its authors. So the time is linear in the length of the bylines.
     """
     citations = current_citations(works, citing_authors=author_ids())
-    bylines = current(works, authors=author_ids()).withColumnRenamed("id", "cited")
-    is_own = F.array_contains("citing_authors", F.col("author_id"))
+    # Never broadcast: Spark sizes the citations as if no list had been exploded.
+    bylines = current(works, authors=author_ids()).toDF("cited", "authors").hint("merge")
+    shared = F.array_intersect("authors", "citing_authors")
+    own = much_cited(works).join(citations, bylines, "cited", by="id")
+    own = own.select(
+        F.explode(shared).alias("author_id"), F.lit(0).alias("count"), F.lit(1).alias("own")
+    )
+    received = citations_received(current_citations(works)).join(bylines, "cited")
     return (
-        much_cited(works)
-        .join(citations, bylines, "cited")
-        .withColumn("author_id", F.explode("authors"))
+        own.union(received.select(F.explode("authors"), "count", F.lit(0)))
         .groupBy("author_id")
-        .agg(F.count("*").alias("citations"), F.count_if(is_own).alias("self_citations"))
+        .agg(F.sum("count").alias("citations"), F.sum("own").alias("self_citations"))
         .withColumn("self_share", F.col("self_citations") / F.col("citations"))
     )
 

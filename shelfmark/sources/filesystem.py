@@ -1,6 +1,7 @@
 """Folder-level operations on any file system that the cluster's Hadoop settings can reach.
 
-Only metadata and tiny bookkeeping files pass through here; rows are read and written by Spark.
+Rows are read and written by Spark. Only metadata, tiny bookkeeping files and the rare data file
+whose name Spark refuses pass through here.
 """
 
 from __future__ import annotations
@@ -53,6 +54,32 @@ class Location:
         """Names of the files directly inside, sorted; none if this folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
+    def paths_below(self) -> list[str]:
+        """The relative paths of all files and folders at any depth, in a few calls per level."""
+        jvm, paths, pattern = self._spark._jvm, [], as_pattern(self._text)
+        while True:
+            pattern = child(pattern, "*")
+            entries = self._fs.globStatus(getattr(jvm, "org.apache.hadoop.fs.Path")(pattern))
+            if not entries:
+                return sorted(path.removeprefix(child(self, "")) for path in paths)
+            level = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+            paths += getattr(jvm, "scala.Predef").genericWrapArray(level).mkString("\0").split("\0")
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file so that the copy appears whole or not at all."""
+        draft = Location(self._spark, f"{target}.{uuid.uuid4().hex}")
+        tools, settings = getattr(
+            self._spark._jvm, "org.apache.hadoop.fs.FileUtil"
+        ), self._fs.getConf()
+        tools.copy(self._fs, self._path, draft._fs, draft._path, False, settings)
+        draft._publish_as(target)
+
     def usage(self) -> Usage:
         """Number and bytes of all files at any depth, empty and hidden ones included."""
         summary = self._fs.getContentSummary(self._path)
@@ -73,7 +100,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._fs.rename(draft._path, target._path):
+        draft._publish_as(target)
+
+    def _publish_as(self, target: Location) -> None:
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job")
 
     def _entries(self) -> list:
@@ -95,6 +125,9 @@ class TemporaryFolder(Location):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
 

@@ -40,7 +40,8 @@ def test_communities_of_the_sample_have_a_high_modularity(spark, sample_root):
     assert inside - sum((degree / 2 / len(links)) ** 2 for degree in degrees.values()) > 0.4
 
 
-def test_the_main_path_takes_the_busier_branch(spark):
+@pytest.mark.parametrize("band_edges", [0, 1_000])
+def test_the_main_path_takes_the_busier_branch(spark, band_edges):
     rows = [
         work("origin", 2000, topic="T"),
         work("busy", 2001, ["origin", "end"], topic="T"),
@@ -50,7 +51,7 @@ def test_the_main_path_takes_the_busier_branch(spark):
         work("outsider", 2004, ["end"]),
     ]
     topics = table(spark, "topics", [{"id": "T", "field_id": "F"}])
-    found = main_paths(table(spark, "works", rows), topics)
+    found = main_paths(table(spark, "works", rows), topics, band_edges)
     assert_rows(
         found.select("step", "work_id", "paths", "path_share"),
         [

@@ -1,7 +1,7 @@
 """The general operators against brute force."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -90,6 +90,28 @@ def test_many_copies_of_a_large_group_are_paired_up_once(spark):
     assert_rows(values.groupBy(values.columns).count(), [(1000, 1000, 1000, 0, 999, 500.0, 79_800)])
 
 
+def test_nearly_equal_large_groups_are_packed_and_counted_exactly(spark):
+    groups = {number: set(range(100)) - {number % 70, number % 9} for number in range(150)}
+    groups |= {200: {*range(90, 200)}, 201: {*range(150, 260), 3, 95}, 202: {3, 160}}
+    expected = defaultdict(list)
+    for number, items in groups.items():
+        for pair in combinations(sorted(items), 2):
+            expected[pair].append(number)
+    rows = [(number, item) for number, items in groups.items() for item in items]
+    members = literal_table(spark, rows, "group int, item int")
+    members = members.selectExpr("*", "group AS first", "group / 2 AS weight")
+    pairs = frequent_pairs(members, 2, first=F.min, weight=F.sum)
+    assert "bit_count" in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(
+        pairs.drop("groups_a", "groups_b"),
+        [
+            (*pair, len(own), min(own), sum(own) / 2)
+            for pair, own in expected.items()
+            if len(own) > 1
+        ],
+    )
+
+
 def test_one_huge_group_is_not_paired_up(spark):
     huge = spark.range(100_000).selectExpr("-1L AS group", "id AS item")
     couples = spark.range(100_000).selectExpr("id DIV 2", "id")
