@@ -1,48 +1,75 @@
-"""Telling a work's field from its title, to fill it in for works without topics."""
+"""Telling a work's field from its title, to fill it in for works without topics.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+The model is multinomial naive Bayes. It is a table with a row per word that is joined to the
+titles, so every word counts however many there are.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import folded, words
 from shelfmark.learning.splits import is_train, split
 from shelfmark.operators.relations import current_with_field
+from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage_counting
 from shelfmark.sources.tables import read_tables
 
-# Bounds the model that every executor holds: one number per field and word.
-VOCABULARY_SIZE = 1 << 17
-
 _SMOOTHING = 0.3
 
 
 def classify_work_field(works: DataFrame, topics: DataFrame) -> DataFrame:
     """Every current work that has a title, with the field that naive Bayes reads from its words.
 
-    The model learns from the train rows alone, so the test rows show how often it is right.
+    The model learns from the train rows alone, so the test rows show how often it is right. A
+    title chooses among the fields that have used one of its words, or else takes the commonest.
     """
-    titled = (
+    titled, titles = stage_counting(
         current_with_field(works, topics, words=words(folded("title")))
         .where(F.col("words").isNotNull())
-        # An end mark, so that there is a vocabulary even if no title has a word.
-        .withColumn("words", F.array_append("words", "."))
         .select(F.col("id").alias("work_id"), split("field_id").alias("split"), "field_id", "words")
     )
-    titled, train_rows = stage_counting(titled, is_train())
-    columns = ["work_id", "split", "field_id", "predicted_field_id"]
-    if not train_rows:
-        return titled.withColumn("predicted_field_id", F.lit(None).cast("string")).select(columns)
-
     train = titled.where(is_train())
-    labels = StringIndexer(inputCol="field_id", outputCol="label").fit(train)
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    counts = counts.fit(train)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(counts.transform(labels.transform(train)))
-    names = IndexToString(inputCol="prediction", outputCol=columns[-1], labels=labels.labels)
-    return names.transform(model.transform(counts.transform(titled))).select(columns)
+    fields = train.groupBy("field_id").agg(
+        F.count("*").alias("titles"), F.sum(F.array_size("words")).alias("length")
+    )
+    # How much likelier the word is in the field than one that the field has never used.
+    lift = _summable(F.log1p(F.col("count") / _SMOOTHING)).alias("lift")
+    model, vocabulary = stage_counting(
+        train.select("field_id", F.explode("words").alias("word"))
+        .groupBy("word", "field_id")
+        .count()
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("field_id", lift)).alias("uses"))
+    )
+
+    occurrences = titled.select("work_id", F.explode("words").alias("word"))
+    # Each title's lifts are added up in the task that holds it, so only words are shuffled.
+    evidence = (
+        salted_join(occurrences, model.hint("merge"), "word", at_most=titles)
+        .groupBy("work_id")
+        .agg(F.count("*").alias("known"), F.flatten(F.collect_list("uses")).alias("uses"))
+        .select("work_id", "known", F.inline("uses"))
+        .groupBy("work_id", "known", "field_id")
+        .agg(F.sum("lift").alias("lift"))
+    )
+    unused_word = F.log(_SMOOTHING / (F.col("length") + _SMOOTHING * max(vocabulary, 1)))
+    score = F.log("titles") + F.col("known") * unused_word + F.col("lift")
+    best = (
+        salted_join(evidence, fields, "field_id", at_most=titles)
+        .groupBy("work_id")
+        .agg(F.min_by("field_id", F.struct(-score, "field_id")).alias("best"))
+    )
+    commonest = fields.select(F.min_by("field_id", F.struct(-F.col("titles"), "field_id"))).scalar()
+    return titled.join(best, "work_id", "left").select(
+        "work_id", "split", "field_id", F.coalesce("best", commonest).alias("predicted_field_id")
+    )
 
 
 def run_classify_work_field(spark: SparkSession, root: str) -> DataFrame:
     """Tell each work's field from its title, also for works without topics."""
     return classify_work_field(*read_tables(spark, root, "works", "topics"))
+
+
+def _summable(value: Column) -> Column:
+    """A decimal, so that sums do not depend on the order of adding and equal titles agree."""
+    return value.cast("decimal(8, 6)")

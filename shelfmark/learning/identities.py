@@ -6,29 +6,34 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import folded, words
 from shelfmark.functions.works import main_source_id
 from shelfmark.learning.splits import is_train, split
-from shelfmark.learning.voting import learn_clues, vote
-from shelfmark.operators.skew import salted_join
+from shelfmark.learning.voting import WEIGHT_TYPE, learn_clues, tally
+from shelfmark.operators.skew import salted_join, tiled_join
 from shelfmark.operators.staging import stage
 from shelfmark.operators.versions import current
 from shelfmark.sources.tables import read_tables
 
 # The parts of a context are 64-bit hashes. This one is part of every context.
 _NAME_ALONE = 0
+# A team is a Bloom filter of so many 64-bit words, in which every co-author's name sets two bits.
+_TEAM_WORDS = 16
+_TEAM_WEIGHT = 1.5
 
 
 def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
     """The most likely known author for each name without an id, with a ``confidence``.
 
     A name alone is weak evidence when people share it. So it also votes together with each part of
-    its context: the institutions, the affiliation text, the lead authors, the topics and the
-    source. Authorships of held-out works are decided the same way with their id hidden, and are
-    returned as the ``test`` split to show how often the answer is right.
+    its context: the institutions, the affiliation text, the topics and the source. And each author
+    of that name gets a vote for how much of the whole byline they have written with before.
+    Authorships of held-out works are decided the same way with their id hidden, and are returned
+    as the ``test`` split to show how often the answer is right.
     """
     entries = stage(_entries(works))
     known = entries.where(is_train())
     asking = stage(entries.where(~is_train()).withColumn("name", _plain_name("author_name")))
 
-    names = _names(known, authors).join(asking.select("name").distinct(), "name", "left_semi")
+    asked = asking.select("name").distinct()
+    names = stage(_names(known, authors).join(asked, "name", "left_semi"))
     contexts = known.select("author_id", F.explode("context").alias("context")).union(
         authors.select("id", F.lit(_NAME_ALONE)).distinct()
     )
@@ -38,8 +43,11 @@ def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
 
     place = ["work_id", "position"]
     cases = asking.withColumn("context", F.explode("context")).select(*place, clue)
-    decided = vote(cases, place, model).withColumnRenamed("label", "predicted_author_id")
-    return asking.drop("name", "context").join(decided, place, "left")
+    votes = salted_join(cases, model, "clue").drop("clue").unionByName(
+        _team_votes(asking, known, names)
+    )
+    decided = tally(votes, place).withColumnRenamed("label", "predicted_author_id")
+    return asking.drop("name", "context", "team").join(decided, place, "left")
 
 
 def run_disambiguate_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -55,22 +63,16 @@ def _entries(works: DataFrame) -> DataFrame:
         F.col("authorships.institution_ids").alias("institutions"),
     )
     subject = F.array_append(_parts("topic", "topics.id"), _part("source", main_source_id()))
-    # The first and the last author stand for the team, which keeps a long byline linear.
-    leads = {
-        "first_id": F.try_element_at("authorships.author.id", F.lit(1)),
-        "last_id": F.try_element_at("authorships.author.id", F.lit(-1)),
-        "last_place": F.array_size("authorships.author.id") - 1,
-    }
+    team = _team(F.transform("authorships.author.display_name", _plain_name))
+    own = _team(F.array(_plain_name("entry.author_name")))
     of_entry = F.array(
         F.lit(_NAME_ALONE),
         _part("affiliation", F.lower(F.nullif("entry.affiliation", F.lit("")))),
-        _part("lead", F.expr("if(place > 0, first_id, NULL)")),
-        _part("lead", F.expr("if(place < last_place, last_id, NULL)")),
     )
     context = F.concat(of_entry, _parts("institution", "entry.institutions"), "subject")
     return (
-        current(works, byline=byline, subject=subject, **leads)
-        .select("id", "subject", *leads, F.posexplode("byline").alias("place", "entry"))
+        current(works, byline=byline, subject=subject, team=team)
+        .select("id", "subject", "team", F.posexplode("byline").alias("place", "entry"))
         .where(F.col("entry.author_name").isNotNull())
         .select(
             F.col("id").alias("work_id"),
@@ -79,6 +81,55 @@ def _entries(works: DataFrame) -> DataFrame:
             split("entry.author_id").alias("split"),
             "entry.author_id",
             F.array_except(context, F.array(F.lit(None))).alias("context"),
+            F.zip_with("team", own, lambda all_bits, bits: all_bits - bits).alias("team"),
+        )
+    )
+
+
+def _team(names: Column) -> Column:
+    """A byline of any length in a fixed number of bits, which each author can carry."""
+    bits = F.flatten(
+        F.transform(
+            F.array_compact(names),
+            lambda name: F.array(
+                *[F.pmod(F.hash(name, F.lit(n)), 64 * _TEAM_WORDS) for n in (1, 2)]
+            ),
+        )
+    )
+
+    def with_bit(words: Column, bit: Column) -> Column:
+        value = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        return F.transform(
+            words,
+            lambda word, at: word.bitwiseOR(F.when(at == F.shiftright(bit, 6), value).otherwise(0)),
+        )
+
+    return F.aggregate(bits, F.array_repeat(F.lit(0).cast("bigint"), _TEAM_WORDS), with_bit)
+
+
+def _team_votes(asking: DataFrame, known: DataFrame, names: DataFrame) -> DataFrame:
+    """For each namesake, how surprising the overlap of their co-authors with the byline is."""
+    every_word = [F.bit_or(F.col("team")[at]) for at in range(_TEAM_WORDS)]
+    circles = known.groupBy("author_id").agg(F.array(*every_word).alias("circle"))
+    candidates = stage(names.join(circles, "author_id"))
+
+    def ones(words: Column | str) -> Column:
+        return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+    found = ones(F.zip_with("team", "circle", lambda one, other: one.bitwiseAND(other)))
+    shared, expected = F.col("shared"), F.col("expected")
+    surprise = shared * F.log(shared / expected) - shared + expected
+    return (
+        tiled_join(asking.select("work_id", "position", "name", "team"), candidates, "name")
+        .withColumns(
+            {"shared": found, "expected": ones("team") * ones("circle") / (64 * _TEAM_WORDS)}
+        )
+        .where(shared > expected + 1)
+        .select(
+            "work_id",
+            "position",
+            F.col("author_id").alias("label"),
+            (_TEAM_WEIGHT * F.log1p(surprise)).cast(WEIGHT_TYPE).alias("weight"),
         )
     )
 
@@ -100,7 +151,7 @@ def _names(known: DataFrame, authors: DataFrame) -> DataFrame:
     )
 
 
-def _plain_name(name: str) -> Column:
+def _plain_name(name: Column | str) -> Column:
     """The plain words of a name, given names first even if it is written "Family, Given"."""
     return F.array_join(words(F.regexp_replace(folded(name), r"^([^,]*),(.*)$", "$2 $1")), " ")
 

@@ -3,26 +3,28 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.works import author_ids
+from shelfmark.operators.numbering import with_row_numbers
 from shelfmark.operators.relations import current_with_field
 from shelfmark.operators.staging import checkpointed, stage_counting
 from shelfmark.sources.tables import read_tables
 
-# A profile is a dense vector with one number per field.
-MAX_FIELDS = 5_000
-
 _AUTHORS_PER_TASK = 15_000
 _MAX_TASKS = 2_000
 
 
 def cluster_authors(works: DataFrame, topics: DataFrame, clusters: int = 12) -> DataFrame:
     """Each author's number of ``works`` and ``cluster``, by k-means on their shares per field."""
+    fields, dimensions = stage_counting(topics.select("field_id").dropna().distinct().orderBy(1))
+    numbered = topics.select("id", "field_id").join(with_row_numbers(fields, "number"), "field_id")
+    numbered = numbered.select("id", (F.col("number") - 1).cast("int").alias("field_id"))
     per_field = (
-        current_with_field(works, topics, authors=author_ids())
+        current_with_field(works, numbered, authors=author_ids())
         .where(F.col("field_id").isNotNull())
         .select(F.explode("authors").alias("author_id"), "field_id")
         .groupBy("author_id", "field_id")
@@ -31,21 +33,19 @@ def cluster_authors(works: DataFrame, topics: DataFrame, clusters: int = 12) ->
     authors, count = stage_counting(
         per_field.groupBy("author_id").agg(
             F.sum("count").alias("works"),
-            F.map_from_entries(F.collect_list(F.struct("field_id", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("field_id", "count"))).alias("counts"),
         )
     )
     if not count:
         return authors.select("author_id", "works", F.lit(0).alias("cluster"))
 
-    shares = F.transform(
-        F.lit(_field_ids(topics)),
-        lambda field: F.zeroifnull(F.try_element_at("counts", field)) / F.col("works"),
-    )
+    shares = F.transform("counts.count", lambda count: count / F.col("works"))
+    profile = _sparse_vector(dimensions, F.col("counts.field_id"), shares)
     # The starting centres depend on how the rows are laid out, so the data alone fixes the layout.
     profiles = (
         authors.repartition(min(math.ceil(count / _AUTHORS_PER_TASK), _MAX_TASKS), "author_id")
         .sortWithinPartitions("author_id")
-        .select("author_id", "works", array_to_vector(shares).alias("features"))
+        .select("author_id", "works", profile.alias("features"))
         .transform(checkpointed)
     )
     # The block solver fails if there are fewer different profiles than clusters.
@@ -58,8 +58,13 @@ def run_cluster_authors(spark: SparkSession, root: str) -> DataFrame:
     return cluster_authors(*read_tables(spark, root, "works", "topics"))
 
 
-def _field_ids(topics: DataFrame) -> list[str]:
-    fields = topics.select("field_id").dropna().distinct().take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"Profiles over more than {MAX_FIELDS} fields are not supported")
-    return sorted(field for (field,) in fields)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no expression that makes one, but it reads one from its stored form as JSON."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]

@@ -21,8 +21,9 @@ from shelfmark.operators.staging import stage_counting
 from shelfmark.operators.versions import current
 from shelfmark.sources.tables import read_table
 
-# Bounds the model that is collected and sent to the tasks: one number per theme and word.
-VOCABULARY_SIZE = 1 << 16
+# Every word is hashed to one of so many slots. That bounds the model that is collected and sent to
+# the tasks, one number per theme and slot, and leaves out no word however rare.
+WORD_SLOTS = 1 << 18
 
 _COLUMNS = (
     "work_id string, theme int, theme_share double, theme_words array<string>, mix array<double>"
@@ -45,7 +46,7 @@ def title_themes(works: DataFrame, themes: int = 20, passes: int = 16) -> DataFr
     if not count:
         return literal_table(spark, [], _COLUMNS)
 
-    vocabulary, general = _commonest_words(titles)
+    vocabulary, general = _slots_in_use(titles)
     counts = general * np.random.default_rng(0).exponential(size=(themes, len(general)))
     for smoothing in np.linspace(*_SMOOTHING, passes):
         blended = smoothing * general + (1 - smoothing) * _shares(counts)
@@ -54,7 +55,9 @@ def title_themes(works: DataFrame, themes: int = 20, passes: int = 16) -> DataFr
     chances = _shares(counts + len(general) * general)
 
     telling = np.argsort(chances * np.log(general / chances))[:, :_WORDS_PER_THEME]
-    labels = [(theme, vocabulary.take(best).to_pylist()) for theme, best in enumerate(telling)]
+    slots = [vocabulary.take(best).to_pylist() for best in telling]
+    spelling = _commonest_words(titles, sum(slots, []))
+    labels = [(theme, [spelling[slot] for slot in best]) for theme, best in enumerate(slots)]
     strongest = F.array_max("mix")
     return (
         _mixes(titles, _weigher(vocabulary, chances))
@@ -72,27 +75,30 @@ def run_title_themes(spark: SparkSession, root: str) -> DataFrame:
 def _titles(works: DataFrame) -> DataFrame:
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
     titles = current(works, all_words=F.array_distinct(words(folded("title")))).dropna()
-    return remover.transform(titles).where(F.array_size("words") > 0).select("id", "words")
+    slots = F.transform("words", lambda word: F.pmod(F.hash(word), WORD_SLOTS)).alias("slots")
+    return remover.transform(titles).where(F.array_size("words") > 0).select("id", "words", slots)
 
 
-def _commonest_words(titles: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The vocabulary, and each word's share of all uses."""
-    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).toArrow()
-    return commonest["word"].combine_chunks(), _shares(commonest["count"].to_numpy())
+def _slots_in_use(titles: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The slots that stand for the vocabulary, and each one's share of all uses."""
+    counts = titles.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    counts = counts.sort_by([("count", "descending"), ("slot", "ascending")])
+    return counts["slot"].combine_chunks(), _shares(counts["count"].to_numpy())
 
 
-def _weigher(vocabulary: pa.Array, chances: np.ndarray) -> Callable:
-    """A function from a batch to its themes-by-titles mix, and each known word's title and number.
+def _commonest_words(titles: DataFrame, slots: list[int]) -> dict[int, str]:
+    uses = titles.select(F.inline(F.arrays_zip("slots", "words"))).where(F.col("slots").isin(slots))
+    commonest = F.max_by("words", F.struct("count", "words"))
+    return dict(uses.groupBy("slots", "words").count().groupBy("slots").agg(commonest).collect())
 
-    Like the functions that call it, it is nested so that the executors need not have this package.
-    """
+
+def _weigher(vocabulary: pa.Array, chances: np.ndarray) -> Callable:
+    """A function from a batch to its themes-by-titles mix, and each word's title and number."""
     log_chances = np.log(chances).astype(np.float32)
 
     def weigh(batch):
-        numbers = pc.index_in(batch["words"].flatten(), vocabulary)
-        title = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
-        word = numbers.drop_null().to_numpy()
+        word = pc.index_in(batch["slots"].flatten(), vocabulary).to_numpy()
+        title = pc.list_parent_indices(batch["slots"]).to_numpy()
         fit = np.stack([np.bincount(title, theme[word], len(batch)) for theme in log_chances])
         odds = np.exp(fit - fit.max(axis=0))
         return odds / odds.sum(axis=0), title, word
@@ -112,7 +118,7 @@ def _word_counts(titles: DataFrame, weigh: Callable, shape: tuple[int, int]) ->
         yield pa.record_batch([seen, *sums[:, seen]], ["word", *themes])
 
     columns = ", ".join(["word bigint", *(f"{theme} double" for theme in themes)])
-    totals = titles.select("words").mapInArrow(add_up, columns).groupBy("word").sum(*themes)
+    totals = titles.select("slots").mapInArrow(add_up, columns).groupBy("word").sum(*themes)
     word, *sums = (column.to_numpy() for column in totals.toArrow().columns)
     counts = np.zeros(shape)
     counts[:, word] = sums
@@ -126,7 +132,7 @@ def _mixes(titles: DataFrame, weigh: Callable) -> DataFrame:
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(mix), mix.T.ravel())
             yield pa.record_batch({"work_id": batch["id"], "mix": lists})
 
-    return titles.mapInArrow(mix_of_each, "work_id string, mix array<double>")
+    return titles.drop("words").mapInArrow(mix_of_each, "work_id string, mix array<double>")
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

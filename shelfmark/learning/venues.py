@@ -1,17 +1,17 @@
 """Recommending journals and other sources to authors, from where similar authors publish."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.works import author_ids, main_source_id
 from shelfmark.learning.splits import is_held_out
+from shelfmark.operators.numbering import with_places_in_groups
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage, stage_counting
 from shelfmark.operators.versions import current
 from shelfmark.sources.tables import read_table
 
-_CIRCLES_PER_AUTHOR = 3
 # A circle's habits are pulled towards everybody's as if it had this many average members too.
 _PRIOR_AUTHORS = 10
 
@@ -19,41 +19,37 @@ _PRIOR_AUTHORS = 10
 def recommend_sources(works: DataFrame, count: int = 5) -> DataFrame:
     """For every author, ``count`` sources that they have not published in, best ``place`` first.
 
-    An author belongs to the circles of their most telling sources: those they use often and few
-    others do. A source scores the greatest share that publishes there in any of these circles.
+    An author belongs to the circle of every source that they use. A source scores the greatest
+    share that publishes there in any of these circles.
     Sources that none of them uses follow in order of popularity. Held-out works are not looked at.
 
     An author with n sources of their own finds their best ones among the first n + ``count`` of
     each circle's ranking, so the result is exact without scoring every source for every author.
-    A ranking has at most one row per source, however many works and authors there are.
     """
     used, pairs = stage_counting(
         current(works, source_id=main_source_id(), authors=author_ids())
         .where(~is_held_out() & F.col("source_id").isNotNull())
         .select(F.explode("authors").alias("author_id"), "source_id")
-        .groupBy("author_id", "source_id")
-        .agg(F.count("*").alias("works"))
+        .distinct()
     )
     breadths, authors = stage_counting(used.groupBy("author_id").agg(F.count("*").alias("own")))
     popularity = used.groupBy("source_id").agg((F.count("*") / (authors + 1)).alias("popularity"))
 
-    telling_first = [F.col("works") * F.log("popularity"), "source_id"]
-    weighted = salted_join(used, popularity, "source_id", at_most=authors)
-    members = top_per_group(weighted, ["author_id"], telling_first, _CIRCLES_PER_AUTHOR)
-    members = stage(members.select("author_id", F.col("source_id").alias("circle")))
-
+    members = used.select("author_id", F.col("source_id").alias("circle"))
     everybody = F.lit(None).cast("string").alias("circle")
     scores = _circle_scores(used, members, popularity, pairs).union(
         popularity.select(everybody, "source_id", F.col("popularity") - 1)
     )
     best_first = [F.desc("score"), "source_id"]
-    rank = F.row_number().over(Window.partitionBy("circle").orderBy(*best_first)).cast("bigint")
-    slot = F.struct("circle", "rank").alias("slot")
-    rankings = scores.withColumn("rank", rank).select(slot, "source_id", "score")
+    scores = stage(scores.withColumn("ranking", F.struct("circle")))
+    slot = F.struct("circle", "place").alias("slot")
+    rankings = with_places_in_groups(scores, "ranking", *best_first).select(
+        slot, "source_id", "score"
+    )
     wanted = (
         members.join(breadths, "author_id")
         .unionByName(breadths.select("*", everybody))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("own") + count)))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("own") + count)))
         .select("author_id", slot)
     )
     candidates = (

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.skew import salted_join
 
+# A decimal, so that sums of weights do not depend on the order of adding.
+WEIGHT_TYPE = "decimal(8, 6)"
+
 
 def learn_clues(examples: DataFrame) -> DataFrame:
     """From rows of ``clue``, ``label`` and ``sightings``, each clue's ``label`` and ``weight``.
@@ -22,8 +25,7 @@ def learn_clues(examples: DataFrame) -> DataFrame:
     precision = F.max("sightings") / (F.sum("sightings") + 1)
     return seen.groupBy("clue").agg(
         F.min_by("label", F.struct(-F.col("sightings"), "label")).alias("label"),
-        # A decimal, so that sums of weights do not depend on the order of adding.
-        (-F.log(1 - precision)).cast("decimal(8, 6)").alias("weight"),
+        (-F.log(1 - precision)).cast(WEIGHT_TYPE).alias("weight"),
     )
 
 
@@ -32,9 +34,13 @@ def vote(cases: DataFrame, keys: Sequence[str], clues: DataFrame) -> DataFrame:
 
     A case without a known clue gets no row.
     """
+    return tally(salted_join(cases, clues, "clue"), keys)
+
+
+def tally(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``vote``, for rows that already have their ``label`` and ``weight``."""
     return (
-        salted_join(cases, clues, "clue")
-        .groupBy(*keys, "label")
+        votes.groupBy(*keys, "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*keys)
         .agg(

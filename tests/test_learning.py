@@ -209,3 +209,45 @@ def test_titles_with_separate_words_get_separate_themes(spark):
     for row in found:
         assert set(row.theme_words[:4]) == set(subjects[int(row.work_id) % 2])
         assert sum(row.mix) == pytest.approx(1) and row.theme_share == max(row.mix) > 0.9
+
+
+def test_every_word_counts_however_many_there_are(spark):
+    works = spark.range(300_000).selectExpr(
+        "concat('W', id DIV 2, if(id % 2 = 0, '0', '2')) AS id",
+        "concat('word', id DIV 2) AS title",
+        "array(named_struct('id', concat('T', id DIV 2 % 2))) AS topics",
+    )
+    topics = table(spark, "topics", [{"id": f"T{n}", "field_id": f"F{n}"} for n in (0, 1)])
+    assert classify_work_field(works, topics).where("field_id != predicted_field_id").isEmpty()
+    assert title_themes(works, 2, passes=2).where("theme_share = 0.5").count() < 10
+
+
+def test_a_middle_author_tells_namesakes_apart(spark):
+    # The people are made up for the test.
+    def byline(author_id, partner):
+        others = [authorship(f"B{name}", name) for name in ("Lee First", partner, "Kim Last")]
+        return [others[0], authorship(author_id, "Ada Salt"), *others[1:]]
+
+    rows = [
+        work("W2", authorships=byline("A1", "Bo Reed")),
+        work("W3", authorships=byline("A2", "Cy Tide")),
+        work("W4", authorships=byline(None, "Cy Tide")),
+        work("W5", authorships=byline(None, "Bo Reed")),
+    ]
+    found = disambiguate_authors(table(spark, "works", rows), table(spark, "authors", []))
+    assert_rows(found.select("work_id", "predicted_author_id"), [("W4", "A2"), ("W5", "A1")])
+
+
+def test_even_an_authors_commonest_source_suggests_others(spark):
+    uses = {"S1": ["A"], "S2": ["A"], "S3": ["A"], "S4": [*"ABCDEF"], "linked": [*"BCDEF"]}
+    uses["popular"] = [*"GHIJKLM"]
+    rows = [work(f"{source}2", by=authors, source=source) for source, authors in uses.items()]
+    found = recommend_sources(table(spark, "works", rows), 1)
+    assert_rows(found.where("author_id = 'A'"), [("A", 1, "linked")])
+
+
+def test_profiles_may_span_any_number_of_fields(spark):
+    topics = table(spark, "topics", [{"id": f"T{n}", "field_id": f"F{n}"} for n in range(6_000)])
+    rows = [work(f"W{n}", by=[f"A{n}", f"B{n}"], topic=f"T{n}") for n in (0, 5_999)]
+    found = dict(cluster_authors(table(spark, "works", rows), topics).drop("works").collect())
+    assert found["A0"] == found["B0"] != found["A5999"] == found["B5999"]
