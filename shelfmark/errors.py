@@ -13,5 +13,9 @@ class CorruptRecordsError(ShelfmarkError):
     """A conversion that was told to accept no corrupt record met one."""
 
 
+class TooManyFieldsError(ShelfmarkError):
+    """Records hold an object whose keys are data, and it has not been named as such."""
+
+
 class QueryError(ShelfmarkError):
     """An application's statement failed, or its result is larger than the caller allowed."""

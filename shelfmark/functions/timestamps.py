@@ -11,6 +11,7 @@ _BEFORE_ALL_TIMES = -(2**63)
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO 8601 date or time, taken as UTC unless it names a zone; null if unreadable."""
+    text = F.regexp_replace(text, rf"({_DATE}[T ]\d\d:\d\d)(?![:\d])", "$1:00")
     zoned = (
         F.when(text.rlike(f"{_DATE}{_TIME}[Z+-]"), text)
         .when(text.rlike(f"{_DATE}{_TIME}$"), F.concat(text, F.lit("Z")))
@@ -20,10 +21,12 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def version_order(rows: DataFrame) -> Column:
-    """A never-null number that orders rows by ``updated_date``, null or unreadable being oldest.
+    """A never-null number that orders rows by ``updated_date``, missing or unreadable being oldest.
 
     Entities other than works keep the supplier's text in that column, so both forms are accepted.
     """
+    if "updated_date" not in rows.columns:
+        return F.lit(_BEFORE_ALL_TIMES)
     updated = F.col("updated_date")
     if isinstance(rows.schema["updated_date"].dataType, StringType):
         updated = parse_timestamp(updated)

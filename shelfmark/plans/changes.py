@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import quoted
+from shelfmark.operators.literals import literal_table
 from shelfmark.operators.numbering import with_row_numbers
 from shelfmark.operators.staging import stage
 from shelfmark.operators.versions import current
@@ -13,6 +14,7 @@ from shelfmark.plans.updates import delivered_records
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.registry import LINKED_ENTITIES, WORKS
 from shelfmark.sources.schemas import works_fields
+from shelfmark.sources.snapshot import only_records
 from shelfmark.sources.tables import (
     read_line_tables,
     read_named_tables,
@@ -40,9 +42,16 @@ def entity_changes(stored: Mapping[str, DataFrame], lines: DataFrame) -> DataFra
     """Like ``snapshot_diff`` for any entities, by name, and for every column that is stored.
 
     It shows renamed authors, moved institutions and sold publishers before a refresh applies them.
+    An entity without a delivered record has no changes, since a refresh keeps its table.
     """
-    parts = []
+    with_records = {
+        entity for (entity,) in only_records(lines).select("entity").distinct().collect()
+    }
+    columns = "entity string, id string, change string, changed_fields string"
+    parts = [literal_table(lines.sparkSession, [], columns)]
     for entity, rows in stored.items():
+        if entity not in with_records:
+            continue
         if "updated_date" not in rows.columns:
             rows = rows.withColumn("updated_date", F.lit(None).cast("timestamp"))
         delivered = delivered_records(lines.where(F.col("entity") == entity), rows.schema)

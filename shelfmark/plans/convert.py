@@ -21,17 +21,22 @@ from shelfmark.operators.literals import literal_table
 from shelfmark.plans.quarantine import quarantine
 from shelfmark.plans.status import latest_runs
 from shelfmark.session import run_concurrently
+from shelfmark.sources.census import infer_schema
 from shelfmark.sources.filesystem import Location, as_pattern, child, require_separate
 from shelfmark.sources.parquet import YEAR, in_storage_order, large_files, write_parquet
 from shelfmark.sources.records import is_corrupt, parse_records, record_counts
 from shelfmark.sources.registry import REGISTRY, Entity, entity_named
 from shelfmark.sources.releases import require_no_release
 from shelfmark.sources.run_log import FAILED, RUNNING, SUCCEEDED, RunLog
-from shelfmark.sources.schemas import checked_fields, declared_schema, with_found_fields
+from shelfmark.sources.schemas import (
+    checked_fields,
+    declared_schema,
+    kinds_by_path,
+    with_found_fields,
+)
 from shelfmark.sources.snapshot import (
     entity_folders,
     gzip_sized_tasks,
-    infer_schema,
     read_lines,
     read_placed_lines,
 )
@@ -39,9 +44,6 @@ from shelfmark.sources.tables import count_rows, read_table, union_all
 
 log = logging.getLogger(__name__)
 
-# An entity that has outgrown its number of files gets one file, and so one task, per this much.
-_MAX_SOURCE_BYTES_PER_FILE = 1 << 30
-
 
 @dataclass(frozen=True)
 class ConversionOptions:
@@ -54,12 +56,20 @@ class ConversionOptions:
     ``on_corrupt``: ``keep`` writes a corrupt record as a row of nulls, or without its mistyped
     value. ``quarantine`` sets it aside under ``quarantine_root`` instead. ``fail`` raises before
     the output is touched.
+
+    ``open_objects``: the paths of objects whose keys are data, such as an abstract's index of
+    words. Each is stored as a map to JSON text instead of one column per key.
+
+    ``source_bytes_per_file``: an entity that has outgrown the registry's number of files gets one
+    file, and so one task, for this much of its source.
     """
 
     fields: Literal["inferred", "declared", "pinned"] = "inferred"
     pinned_root: str | None = None
     on_corrupt: Literal["keep", "quarantine", "fail"] = "keep"
     quarantine_root: str | None = None
+    open_objects: tuple[str, ...] = ()
+    source_bytes_per_file: int = 1 << 30
 
     def __post_init__(self) -> None:
         if self.fields not in ("inferred", "declared", "pinned"):
@@ -119,7 +129,7 @@ def convert_entity(
                 written, counts = _write_counting(by_year, output, YEAR, keep_corrupt)
         else:
             size = Location(spark, source).usage().size
-            tasks = max(entity.files, math.ceil(size / _MAX_SOURCE_BYTES_PER_FILE))
+            tasks = max(entity.files, math.ceil(size / options.source_bytes_per_file))
             written, counts = _write_counting(parsed.repartition(tasks), output, None, keep_corrupt)
 
     log.info("%s: %d records read, with %s fields", name, counts["records"], options.fields)
@@ -235,8 +245,12 @@ def _parsed(spark: SparkSession, name: str, source: str, options: ConversionOpti
     """``record`` and ``fault`` of each line, with the fields that the options ask for."""
     if not Location(spark, source).exists():
         raise EmptySourceError(f"{source} does not exist")
+    if declared := kinds_by_path(declared_schema(name)).keys() & options.open_objects:
+        raise ValueError(f"Declared fields of {name} cannot be open objects: {sorted(declared)}")
     lines = read_lines(spark, source)
-    found = infer_schema(lines) if options.fields == "inferred" else StructType()
+    found = StructType()
+    if options.fields == "inferred":
+        found = infer_schema(lines, options.open_objects)
     if not found.fields and lines.isEmpty():
         raise EmptySourceError(f"{source} holds no record")
     if options.fields == "pinned":

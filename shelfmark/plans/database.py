@@ -14,36 +14,81 @@ from shelfmark.plans.convert import (
     ConversionOptions,
     convert_entities,
 )
+from shelfmark.sources.amendments import Amendment, amendments_in_force, record_amendment
 from shelfmark.sources.catalog import Database
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.registry import REGISTRY, WORKS, Entity
-from shelfmark.sources.releases import complete_release, new_release, released_folders
+from shelfmark.sources.releases import (
+    complete_release,
+    current_folders,
+    new_release,
+    superseded_folders,
+    withdraw_folder,
+)
 from shelfmark.sources.run_log import RunLog
 from shelfmark.sources.schemas import WORKS_SCHEMA
 from shelfmark.sources.tables import union_all
+from shelfmark.sources.versioned import VersionedTable
+
+DEFAULT_DATABASE = "scholarly"
 
 _ENTITY_TABLES = [entity.table for entity in REGISTRY]
 _BRIDGE_TABLES = [bridge.table for bridge in BRIDGES]
 
 
-def register_tables(spark: SparkSession, output_root: str, database_name: str) -> DataFrame:
-    """Register each entity and bridge folder under ``output_root`` that has no table yet.
+def open_database(
+    spark: SparkSession, root: str, name: str = DEFAULT_DATABASE, renewed: str | None = None
+) -> Database:
+    """Make the catalog show the database in the folder ``root`` just as it was left.
 
-    Returns every such table's ``rows`` and the ``year_partitions`` that the catalog knows.
+    Entities and bridges are registered with the columns of all their files, and attached tables
+    and added years are put back. A name that still points to a superseded folder is switched, which
+    finishes a stopped refresh. So are all the tables of the release ``renewed``.
     """
-    database, root = Database(spark, database_name), Location(spark, output_root)
-    folders = {name: child(root, name) for name in root.folder_names()}
-    folders |= released_folders(spark, output_root)
-    partitions = {}
+    database, folders = Database(spark, name), current_folders(spark, root)
+    superseded, amendments = superseded_folders(spark, root), amendments_in_force(spark, root)
+    attached = {amendment.table for amendment in amendments if amendment.year is None}
     for entity in [*REGISTRY, *map(Entity, _BRIDGE_TABLES)]:
-        if entity.name not in folders:
+        if entity.name not in folders or entity.table in attached:
             continue
         folder, by_year = folders[entity.name], entity.partition_by
+        if VersionedTable(spark, folder).exists():
+            database.attach(entity.table, folder)
+            continue
         # A table without rows that is stored by year has no file to take the columns from.
         no_files = by_year and not Location(spark, folder).folder_names()
-        database.register(entity.table, folder, WORKS_SCHEMA if no_files else None, by_year)
-        partitions[entity.table] = database.partition_count(entity.table) if by_year else 0
+        is_stale = renewed and folder == child(Location(spark, renewed), entity.name)
+        if superseded and not is_stale and database.has(entity.table):
+            is_stale = database.location(entity.table) in superseded
+        point = database.replace if is_stale else database.register
+        point(entity.table, folder, WORKS_SCHEMA if no_files else None, by_year)
+    for amendment in amendments:
+        if amendment.year is None:
+            database.attach(amendment.table, amendment.path)
+        else:
+            database.add_year(amendment.table, amendment.year, amendment.path)
+    return database
+
+
+def attach_table(database: Database, root: str, table: str, path: str) -> None:
+    """Point a table at files outside the database's folder ``root``, for later sessions too."""
+    database.attach(table, path)
+    record_amendment(database.spark, root, Amendment(table, path))
+
+
+def register_tables(spark: SparkSession, output_root: str, database_name: str) -> DataFrame:
+    """Open the database under ``output_root`` and verify its entities and bridges.
+
+    Returns every such table's ``rows`` and the ``year_partitions`` that the catalog knows.
+    """
+    database = open_database(spark, output_root, database_name)
+    folders = current_folders(spark, output_root)
+    partitions = {
+        entity.table: database.partition_count(entity.table) if entity.partition_by else 0
+        for entity in [*REGISTRY, *map(Entity, _BRIDGE_TABLES)]
+        if entity.name in folders
+    }
     return (
         database.row_counts(partitions)
         .toDF("entity", "rows")
@@ -54,13 +99,18 @@ def register_tables(spark: SparkSession, output_root: str, database_name: str) -
     )
 
 
-def add_year_partition(database: Database, year: int, folder: str) -> DataFrame:
+def add_year_partition(
+    database: Database, year: int, folder: str, root: str | None = None
+) -> DataFrame:
     """Make one year's folder visible in works by hand, for when discovering all partitions fails.
 
+    With the database's folder ``root``, later sessions see it too.
     Returns each year's ``rows_before`` and ``rows_after``, counted through the table.
     """
     before = stage(database.table(WORKS.table).groupBy(YEAR).count())
     database.add_year(WORKS.table, year, folder)
+    if root is not None:
+        record_amendment(database.spark, root, Amendment(WORKS.table, folder, year))
     after = database.table(WORKS.table).groupBy(YEAR).count()
     return (
         before.selectExpr(YEAR, "count AS rows_before", "0 AS rows_after")
@@ -85,7 +135,14 @@ def load_snapshot(
     """
     conversions = convert_entities(spark, source_root, output_root, options=options)
     database = Database(spark, database_name)
-    _publish(database, conversions, output_root)
+    absent = [done.entity for done in conversions if not done.succeeded]
+    for entity in absent + [Entity(table) for table in _BRIDGE_TABLES if WORKS in absent]:
+        withdraw_folder(spark, child(output_root, entity.name))
+        database.forget(entity.table)
+    for table in {amendment.table for amendment in amendments_in_force(spark, output_root)}:
+        if table in _ENTITY_TABLES + _BRIDGE_TABLES:
+            record_amendment(spark, output_root, Amendment(table, None))
+    _publish(database, conversions, output_root, is_release=False)
     kind = F.when(F.col("table_name").isin(_BRIDGE_TABLES), "bridge").otherwise("entity")
     counts = database.row_counts(_ENTITY_TABLES + _BRIDGE_TABLES)
     return counts.select("table_name", kind.alias("kind"), "rows")
@@ -102,13 +159,13 @@ def refresh_database(
 
     Entities and bridges are written to a new folder under ``releases``, and only then are the
     names switched. So new fields show and vanished years go, while an entity that fails, or a
-    refresh that is stopped, leaves the old table as it was. Old folders are never removed; see
-    ``releases.superseded_folders``.
+    refresh that is stopped, leaves the old table as it was. One that is stopped among the switches
+    is finished by ``open_database``. Old folders are never removed; see ``superseded_folders``.
     """
     release, run_log = new_release(output_root), RunLog.under(spark, output_root)
     conversions = convert_entities(spark, source_root, release, options=options, run_log=run_log)
     database = Database(spark, database_name)
-    complete_release(spark, release, _publish(database, conversions, release))
+    _publish(database, conversions, release, is_release=True)
     return rows_by_table_and_year(database)
 
 
@@ -127,16 +184,20 @@ def rows_by_table_and_year(database: Database) -> DataFrame:
     return union_all([nothing, *labels]).groupBy("table_name", YEAR).agg(F.count("*").alias("rows"))
 
 
-def _publish(database: Database, conversions: list[Conversion], root: str) -> list[str]:
-    """Write the bridges, then switch all names in one quick pass. Returns the folders' names."""
+def _publish(
+    database: Database, conversions: list[Conversion], root: str, is_release: bool
+) -> None:
+    """Write the bridges, mark a release as complete, then switch all names in one quick pass."""
     converted = {done.entity: done for done in conversions if done.succeeded}
-    folders = [entity.name for entity in converted]
+    folders, works = [entity.name for entity in converted], None
     if WORKS in converted or database.has(WORKS.table):
         fresh = converted.get(WORKS)
         works = fresh.read(database.spark) if fresh else database.table(WORKS.table)
         write_bridges(works, root)
-        register_bridges(works, database, root)
         folders += _BRIDGE_TABLES
+    if is_release:
+        complete_release(database.spark, root, folders)
+    if works is not None:
+        register_bridges(works, database, root)
     for entity, done in converted.items():
         database.replace(entity.table, done.output, done.schema, entity.partition_by)
-    return folders

@@ -2,37 +2,19 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
-from itertools import chain
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    FractionalType,
-    IntegralType,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from shelfmark.operators.literals import literal_table
+from shelfmark.sources.census import count_values, written_path
 from shelfmark.sources.registry import LINKED_ENTITIES
+from shelfmark.sources.schemas import declared_schema, kinds_by_path
 from shelfmark.sources.snapshot import only_records
 from shelfmark.sources.tables import read_line_tables, read_named_tables
 
-_KINDS_OF_COLUMNS = {
-    StructType: "struct",
-    ArrayType: "array",
-    BooleanType: "boolean",
-    IntegralType: "bigint",
-    FractionalType: "double",
-}
-
 
 def snapshot_fields(lines: DataFrame) -> DataFrame:
     """Every path in the records, such as ``topics[].id``, with its type and how often it is filled.
@@ -40,47 +22,49 @@ def snapshot_fields(lines: DataFrame) -> DataFrame:
     A path with whole and fractional numbers is a ``double``. Any other mix of kinds is a
     ``string``, as is a path that holds nothing but nulls.
     """
-    kinds = F.col("kinds")
-    data_type = (
-        F.when(F.array_size(kinds) == 1, F.get(kinds, 0))
-        .when(kinds == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
-    return (
-        _count_values(only_records(lines).select("entity", "line"))
-        .groupBy("entity", "path")
-        .agg(
-            F.sort_array(F.collect_set("kind")).alias("kinds"),
-            F.sum("count").alias("occurrences"),
-            F.sum(F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
-        )
-        .select("entity", "path", data_type.alias("data_type"), "occurrences", "filled")
-    )
+    return _fields(_values(lines)).drop("commonest")
 
 
 def schema_drift(lines: DataFrame, stored: Mapping[str, StructType]) -> DataFrame:
-    """The paths that are ``new``, ``gone`` or ``retyped`` against the stored entities' schemas."""
-    columns = [
-        (entity, path, kind)
-        for entity, schema in stored.items()
-        for field in schema
-        for path, kind in _paths(field.name, field.dataType)
-    ]
-    spark = lines.sparkSession
-    old = literal_table(spark, columns, "entity string, path string, stored_type string")
-    new = snapshot_fields(lines.where(F.col("entity").isin(list(stored))))
+    """The paths that are ``new``, ``gone`` or ``retyped`` against the stored entities' schemas.
+
+    An entity that is not delivered keeps its table, so it has no drift. Nor are there new paths
+    within what is stored as a map or as text. A declared field keeps its type in spite of stray
+    values, so it counts as retyped only if most of its values no longer fit.
+    """
+    spark, columns = lines.sparkSession, []
+    for entity, schema in stored.items():
+        declared = kinds_by_path(declared_schema(entity))
+        columns += [
+            (entity, *column, column[0] in declared) for column in kinds_by_path(schema).items()
+        ]
+    old = literal_table(
+        spark, columns, "entity string, path string, stored string, declared boolean"
+    )
+
+    values = _values(lines.where(F.col("entity").isin(list(stored))))
+    opaque = [f"{entity}/{path}" for entity, path, kind, _ in columns if kind in ("map", "string")]
+    parents = F.transform("steps", lambda _, depth: written_path(F.slice("steps", 1, depth)))
+    is_inside = F.exists(parents, lambda path: F.concat_ws("/", "entity", path).isin(opaque))
+    stored_type = F.when(F.col("stored") == "map", "struct").otherwise(F.col("stored"))
+
+    def fits(kind: Column) -> Column:
+        return (kind == stored_type) | ((kind == "bigint") & (stored_type == "double"))
+
+    delivered_type = F.when(F.col("declared"), F.col("commonest")).otherwise(F.col("data_type"))
     change = (
-        F.when(F.col("stored_type").isNull(), "new")
+        F.when(stored_type.isNull(), "new")
         .when(F.col("data_type").isNull(), "gone")
-        .when((F.col("filled") > 0) & (F.col("data_type") != F.col("stored_type")), "retyped")
+        .when((F.col("filled") > 0) & ~fits(delivered_type), "retyped")
     )
     return (
-        new.join(old, ["entity", "path"], "full")
+        _fields(values.where(~is_inside))
+        .join(old.join(values.select("entity").distinct(), "entity"), ["entity", "path"], "full")
         .select(
             "entity",
             "path",
             change.alias("change"),
-            "stored_type",
+            stored_type.alias("stored_type"),
             F.col("data_type").alias("snapshot_type"),
             F.coalesce("filled", F.lit(0)).alias("filled"),
         )
@@ -103,56 +87,26 @@ def run_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return schema_drift(read_line_tables(spark, root), stored_schemas(spark, root))
 
 
-def _count_values(records: DataFrame) -> DataFrame:
-    """Per batch of records, the number of values of each kind at each path; null has no kind.
+def _values(lines: DataFrame) -> DataFrame:
+    return count_values(only_records(lines)).replace("huge", "bigint", "kind")
 
-    The depth of the records is unknown, and no Spark expression recurses, so this runs in Python.
-    The functions are nested so that the executors need not import this package.
-    """
-    kinds = {dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double"}
-    kinds |= {str: "string", type(None): None}
-
-    def objects(lines):
-        for line in lines:
-            with suppress(ValueError, RecursionError):
-                if isinstance(value := json.loads(line), dict):
-                    yield value
-
-    def values_by_path(roots):
-        pending = [(None, roots)]
-        while pending:
-            path, values = pending.pop()
-            types = Counter(map(type, values))
-            if path is not None:
-                yield path.encode(errors="replace").decode(), types
-            if dict in types:
-                by_key = defaultdict(list)
-                for key, item in chain.from_iterable(v.items() for v in values if type(v) is dict):
-                    by_key[key].append(item)
-                pending += [(k if path is None else f"{path}.{k}", v) for k, v in by_key.items()]
-            if list in types:
-                pending.append((f"{path}[]", [e for v in values if type(v) is list for e in v]))
-
-    def count_batches(batches):
-        for batch in batches:
-            counts = Counter()
-            # A few hundred at a time: parsed records take many times the memory of their text.
-            for (entity, _), lines in batch.groupby([batch.entity, batch.index // 200]).line:
-                for path, types in values_by_path(list(objects(lines))):
-                    counts.update({(entity, path, kinds[t]): n for t, n in types.items()})
-            rows = [(*key, count) for key, count in counts.items()]
-            yield pd.DataFrame(rows, columns=["entity", "path", "kind", "count"])
-
-    return records.mapInPandas(
-        count_batches, "entity string, path string, kind string, count bigint"
-    )
 
-
-def _paths(path: str, kind: DataType) -> Iterator[tuple[str, str]]:
-    names = (name for base, name in _KINDS_OF_COLUMNS.items() if isinstance(kind, base))
-    yield path, next(names, "string")
-    if isinstance(kind, ArrayType):
-        yield from _paths(f"{path}[]", kind.elementType)
-    elif isinstance(kind, StructType):
-        for field in kind:
-            yield from _paths(f"{path}.{field.name}", field.dataType)
+def _fields(values: DataFrame) -> DataFrame:
+    kinds, filled = F.col("kinds"), F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0)
+    data_type = (
+        F.when(F.array_size(kinds) == 1, F.get(kinds, 0))
+        .when(kinds == F.lit(["bigint", "double"]), "double")
+        .otherwise("string")
+    )
+    return (
+        values.groupBy("entity", written_path().alias("path"))
+        .agg(
+            F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.sum("count").alias("occurrences"),
+            F.sum(filled).alias("filled"),
+            F.max_by("kind", F.struct(filled, "kind")).alias("commonest"),
+        )
+        .select(
+            "entity", "path", data_type.alias("data_type"), "occurrences", "filled", "commonest"
+        )
+    )

@@ -35,4 +35,5 @@ WITH author AS (
 )
 SELECT entity, id, change, if(change = 'changed', array_to_string(fields, ','), NULL) AS changed_fields
 FROM compared
-WHERE change <> 'changed' OR len(fields) > 0
+WHERE (change <> 'changed' OR len(fields) > 0)
+    AND entity IN (SELECT entity FROM record WHERE regexp_matches(line, '[^ \t]'))

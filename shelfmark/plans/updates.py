@@ -5,6 +5,9 @@ A delivery is a table of lines, as ``shelfmark.sources.snapshot.read_placed_line
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,18 +15,20 @@ from pyspark.sql.types import StructType
 from shelfmark.functions.works import distinct_ids
 from shelfmark.operators.staging import scratch_path, stage
 from shelfmark.operators.versions import current, latest_rows, newer_rows
+from shelfmark.sources.census import infer_schema
+from shelfmark.sources.evolution import conformed, only_adds_fields, widened
 from shelfmark.sources.parquet import YEAR, read_back, write_partitioned
 from shelfmark.sources.records import parse_records
-from shelfmark.sources.schemas import works_fields
+from shelfmark.sources.schemas import declared_schema, kinds_by_path, works_fields
 from shelfmark.sources.snapshot import only_records
 from shelfmark.sources.tables import read_table, read_tables
 from shelfmark.sources.versioned import VersionedTable
+from shelfmark.streaming.current import CurrentTable
 
-EDGE_BUCKETS = 16
+log = logging.getLogger(__name__)
 
 _PLACE = ("folder", "file_name", "line_no")
 _SUMMARY = ("updated_date", "title", YEAR, "cited_by_count")
-_EDGE = ["citing_work_id", "cited_work_id"]
 
 
 def delivered_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -34,6 +39,19 @@ def delivered_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return latest_rows(records, ["_place"]).drop("_place")
 
 
+def grown_schema(
+    entity: str, stored: StructType, lines: DataFrame, open_objects: Collection[str] = ()
+) -> StructType:
+    """The stored schema, widened to hold every field of a delivery. New fields are logged."""
+    known = kinds_by_path(stored)
+    maps = [path for path, kind in known.items() if kind == "map"]
+    found = infer_schema(only_records(lines), [*open_objects, *maps])
+    schema = widened(stored, found, declared_schema(entity))
+    if new := sorted(kinds_by_path(schema).keys() - known.keys()):
+        log.warning("%s: new fields %s", entity, ", ".join(new))
+    return schema
+
+
 def store_latest_versions(works: DataFrame, output: str) -> DataFrame:
     """Write the latest row of each id, by year, since a load keeps old versions and repeats.
 
@@ -57,14 +75,18 @@ def upsert_works(
 
     A work is ``inserted`` if it is new and ``updated``, whole, if it is strictly later. Only the
     years that gain or lose a row are rewritten. The first merge starts from the ``loaded`` works.
+    The table gains the delivery's new fields; if one changes its type, all years are rewritten.
     """
     if not table.exists() and loaded is None:
         raise ValueError(f"{table.location} has no version yet, so the loaded works are needed")
     stored = table.read() if table.exists() else loaded
-    winners = stage(newer_rows(delivered_records(lines, stored.schema), stored, YEAR))
+    schema = grown_schema("works", stored.schema, lines)
+    keeps_types = only_adds_fields(stored.schema, schema)
+    stored = conformed(stored, schema)
+    winners = stage(newer_rows(delivered_records(lines, schema), stored, YEAR))
     is_new = F.col("replaces").isNull()
 
-    if table.exists():
+    if table.exists() and keeps_types:
         left_behind = winners.where(~is_new).select(f"replaces.{YEAR}")
         years = _partition_values(winners.select(YEAR).union(left_behind))
         untouched = stored.where(_among(YEAR, years))
@@ -75,37 +97,31 @@ def upsert_works(
     return winners.select("id", F.when(is_new, "inserted").otherwise("updated").alias("action"))
 
 
-def update_citation_edges(
-    table: VersionedTable, works: DataFrame, lines: DataFrame, buckets: int = EDGE_BUCKETS
-) -> DataFrame:
+def update_citation_edges(table: CurrentTable, works: DataFrame, lines: DataFrame) -> DataFrame:
     """Replace the stored edges of works that a delivery adds or updates; return the changed edges.
 
-    ``works`` are the works before the delivery is merged into them. An empty table is first filled
-    with their edges, in ``buckets`` folders by citing id. Only folders that change are rewritten.
+    An empty table is first filled from ``works``. It holds each citing work's edges together with
+    their version, so an older delivery never undoes a newer one, and a small delivery writes only
+    the works that it renews. Read it with ``citation_edges``.
     """
+    cited = F.coalesce(distinct_ids("referenced_works"), F.array()).alias("cited")
     if not table.exists():
-        edges = _edges(current(works, "referenced_works"), buckets)
-        table.replace(edges, "bucket", buckets=buckets)
-    stored, buckets = table.read(), table.version.notes["buckets"]
-
+        table.apply(current(works, "updated_date", cited=cited))
     delivered = delivered_records(lines, works_fields("referenced_works"))
-    renewed = stage(newer_rows(delivered, works).select("id", "referenced_works"))
-    before = stored.join(renewed, F.col("citing_work_id") == F.col("id"), "left_semi")
-    changes = stage(
-        before.withColumn("net", F.lit(-1))
-        .unionByName(_edges(renewed, buckets).withColumn("net", F.lit(1)))
-        .groupBy(*_EDGE, "bucket")
-        .agg(F.sum("net").alias("net"))
-        .where(F.col("net") != 0)
-    )
+    with table.changes(delivered.select("id", "updated_date", cited), "cited") as renewed:
+        old, new = F.coalesce("replaces.cited", F.array()), F.col("cited")
+        inserts, deletes = (
+            _edges(renewed, F.array_except(*lists)).withColumn("change", F.lit(change))
+            for change, lists in (("insert", (new, old)), ("delete", (old, new)))
+        )
+        changes = stage(inserts.union(deletes))
+        table.apply(renewed)
+    return changes
+
 
-    inserted = F.col("net") > 0
-    touched = _partition_values(changes.select("bucket"))
-    affected = stored.where(_among("bucket", touched))
-    kept = affected.join(changes.where(~inserted), _EDGE, "left_anti")
-    added = changes.where(inserted).drop("net")
-    table.replace(kept.unionByName(added), "bucket", only=touched, buckets=buckets)
-    return changes.select(*_EDGE, F.when(inserted, "insert").otherwise("delete").alias("change"))
+def citation_edges(table: CurrentTable) -> DataFrame:
+    """``citing_work_id`` and ``cited_work_id`` of all that ``update_citation_edges`` has stored."""
+    return _edges(table.read(), F.col("cited"))
 
 
 def run_latest_versions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -127,15 +143,13 @@ def run_update_citation_edges(
     spark: SparkSession, root: str, output: str | None = None
 ) -> DataFrame:
     """Apply ``raw_works`` to the stored citation edges and list the edges that changed."""
-    table = VersionedTable(spark, output or scratch_path(spark, "citation-edges"))
+    table = CurrentTable(spark, output or scratch_path(spark, "citation-edges"))
     return update_citation_edges(table, *read_tables(spark, root, "works", "raw_works"))
 
 
-def _edges(works: DataFrame, buckets: int) -> DataFrame:
+def _edges(works: DataFrame, cited: Column) -> DataFrame:
     return works.select(
-        F.col("id").alias("citing_work_id"),
-        F.explode(distinct_ids("referenced_works")).alias("cited_work_id"),
-        F.pmod(F.xxhash64("id"), buckets).cast("int").alias("bucket"),
+        F.col("id").alias("citing_work_id"), F.explode(cited).alias("cited_work_id")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -12,7 +13,7 @@ from shelfmark.functions.text import quoted
 from shelfmark.operators.staging import scratch_path
 from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.parquet import YEAR
-from shelfmark.sources.tables import count_rows, read_path
+from shelfmark.sources.tables import count_rows, read_all_columns
 from shelfmark.sources.versioned import VersionedTable
 
 
@@ -40,10 +41,11 @@ class Database:
     ) -> None:
         """Create the table over ``path`` unless it exists, and discover its partitions.
 
-        Without a ``schema`` the columns are taken from the files.
+        Without a ``schema`` the columns are those of all the files together.
         """
         if not self.has(table):
-            self._create(table, path, schema or read_path(self.spark, path).schema, partition_by)
+            schema = schema or read_all_columns(self.spark, path).schema
+            self._create(table, path, schema, [partition_by] if partition_by else [])
         if partition_by:
             self.sync_partitions(table)
 
@@ -71,24 +73,54 @@ class Database:
             return
         version = stored.version
         schema = StructType.fromJson(version.schema)
-        if version.partition_by is None:
+        if version.partition_by is None and len(version.folders) == 1:
             self.replace(table, child(path, *version.folders), schema)
             return
+        columns = [version.partition_by] if version.partition_by else []
+        values = [dict(name.split("=") for name in folder.split("/")) for folder in version.folders]
+        if len({tuple(map(own.get, columns)) for own in values}) < len(values):
+            # A partition has one folder, so appended ones are told apart by a further column.
+            columns, schema = [*columns, "written"], schema.add("written", "string")
         name = self._free_name(table)
-        self._create(name, path, schema, version.partition_by)
-        places = {folder.rpartition("=")[2]: child(path, folder) for folder in version.folders}
-        self._add_partitions(name, version.partition_by, places)
+        self._create(name, path, schema, columns)
+        places = {
+            child(path, folder): {column: own[column] for column in columns}
+            for folder, own in zip(version.folders, values, strict=True)
+        }
+        self._add_partitions(name, places)
         self._take_over(table, name)
 
+    def forget(self, table: str) -> None:
+        """Remove the name, if it is there. The files stay."""
+        if not self.has(table):
+            return
+        # Dropping a managed table would delete its files.
+        if self.spark.catalog.getTable(self._full(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name}.{table} is not an external table and is not replaced")
+        self.spark.sql(f"DROP TABLE {self._full(table)}")
+
+    def location(self, table: str) -> str:
+        return str(Location(self.spark, self._details(table)["location"]))
+
     def sync_partitions(self, table: str) -> None:
         """Register the partition folders that exist and forget those that have vanished."""
         self.spark.sql(f"MSCK REPAIR TABLE {self._full(table)} SYNC PARTITIONS")
 
     def add_year(self, table: str, year: int, path: str) -> None:
-        """Register one year's folder without listing any other. Doing it twice changes nothing."""
-        self._add_partitions(table, YEAR, {str(year): path})
+        """Register one year's folder without listing any other. Doing it twice changes nothing.
+
+        The table gains the columns that only these files have.
+        """
+        self._add_partitions(table, {path: {YEAR: str(year)}})
+        if any(name.endswith(".parquet") for name in Location(self.spark, path).file_names()):
+            known = {name.lower() for name in self.table(table).columns}
+            found = read_all_columns(self.spark, path).schema
+            if new := StructType([field for field in found if field.name.lower() not in known]):
+                self.spark.sql(f"ALTER TABLE {self._full(table)} ADD COLUMNS ({new.toDDL()})")
 
     def partition_count(self, table: str) -> int:
+        if "partition_columns" not in self._details(table):
+            return 0
         return self.spark.sql(f"SHOW PARTITIONS {self._full(table)}").count()
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
@@ -97,39 +129,39 @@ class Database:
             self.spark, {table: self.table(table) if self.has(table) else None for table in tables}
         )
 
-    def _create(self, table: str, path: str, schema: StructType, partition_by: str | None) -> None:
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    def _details(self, table: str) -> dict:
+        return json.loads(
+            self.spark.sql(f"DESCRIBE EXTENDED {self._full(table)} AS JSON").first()[0]
+        )
+
+    def _create(self, table: str, path: str, schema: StructType, columns: list[str]) -> None:
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, columns))})" if columns else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._full(table)} ({schema.toNullable().toDDL()})"
             f" USING parquet {partitioning} {self._location_clause(path)}"
         )
 
-    def _add_partitions(self, table: str, column: str, places: dict[str, str]) -> None:
-        clauses = [
-            f"PARTITION ({quoted(column)} = {_literal(value)}) {self._location_clause(path)}"
-            for value, path in places.items()
-        ]
+    def _add_partitions(self, table: str, places: dict[str, dict[str, str]]) -> None:
+        """``places`` gives for each folder the values of the partition columns."""
+        clauses = []
+        for path, values in places.items():
+            named = ", ".join(
+                f"{quoted(name)} = {_literal(value)}" for name, value in values.items()
+            )
+            clauses.append(f"PARTITION ({named}) {self._location_clause(path)}")
         if clauses:
             self.spark.sql(f"ALTER TABLE {self._full(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def _free_name(self, table: str) -> str:
         incoming = f"{table}__incoming"
-        self._forget(incoming)
+        self.forget(incoming)
         return incoming if self.has(table) else table
 
     def _take_over(self, table: str, name: str) -> None:
         if name != table:
-            self._forget(table)
+            self.forget(table)
             self.spark.sql(f"ALTER TABLE {self._full(name)} RENAME TO {self._full(table)}")
 
-    def _forget(self, table: str) -> None:
-        if not self.has(table):
-            return
-        # Dropping a managed table would delete its files.
-        if self.spark.catalog.getTable(self._full(table)).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name}.{table} is not an external table and is not replaced")
-        self.spark.sql(f"DROP TABLE {self._full(table)}")
-
     def _full(self, table: str) -> str:
         return quoted(self.name, table)
 

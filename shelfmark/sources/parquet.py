@@ -17,11 +17,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Shuffled rows shrink to between a third and two thirds as Parquet, so a task that is given this
 # much of them writes a file of 128 to 256 MB.
 _SHUFFLED_BYTES_PER_FILE = 384 << 20
-_SHUFFLED_BYTES_PER_STORED_BYTE = 3
-_MIN_SHUFFLED_BYTES_PER_FILE = 32 << 20
 
 _WRITTEN_BY_SPARK = re.compile(
-    r"\.?(part-.*\.(parquet|csv)|_SUCCESS|_temporary|spark-staging-.*)(\.crc)?"
+    r"\.?(part-.*\.(parquet|csv)|_SUCCESS|_WITHDRAWN|_temporary|spark-staging-.*)(\.crc)?"
 )
 
 
@@ -43,16 +41,9 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: str = YEAR) -> N
 
 
 def large_files(rows: DataFrame) -> AbstractContextManager[None]:
-    """Within the block, a rebalanced write of ``rows`` aims at files of 128 to 256 MB.
-
-    Only where one such file would be more than a core's share of the whole table is a large
-    partition cut finer, so that the other cores do not wait for it.
-    """
-    spark = rows.sparkSession
-    shuffled = _SHUFFLED_BYTES_PER_STORED_BYTE * _input_bytes(rows)
-    share = max(shuffled // spark.sparkContext.defaultParallelism, _MIN_SHUFFLED_BYTES_PER_FILE)
-    size = min(share, _SHUFFLED_BYTES_PER_FILE)
-    return temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(size))
+    """Within the block, a rebalanced write of ``rows`` aims at files of 128 to 256 MB."""
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return temporary_setting(rows.sparkSession, setting, str(_SHUFFLED_BYTES_PER_FILE))
 
 
 def in_storage_order(works: DataFrame) -> DataFrame:
@@ -89,9 +80,3 @@ def require_replaceable(rows: DataFrame, path: str, partition_by: str | None = N
     for file in map(urlsplit, rows.inputFiles()):
         if file[:2] == target[:2] and child(unquote(file.path), "").startswith(target.path):
             raise ValueError(f"The output {path} holds files that it is made from")
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` come from. Spark gives a huge one if it knows none."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DataType,
     StringType,
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 from shelfmark.functions.text import quoted
@@ -28,33 +31,43 @@ DRIFTED = "drifted"
 
 # Standard JSON, plus the NaN and Infinity that many writers emit: one such score costs no record.
 JSON_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Follows each line while it is parsed. It is random, so that no line can imitate it.
+END_MARK = f"end_{uuid.uuid4().hex}"
+# How a variant describes an integer of more than 64 bits.
+HUGE_INTEGER = r"^DECIMAL\((19|[23]\d),0\)"
 
 
 def parse_records(lines: DataFrame, schema: StructType, checked: Sequence[str] = ()) -> DataFrame:
     """Add the columns ``record`` and ``fault`` (null for a sound one) to rows with a ``line``.
 
-    A sound line is parsed once. A line that the parser complains about is parsed again with
-    nothing but text fields, which tells broken syntax from a value of the wrong type.
+    A sound line is parsed once. A line that the parser complains about is parsed again without
+    types, which tells broken syntax from a value of the wrong type, and once more with its lists
+    taken element by element, so that one bad element becomes a null and spares the others.
     """
     timestamps = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
     as_delivered = StructType(
         [_text_field(field.name) if field.name in timestamps else field for field in schema]
     )
-    as_text = StructType([_text_field(name) for name in ("id", *checked)])
+    untyped = StructType(
+        [_text_field("id"), *[StructField(name, VariantType()) for name in checked]]
+    )
 
-    record = F.get("_typed.records", 0).cast(with_unique_names(as_delivered))
     complaint = F.col("_typed.complaint").isNotNull()
+    record = F.when(_is_one_object("_typed"), _record(F.col("_typed"), as_delivered)).when(
+        _is_one_object("_untyped"), _record_by_elements(as_delivered)
+    )
     parsed = (
         # A generator stops Spark from copying the parser into each filter on its result.
         lines.withColumn("_typed", F.explode(F.array(_parse_line(as_delivered))))
-        .withColumn("_text", F.when(complaint, _parse_line(as_text)))
-        .withColumn("record", F.when(_is_one_object("_typed") | _is_one_object("_text"), record))
+        .withColumn("_untyped", F.when(complaint, _parse_line(untyped)))
+        .withColumn("record", record)
     )
 
-    record, text = F.col("record"), F.get("_text.records", 0)
+    record = F.col("record")
     fault = F.when(record.isNull(), MALFORMED)
     for name in checked:
-        fault = fault.when(record[name].isNull() & text[name].isNotNull(), MISTYPED)
+        found = F.schema_of_variant(F.get(F.col("_untyped")[END_MARK], 0)[name])
+        fault = fault.when(~found.rlike(f"^VOID|^BIGINT|{HUGE_INTEGER}"), MISTYPED)
     for name in timestamps:
         record = record.withField(quoted(name), parse_timestamp(F.col("record")[name]))
     return parsed.select(
@@ -77,23 +90,55 @@ def record_counts() -> list[Column]:
 
 def _parse_line(schema: StructType) -> Column:
     # Spark's parser stops at the first closing brace and ignores the rest of a line. Inside an
-    # envelope, anything after the object breaks the syntax or keeps "whole" from being reached.
-    envelope = F.concat(F.lit('{"records":['), "line", F.lit('],"whole":true}'))
-    envelope_schema = (
-        StructType()
-        .add("records", ArrayType(schema))
-        .add("whole", BooleanType())
-        .add("complaint", StringType())
-    )
+    # envelope, anything after the object breaks the syntax or displaces the mark behind it.
+    envelope = F.concat(F.lit(f'{{"{END_MARK}":['), "line", F.lit(f',{{"{END_MARK}":true}}]}}'))
+    envelope_schema = StructType().add(
+        END_MARK, ArrayType(_marked(schema))
+    ).add("complaint", "string")
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "complaint", **JSON_DIALECT}
     return F.from_json(envelope, envelope_schema, options)
 
 
+def _marked(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(END_MARK, BooleanType())])
+
+
 def _is_one_object(envelope: str) -> Column:
+    objects = f"{envelope}.{END_MARK}"
     return F.expr(
-        f"{envelope}.complaint IS NULL AND {envelope}.whole"
-        f" AND array_size({envelope}.records) = 1 AND get({envelope}.records, 0) IS NOT NULL"
+        f"{envelope}.complaint IS NULL AND get({objects}, 1).{END_MARK}"
+        f" AND get({objects}, 0) IS NOT NULL"
+    )
+
+
+def _record(envelope: Column, schema: StructType) -> Column:
+    return F.get(envelope[END_MARK], 0).cast(
+        with_unique_names(_marked(schema))
+    ).dropFields(END_MARK)
+
+
+def _record_by_elements(schema: StructType) -> Column:
+    def is_list_of_objects(kind: DataType) -> bool:
+        return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+
+    def typed(value: Column, kind: DataType) -> Column:
+        def element(text: Column) -> Column:
+            return F.when(text.startswith("{"), F.from_json(text, kind.elementType, JSON_DIALECT))
+
+        return F.transform(value, element) if is_list_of_objects(kind) else value
+
+    def rebuilt(record: Column) -> Column:
+        fields = zip(with_unique_names(schema).names, schema, strict=True)
+        return F.struct(*[typed(record[name], field.dataType) for name, field in fields])
+
+    if not any(is_list_of_objects(field.dataType) for field in schema):
+        return _record(F.col("_typed"), schema)
+    texts = ArrayType(StringType())
+    loose = StructType(
+        [StructField(f.name, texts) if is_list_of_objects(f.dataType) else f for f in schema]
     )
+    records = _parse_line(loose)[END_MARK].cast(ArrayType(with_unique_names(_marked(loose))))
+    return F.get(F.transform(records, rebuilt), 0).cast(with_unique_names(schema))
 
 
 def _text_field(name: str) -> StructField:

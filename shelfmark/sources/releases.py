@@ -15,12 +15,17 @@ from shelfmark.sources.filesystem import Location, child
 
 _RELEASES = "releases"
 _COMPLETED = "_completed.txt"
+_WITHDRAWN = "_WITHDRAWN"
+
+
+def sortable_name() -> str:
+    """A unique name that sorts after those made earlier."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
 def new_release(root: str) -> str:
     """The path for a release that sorts after all earlier ones."""
-    now = datetime.now(timezone.utc)
-    return child(root, _RELEASES, f"{now:%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
+    return child(root, _RELEASES, sortable_name())
 
 
 def complete_release(spark: SparkSession, release: str, folders: Iterable[str]) -> None:
@@ -38,6 +43,22 @@ def released_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return paths
 
 
+def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The current path of every table folder, of the first load or of a release."""
+    first_load = Location(spark, root)
+    names = [
+        name for name in first_load.folder_names() if not (first_load / name / _WITHDRAWN).exists()
+    ]
+    return {name: child(first_load, name) for name in names} | released_folders(spark, root)
+
+
+def withdraw_folder(spark: SparkSession, path: str) -> None:
+    """Mark what an earlier load has left at ``path`` as no table, until it is written again."""
+    folder = Location(spark, path)
+    if folder.exists() and not (folder / _WITHDRAWN).exists():
+        folder.create_file(_WITHDRAWN, "")
+
+
 def require_no_release(spark: SparkSession, root: str) -> None:
     """Refuse to write first-load folders that readers would pass over in favour of a release."""
     if released_folders(spark, root):

@@ -1,17 +1,22 @@
 """Declared fields of the entities, and how they combine with the fields found in the data.
 
 A declared field is always present and always has its declared type, so queries keep working when
-a snapshot happens to lack it. Every other raw field is carried along with the type Spark infers.
+a snapshot happens to lack it. Every other raw field is carried along with the type of its values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
+    FractionalType,
     IntegerType,
+    IntegralType,
     LongType,
     MapType,
     StringType,
@@ -20,10 +25,31 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# A nested object with more different keys than this is stored as a map.
-MAX_OBJECT_FIELDS = 500
-
 _TEXT = StringType()
+_KINDS = {
+    StructType: "struct",
+    MapType: "map",
+    ArrayType: "array",
+    BooleanType: "boolean",
+    IntegralType: "bigint",
+    DecimalType: "bigint",
+    FractionalType: "double",
+}
+
+
+class UnknownType(StringType):
+    """Text that was inferred for a field that has held nothing but nulls."""
+
+
+class MixedType(StringType):
+    """Text that was inferred for values of several kinds, among them objects or lists.
+
+    It remembers what these held, in case the field is declared as an object or a list.
+    """
+
+    def __init__(self, objects: StructType, lists: ArrayType):
+        super().__init__()
+        self.objects, self.lists = objects, lists
 
 
 def _struct(**fields: DataType) -> StructType:
@@ -104,6 +130,8 @@ def checked_fields(entity: str) -> tuple[str, ...]:
 
 def with_found_fields(declared: DataType, found: DataType | None) -> DataType:
     """Extend ``declared``, at every depth, by the fields that only ``found`` has."""
+    if isinstance(found, MixedType):
+        found = found.lists if isinstance(declared, ArrayType) else found.objects
     if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
         return ArrayType(with_found_fields(declared.elementType, found.elementType))
     if isinstance(declared, StructType) and isinstance(found, StructType):
@@ -116,24 +144,26 @@ def with_found_fields(declared: DataType, found: DataType | None) -> DataType:
     return declared
 
 
-def storable(inferred: StructType) -> StructType:
-    """An inferred schema as a table can hold it.
-
-    A key that some record repeats becomes one field. A nested object whose keys are data, such as
-    an index of an abstract's words, becomes a map to JSON text instead of one field per key.
-    """
+def types_by_path(schema: StructType) -> dict[str, DataType]:
+    """Every path of a schema, such as ``topics[].id``, with its type."""
 
-    def nested(kind: DataType) -> DataType:
+    def walk(path: str, kind: DataType) -> Iterator[tuple[str, DataType]]:
+        yield path, kind
         if isinstance(kind, ArrayType):
-            return ArrayType(nested(kind.elementType))
-        if isinstance(kind, StructType):
-            return MapType(_TEXT, _TEXT) if len(kind) > MAX_OBJECT_FIELDS else storable(kind)
-        return kind
-
-    fields: dict[str, DataType] = {}
-    for field in inferred:
-        fields.setdefault(field.name, nested(field.dataType))
-    return _struct(**fields)
+            yield from walk(f"{path}[]", kind.elementType)
+        elif isinstance(kind, StructType):
+            for field in kind:
+                yield from walk(f"{path}.{field.name}", field.dataType)
+
+    return dict(found for field in schema for found in walk(field.name, field.dataType))
+
+
+def kinds_by_path(schema: StructType) -> dict[str, str]:
+    """Like ``types_by_path``, with the kind of JSON value that each type stores."""
+    return {
+        path: next((name for base, name in _KINDS.items() if isinstance(kind, base)), "string")
+        for path, kind in types_by_path(schema).items()
+    }
 
 
 def unique_names(names: list[str]) -> list[str]:

@@ -1,12 +1,13 @@
 """The raw snapshot: one folder per entity, holding gzipped JSON lines at any depth.
 
-A record is a non-blank line of a file named ``*.gz``. As everywhere in Spark, files and folders
-whose names start with ``.`` or ``_`` are hidden.
+A record is a non-blank line of a file named ``*.gz``. Spark passes over files and folders whose
+names start with ``.`` or ``_``, so such data files are read from copies under other names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -14,22 +15,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfmark.errors import EmptySourceError
+from shelfmark.operators.literals import literal_table
 from shelfmark.operators.staging import scratch_path
 from shelfmark.session import temporary_setting
 from shelfmark.sources.filesystem import Location, as_pattern, child
-from shelfmark.sources.records import JSON_DIALECT
-from shelfmark.sources.schemas import storable
 from shelfmark.sources.tables import union_all
 
 DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz"}
+PLACED_LINE_COLUMNS = "folder string, file_name string, line_no bigint, line string"
 # A file of up to this size is never worth cutting into pieces.
 SMALL_FILE_BYTES = 16 << 20
 
 _LINES_PER_PIECE = 10_000
-_UNPARSED = "_unparsed_line"
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*$|_(?!metadata|common_metadata)[^/=]*/)")
+# Stands before every name in the path of a hidden file's copy.
+_REVEALED = "shown-"
 
 
 @contextmanager
@@ -66,59 +68,50 @@ def only_records(placed_lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """The records of one entity, as a column ``line``.
+    """The records of one entity, as a column ``line``."""
+    parts = _in_pieces(spark, source, small_bytes, lambda text: text.select("line"))
+    return parts.where(is_not_blank())
 
-    Gzip cannot be split, so one task has to inflate a whole file. A file that holds over twice a
-    core's share of the entity is therefore first cut into pieces in the shared folder, which
-    leaves the far dearer inference and parsing to many tasks.
-    """
-    text, size = _read_text(spark, source), Location(spark, source).usage().size
-    limit = max(small_bytes, 2 * size // spark.sparkContext.defaultParallelism)
-    oversized = F.col("_metadata.file_size") > limit
-    if size > limit and not text.where(oversized).isEmpty():
-        pieces = scratch_path(spark, "pieces")
-        writer = text.where(oversized).write.option("maxRecordsPerFile", _LINES_PER_PIECE)
-        writer.text(pieces, compression="snappy")
-        text = text.where(~oversized).union(spark.read.text(pieces))
-    return text.toDF("line").where(is_not_blank())
-
-
-def infer_schema(lines: DataFrame) -> StructType:
-    """Every field of every record. This reads all the lines once."""
-    # Python lacks the reader's variant for a table of strings. Unlike the one for files, it lists
-    # nothing again and accepts records whose keys repeat or differ only in case.
-    spark = lines.sparkSession
-    strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    reader = spark.read.options(columnNameOfCorruptRecord=_UNPARSED, **JSON_DIALECT)
-    found = DataFrame(reader._jreader.json(strings), spark).schema
-    return storable(StructType([field for field in found if field.name != _UNPARSED]))
-
-
-def read_placed_lines(spark: SparkSession, source: str) -> DataFrame:
+
+def read_placed_lines(
+    spark: SparkSession, source: str, small_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
     """Every line of an entity's data files as ``folder, file_name, line_no, line``."""
 
-    # Nested, so that it is sent to the executors by value and they need not import this package.
-    def number_lines(batches):
-        open_file, lines_read = None, 0
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            numbers = np.empty(batch.num_rows, np.int64)
-            start = 0
-            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
-                before = lines_read if path == open_file else 0
-                open_file, lines_read = path, before + end - start
-                numbers[start:end] = np.arange(before, lines_read) + 1
-                start = end
-            yield batch.append_column("line_no", pa.array(numbers))
+    def numbered(text: DataFrame) -> DataFrame:
+        return text.mapInArrow(_number_lines, "path string, line string, line_no bigint")
+
+    lines = _in_pieces(spark, source, small_bytes, numbered)
+    return lines.select(*_folder_and_name("path"), "line_no", "line")
+
+
+def hidden_data_files(spark: SparkSession, source: str) -> list[str]:
+    """The relative paths of the data files that Spark's readers do not see."""
+    root = Location(spark, source)
+    suspects = (
+        path for path in root.paths_below() if path.endswith(".gz") and _HIDDEN.search(path)
+    )
+    return [path for path in suspects if (root / path).is_file()]
+
+
+def reveal_hidden_files(spark: SparkSession, source: str, copies: str) -> bool:
+    """Copy the hidden data files that the folder ``copies`` still lacks. Says if there are any."""
+    hidden = hidden_data_files(spark, source)
+    for path in hidden:
+        copy = Location(spark, child(copies, *(_REVEALED + name for name in path.split("/"))))
+        if not copy.exists():
+            (Location(spark, source) / path).copy_to(copy)
+    return bool(hidden)
 
+
+def with_paths(text: DataFrame, folder: str, holds_copies: bool = False) -> DataFrame:
+    """Text that was read from ``folder`` as ``path``, ``line`` and the ``file_bytes``."""
     # The path arrives as a URL, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return (
-        _read_text(spark, source)
-        .select(_below(spark, source, path).alias("path"), F.col("value").alias("line"))
-        .mapInArrow(number_lines, "path string, line string, line_no bigint")
-        .select(*_folder_and_name("path"), "line_no", "line")
-    )
+    path = _below(text.sparkSession, folder, path)
+    if holds_copies:
+        path = F.regexp_replace(path, f"(^|/){_REVEALED}", "$1")
+    return text.select(path, "value", "_metadata.file_size").toDF("path", "line", "file_bytes")
 
 
 def read_snapshot_lines(spark: SparkSession, source_root: str) -> DataFrame:
@@ -131,19 +124,59 @@ def read_snapshot_lines(spark: SparkSession, source_root: str) -> DataFrame:
 
 def list_data_files(spark: SparkSession, source_root: str) -> DataFrame:
     """The data files of a snapshot as ``entity, folder, file_name, bytes``. None is opened."""
-    path = _below(spark, source_root, F.col("path"))
+    root = Location(spark, source_root)
+    hidden = [(path, (root / path).usage().size) for path in hidden_data_files(spark, source_root)]
     return (
         spark.read.format("binaryFile")
         .options(**DATA_FILES)
         .load(as_pattern(source_root))
-        .select(F.split(path, "/", 2).alias("parts"), F.col("length").alias("bytes"))
+        .select(_below(spark, source_root, F.col("path")).alias("path"), "length")
+        .union(literal_table(spark, hidden, "path string, length bigint"))
+        .select(F.split("path", "/", 2).alias("parts"), F.col("length").alias("bytes"))
         .where(F.array_size("parts") == 2)
         .select(F.get("parts", 0).alias("entity"), *_folder_and_name(F.get("parts", 1)), "bytes")
     )
 
 
-def _read_text(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.options(**DATA_FILES).text(as_pattern(source))
+def _in_pieces(
+    spark: SparkSession, source: str, small_bytes: int, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``prepare`` makes of each file's ``path`` and ``line``, ready for many tasks.
+
+    Gzip cannot be split, so one task has to inflate a whole file. A file that holds over twice a
+    core's share of the entity is therefore first cut into pieces in the shared folder, which
+    leaves the far dearer inference and parsing to many tasks.
+    """
+    reader, copies = spark.read.options(**DATA_FILES), scratch_path(spark, "revealed")
+    text = with_paths(reader.text(as_pattern(source)), source)
+    if reveal_hidden_files(spark, source, copies):
+        text = text.union(with_paths(reader.text(copies), copies, holds_copies=True))
+
+    size = Location(spark, source).usage().size
+    limit = max(small_bytes, 2 * size // spark.sparkContext.defaultParallelism)
+    oversized = F.col("file_bytes") > limit
+    if size <= limit or text.where(oversized).isEmpty():
+        return prepare(text.drop("file_bytes"))
+    large, small = (
+        prepare(text.where(part).drop("file_bytes")) for part in (oversized, ~oversized)
+    )
+    pieces = scratch_path(spark, "pieces")
+    large.write.option("maxRecordsPerFile", _LINES_PER_PIECE).parquet(pieces)
+    return small.union(spark.read.schema(large.schema).parquet(pieces))
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_file, lines_read = None, 0
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        numbers = np.empty(batch.num_rows, np.int64)
+        start = 0
+        for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+            before = lines_read if path == open_file else 0
+            open_file, lines_read = path, before + end - start
+            numbers[start:end] = np.arange(before, lines_read) + 1
+            start = end
+        yield batch.append_column("line_no", pa.array(numbers))
 
 
 def _below(spark: SparkSession, root: str, path: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -40,10 +41,9 @@ class VersionedTable:
         self.spark = spark
         self.location = Location(spark, path)
         self._versions = self.location / "_versions"
-        published = [name for name in self._versions.file_names() if name.endswith(".json")]
         self.version = Version()
-        if published:
-            self.version = Version(**json.loads((self._versions / published[-1]).read_text()))
+        if number := self._latest_number():
+            self.version = Version(**json.loads((self._versions / _file_name(number)).read_text()))
 
     def exists(self) -> bool:
         return self.version.number > 0
@@ -69,23 +69,18 @@ class VersionedTable:
         Without ``rebalance`` the rows are not shuffled into large files, which suits a table that
         is soon rewritten. ``notes``, such as the last batch applied, are published with it.
         """
-        number = self.version.number + 1
-        written = f"written=v{number}-{uuid.uuid4().hex}"
-        target = self.location / written
-        if partition_by is None:
-            write_parquet(rows, str(target))
-            folders = [written]
-        else:
-            (write_partitioned if rebalance else write_parquet)(rows, str(target), partition_by)
-            folders = [child(written, name) for name in target.folder_names()]
+        folders = self._write(rows, partition_by, rebalance)
         if only is not None:
             replaced = {partition_folder(partition_by, value) for value in only}
             if not replaced.issuperset(map(_partition, folders)):
                 raise ValueError("Some rows lie outside the partitions that they are to replace")
             folders += [old for old in self.version.folders if _partition(old) not in replaced]
-        version = Version(number, rows.schema.jsonValue(), partition_by, sorted(folders), notes)
-        self._versions.create_file(f"{number:08d}.json", json.dumps(asdict(version)))
-        self.version = version
+        self._publish(rows.schema, partition_by, folders, notes)
+
+    def append(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
+        """Add ``rows`` as they are partitioned. They may add fields, but change no type."""
+        folders = self.version.folders + self._write(rows, partition_by, rebalance=False)
+        self._publish(rows.schema, partition_by, folders, notes)
 
     def partition_bytes(self, value: object) -> int:
         """The size of one partition on disk; 0 if it has no rows."""
@@ -106,6 +101,40 @@ class VersionedTable:
                 unused += [folder for folder in inside if folder not in live]
         return [child(self.location, folder) for folder in unused]
 
+    def _write(self, rows: DataFrame, partition_by: str | None, rebalance: bool) -> list[str]:
+        written = f"written=v{self.version.number + 1}-{uuid.uuid4().hex}"
+        target = self.location / written
+        if partition_by is None:
+            write_parquet(rows, str(target))
+            return [written]
+        (write_partitioned if rebalance else write_parquet)(rows, str(target), partition_by)
+        return [child(written, name) for name in target.folder_names()]
+
+    def _publish(
+        self, schema: StructType, partition_by: str | None, folders: list[str], notes: dict[
+            str, Any
+        ]
+    ) -> None:
+        number = self.version.number + 1
+        version = Version(number, schema.jsonValue(), partition_by, sorted(folders), notes)
+        self._versions.create_file(_file_name(number), json.dumps(asdict(version)))
+        self.version = version
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without listing all."""
+
+        def is_missing(number: int) -> bool:
+            return not (self._versions / _file_name(number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"
+
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

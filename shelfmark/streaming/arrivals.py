@@ -2,18 +2,56 @@
 
 from __future__ import annotations
 
+import hashlib
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.staging import shared_folder
+from shelfmark.sources.filesystem import Location, child
 from shelfmark.sources.schemas import WORKS_SCHEMA
-from shelfmark.sources.snapshot import DATA_FILES, is_not_blank
+from shelfmark.sources.snapshot import DATA_FILES, is_not_blank, reveal_hidden_files, with_paths
+
+
+def arriving_lines(
+    spark: SparkSession, folder: str, batch_files: int | None = None, copies: str | None = None
+) -> DataFrame:
+    """The records of the gzipped files below ``folder``, as their relative ``path`` and ``line``.
+
+    Files that Spark hides are read from ``copies``, which must be the same folder after a restart.
+    Those that are there now are copied; ``watched_mirror`` also copies those that come later.
+    """
+    if copies is None:
+        name = hashlib.sha256(str(Location(spark, folder)).encode()).hexdigest()
+        copies = child(shared_folder(spark), f"revealed-{name}")
+    Location(spark, copies).make_folder()
+    reveal_hidden_files(spark, folder, copies)
+    reader = _reader(spark, batch_files).options(**DATA_FILES)
+    revealed = with_paths(reader.text(copies), copies, holds_copies=True)
+    lines = with_paths(reader.text(folder), folder).union(revealed)
+    return lines.select("path", "line").where(is_not_blank())
+
+
+@contextmanager
+def watched_mirror(
+    spark: SparkSession, folder: str, copies: str, batch_files: int | None = None, pause: float = 60
+) -> Iterator[DataFrame]:
+    """``arriving_lines`` for a lasting stream, looking for hidden files after each pause."""
+    lines, ended = arriving_lines(spark, folder, batch_files, copies), threading.Event()
 
+    def watch() -> None:
+        while not ended.wait(pause):
+            reveal_hidden_files(spark, folder, copies)
 
-def arriving_lines(spark: SparkSession, folder: str, batch_files: int | None = None) -> DataFrame:
-    """The records of an entity's gzipped files, as a column ``line``."""
-    lines = _reader(spark, batch_files).options(**DATA_FILES).text(folder)
-    return lines.toDF("line").where(is_not_blank())
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield lines
+    finally:
+        ended.set()
 
 
 def arriving_works(

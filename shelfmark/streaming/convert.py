@@ -36,7 +36,7 @@ def convert_arrivals(
     """
     # A batch may be a single large file, which one task inflates but all should parse.
     rows = (
-        parse_records(lines.hint("rebalance"), schema, WORKS_CHECKED_FIELDS)
+        parse_records(lines.select("line").hint("rebalance"), schema, WORKS_CHECKED_FIELDS)
         .select("record", "fault", F.col("record")[YEAR].alias(YEAR))
         .hint("rebalance", YEAR)
         .observe(_COUNTS, *record_counts())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.operators.skew import MAX_LOOKUPS, looked_up
 from shelfmark.operators.staging import staged_briefly
 from shelfmark.operators.versions import latest_rows, newer_rows
 from shelfmark.sources.versioned import VersionedTable
@@ -30,6 +31,9 @@ class CurrentTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return _overlaid(self._layer(_BASE), self._layer(_RECENT))
 
@@ -38,7 +42,7 @@ class CurrentTable:
         """The batch's rows that are new or later than the stored ones; see ``newer_rows``."""
         with staged_briefly(latest_rows(batch)) as incoming:
             stored = self._table.read() if self._table.exists() else incoming.limit(0)
-            rivals = stored.join(incoming.select("id"), "id", "left_semi")
+            rivals = _with_ids_of(stored, incoming.select("id"))
             with staged_briefly(newer_rows(incoming, rivals, *previous)) as changes:
                 yield changes
 
@@ -57,7 +61,7 @@ class CurrentTable:
     def _write(self, rows: DataFrame, layer: str, written: int = 0) -> None:
         """Replace the recent layer, or both layers by a new base."""
         only = [_RECENT] if layer == _RECENT else None
-        rows = rows.withColumn(_LAYER, F.lit(layer))
+        rows = rows.withColumn(_LAYER, F.lit(layer)).sortWithinPartitions(_LAYER, "id")
         self._table.replace(rows, _LAYER, only, rebalance=False, written=written)
 
     def _layer(self, name: str) -> DataFrame:
@@ -78,5 +82,13 @@ def keep_current_works(works: DataFrame, output: str, every: str | None = None)
     return start(works.sparkSession, works.writeStream.foreachBatch(merge), output, every)
 
 
+def _with_ids_of(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Files are sorted by id, so a small batch reads a few of their pages rather than all ids."""
+    few = [value for (value,) in ids.take(MAX_LOOKUPS + 1)]
+    if len(few) <= MAX_LOOKUPS:
+        return looked_up(stored, "id", few)
+    return stored.join(ids, "id", "left_semi")
+
+
 def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
     return older.join(newer.select("id"), "id", "left_anti").unionByName(newer)

@@ -40,6 +40,9 @@ SCHEMAS = {
         started_on=_TIME,
         execution_seconds=pa.int64(),
     ),
+    "merged_ids": _schema(
+        "notice_id entity id merged_into_id merge_date", notice_id=pa.int64(), merge_date=_TIME
+    ),
     "raw_works": _schema("folder file_name line_no line", line_no=pa.int64()),
     "raw_authors": _schema("folder file_name line_no line", line_no=pa.int64()),
     "raw_lookups": _schema("entity folder file_name line_no line", line_no=pa.int64()),

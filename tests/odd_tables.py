@@ -65,6 +65,20 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for entity, rows in (_lookups(dice) | {"collections": [{"id": 1}]}).items()
             for line in _lines(dice, rows[1:])
         ],
+        "merged_ids": [_notice(dice, number) for number in range(110)],
+    }
+
+
+def _notice(dice: _Dice, number: int) -> dict:
+    entity, prefix, count = dice.choice(
+        [("works", "W", 70), ("authors", "A", 40), ("sources", "W", 9)]
+    )
+    return {
+        "notice_id": number,
+        "entity": entity,
+        "id": f"{prefix}{dice.randrange(count)}",
+        "merged_into_id": dice.link(prefix, count),
+        "merge_date": dice.one_of([day(150), day(151)]),
     }
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from shelfmark.errors import CorruptRecordsError, EmptySourceError
+from shelfmark.errors import CorruptRecordsError, EmptySourceError, TooManyFieldsError
 from shelfmark.plans.convert import (
     ConversionOptions,
     conversion_report,
@@ -16,9 +16,10 @@ from shelfmark.plans.convert import (
     resume_conversion,
 )
 from shelfmark.plans.status import job_status
+from shelfmark.sources.census import MAX_PATHS
 from shelfmark.sources.registry import REGISTRY
 from shelfmark.sources.run_log import RunLog
-from shelfmark.sources.schemas import MAX_OBJECT_FIELDS, WORKS_SCHEMA
+from shelfmark.sources.schemas import WORKS_SCHEMA
 from tests.builders import day, parquet_files, table, work, write_files
 from tests.comparing import assert_rows
 
@@ -106,11 +107,23 @@ def test_a_folder_name_is_no_pattern(spark, tmp_path):
     assert_rows(converted_names(spark, conversions), [("a[1]", "x", None)])
 
 
-def test_an_object_whose_keys_are_data_becomes_a_map(spark, convert):
-    works = [work(f"W{n}", index={f"word{n}": [n]}) for n in range(MAX_OBJECT_FIELDS + 1)]
-    assert convert({"0.gz": works}).read(spark).where("id = 'W7'").first()["index"] == {
-        "word7": "[7]"
-    }
+def test_an_object_whose_keys_are_data_is_a_map_once_it_is_named(spark, convert):
+    works = [{"id": f"W{n}", "nested": {"index": {f"word{n}": [n]}}} for n in range(MAX_PATHS)]
+    with pytest.raises(TooManyFieldsError, match="nested.index"):
+        convert({"0.gz": works})
+    stored = convert({"0.gz": works}, open_objects=("nested.index",)).read(spark)
+    assert stored.where("id = 'W7'").first().nested["index"] == {"word7": "[7]"}
+
+
+def test_a_wide_object_keeps_every_key_with_its_type(spark, convert):
+    ids = {f"key{number}": number for number in range(600)}
+    row = convert({"0.gz": [{"id": "A1", "ids": ids, "extra": {}}]}, "authors").read(spark).first()
+    assert (row.ids.asDict(), row.extra) == (ids | {"profile": None}, {})
+
+
+def test_a_stray_element_hides_no_further_field_of_a_declared_list(spark, convert):
+    stored = convert({"0.gz": [{"topics": [{"id": "T1", "rank": 1}, "x"]}]}).read(spark)
+    assert_rows(stored.select("topics.id", "topics.rank"), [(["T1", None], [1, None])])
 
 
 def test_declared_and_pinned_fields_leave_out_the_others(spark, convert, tmp_path_factory):

@@ -7,6 +7,7 @@ import pytest
 
 from shelfmark.plans import database as jobs
 from shelfmark.plans.bridges import BRIDGES, CITATIONS, build_bridges
+from shelfmark.sources.catalog import Database
 from shelfmark.sources.parquet import YEAR, write_parquet, write_partitioned
 from shelfmark.sources.registry import REGISTRY
 from shelfmark.sources.releases import superseded_folders
@@ -136,3 +137,52 @@ def test_a_managed_table_is_never_dropped(spark, database, tmp_path):
     with pytest.raises(ValueError, match="not an external table"):
         database.replace("funders", str(tmp_path))
     assert database.table("funders").count() == 3
+
+
+def test_an_entity_that_a_second_load_lacks_has_no_table(spark, database, tmp_path, loaded):
+    root = str(tmp_path / "db")
+    sizes = jobs.load_snapshot(spark, write_files(tmp_path / "second", SECOND), root, database.name)
+    assert dict(sizes.drop("kind").collect())["work_types"] is None
+    assert not jobs.open_database(spark, root, f"{database.name}_later").has("work_types")
+
+
+def test_a_refresh_that_stops_among_the_switches_is_finished(
+    spark, database, tmp_path, loaded, monkeypatch
+):
+    def drop_and_stop(self, table, _):
+        self.forget(table)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Database, "_take_over", drop_and_stop)
+        refresh(spark, database, tmp_path)
+    jobs.open_database(spark, str(tmp_path / "db"), database.name)
+    assert all(database.has(bridge.table) for bridge in BRIDGES)
+    assert_rows(database.table("works").select("id"), [("W2",), ("W3",)])
+    assert_rows(database.table(CITATIONS.table), [("W3", 2025, "W2")])
+
+
+def test_a_database_reopens_as_it_was_left_until_it_is_refreshed(spark, database, tmp_path):
+    root, late, extra = (str(tmp_path / name) for name in ("db", "late", "extra"))
+    spark.sql("SELECT 'W1' id, 'a' a").write.parquet(f"{root}/works/{YEAR}=2020")
+    spark.sql("SELECT 'W2' id, 'b' b").write.parquet(f"{root}/works/{YEAR}=2021")
+    spark.sql("SELECT 'W3' id, 'c' c").write.parquet(late)
+    spark.range(3).write.parquet(extra)
+
+    def reopened(label):
+        return jobs.open_database(spark, root, f"{database.name}_{label}")
+
+    jobs.add_year_partition(reopened("first"), 2024, late, root)
+    jobs.attach_table(reopened("second"), root, "notes", extra)
+    for _ in range(2):
+        assert reopened("third").table("notes").count() == 3
+        assert_rows(
+            reopened("third").table("works").select("id", "a", "b", "c", YEAR),
+            [
+                ("W1", "a", None, None, 2020),
+                ("W2", None, "b", None, 2021),
+                ("W3", None, None, "c", 2024),
+            ],
+        )
+    refresh(spark, database, tmp_path)
+    assert_rows(reopened("fourth").table("works").select(YEAR), [(2020,), (2025,)])

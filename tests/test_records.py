@@ -14,7 +14,8 @@ from shelfmark.sources.schemas import (
     unique_names,
     with_found_fields,
 )
-from tests.builders import day, delivery
+from tests.builders import authorship, day, delivery
+from tests.comparing import assert_rows
 
 # Damaged lines, made up for the test, with the id, year, count and fault that each should give.
 LINES = {
@@ -39,6 +40,11 @@ LINES = {
     '{"id": "W1"} and more': (None, None, None, MALFORMED),
     '{"id": "W1"}{"id": "W2"}': (None, None, None, MALFORMED),
     '{"id": "W1"}]}': (None, None, None, MALFORMED),
+    '{"id": "W1"}],"whole":true} junk': (None, None, None, MALFORMED),
+    '{"id": "W1"},{}],"more":[1': (None, None, None, MALFORMED),
+    '{"id": "W1", "publication_year": 3000000000}': ("W1", None, None, DRIFTED),
+    '{"id": "W1", "publication_year": "3000000000"}': ("W1", None, None, MISTYPED),
+    '{"id": "W1", "cited_by_count": NaN, "fee": -Infinity}': ("W1", None, None, MISTYPED),
     '[{"id": "W1"}]': (None, None, None, MALFORMED),
     "{'id': 'W1'}": (None, None, None, MALFORMED),
     "<html>503</html>": (None, None, None, MALFORMED),
@@ -59,12 +65,20 @@ def test_a_line_loses_only_what_is_wrong_with_it(parsed, line):
     assert parsed[line] == LINES[line]
 
 
+def test_a_bad_element_spares_the_rest_of_its_list(spark):
+    line = {"authorships": [authorship("A1"), "x", [7], authorship("A2")], "id": "W1", "topics": []}
+    record = parse_records(delivery(spark, [line]), WORKS_SCHEMA).select("record.*")
+    found = record.select("id", "authorships.author.id", "topics", "grants").toDF(*"abcd")
+    assert_rows(found, [("W1", ["A1", None, None, "A2"], [], None)])
+
+
 def test_timestamps_are_utc_whatever_the_session_zone(spark):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     expected = {
         "2025-01-02": day(1),
         "2025-01-02T12:00:00": day(1.5),
+        "2025-01-02T12:00Z": day(1.5),
         "2025-01-02T12:00:00.000Z": day(1.5),
         "2025-01-02T14:00:00+02:00": day(1.5),
         "2025-02-30": None,

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.errors import EmptySourceError
-from shelfmark.plans.fields import schema_drift
+from shelfmark.plans.convert import ConversionOptions, convert_entity
+from shelfmark.plans.fields import schema_drift, snapshot_fields
 from shelfmark.plans.preflight import preflight
 from shelfmark.session import temporary_setting
+from shelfmark.sources.census import infer_schema
 from shelfmark.sources.registry import REGISTRY
-from shelfmark.sources.snapshot import infer_schema, read_lines, read_snapshot_lines
+from shelfmark.sources.snapshot import read_lines, read_placed_lines, read_snapshot_lines
+from shelfmark.streaming.arrivals import arriving_lines
+from shelfmark.streaming.convert import convert_arrivals
 from tests.builders import as_line, write_files
 from tests.comparing import assert_rows
 
@@ -76,3 +80,62 @@ def test_drift_lists_new_gone_and_retyped_paths(spark, tmp_path):
             ("tags[].weight", "new", None, "double", 1),
         ],
     )
+
+
+def test_names_that_spark_hides_are_data_too(spark, tmp_path):
+    names = ["a.gz", "_b.gz", ".c.gz", "_retry/d.gz", "x/.y/_e.gz", "_k=v/f.gz", "_g=1.gz"]
+    root = write_files(tmp_path / "in", {f"works/{name}": [{"id": name}] for name in names})
+    works, expected = f"{root}/works", [(name,) for name in names]
+
+    counts = preflight(spark, root).where("has_folder").select("data_files", "other_files")
+    assert_rows(counts, [(len(names), 0)])
+    place = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
+    assert_rows(read_placed_lines(spark, works).select(place), expected)
+    converted = convert_entity(spark, "works", works, str(tmp_path / "batch"))
+    assert_rows(converted.read(spark).select("id"), expected)
+    for _ in range(2):
+        convert_arrivals(arriving_lines(spark, works), str(tmp_path / "stream")).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "stream")).select("id"), expected)
+
+
+def test_a_large_file_keeps_its_line_numbers_when_it_is_cut(spark, tmp_path):
+    lines = read_placed_lines(spark, write_files(tmp_path, {"0.gz": list("abc") * 7_000}), 10)
+    assert lines.select(F.input_file_name()).distinct().count() == 3
+    assert lines.where("line = substr('cab', int(line_no % 3) + 1, 1)").count() == 21_000
+
+
+def test_the_census_tells_numbers_apart_at_any_depth(spark, tmp_path):
+    # The damaged line is made up for the test.
+    lines = [
+        '{"a": 1.0, "b": 1e2, "c": 100000000000000000000, "d": [NaN, -Infinity]}',
+        '{"NaN": 1, "NaN": 2, "d": [NaN]}',
+        '{"deep": ' + "[" * 9 + "true" + "]" * 9 + "}",
+        '{"a": "cut"}] junk',
+    ]
+    found = snapshot_fields(read_snapshot_lines(spark, write_files(tmp_path, {"x/0.gz": lines})))
+    assert_rows(
+        found.where("data_type != 'array'").select("path", "data_type", "filled"),
+        [
+            ("a", "double", 1),
+            ("b", "double", 1),
+            ("c", "bigint", 1),
+            ("d[]", "double", 3),
+            ("NaN", "bigint", 1),
+            ("deep" + "[]" * 9, "boolean", 1),
+        ],
+    )
+
+
+def test_a_snapshot_has_not_drifted_from_its_own_conversion(spark, tmp_path):
+    records = [
+        {"id": "W1", "publication_year": 2020, "index": {"salt": [1]}, "topics": [{"score": 1}]},
+        {"id": "W2", "publication_year": 2021, "index": {"tide": [2]}, "note": {"by": "hand"}},
+        {"id": "W3", "publication_year": "n.d.", "note": "none", "empty": {}},
+    ]
+    root, options = write_files(tmp_path / "in", {"works/0.gz": records}), ConversionOptions(
+        open_objects=("index",)
+    )
+    works = convert_entity(spark, "works", f"{root}/works", str(tmp_path / "out"), options).schema
+    stored = {"works": works, "funders": StructType.fromDDL("id string")}
+    drift = schema_drift(read_snapshot_lines(spark, root), stored)
+    assert_rows(drift.select("entity", "change").distinct(), [("works", "gone")])

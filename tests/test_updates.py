@@ -1,9 +1,15 @@
 """Merging deliveries into stored works and citation edges."""
 
-from shelfmark.plans.updates import store_latest_versions, update_citation_edges, upsert_works
+from shelfmark.plans.updates import (
+    citation_edges,
+    store_latest_versions,
+    update_citation_edges,
+    upsert_works,
+)
 from shelfmark.sources.parquet import YEAR
 from shelfmark.sources.schemas import WORKS_SCHEMA
 from shelfmark.sources.versioned import VersionedTable
+from shelfmark.streaming.current import CurrentTable
 from tests.builders import day, delivery, parquet_files, table, work
 from tests.comparing import assert_rows, rows_of
 
@@ -50,7 +56,7 @@ def test_a_later_merge_rewrites_only_the_years_that_change(spark, tmp_path):
 
 
 def test_edges_are_replaced_for_newer_works_only(spark, tmp_path):
-    stored, works = VersionedTable(spark, str(tmp_path)), table(spark, "works", LOADED)
+    stored, works = CurrentTable(spark, str(tmp_path)), table(spark, "works", LOADED)
     lines = delivery(
         spark,
         [
@@ -65,4 +71,28 @@ def test_edges_are_replaced_for_newer_works_only(spark, tmp_path):
     )
     assert update_citation_edges(stored, works, lines).isEmpty()
     edges = [("W1", "W3"), ("W1", "W1"), ("W2", "W3"), ("W4", "W9")]
-    assert_rows(stored.read().drop("bucket"), edges)
+    assert_rows(citation_edges(stored), edges)
+
+
+def test_a_small_delivery_writes_little_and_an_older_one_undoes_nothing(spark, tmp_path):
+    rows = [
+        work(f"W{number}", cites=[f"X{number}"], updated_date=day(1)) for number in range(5_000)
+    ]
+    stored, works = CurrentTable(spark, str(tmp_path)), table(spark, "works", rows)
+    august, july = (
+        delivery(spark, [work("W1", cites=[name], updated_date=day(number))])
+        for name, number in (("August", 220), ("July", 190))
+    )
+    assert update_citation_edges(stored, works, august).count() == 2
+    assert update_citation_edges(stored, works, july).isEmpty()
+    assert_rows(citation_edges(stored).where("citing_work_id = 'W1'"), [("W1", "August")])
+    assert spark.read.parquet(*map(str, parquet_files(tmp_path))).count() <= len(rows) + 2
+
+
+def test_an_upsert_takes_in_new_fields_and_widens_them(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path))
+    upsert_works(stored, delivery(spark, []), table(spark, "works", LOADED[2:3]))
+    upsert_works(stored, delivery(spark, [work("W5", 2000, fee=12)]))
+    assert_rows(stored.read().select("id", "fee"), [("W2", None), ("W5", 12)])
+    upsert_works(stored, delivery(spark, [work("W6", 2001, fee="waived")]))
+    assert_rows(stored.read().select("id", "fee"), [("W2", None), ("W5", "12"), ("W6", "waived")])
