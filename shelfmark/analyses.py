@@ -16,12 +16,15 @@ from shelfmark.reports import (
     citations,
     duplicates,
     estimates,
+    further_reading,
     organisations,
     overview,
     publishing,
     quality,
     relatedness,
+    reviewers,
     subjects,
+    subscriptions,
 )
 
 ANALYSES = {
@@ -42,8 +45,10 @@ ANALYSES = {
     "coauthor-pairs": authors.run_coauthor_pairs,
     "author-self-citations": authors.run_author_self_citations,
     "author-moves": authors.run_author_moves,
+    "suggest-reviewers": reviewers.run_suggest_reviewers,
     "institution-output": organisations.run_institution_output,
     "institution-family-output": organisations.run_institution_family_output,
+    "institution-source-usage": subscriptions.run_institution_source_usage,
     "country-collaboration": organisations.run_country_collaboration,
     "funder-portfolio": organisations.run_funder_portfolio,
     "open-access-by-year": publishing.run_open_access_by_year,
@@ -54,6 +59,7 @@ ANALYSES = {
     "top-works-per-topic": subjects.run_top_works_per_topic,
     "concept-cooccurrence": subjects.run_concept_cooccurrence,
     "concept-rollup": subjects.run_concept_rollup,
+    "nearest-works": further_reading.run_nearest_works,
     "citations-by-year": citations.run_citations_by_year,
     "field-citation-flows": citations.run_field_citation_flows,
     "normalized-citation-impact": citations.run_normalized_citation_impact,

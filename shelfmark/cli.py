@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from shelfmark.plans import (
     database,
     extracts,
     fields,
+    merging,
     serving,
     updates,
 )
@@ -37,14 +39,16 @@ from shelfmark.sources.parquet import write_parquet
 from shelfmark.sources.registry import WORKS
 from shelfmark.sources.releases import superseded_folders
 from shelfmark.sources.run_log import FAILED, RunLog
+from shelfmark.sources.schemas import WORKS_SCHEMA, with_found_fields
 from shelfmark.sources.snapshot import read_placed_lines, read_snapshot_lines
 from shelfmark.sources.tables import read_path, read_table
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming import counts
-from shelfmark.streaming.arrivals import arriving_lines, arriving_works
+from shelfmark.streaming.arrivals import arriving_works, watched_mirror
 from shelfmark.streaming.citations import announce_citations
 from shelfmark.streaming.convert import batch_reports, convert_arrivals
 from shelfmark.streaming.current import CurrentTable, keep_current_works
+from shelfmark.streaming.evolving import feed_database
 
 log = logging.getLogger("shelfmark")
 
@@ -60,19 +64,24 @@ _ARGUMENTS: dict[str, dict] = {
     "table": {"help": "name of the table in the database"},
     "text": {"help": "what to look for"},
     "year": {"type": int},
-    "--database": {"default": "scholarly", "help": "default: %(default)s"},
+    "--database": {"default": database.DEFAULT_DATABASE, "help": "default: %(default)s"},
     "--works": {"help": "take the works from this folder, such as a merged one"},
     "--entity": {"action": "append", "help": "convert only this one; may be repeated"},
     "--fields": {"choices": ["inferred", "declared", "pinned"], "default": "inferred"},
     "--pinned-root": {"help": "earlier conversion to take the fields from"},
     "--on-corrupt": {"choices": ["keep", "quarantine", "fail"], "default": "keep"},
     "--quarantine-root": {"help": "where corrupt lines are set aside"},
+    "--open-object": {
+        "action": "append",
+        "default": [],
+        "help": "path of an object whose keys are data, to store as a map; may be repeated",
+    },
     "--timeout-hours": {"type": float, "default": 24, "help": "a longer run counts as dead"},
     "--match": {"choices": ["exact", "any-case", "ranked"], "default": "exact"},
     "--batch-files": {"type": int, "help": "most files to take per batch"},
     "--every": {"help": 'keep running and look this often, e.g. "5 minutes"'},
 }
-_CONVERSION = ("--fields", "--pinned-root", "--on-corrupt", "--quarantine-root")
+_CONVERSION = ("--fields", "--pinned-root", "--on-corrupt", "--quarantine-root", "--open-object")
 _STREAM = ("input", "output", "--batch-files", "--every")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -147,7 +156,7 @@ def _load(spark, args):
 @_command("refresh", "snapshot", "tables", "--database", *_CONVERSION)
 def _refresh(spark, args):
     """Replace a loaded database by the next snapshot."""
-    database.register_tables(spark, args.tables, args.database)
+    _database(spark, args)
     options = _options(args)
     sizes = database.refresh_database(spark, args.snapshot, args.tables, args.database, options)
     args.some_failed = _has_failed_run(spark, args)
@@ -184,16 +193,16 @@ def _register(spark, args):
     return database.register_tables(spark, args.tables, args.database)
 
 
-@_command("attach", "table", "input", "--database")
+@_command("attach", "tables", "table", "input", "--database")
 def _attach(spark, args):
     """Point one table at another folder, such as a merged or compacted one."""
-    Database(spark, args.database).attach(args.table, args.input)
+    database.attach_table(_database(spark, args), args.tables, args.table, args.input)
 
 
-@_command("add-year", "year", "input", "--database")
+@_command("add-year", "tables", "year", "input", "--database")
 def _add_year(spark, args):
     """Add one year's folder to the works table by hand."""
-    return database.add_year_partition(Database(spark, args.database), args.year, args.input)
+    return database.add_year_partition(_database(spark, args), args.year, args.input, args.tables)
 
 
 @_command("flatten", "tables", "--database", "--works")
@@ -206,7 +215,7 @@ def _flatten(spark, args):
 @_command("sql", "tables", "statement", "output", "--database")
 def _sql(spark, args):
     """Run a statement against the database and store its result."""
-    database.register_tables(spark, args.tables, args.database)
+    _database(spark, args)
     stored = serving.run_statement(spark, args.statement, args.database, args.output)
     return serving.as_text(stored).orderBy(1)
 
@@ -270,6 +279,21 @@ def _diff_entities(spark, args):
     return changes.entity_changes(stored, read_snapshot_lines(spark, args.snapshot))
 
 
+@_command("merge", "snapshot", "tables", "--database", "--open-object")
+def _merge(spark, args):
+    """Merge a delivery into every table by id, take in its new fields and rebuild the bridges."""
+    done = merging.merge_delivery(
+        spark, args.snapshot, args.tables, args.database, args.open_object
+    )
+    return done.groupBy("entity", "action").count().orderBy(1, 2)
+
+
+@_command("apply-merged-ids", "tables", "output")
+def _apply_merged_ids(spark, args):
+    """Retire the ids that the table merged_ids names, and redirect their links."""
+    return merging.run_apply_merged_ids(spark, args.tables, args.output)
+
+
 @_command("upsert", "snapshot", "tables", "output")
 def _upsert(spark, args):
     """Merge delivered works into a table of current works, which starts from the loaded ones."""
@@ -280,7 +304,7 @@ def _upsert(spark, args):
 @_command("update-citations", "snapshot", "tables", "output")
 def _update_citations(spark, args):
     """Bring a table of citation edges up to date for new and updated works."""
-    table = VersionedTable(spark, args.output)
+    table = CurrentTable(spark, args.output)
     return updates.update_citation_edges(table, _works(spark, args), _delivery(spark, args))
 
 
@@ -322,12 +346,22 @@ def _superseded(spark, args):
         print(folder)
 
 
-@_command("stream-convert", *_STREAM)
+@_command("stream-convert", *_STREAM, "--pinned-root")
 def _stream_convert(spark, args):
-    """Convert works files as they arrive."""
-    lines = arriving_lines(spark, args.input, args.batch_files)
-    reports = batch_reports(convert_arrivals(lines, args.output, args.every))
-    log.info("works: %d records converted", sum(report.records for report in reports))
+    """Convert works files as they arrive, with the declared fields and any pinned ones."""
+    pinned = read_table(spark, args.pinned_root, WORKS.name).schema if args.pinned_root else None
+    schema = with_found_fields(WORKS_SCHEMA, pinned)
+    with _mirror(spark, args) as lines:
+        reports = batch_reports(convert_arrivals(lines, args.output, args.every, schema))
+        log.info("works: %d records converted", sum(report.records for report in reports))
+
+
+@_command("stream-database", *_STREAM, "--database", "--open-object")
+def _stream_database(spark, args):
+    """Feed a table per entity from a whole mirror, taking in every field as it appears."""
+    tables = Database(spark, args.database)
+    with _mirror(spark, args) as lines:
+        feed_database(lines, args.output, tables, args.every, args.open_object).awaitTermination()
 
 
 @_command("stream-current", *_STREAM)
@@ -363,10 +397,19 @@ def _stream_fields(spark, args):
 
 def _options(args: Namespace) -> convert.ConversionOptions:
     return convert.ConversionOptions(
-        args.fields, args.pinned_root, args.on_corrupt, args.quarantine_root
+        args.fields, args.pinned_root, args.on_corrupt, args.quarantine_root, (*args.open_object,)
     )
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return database.open_database(spark, args.tables, args.database)
+
+
+def _mirror(spark: SparkSession, args: Namespace) -> AbstractContextManager[DataFrame]:
+    copies = child(args.output, "_revealed", "files")
+    return watched_mirror(spark, args.input, copies, args.batch_files)
+
+
 def _run_log(spark: SparkSession, args: Namespace) -> RunLog:
     return RunLog.under(spark, args.tables, timedelta(hours=args.timeout_hours))
 

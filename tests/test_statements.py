@@ -15,6 +15,7 @@ from shelfmark.plans import (
     changes,
     extracts,
     fields,
+    merging,
     quarantine,
     serving,
     status,
@@ -29,8 +30,10 @@ from shelfmark.reports import (
     publishing,
     quality,
     relatedness,
+    reviewers,
     search,
     subjects,
+    subscriptions,
 )
 from shelfmark.statements import statement
 from tests.comparing import assert_matches_sql
@@ -58,6 +61,9 @@ JOBS = {
     "plans/work_history": changes.run_work_history,
     "plans/citation_edge_changes": updates.run_update_citation_edges,
     "plans/domain_extract_sizes": extracts.run_extract_domains,
+    "plans/redirected_links": merging.run_apply_merged_ids,
+    "reports/institution_source_usage": subscriptions.run_institution_source_usage,
+    "reports/suggested_reviewers": reviewers.run_suggest_reviewers,
     "reports/totals": overview.run_totals,
     "reports/works_by_year": overview.run_works_by_year,
     "reports/top_cited_works": overview.run_top_cited_works,
