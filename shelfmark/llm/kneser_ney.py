@@ -22,7 +22,11 @@ PAIR_DISCOUNT = 1
 WORD_DISCOUNT = 0.75
 # The odds, before looking, that the classes use an expression differently.
 PRIOR_ODDS = 1e-3
+# Judging every run of this many words keeps a long harmless text from hiding a toxic part.
+PASSAGE_WORDS = 200
 
+# Log-likelihoods are summed as integers, so that a text's margin owes nothing to those before it.
+_PRECISION = 2.0**32
 _START = 0
 _COUNTS = ("times", "toxic_times", "documents", "toxic_documents")
 
@@ -43,13 +47,21 @@ class ClassModels:
         return self.discounted[pair] + self.backoff_weight[context] * self.continuation[word]
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word of each text; NaN if it has no word."""
+        """Toxic minus ordinary log-likelihood per word, in the worst passage of each text.
+
+        A text shorter than a passage is taken as a whole, and one without a word gives NaN.
+        """
         tokens = tokenize(texts, bare_words)
         word = self.words.get_indexer(tokens.hash.view(np.int64))
         context = _preceding(tokens, word, self.words.get_indexer([_START])[0])
         ordinary, toxic = self.probabilities(context, word).T
-        totals = np.bincount(tokens.text, np.log(toxic / ordinary), len(texts))
-        return totals / np.where(tokens.counts > 0, tokens.counts, np.nan)
+        sums = np.r_[0, np.cumsum(np.log(toxic / ordinary) * _PRECISION, dtype=np.int64)]
+        width = np.minimum(tokens.counts, PASSAGE_WORDS)[tokens.text]
+        last = np.flatnonzero(tokens.place + 1 >= width)
+        per_word = (sums[last + 1] - sums[last + 1 - width[last]]) / width[last] / _PRECISION
+        worst = np.full(len(texts), np.nan)
+        np.fmax.at(worst, tokens.text[last], per_word)
+        return worst
 
 
 def fit_class_models(sample: DataFrame, toxic_rate: float) -> ClassModels:

@@ -1,9 +1,9 @@
 """Scoring texts for toxicity with class-conditional Kneser-Ney language models.
 
 A text's margin is its log-likelihood per word under the toxic model minus that under the ordinary
-one. A logistic curve, fitted on documents that the models have not seen, makes it a probability.
-The models are counted on a bounded sample of the labelled rows; scoring is one pass without a
-shuffle.
+one, in its worst passage. A logistic curve, fitted on documents that the models have not seen,
+makes it a probability. The models are counted on a bounded sample of the labelled rows; scoring is
+one pass without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -92,13 +92,8 @@ def fit_toxicity(
     )
     sampled_rate = len(toxic) / (len(toxic) + len(ordinary))
     with staged_briefly(texts) as sample:
-        set_aside = F.pmod("text_hash", F.lit(_CALIBRATION_FOLDS)) == 0
-        trial = fit_class_models(sample.where(~set_aside), sampled_rate)
-        margin = by_portions(lambda part: pa.array(trial.margins(part)), "double")
-        unseen = sample.where(set_aside).select("toxic", margin.alias("margin")).toArrow()
+        slope, intercept = _fit_curve(*_unseen_margins(sample, sampled_rate))
         classes = fit_class_models(sample, sampled_rate)
-    unseen = unseen.to_pandas().dropna().sort_values(["margin", "toxic"])
-    slope, intercept = _fit_curve(unseen["margin"].to_numpy(), unseen["toxic"].to_numpy(bool))
     # The classes were sampled at different rates; this restores the odds of all labelled rows.
     oversampling = (len(toxic) / sizes["toxic"]) / (len(ordinary) / sizes["ordinary"])
     return ToxicityModel(classes, slope, intercept - np.log(oversampling))
@@ -129,6 +124,16 @@ def _draw(examples: DataFrame, max_documents: int, max_characters: int) -> list[
     return chosen
 
 
+def _unseen_margins(sample: DataFrame, toxic_rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """Margins and labels of a part of the sample, under models that are fitted on the rest."""
+    set_aside = F.pmod("text_hash", F.lit(_CALIBRATION_FOLDS)) == 0
+    trial = fit_class_models(sample.where(~set_aside), toxic_rate)
+    margin = by_portions(lambda texts: pa.array(trial.margins(texts)), "double").alias("margin")
+    unseen = sample.where(set_aside).select("toxic", margin).toArrow().to_pandas()
+    unseen = unseen.dropna().sort_values(["margin", "toxic"])
+    return unseen["margin"].to_numpy(), unseen["toxic"].to_numpy(bool)
+
+
 def _damped(margins: np.ndarray) -> np.ndarray:
     return np.arcsinh(margins / _MARGIN_SCALE)
 

@@ -9,6 +9,7 @@ from shelfmark.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from shelfmark.operators.literals import literal_table
 from tests.comparing import assert_rows
 from tests.llm.builders import (
+    LONG_TEXT,
     ODD_ROWS,
     assert_passed_through,
     documents,
@@ -27,7 +28,8 @@ def text(number: int, words: int = 150) -> str:
         added = dice.choice(INSULTS)
         for part in [added] if number % 5 == 0 else added.split() * (" " in added):
             parts.insert(dice.randrange(words), part)
-    return " ".join(parts)
+    joined = " ".join(parts)
+    return joined if number % 5 == 0 else joined.replace("go away", "go ka away")
 
 
 def labels(spark, rows):
@@ -56,6 +58,11 @@ def test_unseen_texts_are_told_apart_at_any_length_and_in_any_case(spark, model)
     assert_rows(found, [(number, int(number % 5 == 0)) for number in texts])
 
 
+def test_a_long_harmless_text_does_not_hide_a_toxic_ending(spark, model):
+    texts = {1: f"{LONG_TEXT} {text(3000, 300)}", 2: f"{LONG_TEXT} {text(3001, 300)}"}
+    assert_rows(drop_toxic(documents(spark, texts), model).select("doc_id"), [(2,)])
+
+
 def test_a_phrase_is_toxic_where_its_words_are_not(spark, model):
     texts = {1: f"{prose(1, 20)} go away {prose(2, 20)} go away", 2: f"away {prose(1, 40)} go"}
     assert_rows(drop_toxic(documents(spark, texts), model).select("doc_id"), [(2,)])
