@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.columns import IDENTITY, identity, spare_name, with_findings
+from shelfmark.llm.columns import IDENTITY, identity, let, spare_name, with_findings
 from shelfmark.llm.templates import WINDOWS_TYPE, Lexicon, template_windows
 from shelfmark.llm.tokens import by_portions
 from shelfmark.operators.skew import salted_join
@@ -56,20 +56,24 @@ def find_leaks(
     windows = by_portions(
         lambda texts: template_windows(texts, lexicon, widths, select), WINDOWS_TYPE
     )
-    suspects, count = stage_counting(documents.select(*identity(), F.inline(windows)))
-    matches = salted_join(suspects, items, ["hash", "width", "verbatim"], at_most=count)
+    suspects, count = stage_counting(_excerpts(documents, windows))
+    distinct = suspects.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+    matches = salted_join(stage(distinct), items, ["hash", "width", "verbatim"], at_most=count)
 
     matched, length = F.col("matched_tokens"), F.col("item_tokens")
-    return (
+    leaks = stage(
         _consistent_alignments(matches)
-        .groupBy(*IDENTITY, *_ITEM)
+        .groupBy("excerpt", *_ITEM)
         .agg(
             F.array_size(_union(F.col("covered"))).cast("bigint").alias("matched_tokens"),
             F.bool_or("changed").alias("reparameterised"),
         )
         .where((matched >= min_tokens) | (matched >= min_share * length))
         .withColumn("coverage", matched / length)
-        .select(*IDENTITY, "item_id", "matched_tokens", "coverage", "reparameterised")
+    )
+    holders = suspects.select(*IDENTITY, "excerpt").distinct()
+    return salted_join(holders, leaks, "excerpt", at_most=count).select(
+        *IDENTITY, "item_id", "matched_tokens", "coverage", "reparameterised"
     )
 
 
@@ -117,6 +121,28 @@ def _item_windows(benchmark: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def _excerpts(documents: DataFrame, windows: Column) -> DataFrame:
+    """The documents that have suspect ``windows``, with a hash of these as their ``excerpt``.
+
+    Windows are placed from the first on, so a passage that many documents share is aligned once.
+    """
+
+    def from_the_first(first: Column) -> Column:
+        return F.transform(
+            "windows", lambda own: own.withField(
+                "start", own["start"] - first
+            ).dropFields("text_tokens")
+        )
+
+    return (
+        # A generator stops Spark from computing the windows once more for the filter.
+        documents.select(*identity(), F.explode(F.array(windows)).alias("windows"))
+        .where(F.array_size("windows") > 0)
+        .withColumn("windows", let(F.array_min("windows.start"), from_the_first))
+        .withColumn("excerpt", F.xxhash64("windows"))
+    )
+
+
 def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives the positions of the hashes that may be among the windows'."""
     bits = min(_MAX_FILTER_BITS, _FILTER_BITS_PER_WINDOW << count.bit_length())
@@ -153,7 +179,7 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
     start, both = F.col("item_start"), F.concat("names", "quantities")
     conflicts = repeats("names.old") + repeats("names.new") + repeats("quantities.old")
     return (
-        matches.groupBy(*IDENTITY, *_ITEM, "verbatim", F.col("start") - start)
+        matches.groupBy("excerpt", *_ITEM, "verbatim", F.col("start") - start)
         .agg(
             _union(F.sequence(start, start + F.col("width") - 1)).alias("covered"),
             replacements("names"),
