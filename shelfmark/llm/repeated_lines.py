@@ -82,9 +82,14 @@ class LineIndex:
                 runs.append(run)
         return runs
 
-    def add(self, batch: DataFrame) -> None:
-        """Count a batch of new documents, given as their ``line_hashes``."""
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Count a batch of new documents, given as their ``line_hashes``.
+
+        Batches are numbered upwards, and one that is repeated after a stop is not counted again.
+        """
         runs = self.runs()
+        if runs and number <= runs[-1].last_batch:
+            return
         counts = (
             batch.select(F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
             .groupBy(F.unhex("hash").alias("hash"))
@@ -93,7 +98,6 @@ class LineIndex:
         for run in runs:
             settled = self._read(run).where(self._is_repeated)
             counts = counts.join(settled.hint("merge"), "hash", "left_anti")
-        number = runs[-1].last_batch + 1 if runs else 0
         runs.append(self._write(counts, 0, number, number))
 
         while len(full := [run for run in runs if run.level == runs[-1].level]) >= RUNS_PER_LEVEL:
@@ -181,7 +185,7 @@ def strip_repeated_lines(
     batch = F.pmod(F.xxhash64(*IDENTITY), F.lit(batches))
     hashes = stage(line_hashes(documents).withColumn("batch", batch).sortWithinPartitions("batch"))
     for number in range(batches):
-        index.add(hashes.where(F.col("batch") == number))
+        index.add(hashes.where(F.col("batch") == number), number)
     return index.strip(documents, hashes)
 
 

@@ -31,8 +31,8 @@ def test_an_index_compacts_its_runs_and_goes_on_when_reopened(spark, tmp_path):
         line_hashes(documents(spark, {number: f"menu\nstory {number}\nhalf {number // 3}"}))
         for number in range(4)
     ]
-    for batch in batches:
-        LineIndex(spark, str(tmp_path), min_documents=3).add(batch)
+    for number in (0, 1, 1, 2, 3, 3):
+        LineIndex(spark, str(tmp_path), min_documents=3).add(batches[number], number)
     (tmp_path / "level-0-batches-4-4-unfinished").mkdir()
 
     index = LineIndex(spark, str(tmp_path), min_documents=3)
