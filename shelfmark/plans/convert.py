@@ -10,7 +10,7 @@ import logging
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from shelfmark.operators.literals import literal_table
 from shelfmark.plans.quarantine import quarantine
 from shelfmark.plans.status import latest_runs
 from shelfmark.session import run_concurrently
-from shelfmark.sources.census import infer_schema
+from shelfmark.sources.census import infer_schema, infer_schemas
 from shelfmark.sources.filesystem import Location, as_pattern, child, require_separate
 from shelfmark.sources.parquet import YEAR, in_storage_order, large_files, write_parquet
 from shelfmark.sources.records import is_corrupt, parse_records, record_counts
@@ -35,6 +35,7 @@ from shelfmark.sources.schemas import (
     with_found_fields,
 )
 from shelfmark.sources.snapshot import (
+    SMALL_FILE_BYTES,
     entity_folders,
     gzip_sized_tasks,
     read_lines,
@@ -85,6 +86,13 @@ class ConversionOptions:
 DEFAULT_OPTIONS = ConversionOptions()
 
 
+class Inspected(NamedTuple):
+    """An entity's records, and the fields that they are to be read with beside the declared."""
+
+    lines: DataFrame
+    found: StructType
+
+
 @dataclass(frozen=True)
 class Conversion:
     """The outcome for one entity. Schema and counts are None if it failed."""
@@ -110,6 +118,7 @@ def convert_entity(
     source: str,
     output: str,
     options: ConversionOptions = DEFAULT_OPTIONS,
+    inspected: Inspected | None = None,
 ) -> Conversion:
     """Convert one entity, replacing all earlier output.
 
@@ -118,9 +127,13 @@ def convert_entity(
     """
     entity = entity_named(name)
     require_separate(spark, source, output)
+    if declared := kinds_by_path(declared_schema(name)).keys() & options.open_objects:
+        raise ValueError(f"Declared fields of {name} cannot be open objects: {sorted(declared)}")
     keep_corrupt = options.on_corrupt != "quarantine"
     with gzip_sized_tasks(spark):
-        parsed = _parsed(spark, name, source, options)
+        lines, found = inspected or _inspect(spark, name, source, options)
+        schema = with_found_fields(declared_schema(name), found)
+        parsed = parse_records(lines, schema, checked_fields(name)).drop("line")
         if options.on_corrupt == "fail" and not parsed.where(is_corrupt()).isEmpty():
             raise CorruptRecordsError(f"{source} holds corrupt records")
         if entity.partition_by:
@@ -156,16 +169,21 @@ def convert_entities(
 
     A failure is logged and returned, and does not stop the others.
     """
-    entity_folders(spark, source_root)
+    delivered = entity_folders(spark, source_root)
     require_separate(spark, source_root, output_root)
     require_no_release(spark, output_root)
     run_log = run_log or RunLog.under(spark, output_root)
+    names = dict.fromkeys([entity.name for entity in REGISTRY] if names is None else names)
+    sources = {name: child(source_root, name) for name in names if name in delivered}
+    inspected = _inspect_small_ones(spark, sources, options) if options.fields == "inferred" else {}
 
     def attempt(name: str) -> Conversion:
-        output = child(output_root, name)
+        source, output = child(source_root, name), child(output_root, name)
         try:
             with run_log.run(name):
-                conversion = convert_entity(spark, name, child(source_root, name), output, options)
+                conversion = convert_entity(
+                    spark, name, source, output, options, inspected.get(name)
+                )
         except Exception as error:
             unexpected = not isinstance(error, ShelfmarkError)
             log.error("%s: %s (%s)", name, FAILED, error, exc_info=unexpected)
@@ -173,9 +191,7 @@ def convert_entities(
         log.info("%s: %s", name, SUCCEEDED)
         return conversion
 
-    if names is None:
-        names = [entity.name for entity in REGISTRY]
-    return run_concurrently(spark, attempt, dict.fromkeys(names))
+    return run_concurrently(spark, attempt, names)
 
 
 def conversion_report(spark: SparkSession, conversions: list[Conversion]) -> DataFrame:
@@ -241,22 +257,38 @@ def resume_conversion(
     )
 
 
-def _parsed(spark: SparkSession, name: str, source: str, options: ConversionOptions) -> DataFrame:
-    """``record`` and ``fault`` of each line, with the fields that the options ask for."""
+def _inspect(spark: SparkSession, name: str, source: str, options: ConversionOptions) -> Inspected:
     if not Location(spark, source).exists():
         raise EmptySourceError(f"{source} does not exist")
-    if declared := kinds_by_path(declared_schema(name)).keys() & options.open_objects:
-        raise ValueError(f"Declared fields of {name} cannot be open objects: {sorted(declared)}")
-    lines = read_lines(spark, source)
-    found = StructType()
+    lines, found = read_lines(spark, source), StructType()
     if options.fields == "inferred":
         found = infer_schema(lines, options.open_objects)
     if not found.fields and lines.isEmpty():
         raise EmptySourceError(f"{source} holds no record")
     if options.fields == "pinned":
         found = read_table(spark, options.pinned_root, name).schema
-    schema = with_found_fields(declared_schema(name), found)
-    return parse_records(lines, schema, checked_fields(name)).drop("line")
+    return Inspected(lines, found)
+
+
+def _inspect_small_ones(
+    spark: SparkSession, sources: dict[str, str], options: ConversionOptions
+) -> dict[str, Inspected]:
+    """Infer the fields of the small entities in one job, since planning is most of their cost."""
+
+    def read_if_small(name: str) -> DataFrame | None:
+        is_small = Location(spark, sources[name]).usage().size <= SMALL_FILE_BYTES
+        return read_lines(spark, sources[name]) if is_small else None
+
+    try:
+        with gzip_sized_tasks(spark):
+            read = zip(sources, run_concurrently(spark, read_if_small, sources), strict=True)
+            small = {name: lines for name, lines in read if lines is not None}
+            named = [lines.withColumn("entity", F.lit(name)) for name, lines in small.items()]
+            found = infer_schemas(union_all(named), options.open_objects) if named else {}
+    except Exception as error:
+        log.info("Inferring each entity's fields on its own, to see which one fails: %s", error)
+        return {}
+    return {name: Inspected(small[name], fields) for name, fields in found.items()}
 
 
 def _write_counting(

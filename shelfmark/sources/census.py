@@ -64,7 +64,7 @@ def count_values(records: DataFrame) -> DataFrame:
     """
     parts = []
     with _repeated_keys_allowed(records):
-        for counts in _passes(_members(records), ()):
+        for counts in _passes(_members(_parsed(records)), ()):
             counts, unfinished = stage_counting(counts, F.col("is_folded"))
             parts.append(counts.where(~F.col("is_folded")).drop("is_folded"))
             if not unfinished:
@@ -86,7 +86,7 @@ def infer_schemas(records: DataFrame, open_objects: Collection[str] = ()) -> dic
     """
     found: dict[str, dict[Steps, set[str]]] = defaultdict(lambda: defaultdict(set))
     with _repeated_keys_allowed(records):
-        for counts in _passes(_one_of_each_shape(_members(records), open_objects), open_objects):
+        for counts in _passes(_members(_one_of_each_shape(_parsed(records))), open_objects):
             rows = counts.coalesce(1).take(MAX_PATHS + 1)
             if len(rows) > MAX_PATHS:
                 raise TooManyFieldsError(
@@ -104,36 +104,33 @@ def _repeated_keys_allowed(records: DataFrame) -> AbstractContextManager[None]:
     return temporary_setting(records.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _members(records: DataFrame) -> DataFrame:
-    """``entity``, ``steps`` and the variant ``value`` of each top-level field."""
+def _parsed(records: DataFrame) -> DataFrame:
+    """``entity`` and a variant ``envelope`` with the line as its ``record``, if that is JSON."""
     # The parser ignores what follows a value, so each line must reach a mark behind it.
-    marked = F.concat(F.lit("["), "line", F.lit(f',"{END_MARK}"]'))
+    marked = F.concat(F.lit('{"record":'), "line", F.lit(f',"{END_MARK}":true}}'))
     finite = F.regexp_replace(marked, _NON_FINITE, r"$1\0.5")
     parsed = F.coalesce(F.try_parse_json(marked), F.try_parse_json(finite))
-    return (
-        records.select("entity", F.explode(F.array(parsed)).alias("pair"))
-        .where(f"try_variant_get(pair, '$[1]', 'string') = '{END_MARK}'")
-        .selectExpr("entity", "explode(try_variant_get(pair, '$[0]', 'map<string, variant>'))")
-        .selectExpr("entity", "array(key) AS steps", "value")
-    )
+    envelopes = records.select("entity", F.explode(F.array(parsed)).alias("envelope"))
+    return envelopes.where(f"try_variant_get(envelope, '$.{END_MARK}', 'boolean')")
 
 
-def _one_of_each_shape(members: DataFrame, open_objects: Collection[str]) -> DataFrame:
-    """Values of one shape have the same paths and kinds, so only one need be unfolded."""
-    shape = F.schema_of_variant("value")
-    if open_objects:
-        is_open = F.col("steps")[0].isin(list(open_objects))
-        shape = F.when(is_open, F.regexp_replace(shape, "(?s)^OBJECT.*", "")).otherwise(shape)
+def _one_of_each_shape(envelopes: DataFrame) -> DataFrame:
+    """Records of one shape have the same paths and kinds, so only one need be unfolded."""
     # A shape does not say what a list of mixed elements holds.
-    content = F.expr("if(contains(shape, 'VARIANT'), to_json(value), NULL)")
+    content = "if(contains(shape, 'VARIANT'), to_json(envelope), NULL)"
     return (
-        members.withColumn("shape", F.explode(F.array(shape)))
-        .groupBy(F.xxhash64("entity", "steps", "shape", content))
-        .agg(*[F.first(name).alias(name) for name in members.columns])
-        .select(members.columns)
+        envelopes.withColumn("shape", F.explode(F.array(F.schema_of_variant("envelope"))))
+        .selectExpr(f"xxhash64(entity, shape, {content}) AS shape", "entity", "envelope")
+        .dropDuplicates(["shape"])
     )
 
 
+def _members(envelopes: DataFrame) -> DataFrame:
+    """``entity``, ``steps`` and the variant ``value`` of each top-level field."""
+    fields = "explode(try_variant_get(envelope, '$.record', 'map<string, variant>'))"
+    return envelopes.selectExpr("entity", fields).selectExpr("*", "array(key) AS steps")
+
+
 def _passes(values: DataFrame, open_objects: Collection[str]) -> Iterator[DataFrame]:
     """Counts for ever deeper levels. Rows that are ``is_folded`` are left to the next pass."""
     kind = (
@@ -153,27 +150,23 @@ def _passes(values: DataFrame, open_objects: Collection[str]) -> Iterator[DataFr
 
 def _unfolded(nodes: DataFrame, open_objects: Collection[str]) -> DataFrame:
     """Give each node that still has a value its ``type``, and add its children with theirs."""
-    is_open = written_path().isin(list(open_objects)) if open_objects else F.lit(False)
-    child = "'type', string(NULL), 'value'"
-    return nodes.select(
-        "*",
-        F.expr("try_variant_get(value, '$', 'map<string, variant>') AS members"),
-        F.expr("try_variant_get(value, '$', 'array<variant>') AS elements"),
-        is_open.alias("is_open"),
-    ).selectExpr(
-        "entity",
-        f"""inline(array_prepend(
-            CASE WHEN members IS NOT NULL AND NOT is_open THEN transform(map_entries(members),
-                m -> named_struct('steps', array_append(steps, m.key), {child}, m.value))
-            WHEN elements IS NOT NULL THEN transform(elements,
-                e -> named_struct('steps', array_append(steps, NULL), {child}, e))
-            ELSE array() END,
-            named_struct('steps', steps, 'type', CASE
-                WHEN type IS NOT NULL THEN type
-                WHEN members IS NOT NULL THEN 'STRUCT'
-                WHEN elements IS NOT NULL THEN 'ARRAY'
-                ELSE coalesce(schema_of_variant(value), 'VOID') END, 'value', CAST(NULL AS variant))
-        ))""",
+    members = F.expr("try_variant_get(value, '$', 'map<string, variant>')")
+    if open_objects:
+        is_open = written_path().isin(list(open_objects)) & members.isNotNull()
+        members = F.when(is_open, F.create_map()).otherwise(members)
+    # A null stands before the children, and the node itself takes its place.
+    children = "coalesce(map_values(members), try_variant_get(value, '$', 'array<variant>'))"
+    return (
+        nodes.withColumn("members", members)
+        .selectExpr("*", f"posexplode_outer(concat(array(NULL), {children})) AS (place, child)")
+        .selectExpr(
+            "entity",
+            "if(place > 0, concat(steps, array(map_keys(members)[place - 1])), steps) AS steps",
+            """CASE WHEN place > 0 THEN NULL
+                WHEN place = 0 THEN if(members IS NULL, 'ARRAY', 'STRUCT')
+                ELSE coalesce(type, schema_of_variant(value), 'VOID') END AS type""",
+            "child AS value",
+        )
     )
 
 
