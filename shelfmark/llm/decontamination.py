@@ -129,9 +129,8 @@ def _excerpts(documents: DataFrame, windows: Column) -> DataFrame:
 
     def from_the_first(first: Column) -> Column:
         return F.transform(
-            "windows", lambda own: own.withField(
-                "start", own["start"] - first
-            ).dropFields("text_tokens")
+            "windows",
+            lambda own: own.withField("start", own["start"] - first).dropFields("text_tokens"),
         )
 
     return (

@@ -107,9 +107,8 @@ class Fingerprinter:
         return let(
             fingerprint,
             lambda digits: F.transform(
-                starts, lambda at: F.conv(
-                    F.substring(digits, at, _PACK_DIGITS), 16, 10
-                ).cast("long")
+                starts,
+                lambda at: F.conv(F.substring(digits, at, _PACK_DIGITS), 16, 10).cast("bigint"),
             ),
         )
 

@@ -3,7 +3,7 @@
 Each language has a probability for every piece. The likelihood of a word is the sum over all its
 segmentations, not that of the one a tokenizer would choose, and a text is the sequence of its
 lower-cased words. The probabilities are fitted by expectation-maximisation on the word counts of
-all training documents. Only sums per language and piece reach the driver.
+all training documents. Only sums per language and piece are collected.
 """
 
 from collections.abc import Iterable, Iterator

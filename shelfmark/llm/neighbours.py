@@ -2,7 +2,7 @@
 
 A pass over the keys alone cuts the order into stretches of about equal length. The few rows beside
 a cut also go to the stretch across it, so a window within each stretch sees what a window over the
-whole table would. Only three keys per cut reach the driver.
+whole table would. Only three keys per cut are collected.
 """
 
 from collections.abc import Callable

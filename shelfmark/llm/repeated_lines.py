@@ -72,9 +72,8 @@ class LineIndex:
         complete = [
             Run(*map(int, match.groups()), name)
             for name in self._folder.folder_names()
-            if (match := _RUN_FOLDER.fullmatch(name)) and (
-                self._folder / name / "_SUCCESS"
-            ).exists()
+            if (match := _RUN_FOLDER.fullmatch(name))
+            and (self._folder / name / "_SUCCESS").exists()
         ]
         runs: list[Run] = []
         for run in sorted(complete, key=lambda run: (run.first_batch, -run.level)):

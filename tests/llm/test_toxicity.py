@@ -41,9 +41,8 @@ def training(spark):
     texts = [(number, text(number)) for number in range(100, 600)]
     marks = [(number, int(number % 5 == 0)) for number, _ in texts]
     marks += [(1, 1), (2, 0), (4, 1), (5, None), (None, 1), marks[0]]
-    return with_clashing_columns(
-        documents(spark, texts + texts[:9] + ODD_ROWS)
-    ), labels(spark, marks)
+    rows = documents(spark, texts + texts[:9] + ODD_ROWS)
+    return with_clashing_columns(rows), labels(spark, marks)
 
 
 @pytest.fixture(scope="module")
