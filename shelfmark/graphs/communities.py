@@ -72,9 +72,8 @@ class _Level:
             inside=F.sum("inside"),
             squares=F.sum(F.col("degree").cast("decimal(18)") * F.col("degree")),
         )
-        self.size, self.total, self.inside = found["size"], found["total"] or 1, found[
-            "inside"
-        ] or 0
+        self.size, self.total = found["size"], found["total"] or 1
+        self.inside = found["inside"] or 0
         # The modularity of the grouping in which every node is a community of its own.
         self.modularity = self._modularity(found)
         self.hubs = find_hot_keys(self.links, "node", self.size)

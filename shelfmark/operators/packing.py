@@ -48,9 +48,7 @@ def pack_similar_groups(
         "group",
         "size",
         F.struct("least_hash", F.floor(place / _PACK_SIZE)).alias("pack"),
-        F.call_function(
-            "shiftleft", F.lit(1).cast("bigint"), (place % _PACK_SIZE).cast("int")
-        ).alias("bit"),
+        F.expr(f"shiftleft(1L, int((place - 1) % {_PACK_SIZE})) AS bit"),
     )
     placed = stage(placed)
     rows = stage(
@@ -105,13 +103,6 @@ def meetings_in_packs(packs: DataFrame, measures: Mapping[str, Combine], largest
     }
     crossing["shared"] = F.bit_count(both)
     columns = ["group", "a", "b", *measures]
-    return (
-        pairs.where(is_nested)
-        .withColumns(nested)
-        .select(columns)
-        .union(
-            pairs.where(~is_nested).withColumn(
-                "parts", common
-            ).withColumns(crossing).select(columns)
-        )
-    )
+    nested = pairs.where(is_nested).withColumns(nested)
+    crossing = pairs.where(~is_nested).withColumn("parts", common).withColumns(crossing)
+    return nested.select(columns).union(crossing.select(columns))

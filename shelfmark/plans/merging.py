@@ -139,9 +139,9 @@ def run_apply_merged_ids(spark: SparkSession, root: str, output: str | None = No
 def _redirected(lists: DataFrame, retired: Mapping[str, DataFrame], kind: str) -> DataFrame:
     """Distinct links, with the ``old_links`` that became each and whether it ``is_new``."""
     links = lists.select(
-        F.col("id").alias("work_id"), F.explode("targets").alias(
-            "target_id"
-        ), F.lit(False).alias("moved")
+        F.col("id").alias("work_id"),
+        F.explode("targets").alias("target_id"),
+        F.lit(False).alias("moved"),
     )
     for end, entity in (("work_id", "works"), ("target_id", _TARGET_ENTITIES[kind])):
         fates = retired[entity].select(F.col("id").alias(end), F.struct("survivor").alias("fate"))
@@ -149,9 +149,8 @@ def _redirected(lists: DataFrame, retired: Mapping[str, DataFrame], kind: str) -
         survivor = F.when(is_retired, F.col("fate.survivor")).otherwise(F.col(end))
         # Only targets can be hot: a work has no more links than its own row holds.
         joined = (DataFrame.join if end == "work_id" else salted_join)(links, fates, end, "left")
-        links = joined.withColumns(
-            {end: survivor, "moved": F.col("moved") | is_retired}
-        ).drop("fate")
+        moved = F.col("moved") | is_retired
+        links = joined.withColumns({end: survivor, "moved": moved}).drop("fate")
     if kind == "citation":
         links = links.where("work_id != target_id")
     totals = [F.count("*").alias("old_links"), F.bool_and("moved").alias("is_new")]

@@ -94,9 +94,8 @@ def _nearest_within(block: pa.Table, count: int) -> pa.Table:
     np.fill_diagonal(cosines, -1)
 
     count = min(count, size - 1)
-    own, other = np.repeat(
-        np.arange(size), count
-    ), np.argpartition(-cosines, count)[:, :count].ravel()
+    own = np.repeat(np.arange(size), count)
+    other = np.argpartition(-cosines, count)[:, :count].ravel()
     ids, similarity = block["id"], np.minimum(cosines[own, other], 1)
     return pa.table(
         {"work_id": ids.take(own), "neighbour_id": ids.take(other), "similarity": similarity}

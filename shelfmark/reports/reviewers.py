@@ -83,9 +83,8 @@ def _without_conflicts(shortlist: DataFrame, works: DataFrame, size: int) -> Dat
         written = works.select("id", F.explode("authors").alias(role))
         return salted_join(written, pairs.select(role).distinct(), role, "left_semi", size)
 
-    together = tiled_join(
-        works_of("reviewer_id"), works_of("author_id"), "id"
-    ).drop("id").distinct()
+    together = tiled_join(works_of("reviewer_id"), works_of("author_id"), "id")
+    together = together.drop("id").distinct()
     conflicts = salted_join(pairs, together, ["reviewer_id", "author_id"], "left_semi", size)
     return (
         shortlist.where(~F.array_contains("institutions", F.col("institution")).eqNullSafe(True))

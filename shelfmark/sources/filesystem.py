@@ -74,10 +74,8 @@ class Location:
     def copy_to(self, target: Location) -> None:
         """Copy this file so that the copy appears whole or not at all."""
         draft = Location(self._spark, f"{target}.{uuid.uuid4().hex}")
-        tools, settings = getattr(
-            self._spark._jvm, "org.apache.hadoop.fs.FileUtil"
-        ), self._fs.getConf()
-        tools.copy(self._fs, self._path, draft._fs, draft._path, False, settings)
+        tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._fs, self._path, draft._fs, draft._path, False, self._fs.getConf())
         draft._publish_as(target)
 
     def usage(self) -> Usage:

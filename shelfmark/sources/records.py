@@ -92,9 +92,8 @@ def _parse_line(schema: StructType) -> Column:
     # Spark's parser stops at the first closing brace and ignores the rest of a line. Inside an
     # envelope, anything after the object breaks the syntax or displaces the mark behind it.
     envelope = F.concat(F.lit(f'{{"{END_MARK}":['), "line", F.lit(f',{{"{END_MARK}":true}}]}}'))
-    envelope_schema = StructType().add(
-        END_MARK, ArrayType(_marked(schema))
-    ).add("complaint", "string")
+    objects = StructField(END_MARK, ArrayType(_marked(schema)))
+    envelope_schema = StructType([objects, _text_field("complaint")])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "complaint", **JSON_DIALECT}
     return F.from_json(envelope, envelope_schema, options)
 
@@ -112,9 +111,8 @@ def _is_one_object(envelope: str) -> Column:
 
 
 def _record(envelope: Column, schema: StructType) -> Column:
-    return F.get(envelope[END_MARK], 0).cast(
-        with_unique_names(_marked(schema))
-    ).dropFields(END_MARK)
+    record = F.get(envelope[END_MARK], 0).cast(with_unique_names(_marked(schema)))
+    return record.dropFields(END_MARK)
 
 
 def _record_by_elements(schema: StructType) -> Column:

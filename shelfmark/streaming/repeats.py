@@ -11,7 +11,6 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     So each task first drops the copies among its own rows, an Arrow batch at a time.
     """
 
-    # Nested, so that it is sent to the executors by value and they need not have this package.
     def without_copies(batches):
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
