@@ -41,6 +41,7 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Generated names such as "c3ad9f" hold words only by chance.
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[A-Za-z]*\d+[A-Za-z][^\W_]*")
 _CUT_OFF_MARKUP = re.compile("<[!/A-Za-z]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +71,8 @@ class _Element(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The visible lines in page order, with references decoded and white space collapsed."""
     reader = _LineReader()
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<!"))
+    # Python's parser gives up on unknown marked sections and on numbers of thousands of digits.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<!")))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     return reader.marked_lines()
@@ -137,6 +139,8 @@ class _LineReader(HTMLParser):
             return is_anchored(start, end) and 2 * (sizes[end] - sizes[start]) > sizes[-1]
 
         furniture = _covered([span for span in spans["furniture"] if not wraps_page(*span)], lines)
+        if all(furniture):
+            furniture = _covered([x for x in spans["furniture"] if not is_anchored(*x)], lines)
         free = list(accumulate((not covered for covered in furniture), initial=0))
         articles = [(start, end) for start, end in spans["article"] if free[end] > free[start]]
         article = _covered([span for span in articles if is_anchored(*span)] or articles, lines)

@@ -63,6 +63,9 @@ def test_odd_pages_give_what_text_they_have(spark):
         ): "unclosed & decoded! next < one",
         (4, None, "<p>same<p>one"): "same one",
         (5, "no scheme", "<p>same<p>two<p hidden>unseen</div></p><![oops]><!-- note"): "same two",
+        (7, None, f"<div class=with-sidebar><h1>Short&#{'9' * 5_000};</h1></div><nav>{prose(7)}"): (
+            "Short\ufffd"
+        ),
         (6, "https://b.example/", "<div>" * 20_000 + LONG_TEXT): LONG_TEXT,
     }
     found = extract_main_text(pages(spark, expected)).select("page_id", "url", "text")
