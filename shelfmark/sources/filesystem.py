@@ -54,19 +54,17 @@ class Location:
         """Names of the files directly inside, sorted; none if this folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
-    def paths_below(self) -> list[str]:
-        """The relative paths of all files and folders at any depth, in a few calls per level."""
-        jvm, paths, pattern = self._spark._jvm, [], as_pattern(self._text)
-        while True:
-            pattern = child(pattern, "*")
-            entries = self._fs.globStatus(getattr(jvm, "org.apache.hadoop.fs.Path")(pattern))
-            if not entries:
-                return sorted(path.removeprefix(child(self, "")) for path in paths)
-            level = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-            paths += getattr(jvm, "scala.Predef").genericWrapArray(level).mkString("\0").split("\0")
-
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).isFile()
+    def files_below(self) -> list[str]:
+        """The relative paths of all files at any depth, hidden ones too, in a few JVM calls."""
+        jvm = self._spark._jvm
+        tools = getattr(jvm, "org.apache.spark.deploy.SparkHadoopUtil").get()
+        files = tools.listLeafStatuses(self._fs, self._path)
+        status = getattr(jvm, "org.apache.hadoop.fs.FileStatus")
+        entries = self._spark.sparkContext._gateway.new_array(status, files.size())
+        files.copyToArray(entries)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        paths = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+        return sorted(path.removeprefix(child(self, "")) for path in paths if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -88,10 +88,8 @@ def read_placed_lines(
 def hidden_data_files(spark: SparkSession, source: str) -> list[str]:
     """The relative paths of the data files that Spark's readers do not see."""
     root = Location(spark, source)
-    suspects = (
-        path for path in root.paths_below() if path.endswith(".gz") and _HIDDEN.search(path)
-    )
-    return [path for path in suspects if (root / path).is_file()]
+    paths = root.files_below() if root.exists() else []
+    return [path for path in paths if path.endswith(".gz") and _HIDDEN.search(path)]
 
 
 def reveal_hidden_files(spark: SparkSession, source: str, copies: str) -> bool:

@@ -88,6 +88,24 @@ def test_a_refresh_needs_only_the_folders(run):
     assert "|1|W3|" in printed
 
 
+def test_merged_rows_and_hand_made_changes_show_in_a_new_catalog(run):
+    run("convert {first} {out}/db --entity works")
+    assert "|works|inserted|1|" in run("merge {second} {out}/db --database one")
+    run("add-year {out}/db 1999 {tables}/works/publication_year=2021 --database two")
+    run("attach {out}/db people {tables}/authors --database three")
+    statement = "SELECT id FROM people UNION SELECT id FROM works"
+    statement += " WHERE fee = 1 OR publication_year = 1999"
+    printed = run(f"sql {{out}}/db '{statement}' {{out}}/result --database four")
+    assert all(f"|{name}|" in printed for name in ("W2", "W3", "A1"))
+
+
+def test_a_stream_keeps_further_fields(run):
+    run("convert {second} {out}/db --entity works")
+    run("stream-convert {second}/works {out}/streamed/works --pinned-root {out}/db")
+    statement = "SELECT id FROM parquet.`{out}/streamed/works` WHERE fee = 1"
+    assert "|W3|" in run(f"sql {{out}}/db '{statement}' {{out}}/result --database pinned")
+
+
 def test_streams_feed_each_other(run):
     run("stream-convert {first}/works {out}/works")
     run("stream-current {out}/works {out}/current")

@@ -45,7 +45,7 @@ def test_preflight_stops_without_an_entity_folder(spark, tmp_path):
 
 def test_lines_keep_their_place_across_batches_and_odd_paths(spark, tmp_path):
     lines = ["a", "", "c", "d", "e"]
-    places = [("", "0.gz"), ("a b/c+d", "1%20.gz"), ("k=v", "0.gz")]
+    places = [("", "0.gz"), ("a b/c+d", "1%20.gz"), ("k=08:30", "0.gz")]
     files = {f"works/{folder}/{name}": lines for folder, name in places}
     root = write_files(tmp_path / "a [mirror]", files)
     with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
