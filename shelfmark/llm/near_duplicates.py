@@ -124,29 +124,37 @@ def _sketch(width: int) -> Column:
 
 def _candidates(regions: DataFrame, crowds: DataFrame | None, percent: int) -> DataFrame:
     """Pairs of forest neighbours, ``doc_id`` and ``other``, whose sizes allow a link."""
-    sizes = F.col("n_shingles"), F.col("neighbour.n_shingles")
-    pairs = (
-        regions.withColumn("neighbour", F.explode("neighbours"))
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .groupBy(*_in_order("doc_id", "neighbour.doc_id"))
-        .agg(F.max("neighbour.common").alias("common"))
-    )
+
+    def may_link(other: Column) -> Column:
+        sizes = F.col("n_shingles"), other["n_shingles"]
+        return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+
+    regions = regions.withColumn("neighbours", F.filter("neighbours", may_link))
+    regions = regions.where(F.array_size("neighbours") > 0)
+    every_neighbour = F.explode("neighbours.doc_id").alias("other")
     if crowds is None:
-        return pairs.drop("common")
-    theirs = crowds.toDF("other", "theirs")
-    pairs = pairs.join(crowds, "doc_id", "left").join(theirs, "other", "left")
-    within = F.coalesce(F.col("crowd") == F.col("theirs"), F.lit(False))
-    both_ways = pairs.where(within).selectExpr(
-        "stack(2, doc_id, other, other, doc_id) AS (doc_id, other)", "common"
+        return _distinct_pairs(regions.select("doc_id", every_neighbour))
+
+    # Under its crowd's roots a set takes only the next in order, where that one is nearest.
+    regions = regions.join(crowds, "doc_id", "left")
+    in_crowd = F.col("crowd").isNotNull() & (F.col("depth") > forest.MIN_DEPTH)
+    adjacent = regions.where(in_crowd).selectExpr(
+        "doc_id", "neighbours[0].doc_id AS other", "neighbours[0].common AS common"
     )
     longest_first = [F.desc("common"), F.xxhash64("doc_id", "other")]
-    nearest = top_per_group(both_ways, ["doc_id"], longest_first, _CANDIDATES_IN_A_CROWD)
-    outside = pairs.where(~within).select("doc_id", "other")
-    return outside.union(nearest.select(*_in_order("doc_id", "other")).distinct())
+    nearest = top_per_group(adjacent, ["doc_id"], longest_first, _CANDIDATES_IN_A_CROWD)
+    elsewhere = (
+        regions.where(~in_crowd)
+        .select("doc_id", "crowd", every_neighbour)
+        .distinct()
+        .join(crowds.toDF("other", "crowd"), ["other", "crowd"], "left_anti")
+    )
+    return _distinct_pairs(nearest.unionByName(elsewhere, allowMissingColumns=True))
 
 
-def _in_order(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("doc_id"), F.greatest(one, other).alias("other")]
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    ends = "doc_id", "other"
+    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _whole_sets(
