@@ -6,6 +6,7 @@ ties, shuffled by node, are the much smaller graph of the next pass. Even a chai
 therefore needs only a few passes, on less data each time.
 """
 
+import math
 from itertools import islice
 
 import numpy as np
@@ -14,7 +15,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.skew import salted_join
+from shelfmark.operators.skew import hot_key_rows, salted_join
 from shelfmark.operators.staging import stage_counting, stage_measuring
 
 # Bounds the memory of a task: it merges this many Arrow batches of links at a time.
@@ -32,12 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes, found = stage_measuring(
             sightings.groupBy("node").agg(F.collect_set("group").alias("groups")),
             nodes=F.count("*"),
-            ties=F.count_if(F.array_size("groups") > 1),
+            ties=F.sum(F.array_size("groups") - 1),
         )
         passes.append((nodes.select("node", name.alias("group")), found["nodes"]))
         if not found["ties"]:
             break
-        edges = _by_node(nodes.select(name, F.explode(F.array_remove("groups", name))).distinct())
+        ties = nodes.select(name, F.explode(F.array_remove("groups", name)))
+        edges = _by_node(ties.distinct(), found["ties"])
 
     members, count = passes.pop()
     for finer, count in reversed(passes):
@@ -81,7 +83,11 @@ def _groups_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     return edges.toDF("node", "other").mapInArrow(merge, f"node {kind}, group {kind}")
 
 
-def _by_node(edges: DataFrame) -> DataFrame:
-    """Each edge in both directions, beside the others of its node. A hub's go to several tasks."""
+def _by_node(edges: DataFrame, at_most: int) -> DataFrame:
+    """Each edge in both directions, beside the others of its node. A hub's go to several tasks.
+
+    Every further task leaves more ties, so there are no more of them than the edges can fill.
+    """
     links = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    return links.hint("rebalance", "node").sortWithinPartitions("node")
+    tasks = math.ceil(at_most / hot_key_rows(edges.sparkSession))
+    return links.hint("rebalance", "node").coalesce(tasks).sortWithinPartitions("node")
