@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfmark.operators.skew import looked_up
+from shelfmark.operators.staging import StagedSteps
 from shelfmark.plans.bridges import AUTHORSHIPS, flatten
 from shelfmark.reports import authors, citations, overview, search, subjects
 from shelfmark.session import temporary_setting
+from shelfmark.sources.filesystem import Location
 from shelfmark.sources.parquet import write_partitioned
 from shelfmark.sources.tables import read_path, read_table
 
@@ -68,3 +72,21 @@ def test_a_large_topic_is_cut_to_its_top_before_the_shuffle(works, plan_of):
 
 def test_citation_counts_are_never_broadcast(works, plan_of):
     assert "Broadcast" not in plan_of(citations.citations_by_year(works))
+
+
+def test_citations_with_their_bylines_are_never_broadcast(works, plan_of):
+    assert "Broadcast" not in plan_of(authors.author_self_citations(works))
+
+
+def test_a_few_keys_are_looked_up_in_the_files(works, plan_of):
+    plan = plan_of(looked_up(works, "id", [f"W{number}" for number in range(25)]))
+    assert re.search(r"PushedFilters: \[Or\(Or\(In\(id", plan)
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    steps, state, files = StagedSteps(spark), spark.range(1), []
+    for _ in range(3):
+        state, found = steps.advance(state.selectExpr("id + 1 AS id"), top=F.max("id"))
+        files.append(state.inputFiles()[0])
+    assert found == {"top": 3}
+    assert [Location(spark, file).exists() for file in files] == [False, False, True]
