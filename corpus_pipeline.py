@@ -26,7 +26,9 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate out of the texts and recount their ``n_chars``. Every row stays."""
-    stripped = strip_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # Packed, so that the operator's own counts replace no column of the documents.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    stripped = strip_repeated_lines(docs.select("doc_id", "text", others))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
