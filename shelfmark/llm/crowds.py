@@ -2,14 +2,15 @@
 
 Where a root holds more sets than a region, not all of them become each other's candidates. Sets
 that stand under several such roots form a crowd: the many variants of one text. Most of a crowd is
-joined by its forest neighbours. Only the members left outside its largest component are compared
-with all the others, in tiles of bounded size, and a tile returns a spanning forest, never its
+joined by its forest neighbours, and a count of its shingles rules out the members that have too
+much text of their own for any link. Of the rest, only those outside the largest component are
+compared with the others, in tiles of bounded size, and a tile returns a spanning forest, never its
 pairs.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.forest import MIN_DEPTH
@@ -47,20 +48,22 @@ def find_crowds(regions: DataFrame) -> DataFrame | None:
 def missing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components of each crowd.
 
-    ``members`` has ``doc_id``, ``n_shingles``, ``crowd`` and the ``component`` found so far, and
-    ``sets`` has their ``shingles``.
+    ``members`` has ``set_id``, ``n_shingles``, ``crowd`` and the ``component`` found so far, and
+    ``sets`` has the ``shingles`` of each ``set_id``.
     """
     members, count = stage_counting(members)
+    divided = stage(salted_join(members, _layouts(members), "crowd", "left_semi", count))
+    members, count = stage_counting(linkable_members(divided, sets, percent))
     placed = salted_join(members, _layouts(members), "crowd", at_most=count)
 
     # The strays' blocks come first. They meet all blocks; those of the core meet only them.
     is_stray, strays, cores = F.col("component") != F.col("core"), F.col("strays"), F.col("cores")
-    draw = F.xxhash64("doc_id")
+    draw = F.col("set_id")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, cores))
     partners = F.when(is_stray, strays + cores).otherwise(strays)
     tile = ["crowd", "row", "column"]
     return (
-        placed.join(sets.select("doc_id", "shingles"), "doc_id")
+        placed.join(sets, "set_id")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
@@ -71,6 +74,40 @@ def missing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
+def linkable_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that may have a link within their crowd, found without forming a pair.
+
+    A shingle that no other member holds is in no intersection. What is left of a set bounds what it
+    can share, and so the size of the largest set that it can be linked with: its reach. Two sets
+    are linked only if each is within the other's reach.
+    """
+    private = (
+        members.join(sets, "set_id")
+        .select("crowd", "set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_holder"))
+        .where("set_id = last_holder")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("private"))
+    )
+    reach = f"{100 + percent} * (n_shingles - coalesce(private, 0)) DIV {percent} - n_shingles"
+    reaching, count = stage_counting(
+        members.join(private, "set_id", "left").withColumn("reach", F.expr(reach))
+    )
+
+    # One row per crowd and size, so the window is bounded by the longest text, not by the crowd.
+    up_to_size = Window.partitionBy("crowd").orderBy("size")
+    partners = (
+        reaching.selectExpr("crowd", "stack(2, n_shingles, reach, reach, NULL) AS (size, offered)")
+        .groupBy("crowd", "size")
+        .agg(F.max("offered").alias("offered"))
+        .select("crowd", "size", F.max("offered").over(up_to_size))
+        .toDF("crowd", "reach", "their_reach")
+    )
+    matched = salted_join(reaching, partners, ["crowd", "reach"], at_most=count)
+    return matched.where("their_reach >= n_shingles").select(members.columns)
+
+
 def _layouts(members: DataFrame) -> DataFrame:
     """For each crowd of several components: the largest one, its blocks and those of the rest."""
     weights = members.groupBy("crowd", "component").agg(

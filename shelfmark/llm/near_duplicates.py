@@ -54,9 +54,9 @@ def near_duplicate_groups(
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     distinct, count = stage_counting(
         sketches.where(takes_part)
-        .withColumns({"row": F.xxhash64(*IDENTITY), "doc_id": F.col("doc_id").cast("bigint")})
+        .withColumns({"set_id": F.xxhash64(*IDENTITY), "doc_id": F.col("doc_id").cast("bigint")})
         .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "row", "n_shingles", "labels")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "set_id", "n_shingles", "labels")).alias("first"))
         .select("digest", "first.*")
     )
 
@@ -164,7 +164,7 @@ def _whole_sets(
     crowds: DataFrame | None,
     width: int,
 ) -> DataFrame:
-    """``doc_id`` and ``shingles`` of the candidates and the members of crowds."""
+    """``set_id``, ``doc_id`` and ``shingles`` of the candidates and the members of crowds."""
 
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array(_shingle_sets(texts, width), pa.list_(pa.int64()))
@@ -172,21 +172,20 @@ def _whole_sets(
     ids = candidates.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
     if crowds is not None:
         ids = ids.union(crowds.select("doc_id"))
-    wanted, count = stage_counting(distinct.join(ids, "doc_id", "left_semi").select("row"))
-    texts = documents.select("doc_id", "text", F.xxhash64(*identity()).alias("row"))
+    wanted, count = stage_counting(distinct.join(ids, "doc_id", "left_semi").select("set_id"))
+    texts = documents.select("doc_id", "text", F.xxhash64(*identity()).alias("set_id"))
     return (
         HotKeys()
         .among(texts, wanted, count)
-        .select(
-            F.col("doc_id").cast("bigint"), by_portions(shingles, "array<bigint>").alias("shingles")
-        )
+        .withColumn("shingles", by_portions(shingles, "array<bigint>"))
+        .select("set_id", F.col("doc_id").cast("bigint"), "shingles")
         .withColumn("n_shingles", F.array_size("shingles").cast("bigint"))
     )
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Similar sets compress so well that their stored size is no guide to broadcasting them.
-    sets = sets.hint("merge")
+    sets = sets.drop("set_id").hint("merge")
     shared = F.array_size(F.array_intersect("shingles", "their_shingles")).cast("bigint")
     return (
         candidates.join(sets, "doc_id")
@@ -208,9 +207,10 @@ def _components(
         return closed(links)
     components = stage(closed(links))
     members = (
-        crowds.join(sets.select("doc_id", "n_shingles"), "doc_id")
+        crowds.join(sets.drop("shingles").distinct(), "doc_id")
         .join(components, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    further, count = stage_counting(missing_links(members, sets.hint("merge"), percent))
+    shingles = sets.select("set_id", "shingles").hint("merge")
+    further, count = stage_counting(missing_links(members, shingles, percent))
     return closed(components.union(further)) if count else components

@@ -72,6 +72,32 @@ def test_a_crowd_of_variants_loses_no_link(spark, as_if_large, monkeypatch):
     assert_rows(near_duplicate_groups(documents(spark, texts)).drop("text_hash"), expected)
 
 
+def linkable(spark, sets: list[set[int]]) -> set[int]:
+    rows = pa.table({"set_id": range(len(sets)), "shingles": [sorted(own) for own in sets]})
+    rows = spark.createDataFrame(rows)
+    members = rows.selectExpr("set_id", "bigint(size(shingles)) AS n_shingles", "0L AS crowd")
+    return {row.set_id for row in crowds.linkable_members(members, rows, 80).collect()}
+
+
+def test_fillings_of_a_template_just_under_the_threshold_are_not_compared(spark):
+    template = set(range(80))
+    sets = [template | {1_000 * number + own for own in range(11)} for number in range(1, 2_001)]
+    at_the_threshold = [template | {-start - own for own in range(10)} for start in (1, 100)]
+    assert linkable(spark, at_the_threshold + sets) == {0, 1}
+
+
+def test_no_member_with_a_link_is_ruled_out(spark, as_if_large):
+    dice = random.Random(0)
+    sets = [
+        {*range(dice.randint(30, 100)), *dice.sample(range(100, 50_000), dice.randint(2, 30))}
+        for _ in range(300)
+    ]
+    pairs = combinations(enumerate(sets), 2)
+    linked = {end for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b) for end in (i, j)}
+    found = linkable(spark, sets)
+    assert linked and linked <= found and len(found) < 200
+
+
 def test_regions_deepen_only_where_sets_are_dense(spark):
     dice = np.random.default_rng(0)
     dense, sparse = dice.integers(1 << 62, size=(2, 100))
