@@ -119,7 +119,8 @@ def root(request, tables):
 @pytest.fixture(scope="module")
 def results(request, spark, tables, root):
     """The selected jobs, started side by side because one so small leaves most cores idle."""
-    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in selected if "results" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     settings = like_large_tables(spark) if tables == "odd_root" else nullcontext()
     with settings, ThreadPoolExecutor(4) as pool:
