@@ -1,19 +1,29 @@
-"""The influence of the most cited work, traced outwards one generation of citers at a time."""
+"""The influence of the most cited work, traced outwards through the generations of its citers.
+
+Most graphs are exhausted in a few steps of one generation each. Where the trace goes deeper, the
+chains that still lead to unreached works are joined end to end, so that a step covers twice as many
+generations as before. A thin graph then takes steps in proportion to the logarithm of its depth.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.graphs.network import citation_graph
-from shelfmark.operators.skew import find_hot_keys
-from shelfmark.operators.staging import StagedParts, stage
+from shelfmark.operators.skew import find_hot_keys, salted_join, tiled_join
+from shelfmark.operators.staging import StagedParts, stage, stage_counting, staged_briefly
 from shelfmark.sources.tables import read_table
 
+# Chains are lengthened at this generation, and again whenever it has doubled.
+_FIRST_DOUBLING = 8
+# There may be as many chains as the graph has edges, and at least this many.
+_MIN_CHAIN_BUDGET = 1_000_000
+
 
 def citation_generations(works: DataFrame) -> DataFrame:
     """Every work from which citations lead to the most cited one, by a shortest chain.
 
     ``generation`` is the length of that chain and ``via_work_id`` its next work, the smallest id
-    if there is a choice. Only the newest generation meets the edges in each step, and these are
+    if there is a choice. Only the newest generation meets the chains in each step, and these are
     sorted so that a small generation reads only its own.
     """
     graph = citation_graph(works)
@@ -22,19 +32,30 @@ def citation_generations(works: DataFrame) -> DataFrame:
     root = mentions.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
     root = root.selectExpr("node", "bigint(NULL) AS via", "0 AS generation")
 
-    edges = stage(graph.edges.orderBy("cited", "citing"))
+    edges, edge_count = stage_counting(graph.edges.orderBy("cited", "citing"))
+    chains, stride = edges.selectExpr("cited", "citing", "1 AS length", "cited AS via"), 1
+    budget, next_doubling = max(edge_count, _MIN_CHAIN_BUDGET), _FIRST_DOUBLING
     reached = StagedParts(works.sparkSession)
     root, found = reached.add_counting(root)
     newest, generation = root, 0
     while found:
-        generation += 1
+        if generation >= next_doubling:
+            next_doubling *= 2
+            settled = reached.read().selectExpr("node AS citing")
+            unsettled = salted_join(chains, settled, "citing", "left_anti", graph.size)
+            if (longer := _doubled(unsettled, stride, budget, graph.size)) is not None:
+                chains, stride = longer, 2 * stride
         citers = (
-            hot.among(edges, newest.select(F.col("node").alias("cited")), found)
+            hot.among(chains, newest.selectExpr("node AS cited"), found)
             .groupBy(F.col("citing").alias("node"))
-            .agg(F.min("cited").alias("via"))
+            .agg(F.min(F.struct("length", "via")).alias("shortest"))
             .join(reached.read(), "node", "left_anti")
+            .selectExpr("node", "shortest.via", f"{generation} + shortest.length AS generation")
         )
-        newest, found = reached.add_counting(citers.withColumn("generation", F.lit(generation)))
+        generation += stride
+        is_newest = F.col("generation") == generation
+        added, found = reached.add_counting(citers, is_newest)
+        newest = added.where(is_newest)
 
     named = reached.read().join(graph.nodes, "node")
     root_id = graph.nodes.join(root, "node").select("work_id").scalar()
@@ -46,3 +67,30 @@ def citation_generations(works: DataFrame) -> DataFrame:
 def run_citation_generations(spark: SparkSession, root: str) -> DataFrame:
     """Trace all that cites the most cited work, directly or through others."""
     return citation_generations(read_table(spark, root, "works"))
+
+
+def _doubled(chains: DataFrame, stride: int, budget: int, nodes: int) -> DataFrame | None:
+    """The shortest chains of up to twice ``stride`` citations, from those of up to ``stride``.
+
+    The size of the join is worked out first, and the result is None if it exceeds ``budget``.
+    """
+    with staged_briefly(chains) as short:
+        heads = short.where(F.col("length") == stride).selectExpr("cited", "citing AS middle")
+        tails = short.withColumnRenamed("cited", "middle")
+        [(rows,)] = (
+            heads.unionByName(tails, allowMissingColumns=True)
+            .groupBy("middle")
+            .agg(F.expr("double(count(cited) + 1) * count(citing) AS rows"))
+            .agg(F.sum("rows"))
+            .collect()
+        )
+        if (rows or 0) > budget:
+            return None
+        joined = tiled_join(heads, tails, "middle", nodes).drop("middle")
+        return stage(
+            short.unionByName(joined.withColumn("length", F.col("length") + stride))
+            .groupBy("cited", "citing")
+            .agg(F.min(F.struct("length", "via")).alias("shortest"))
+            .select("cited", "citing", "shortest.*")
+            .orderBy("cited", "citing")
+        )

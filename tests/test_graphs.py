@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from shelfmark.graphs import generations
 from shelfmark.graphs.communities import citation_communities, run_citation_communities
 from shelfmark.graphs.main_path import main_paths, run_main_paths
 from shelfmark.reports.duplicates import canonical_works, run_canonical_works
@@ -40,6 +41,45 @@ def test_communities_of_the_sample_have_a_high_modularity(spark, sample_root):
     assert inside - sum((degree / 2 / len(links)) ** 2 for degree in degrees.values()) > 0.4
 
 
+def deep_literature(size):
+    """Works that cite one or two of the three before them, a few also a later one."""
+    dice = random.Random(size)
+    names = ["root", *(f"W{number}" for number in dice.sample(range(10_000), size))]
+    cites = {"root": [names[-1]], "apart": ["aside"], "aside": []}
+    cites |= {f"fan{number}": ["root"] for number in range(9)}
+    for place, name in enumerate(names[1:], start=1):
+        later = names[place + 2 : place + 3] if place % 10 == 0 else []
+        cites[name] = dice.choices(names[max(place - 3, 0) : place], k=2) + later
+    return cites
+
+
+def generations_by_search(cites):
+    rows, newest, generation = {"root": ("root", "root", 0, None)}, {"root"}, 0
+    while newest:
+        generation += 1
+        ways = {name: newest.intersection(cites[name]) for name in cites.keys() - rows.keys()}
+        newest = {name for name, via in ways.items() if via}
+        rows |= {name: (name, "root", generation, min(ways[name])) for name in newest}
+    return list(rows.values())
+
+
+def test_a_deep_literature_takes_fewer_jobs_than_generations(spark):
+    cites = deep_literature(1_000)
+    expected, tracker = generations_by_search(cites), spark.sparkContext.statusTracker()
+    works = table(spark, "works", [work(name, cites=cited) for name, cited in cites.items()])
+    jobs_before = max(tracker.getJobIdsForGroup(), default=0)
+    assert_rows(generations.citation_generations(works), expected)
+    assert max(tracker.getJobIdsForGroup()) - jobs_before < max(row[2] for row in expected)
+
+
+def test_generations_are_the_same_where_longer_chains_are_too_many(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(generations, "_FIRST_DOUBLING", 2)
+    monkeypatch.setattr(generations, "_MIN_CHAIN_BUDGET", 0)
+    cites = deep_literature(30)
+    works = table(spark, "works", [work(name, cites=cited) for name, cited in cites.items()])
+    assert_rows(generations.citation_generations(works), generations_by_search(cites))
+
+
 @pytest.mark.parametrize("band_edges", [0, 1_000])
 def test_the_main_path_takes_the_busier_branch(spark, band_edges):
     rows = [
