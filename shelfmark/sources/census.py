@@ -86,7 +86,8 @@ def infer_schemas(records: DataFrame, open_objects: Collection[str] = ()) -> dic
     """
     found: dict[str, dict[Steps, set[str]]] = defaultdict(lambda: defaultdict(set))
     with _repeated_keys_allowed(records):
-        for counts in _passes(_members(_one_of_each_shape(_parsed(records))), open_objects):
+        members = _one_of_each_shape(_members(_parsed(records)), open_objects)
+        for counts in _passes(members, open_objects):
             rows = counts.coalesce(1).take(MAX_PATHS + 1)
             if len(rows) > MAX_PATHS:
                 raise TooManyFieldsError(
@@ -114,13 +115,19 @@ def _parsed(records: DataFrame) -> DataFrame:
     return envelopes.where(f"try_variant_get(envelope, '$.{END_MARK}', 'boolean')")
 
 
-def _one_of_each_shape(envelopes: DataFrame) -> DataFrame:
-    """Records of one shape have the same paths and kinds, so only one need be unfolded."""
+def _one_of_each_shape(members: DataFrame, open_objects: Collection[str]) -> DataFrame:
+    """A field's values of one shape have the same paths and kinds, so only one is unfolded.
+
+    Taken field by field, the shapes add up; those of whole records would multiply.
+    """
+    shape = F.col("shape")
+    is_open = F.col("key").isin(list(open_objects)) & shape.startswith("OBJECT")
     # A shape does not say what a list of mixed elements holds.
-    content = "if(contains(shape, 'VARIANT'), to_json(envelope), NULL)"
+    content = F.when(shape.contains("VARIANT"), F.to_json("value"))
     return (
-        envelopes.withColumn("shape", F.explode(F.array(F.schema_of_variant("envelope"))))
-        .selectExpr(f"xxhash64(entity, shape, {content}) AS shape", "entity", "envelope")
+        members.withColumn("shape", F.explode(F.array(F.schema_of_variant("value"))))
+        .withColumn("shape", F.when(is_open, "OBJECT").otherwise(shape))
+        .withColumn("shape", F.xxhash64("entity", "key", shape, content))
         .dropDuplicates(["shape"])
     )
 
