@@ -12,6 +12,7 @@ overrules it where it is explicit: marked furniture goes, and the prose of an ``
 import hashlib
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +25,45 @@ from shelfmark.llm import urls
 from shelfmark.llm.html_lines import Line, page_lines
 from shelfmark.llm.neighbours import with_neighbours
 from shelfmark.llm.tokens import by_portions
+from shelfmark.operators.numbering import with_places_in_groups, with_row_numbers
+from shelfmark.operators.skew import salted_join
+from shelfmark.operators.staging import StagedParts, stage, stage_counting
 
 # A neighbour with the same headline that holds this share of a page's text is a copy of it.
 COPY_SHARE = 0.8
 
 _PAGE_TYPE = """struct<
-    hashes: array<bigint>,
+    outline: struct<hashes: array<bigint>, sizes: array<int>, headlines: array<int>>,
     lines: array<struct<
         text: string, path: bigint, joint: int, is_headline: boolean, is_prose: boolean,
         is_link: boolean, is_furniture: boolean, in_article: boolean
     >>
 >"""
+_COMPARISON_TYPE = """struct<
+    alignments: array<array<int>>, gaps: array<struct<side: int, missing: int>>, starts_run: boolean
+>"""
 _RESULT_TYPE = "struct<text: string, n_lines: bigint, n_shared: bigint>"
 
+_CONTENT = ["host", "digest"]
+# The most runs that a page tries in one step. A longer search takes more steps.
+_RUNS_PER_STEP = 1 << 16
+
+
+class _Outline(NamedTuple):
+    """All that aligning needs of a page's lines. Furniture has no size and holds no headline."""
+
+    hashes: list[int]
+    sizes: list[int]
+    headlines: list[int]
+
 
 def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text`` of ``html``, ``n_lines`` and ``n_shared``.
 
     The counts are of the page's visible lines, and of those that a neighbour has too. A page is
-    compared with the ``reach`` pages of its host on either side; equal paths go by ``page_id``.
-    Copies of the page among them are passed over, so repeated rows do not erase each other. A page
+    compared with ``reach`` pages of its host on either side; equal paths go by ``page_id``. A
+    host's pages with equal lines count as one, which stands where the first of them does. Near
+    copies of a page are passed over, however many, and the pages beyond take their place. A page
     without neighbours, or without a host, is judged by its markup. Null HTML gives an empty text.
     """
     page_type, result_type = (
@@ -52,31 +72,115 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
 
     def parse(documents: pa.Array) -> pa.Array:
         parsed = map(page_lines, documents.to_pylist())
-        return pa.array([([*map(_line_hash, lines)], lines) for lines in parsed], page_type)
+        return pa.array([(_outline(lines), lines) for lines in parsed], page_type)
 
-    def difference(parsed: pa.Array, neighbours: pa.Array) -> pa.Array:
+    def difference(parsed: pa.Array, alignments: pa.Array) -> pa.Array:
         results = (
-            _difference(page["hashes"].as_py(), _lines(page["lines"].values), others.as_py())
-            for page, others in zip(parsed, neighbours, strict=True)
+            _difference(_lines(lines.values), shared.as_py() or [])
+            for lines, shared in zip(parsed, alignments, strict=True)
         )
         return pa.array(results, result_type)
 
-    key = F.struct(urls.host().alias("host"), urls.path().alias("path"), "page_id")
-    parsed = pages.select(
-        "url", key.alias("key"), by_portions(parse, _PAGE_TYPE, "html").alias("page")
+    address = [urls.host().alias("host"), urls.path().alias("path"), "page_id"]
+    parsed, count = stage_counting(
+        pages.select("url", *address, by_portions(parse, _PAGE_TYPE, "html").alias("page"))
+        .select("url", "host", "path", "page_id", "page.*")
+        .withColumn("digest", F.xxhash64("outline"))
     )
-    host = F.col("key.host")
-    nearest = F.filter(
-        F.concat("before", "after"), lambda other: (other["host"] == host) & (host != "")
+    distinct = (
+        parsed.where(F.col("host") != "")
+        .groupBy(*_CONTENT)
+        .agg(F.min(F.struct("path", "page_id")).alias("first"), F.first("outline").alias("outline"))
     )
-    result = F.arrow_udf(difference, _RESULT_TYPE)("page", nearest["hashes"])
+    ordered = stage(distinct.orderBy("host", "first", "digest").drop("first"))
+    aligned = stage(_alignments(with_row_numbers(ordered, "position"), reach, count))
+    result = F.arrow_udf(difference, _RESULT_TYPE)("lines", "alignments")
     return (
-        with_neighbours(parsed, "key", F.struct(host, "page.hashes"), reach)
-        .select("key.page_id", "url", result.alias("result"))
+        salted_join(parsed.drop("path", "outline"), aligned, _CONTENT, "left", at_most=count)
+        .select("page_id", "url", result.alias("result"))
         .select("page_id", "url", "result.*")
     )
 
 
+def _alignments(pages: DataFrame, reach: int, at_most: int) -> DataFrame:
+    """Per distinct page, the places of the lines that it shares with each of its partners."""
+    comparison_type = to_arrow_type(DataType.fromDDL(_COMPARISON_TYPE))
+
+    def compare(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        results = (
+            _compare(outline, *(_outlines(side.values) for side in sides))
+            for outline, *sides in zip(_outlines(own), before, after, strict=True)
+        )
+        return pa.array(results, comparison_type)
+
+    sides = [
+        F.filter(side, lambda other: other["host"] == F.col("host"))["outline"]
+        for side in ("before", "after")
+    ]
+    compared, n_short = stage_counting(
+        with_neighbours(pages, "position", F.struct("host", "outline"), reach)
+        .withColumn("found", F.arrow_udf(compare, _COMPARISON_TYPE)("outline", *sides))
+        .select(*_CONTENT, "position", "found.*"),
+        where=F.array_size("gaps") > 0,
+    )
+    nearest = compared.select(*_CONTENT, "alignments")
+    if not n_short:
+        return nearest
+    in_runs = pages.join(stage(_runs(compared)), "position")
+    return (
+        nearest.unionByName(_alignments_beyond_copies(in_runs, reach, at_most))
+        .groupBy(*_CONTENT)
+        .agg(F.flatten(F.collect_list("alignments")).alias("alignments"))
+    )
+
+
+def _runs(compared: DataFrame) -> DataFrame:
+    """Number each ``run`` of pages in which every page and the next are copies of each other."""
+    marks = compared.select("position", "starts_run", "gaps")
+    place = F.col("place")
+    run = F.when(F.col("starts_run"), place).otherwise(F.col("position") - place)
+    placed = with_places_in_groups(marks, "starts_run", "position")
+    return placed.select(*marks.columns, run.alias("run"))
+
+
+def _alignments_beyond_copies(pages: DataFrame, reach: int, at_most: int) -> DataFrame:
+    """Fill the ``gaps`` that copies left among a page's partners, looking as far as the host goes.
+
+    The first page of a run stands for all of it, so one comparison passes a run of any length.
+    """
+
+    def align(own: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(_align, _outlines(own), _numbers(others)), pa.list_(pa.int32()))
+
+    heads = pages.where("starts_run").select(
+        "host", "run", F.col("position").alias("head"), "outline.hashes"
+    )
+    seekers = pages.select(*_CONTENT, "position", "run", "outline", F.inline("gaps"))
+    distance, missing = F.col("distance"), F.col("missing")
+    is_new = F.col("shared").isNotNull() & (F.abs(F.col("head") - F.col("position")) > reach)
+    partners = F.sort_array(F.collect_list(F.when(is_new, F.struct(distance, "shared"))))
+    steps, tried, width, n_seekers = StagedParts(pages.sparkSession), 0, 2 * reach, 2 * at_most
+    while n_seekers:
+        tries = seekers.withColumn(
+            "distance", F.explode(F.sequence(F.lit(tried + 1), F.lit(tried + width)))
+        ).withColumn("run", F.col("run") + F.col("side") * distance)
+        tried, width = tried + width, min(4 * width, _RUNS_PER_STEP)
+        goes_on = (missing > 0) & (F.col("farthest") == tried)
+        step, n_seekers = steps.add_counting(
+            salted_join(tries, heads, ["host", "run"], at_most=n_seekers)
+            .withColumn("shared", F.arrow_udf(align, "array<int>")("outline", "hashes"))
+            .groupBy(*_CONTENT, "side", "missing")
+            .agg(partners["shared"].alias("alignments"), F.max(distance).alias("farthest"))
+            .withColumn("alignments", F.slice("alignments", 1, missing))
+            .withColumn("missing", missing - F.array_size("alignments")),
+            where=goes_on,
+        )
+        seekers = pages.select(*_CONTENT, "position", "run", "outline").join(
+            step.where(goes_on).select(*_CONTENT, "side", "missing"), _CONTENT
+        )
+    return steps.read().select(*_CONTENT, "alignments")
+
+
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The places in ``own`` of a longest subsequence that ``other`` has too."""
     common = set(own).intersection(other)
@@ -112,9 +216,24 @@ def _subsequence_lengths(own: list[int], other: list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(bits, dtype=np.int64)])
 
 
-def _difference(hashes: list[int], lines: list[Line], neighbours: list[list[int]]) -> tuple:
-    alignments = [set(common_subsequence(hashes, other)) for other in neighbours]
-    alignments = [shared for shared in alignments if shared and not _is_copy(lines, shared)]
+def _compare(own: _Outline, before: list[_Outline], after: list[_Outline]) -> tuple:
+    """The alignments with the neighbours, the gaps left by copies, and whether a run starts."""
+    earlier, later = ([_align(own, other.hashes) for other in side] for side in (before, after))
+    copies = {-1: earlier.count(None), 1: later.count(None)}
+    gaps = [(side, count) for side, count in copies.items() if count]
+    continues = earlier[:1] == [None] and _align(before[0], own.hashes) is None
+    # A page of nothing but furniture has no text, whatever it is compared with.
+    return [*filter(None, earlier + later)], gaps if any(own.sizes) else [], not continues
+
+
+def _align(own: _Outline, other: list[int]) -> list[int] | None:
+    """The places of the lines that the other page has too, or None if it is a copy."""
+    shared = common_subsequence(own.hashes, other)
+    return None if shared and _is_copy(own, shared) else shared
+
+
+def _difference(lines: list[Line], alignments: list[list[int]]) -> tuple:
+    alignments = [shared for shared in alignments if shared]
     votes = Counter(place for shared in alignments for place in shared)
     own = [
         place
@@ -140,12 +259,10 @@ def _difference(hashes: list[int], lines: list[Line], neighbours: list[list[int]
     return " ".join(kept), len(lines), len(votes)
 
 
-def _is_copy(lines: list[Line], shared: set[int]) -> bool:
-    content = {place: line for place, line in enumerate(lines) if not line.is_furniture}
-    size = sum(len(line.text) for line in content.values())
-    left = sum(len(line.text) for place, line in content.items() if place not in shared)
-    headlines = {place for place, line in content.items() if line.is_headline}
-    same_headline = bool(headlines) and headlines <= shared
+def _is_copy(own: _Outline, shared: list[int]) -> bool:
+    size = sum(own.sizes)
+    left = size - sum(own.sizes[place] for place in shared)
+    same_headline = bool(own.headlines) and set(own.headlines).issubset(shared)
     return left <= (1 - COPY_SHARE) * size * same_headline
 
 
@@ -167,6 +284,14 @@ def _article(lines: list[Line], own: list[int], body: int | None) -> Sequence[in
     return range(first, last + 1)
 
 
+def _outline(lines: list[Line]) -> _Outline:
+    return _Outline(
+        [*map(_line_hash, lines)],
+        [0 if line.is_furniture else len(line.text) for line in lines],
+        [place for place, line in enumerate(lines) if line.is_headline and not line.is_furniture],
+    )
+
+
 def _line_hash(line: Line) -> int:
     digest = hashlib.blake2b(line.text.encode(), digest_size=8).digest()
     return int.from_bytes(digest, "little", signed=True)
@@ -174,3 +299,11 @@ def _line_hash(line: Line) -> int:
 
 def _lines(fields: pa.StructArray) -> list[Line]:
     return list(map(Line, *(field.to_pylist() for field in fields.flatten())))
+
+
+def _outlines(fields: pa.StructArray) -> list[_Outline]:
+    return list(map(_Outline, *map(_numbers, fields.flatten())))
+
+
+def _numbers(arrays: pa.ListArray) -> list[list[int]]:
+    return [array.values.to_numpy().tolist() for array in arrays]

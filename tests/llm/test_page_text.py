@@ -54,6 +54,37 @@ def test_copies_of_a_page_do_not_erase_each_other(spark, layout):
     assert_rows(found.select("page_id", "text"), [(row[0], text) for row, text in made])
 
 
+def test_every_one_of_many_copies_loses_its_furniture(spark, as_if_large):
+    (_, url, html), text = page(1, FLAT, "a.example")
+    made = [((100 + visit, f"{url}?utm={visit}", html), text) for visit in range(50)]
+    made += [made[0], page(0, FLAT, "a.example"), page(2, FLAT, "a.example")]
+    found = extract_main_text(pages(spark, [row for row, _ in made]))
+    assert_rows(found.select("page_id", "text"), [(row[0], text) for row, text in made])
+
+
+def test_partners_are_found_beyond_any_number_of_near_copies(spark):
+    dated = FLAT + "<footer>{noise}</footer>"
+    sites = [
+        (dated, "first.example", [0] * 50 + [1]),
+        (NESTED, "last.example", [1] + [0] * 50),
+        (NESTED, "amid.example", [0] * 37 + [1] + [0] * 20),
+    ]
+    made = [
+        page(100 * at + number, layout, site, article)
+        for at, (layout, site, articles) in enumerate(sites)
+        for number, article in enumerate(articles)
+    ]
+    found = extract_main_text(pages(spark, [row for row, _ in made]))
+    assert_rows(found.select("page_id", "text"), [(row[0], text) for row, text in made])
+
+
+def test_a_page_looks_past_all_longer_pages_that_hold_it(spark):
+    short, text = page(0, FLAT, "a.example")
+    longer = [page(number, FLAT + "<p>{noise}", "a.example", 0)[0] for number in range(1, 30)]
+    found = extract_main_text(pages(spark, [short, *longer, page(30, FLAT, "a.example")[0]]))
+    assert_rows(found.where("page_id = 0").select("text"), [(text,)])
+
+
 def test_odd_pages_give_what_text_they_have(spark):
     expected = {
         (1, "https://a.example/", None): "",
