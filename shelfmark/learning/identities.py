@@ -8,15 +8,15 @@ from shelfmark.functions.works import main_source_id
 from shelfmark.learning.splits import is_train, split
 from shelfmark.learning.voting import WEIGHT_TYPE, learn_clues, tally
 from shelfmark.operators.skew import salted_join, tiled_join
-from shelfmark.operators.staging import stage
+from shelfmark.operators.staging import stage, stage_counting
 from shelfmark.operators.versions import current
 from shelfmark.sources.tables import read_tables
 
 # The parts of a context are 64-bit hashes. This one is part of every context.
 _NAME_ALONE = 0
-# A team is a Bloom filter of so many 64-bit words, in which every co-author's name sets two bits.
-_TEAM_WORDS = 16
 _TEAM_WEIGHT = 1.5
+# A decimal, so that sums do not depend on the order of adding.
+_TERM_TYPE = "decimal(18, 12)"
 
 
 def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
     place = ["work_id", "position"]
     cases = asking.withColumn("context", F.explode("context")).select(*place, clue)
     votes = salted_join(cases, model, "clue").drop("clue").unionByName(
-        _team_votes(asking, known, names)
+        _team_votes(entries, asking, names)
     )
     decided = tally(votes, place).withColumnRenamed("label", "predicted_author_id")
-    return asking.drop("name", "context", "team").join(decided, place, "left")
+    return asking.drop("name", "context", "member").join(decided, place, "left")
 
 
 def run_disambiguate_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -63,16 +63,14 @@ def _entries(works: DataFrame) -> DataFrame:
         F.col("authorships.institution_ids").alias("institutions"),
     )
     subject = F.array_append(_parts("topic", "topics.id"), _part("source", main_source_id()))
-    team = _team(F.transform("authorships.author.display_name", _plain_name))
-    own = _team(F.array(_plain_name("entry.author_name")))
     of_entry = F.array(
         F.lit(_NAME_ALONE),
         _part("affiliation", F.lower(F.nullif("entry.affiliation", F.lit("")))),
     )
     context = F.concat(of_entry, _parts("institution", "entry.institutions"), "subject")
     return (
-        current(works, byline=byline, subject=subject, team=team)
-        .select("id", "subject", "team", F.posexplode("byline").alias("place", "entry"))
+        current(works, byline=byline, subject=subject)
+        .select("id", "subject", F.posexplode("byline").alias("place", "entry"))
         .where(F.col("entry.author_name").isNotNull())
         .select(
             F.col("id").alias("work_id"),
@@ -81,57 +79,55 @@ def _entries(works: DataFrame) -> DataFrame:
             split("entry.author_id").alias("split"),
             "entry.author_id",
             F.array_except(context, F.array(F.lit(None))).alias("context"),
-            F.zip_with("team", own, lambda all_bits, bits: all_bits - bits).alias("team"),
+            _part("name", F.nullif(_plain_name("entry.author_name"), F.lit(""))).alias("member"),
         )
     )
 
 
-def _team(names: Column) -> Column:
-    """A byline of any length in a fixed number of bits, which each author can carry."""
-    bits = F.flatten(
-        F.transform(
-            F.array_compact(names),
-            lambda name: F.array(
-                *[F.pmod(F.hash(name, F.lit(n)), 64 * _TEAM_WORDS) for n in (1, 2)]
-            ),
-        )
+def _team_votes(entries: DataFrame, asking: DataFrame, names: DataFrame) -> DataFrame:
+    """For each namesake, how surprising the overlap of their co-authors with the byline is."""
+    teams = stage(entries.select("work_id", F.col("member").alias("partner")).dropna().distinct())
+    circles = stage(_circles(entries.where(is_train()), teams, names))
+    candidates = stage(
+        tiled_join(asking.select("work_id", "position", "name", "member"), names, "name")
+    )
+    surprise = F.sum("surprise").cast("double")
+    return (
+        salted_join(_with_partners(candidates, teams), circles, ["author_id", "partner"])
+        .groupBy("work_id", "position", F.col("author_id").alias("label"))
+        .agg((_TEAM_WEIGHT * F.log1p(surprise)).cast(WEIGHT_TYPE).alias("weight"))
     )
 
-    def with_bit(words: Column, bit: Column) -> Column:
-        value = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        return F.transform(
-            words,
-            lambda word, at: word.bitwiseOR(F.when(at == F.shiftright(bit, 6), value).otherwise(0)),
-        )
-
-    return F.aggregate(bits, F.array_repeat(F.lit(0).cast("bigint"), _TEAM_WORDS), with_bit)
 
+def _circles(known: DataFrame, teams: DataFrame, names: DataFrame) -> DataFrame:
+    """Every ``partner`` of the authors in ``names``, and the ``surprise`` of meeting them again.
 
-def _team_votes(asking: DataFrame, known: DataFrame, names: DataFrame) -> DataFrame:
-    """For each namesake, how surprising the overlap of their co-authors with the byline is."""
-    every_word = [F.bit_or(F.col("team")[at]) for at in range(_TEAM_WORDS)]
-    circles = known.groupBy("author_id").agg(F.array(*every_word).alias("circle"))
-    candidates = stage(names.join(circles, "author_id"))
+    It grows with the partner's share of the author's works, over the name's share of all bylines.
+    Each work is divided among its own co-authors, so a very long byline says little about each of
+    its names and does not drown the partners of the author's other works.
+    """
+    sizes = teams.groupBy("work_id").agg(F.count("*").alias("size"))
+    seats, n_seats = stage_counting(teams.join(known, "work_id", "left_semi"))
+    chances = seats.groupBy("partner").agg((F.count("*") / max(n_seats, 1)).alias("chance"))
+
+    signed = known.select("work_id", "author_id", "member").distinct()
+    wanted = salted_join(signed, names.select("author_id").distinct(), "author_id", "left_semi")
+    written = stage(wanted.join(sizes, "work_id"))
+    totals = written.groupBy("author_id").agg(F.count("*").alias("works"))
+    part = (1 / F.greatest(F.col("size") - 1, F.lit(1))).cast(_TERM_TYPE)
+    ties, count = stage_counting(
+        _with_partners(written, teams).groupBy("author_id", "partner").agg(F.sum(part).alias("tie"))
+    )
+    surprise = F.log1p(F.col("tie").cast("double") / F.col("works") / F.col("chance"))
+    return salted_join(
+        salted_join(ties, totals, "author_id", at_most=count), chances, "partner", at_most=count
+    ).select("author_id", "partner", surprise.cast(_TERM_TYPE).alias("surprise"))
 
-    def ones(words: Column | str) -> Column:
-        return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
 
-    found = ones(F.zip_with("team", "circle", lambda one, other: one.bitwiseAND(other)))
-    shared, expected = F.col("shared"), F.col("expected")
-    surprise = shared * F.log(shared / expected) - shared + expected
-    return (
-        tiled_join(asking.select("work_id", "position", "name", "team"), candidates, "name")
-        .withColumns(
-            {"shared": found, "expected": ones("team") * ones("circle") / (64 * _TEAM_WORDS)}
-        )
-        .where(shared > expected + 1)
-        .select(
-            "work_id",
-            "position",
-            F.col("author_id").alias("label"),
-            (_TEAM_WEIGHT * F.log1p(surprise)).cast(WEIGHT_TYPE).alias("weight"),
-        )
-    )
+def _with_partners(entries: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each entry once for every other name on its byline."""
+    pairs = tiled_join(entries, teams, "work_id")
+    return pairs.where(~F.col("partner").eqNullSafe(F.col("member")))
 
 
 def _names(known: DataFrame, authors: DataFrame) -> DataFrame:

@@ -238,6 +238,30 @@ def test_a_middle_author_tells_namesakes_apart(spark):
     assert_rows(found.select("work_id", "predicted_author_id"), [("W4", "A2"), ("W5", "A1")])
 
 
+@pytest.mark.parametrize("crowd", [600, 3_000])
+def test_a_long_byline_does_not_drown_an_authors_other_partners(spark, crowd):
+    # The people are made up for the test.
+    def byline(author_id, *partners):
+        others = [authorship(f"B{name}", name) for name in partners]
+        return [others[0], authorship(author_id, "Ada Salt"), *others[1:]]
+
+    rows = [
+        work("W2", authorships=byline("A1", "Lee First", "Bo Reed", "Kim Last")),
+        work("W3", authorships=byline("A2", "Lee First", "Cy Tide", "Kim Last")),
+        work("W4", authorships=byline(None, "Lee First", "Cy Tide", "Kim Last")),
+        work("W5", authorships=byline(None, "Lee First", "Bo Reed", "Kim Last")),
+        work("W6", authorships=byline("A2", *[f"Member No{n}" for n in range(1, crowd)])),
+        work("W7", authorships=byline("A1", "Di Moss")),
+        work("W8", authorships=byline(None, "Cy Tide")),
+        work("W9", authorships=byline(None, "Member No7", "Member No555")),
+    ]
+    found = disambiguate_authors(table(spark, "works", rows), table(spark, "authors", []))
+    assert_rows(
+        found.select("work_id", "predicted_author_id"),
+        [("W4", "A2"), ("W5", "A1"), ("W8", "A2"), ("W9", "A2")],
+    )
+
+
 def test_even_an_authors_commonest_source_suggests_others(spark):
     uses = {"S1": ["A"], "S2": ["A"], "S3": ["A"], "S4": [*"ABCDEF"], "linked": [*"BCDEF"]}
     uses["popular"] = [*"GHIJKLM"]
