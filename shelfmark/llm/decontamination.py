@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Items and documents are cut into template windows, which are joined by hash. Matches at the same
-distance form an alignment. It counts only if its slots are filled consistently: each of the item's
-values has one replacement, and different names stay different. A Bloom filter of bounded size keeps
-nearly all windows of the corpus out of the join, and the benchmark itself may be of any size.
+distance form an alignment. It counts only if it holds a few plain words in all and its slots are
+filled consistently: each of the item's values has one replacement, and different names stay
+different. A Bloom filter of bounded size keeps nearly all windows of the corpus out of the join,
+and the benchmark itself may be of any size.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import IDENTITY, identity, let, spare_name, with_findings
-from shelfmark.llm.templates import WINDOWS_TYPE, Lexicon, template_windows
+from shelfmark.llm.templates import MIN_WORDS, WINDOWS_TYPE, Lexicon, template_windows
 from shelfmark.llm.tokens import by_portions
 from shelfmark.operators.skew import salted_join
 from shelfmark.operators.staging import stage, stage_counting, stage_measuring
@@ -128,9 +129,9 @@ def _excerpts(documents: DataFrame, windows: Column) -> DataFrame:
     """
 
     def from_the_first(first: Column) -> Column:
+        unused = ("text_tokens", "plain")
         return F.transform(
-            "windows",
-            lambda own: own.withField("start", own["start"] - first).dropFields("text_tokens"),
+            "windows", lambda own: own.withField("start", own["start"] - first).dropFields(*unused)
         )
 
     return (
@@ -166,7 +167,11 @@ def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.n
 
 
 def _consistent_alignments(matches: DataFrame) -> DataFrame:
-    """The item's tokens that each alignment has ``covered``, and whether it ``changed`` a value."""
+    """The item's tokens that each alignment has ``covered``, and whether it ``changed`` a value.
+
+    An alignment is judged as a whole, and also by just the windows that have enough plain words
+    of their own, so that a list of unrelated values does not hide the copied prose beside it.
+    """
 
     def replacements(slots: str) -> Column:
         pairs = F.arrays_zip(F.col(f"item_{slots}").alias("old"), F.col(slots).alias("new"))
@@ -177,13 +182,20 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
 
     start, both = F.col("item_start"), F.concat("names", "quantities")
     conflicts = repeats("names.old") + repeats("names.new") + repeats("quantities.old")
+    tokens = F.sequence(start, start + F.col("width") - 1)
+    words = F.filter(tokens, lambda _, offset: F.getbit("plain", offset) == 1)
+    stands_alone = ~F.col("verbatim") & (F.bit_count("plain") >= MIN_WORDS)
+    ways = F.when(stands_alone, F.lit([True, False])).otherwise(F.lit([True]))
     return (
-        matches.groupBy("excerpt", *_ITEM, "verbatim", F.col("start") - start)
+        matches.withColumn("whole", F.explode(ways))
+        .groupBy("excerpt", *_ITEM, "verbatim", "whole", F.col("start") - start)
         .agg(
-            _union(F.sequence(start, start + F.col("width") - 1)).alias("covered"),
+            _union(tokens).alias("covered"),
+            _union(words).alias("words"),
             replacements("names"),
             replacements("quantities"),
         )
+        .where(F.array_size("words") >= MIN_WORDS)
         .where(conflicts <= TOLERATED_CONFLICTS * F.array_size(both))
         .withColumn("changed", F.exists(both, lambda slot: slot["old"] != slot["new"]))
     )

@@ -16,7 +16,7 @@ from shelfmark.llm.tokens import DIGIT, Tokens, bare_words, lists, structs, toke
 
 WINDOWS_TYPE = """array<struct<
     hash: bigint, start: bigint, width: bigint, text_tokens: bigint, verbatim: boolean,
-    names: array<bigint>, quantities: array<bigint>
+    plain: bigint, names: array<bigint>, quantities: array<bigint>
 >>"""
 
 # English number words.
@@ -43,10 +43,10 @@ OPENERS = """
     for from given how if in is it its let of on so suppose that the then there these they this
     to was we what when where which while who why with you
 """
+# A passage with fewer plain words than this would match any list of numbers or names.
+MIN_WORDS = 3
 
 _WORD, _NAME, _NUMBER, _UNIT, _OPENER, _UNIT_LETTER = range(6)
-# A window with fewer words than this would match any list of numbers or names.
-_MIN_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -90,18 +90,25 @@ def template_windows(
     """Each text's windows of the given widths, with the hashed values that fill their slots.
 
     ``select`` takes window hashes and returns the positions of those that are worth returning.
+    ``plain`` has a bit for each token of a window, set for plain words. A text gives no template
+    windows if all of them together hold fewer than ``MIN_WORDS`` of its plain words.
     """
     tokens = tokenize(texts, bare_words)
     typed = lexicon.slots(tokens)
     owners, windows = [], []
     for verbatim, slots in ((True, np.zeros_like(typed)), (False, typed)):
         canonical = np.where(slots > 0, slots.astype(np.uint64), tokens.hash)
+        selected, covered = [], np.zeros(len(slots), bool)
         for width in widths:
             hashes = window_hashes(canonical, width).view(np.int64)
             first = select(hashes) if select else np.arange(len(hashes))
             first = first[tokens.place[first] + width <= tokens.counts[tokens.text[first]]]
             span = first[:, None] + np.arange(width)
-            span = span[(slots[span] == _WORD).sum(axis=1) >= _MIN_WORDS]
+            covered[span] = True
+            selected.append((span, hashes))
+        words = np.bincount(tokens.text[covered & (slots == _WORD)], minlength=len(texts))
+        for span, hashes in selected:
+            span = span[words[tokens.text[span[:, 0]]] >= MIN_WORDS]
             owners.append(tokens.text[span[:, 0]])
             windows.append(_described(tokens, span, slots[span], hashes[span[:, 0]], verbatim))
     owner = np.concatenate(owners)
@@ -121,6 +128,7 @@ def _described(
         width=np.full(len(span), span.shape[1]),
         text_tokens=tokens.counts[tokens.text[first]],
         verbatim=np.full(len(span), verbatim),
+        plain=(slots == _WORD) @ (1 << np.arange(span.shape[1])),
         names=lists(values[is_name], is_name.sum(axis=1)),
         quantities=lists(values[is_quantity], is_quantity.sum(axis=1)),
     )

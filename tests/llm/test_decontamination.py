@@ -56,6 +56,31 @@ def test_copies_and_consistent_variants_leak(spark, as_if_large, monkeypatch, fi
     )
 
 
+def test_items_dense_in_slots_leak_but_bare_lists_do_not(spark):
+    task = "put these values in rising order and then give the one that stands in the middle:"
+    items = {
+        1: "Alice has 3 kg, Bob 5 kg, Carol 7 kg, Dave 9 kg. Who has most?",
+        2: "add 1 2 3 4 5 6 7 8 9 to 10 11 12 13 14 15 16 17 18 pairwise",
+        3: f"{task} 1 2 3 4 5 6 6 6 6 6 6 6 6 6",
+    }
+    cases = {
+        "Emil has 4 lb, Fay 6 lb, Gus 8 lb, Hal 2 lb. Who has most?": (1, 16),
+        "Emil has 4 lb, Emil 6 oz, Emil 8 km, Emil 2 ml. Who has most?": None,
+        "add 21 22 23 24 25 26 27 28 29 to 30 31 32 33 34 35 36 37 38 pairwise": (2, 21),
+        "add 21 22 23 24 25 26 27 28 29 to 30 31 32 33 34 35 36 37 38 twice " * 2: None,
+        " ".join(map(str, range(40, 80))): None,
+        f"{task} 41 42 43 44 45 46 47 48 49 50 51 52 53 54": (3, 21),
+    }
+    texts = {
+        number: f"{prose(number)} x {held} x {prose(-number)}" for number, held in enumerate(cases)
+    }
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert_rows(
+        leaks.select("doc_id", "item_id", "matched_tokens", "reparameterised"),
+        [(number, *leak, True) for number, leak in enumerate(cases.values()) if leak],
+    )
+
+
 def test_odd_rows_are_clean_and_a_leak_is_found_at_any_depth(spark):
     leaking = [(None, QUESTION), (6, f"{LONG_TEXT} {PASSAGE}"), (8, PASSAGE), (8, PASSAGE)]
     rows = with_clashing_columns(documents(spark, ODD_ROWS + leaking))
