@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import folded, words
 from shelfmark.functions.works import main_source_id
-from shelfmark.learning.splits import is_train, split
+from shelfmark.learning.splits import is_held_out, is_train, split
 from shelfmark.learning.voting import WEIGHT_TYPE, learn_clues, tally
 from shelfmark.operators.skew import salted_join, tiled_join
-from shelfmark.operators.staging import stage, stage_counting
+from shelfmark.operators.staging import stage, stage_measuring
 from shelfmark.operators.versions import current
+from shelfmark.session import shuffle_tasks
 from shelfmark.sources.tables import read_tables
 
 # The parts of a context are 64-bit hashes. This one is part of every context.
@@ -17,6 +18,7 @@ _NAME_ALONE = 0
 _TEAM_WEIGHT = 1.5
 # A decimal, so that sums do not depend on the order of adding.
 _TERM_TYPE = "decimal(18, 12)"
+_PLACE = ["work_id", "position"]
 
 
 def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
@@ -28,26 +30,36 @@ def disambiguate_authors(works: DataFrame, authors: DataFrame) -> DataFrame:
     Authorships of held-out works are decided the same way with their id hidden, and are returned
     as the ``test`` split to show how often the answer is right.
     """
-    entries = stage(_entries(works))
+    bylines = stage(_bylines(works))
+    entries = _entries(bylines)
     known = entries.where(is_train())
     asking = stage(entries.where(~is_train()).withColumn("name", _plain_name("author_name")))
 
     asked = asking.select("name").distinct()
     names = stage(_names(known, authors).join(asked, "name", "left_semi"))
-    contexts = known.select("author_id", F.explode("context").alias("context")).union(
-        authors.select("id", F.lit(_NAME_ALONE)).distinct()
-    )
+    listed = authors.select("id").distinct().withColumn("context", F.array(F.lit(_NAME_ALONE)))
+    contexts = known.select("author_id", "context").union(listed)
     clue = F.xxhash64("name", "context").alias("clue")
-    examples = salted_join(contexts, names, "author_id").select(clue, "author_id", F.lit(1))
+    examples = (
+        salted_join(contexts, names.hint("merge"), "author_id")
+        .withColumn("context", F.explode("context"))
+        .select(clue, "author_id", F.lit(1))
+    )
     model = learn_clues(examples.toDF("clue", "label", "sightings"))
 
-    place = ["work_id", "position"]
-    cases = asking.withColumn("context", F.explode("context")).select(*place, clue)
-    votes = salted_join(cases, model, "clue").drop("clue").unionByName(
-        _team_votes(entries, asking, names)
+    cases = asking.withColumn("context", F.explode("context")).select(*_PLACE, clue)
+    shared = _shared_partners(_questions(bylines, asking), _circles(bylines, names))
+    team_weight = (_TEAM_WEIGHT * F.log1p(F.sum("surprise").cast("double"))).cast(WEIGHT_TYPE)
+    # Shared partners have no clue, so all of a namesake's make one vote.
+    votes = (
+        salted_join(cases, model.hint("merge"), "clue")
+        .unionByName(shared, allowMissingColumns=True)
+        .repartition(shuffle_tasks(works.sparkSession), *_PLACE)
+        .groupBy(*_PLACE, "label", "clue")
+        .agg(F.coalesce(F.max("weight"), team_weight).alias("weight"))
     )
-    decided = tally(votes, place).withColumnRenamed("label", "predicted_author_id")
-    return asking.drop("name", "context", "member").join(decided, place, "left")
+    decided = tally(votes, _PLACE).withColumnRenamed("label", "predicted_author_id")
+    return asking.drop("name", "context", "member").join(decided, _PLACE, "left")
 
 
 def run_disambiguate_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +67,8 @@ def run_disambiguate_authors(spark: SparkSession, root: str) -> DataFrame:
     return disambiguate_authors(*read_tables(spark, root, "works", "authors"))
 
 
-def _entries(works: DataFrame) -> DataFrame:
+def _bylines(works: DataFrame) -> DataFrame:
+    """Each current work's ``subject`` and ``byline``. A ``member`` is the hash of a plain name."""
     byline = F.arrays_zip(
         F.col("authorships.author.id").alias("author_id"),
         F.col("authorships.author.display_name").alias("author_name"),
@@ -63,14 +76,28 @@ def _entries(works: DataFrame) -> DataFrame:
         F.col("authorships.institution_ids").alias("institutions"),
     )
     subject = F.array_append(_parts("topic", "topics.id"), _part("source", main_source_id()))
-    of_entry = F.array(
-        F.lit(_NAME_ALONE),
-        _part("affiliation", F.lower(F.nullif("entry.affiliation", F.lit("")))),
-    )
-    context = F.concat(of_entry, _parts("institution", "entry.institutions"), "subject")
+
+    def hashed(entry: Column) -> Column:
+        affiliation = _part("affiliation", F.lower(_unless_empty(entry["affiliation"])))
+        institutions = _parts("institution", entry["institutions"])
+        return F.struct(
+            entry["author_id"].alias("author_id"),
+            entry["author_name"].alias("author_name"),
+            F.concat(F.array(F.lit(_NAME_ALONE), affiliation), institutions).alias("context"),
+            _plain_name(entry["author_name"]).alias("member"),
+        )
+
+    def with_member(entry: Column) -> Column:
+        return entry.withField("member", _part("name", _unless_empty(entry["member"])))
+
+    byline = F.transform(F.transform(byline, hashed), with_member)
+    return current(works, byline=byline, subject=subject)
+
+
+def _entries(bylines: DataFrame) -> DataFrame:
+    context = F.concat("entry.context", "subject")
     return (
-        current(works, byline=byline, subject=subject)
-        .select("id", "subject", F.posexplode("byline").alias("place", "entry"))
+        bylines.select("id", "subject", F.posexplode("byline").alias("place", "entry"))
         .where(F.col("entry.author_name").isNotNull())
         .select(
             F.col("id").alias("work_id"),
@@ -79,55 +106,80 @@ def _entries(works: DataFrame) -> DataFrame:
             split("entry.author_id").alias("split"),
             "entry.author_id",
             F.array_except(context, F.array(F.lit(None))).alias("context"),
-            _part("name", F.nullif(_plain_name("entry.author_name"), F.lit(""))).alias("member"),
+            "entry.member",
         )
     )
 
 
-def _team_votes(entries: DataFrame, asking: DataFrame, names: DataFrame) -> DataFrame:
-    """For each namesake, how surprising the overlap of their co-authors with the byline is."""
-    teams = stage(entries.select("work_id", F.col("member").alias("partner")).dropna().distinct())
-    circles = stage(_circles(entries.where(is_train()), teams, names))
-    candidates = stage(
-        tiled_join(asking.select("work_id", "position", "name", "member"), names, "name")
+def _shared_partners(questions: DataFrame, circles: DataFrame) -> DataFrame:
+    """The ``surprise`` of each partner of an asking name with whom a namesake has written before.
+
+    It grows with the partner's share of the author's works, over the name's share of all bylines.
+    Name and partner are matched at once, so namesakes who share no partner are never listed.
+    """
+    pair = F.xxhash64("member", "partner").alias("pair")
+    answers = circles.withColumn("member", F.explode("members")).select(pair, "author_id", "share")
+    surprise = F.log1p(F.col("share") / F.col("chance")).cast(_TERM_TYPE)
+    return tiled_join(questions.select(*_PLACE, pair, "chance"), answers, "pair").select(
+        *_PLACE, F.col("author_id").alias("label"), surprise.alias("surprise")
     )
-    surprise = F.sum("surprise").cast("double")
-    return (
-        salted_join(_with_partners(candidates, teams), circles, ["author_id", "partner"])
-        .groupBy("work_id", "position", F.col("author_id").alias("label"))
-        .agg((_TEAM_WEIGHT * F.log1p(surprise)).cast(WEIGHT_TYPE).alias("weight"))
+
+
+def _questions(bylines: DataFrame, asking: DataFrame) -> DataFrame:
+    """Each asking entry once per ``partner`` on its byline, with the ``chance`` of that name.
+
+    The chance is its share of the train bylines. A name that is on none of them is in no circle.
+    """
+    teaches = ~is_held_out() & F.exists("byline", _is_known)
+    asks = is_held_out() | F.exists("byline", lambda entry: ~_is_known(entry))
+    seat = [F.col("id").alias("work_id"), F.explode(_team()).alias("partner")]
+    counts, found = stage_measuring(
+        bylines.where(teaches).select(seat).groupBy("partner").count(), seats=F.sum("count")
     )
+    chances = counts.select("partner", (F.col("count") / (found["seats"] or 1)).alias("chance"))
+    teams = stage(salted_join(bylines.where(asks).select(seat), chances.hint("merge"), "partner"))
+    pairs = tiled_join(asking.select(*_PLACE, "member"), teams, "work_id")
+    return pairs.where(F.col("partner") != F.col("member"))
 
 
-def _circles(known: DataFrame, teams: DataFrame, names: DataFrame) -> DataFrame:
-    """Every ``partner`` of the authors in ``names``, and the ``surprise`` of meeting them again.
+def _circles(bylines: DataFrame, names: DataFrame) -> DataFrame:
+    """Every ``partner`` of the authors in ``names``, and their ``share`` of the author's works.
 
-    It grows with the partner's share of the author's works, over the name's share of all bylines.
     Each work is divided among its own co-authors, so a very long byline says little about each of
-    its names and does not drown the partners of the author's other works.
+    its names and does not drown the partners of the author's other works. ``members`` are the
+    author's own names.
     """
-    sizes = teams.groupBy("work_id").agg(F.count("*").alias("size"))
-    seats, n_seats = stage_counting(teams.join(known, "work_id", "left_semi"))
-    chances = seats.groupBy("partner").agg((F.count("*") / max(n_seats, 1)).alias("chance"))
-
-    signed = known.select("work_id", "author_id", "member").distinct()
-    wanted = salted_join(signed, names.select("author_id").distinct(), "author_id", "left_semi")
-    written = stage(wanted.join(sizes, "work_id"))
+    signers = F.transform(
+        F.filter("byline", _is_known), lambda entry: entry.dropFields("author_name", "context")
+    )
+    written = (
+        bylines.where(~is_held_out())
+        .withColumn("team", _team())
+        .where(F.array_size("team") > 0)
+        .select("team", F.inline(F.array_distinct(signers)))
+    )
     totals = written.groupBy("author_id").agg(F.count("*").alias("works"))
-    part = (1 / F.greatest(F.col("size") - 1, F.lit(1))).cast(_TERM_TYPE)
-    ties, count = stage_counting(
-        _with_partners(written, teams).groupBy("author_id", "partner").agg(F.sum(part).alias("tie"))
+    members = F.collect_list(_part("name", F.col("name"))).alias("members")
+    wanted = names.groupBy("author_id").agg(members).join(totals.hint("merge"), "author_id")
+    part = (1 / F.greatest(F.array_size("team") - 1, F.lit(1))).cast(_TERM_TYPE)
+    # Bylines travel as lists, and turn into pairs in the task that holds their author.
+    ties = (
+        salted_join(written, wanted.hint("merge"), "author_id")
+        .withColumn("tie", part)
+        .withColumn("partner", F.explode("team"))
+        .where(~F.col("partner").eqNullSafe(F.col("member")))
+        .groupBy("author_id", "members", "works", "partner")
+        .agg((F.sum("tie").cast("double") / F.col("works")).alias("share"))
     )
-    surprise = F.log1p(F.col("tie").cast("double") / F.col("works") / F.col("chance"))
-    return salted_join(
-        salted_join(ties, totals, "author_id", at_most=count), chances, "partner", at_most=count
-    ).select("author_id", "partner", surprise.cast(_TERM_TYPE).alias("surprise"))
+    return stage(ties.drop("works"))
+
 
+def _is_known(entry: Column) -> Column:
+    return entry["author_id"].isNotNull() & entry["author_name"].isNotNull()
 
-def _with_partners(entries: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each entry once for every other name on its byline."""
-    pairs = tiled_join(entries, teams, "work_id")
-    return pairs.where(~F.col("partner").eqNullSafe(F.col("member")))
+
+def _team() -> Column:
+    return F.array_except("byline.member", F.array(F.lit(None)))
 
 
 def _names(known: DataFrame, authors: DataFrame) -> DataFrame:
@@ -152,9 +204,13 @@ def _plain_name(name: Column | str) -> Column:
     return F.array_join(words(F.regexp_replace(folded(name), r"^([^,]*),(.*)$", "$2 $1")), " ")
 
 
+def _unless_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
 def _part(kind: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value))
 
 
-def _parts(kind: str, values: str) -> Column:
+def _parts(kind: str, values: Column | str) -> Column:
     return F.coalesce(F.transform(values, lambda value: _part(kind, value)), F.array())
