@@ -5,17 +5,24 @@ A quarter of them rest, or neighbours would swap places for ever. Once sweeps ga
 community becomes one node of a much smaller graph, and so on until modularity stops growing.
 Weights are whole numbers and ties go by node number, so the same works always give the same
 communities.
+
+The links of a level are shuffled once, into cached lists. A sweep sends only the nodes' states to
+these lists, and packed offers back; see ``offers``.
 """
 
 from __future__ import annotations
 
+import math
+from contextlib import ExitStack, closing
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.graphs.network import citation_graph
-from shelfmark.operators.skew import find_hot_keys, salted_join
+from shelfmark.graphs.offers import best_offers
+from shelfmark.operators.skew import MAX_HOT_KEYS, find_hot_keys, salted_join
 from shelfmark.operators.staging import StagedSteps, stage, stage_measuring
 from shelfmark.sources.tables import read_table
 
@@ -23,24 +30,17 @@ _RESTS_ONCE_IN = 4
 # Modularity has converged when a sweep adds less than this share of it, or a level less than this.
 _MIN_SWEEP_GAIN = 0.02
 _MIN_GAIN = 0.02
+# These decide only where the work is done. A task holds its links in memory.
+_MIN_TASK_LINKS = 20_000
+_MAX_TASK_LINKS = 750_000
+_MAX_BROADCAST_VOLUMES = 500_000
 
 
 def citation_communities(works: DataFrame) -> DataFrame:
     """Each linked work with the smallest id in its community as ``community_id``."""
     graph = citation_graph(works)
-    level = _Level(graph.links().withColumn("weight", F.lit(1).cast("bigint")))
-    assignments = [level.settle()]
-    level = level.merged(assignments[0])
-    while True:
-        assignment = level.settle()
-        coarser = level.merged(assignment)
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            assignments.append(assignment)
-        if gain < _MIN_GAIN:
-            break
-        level = coarser
-
+    both_ways = "stack(2, citing, cited, cited, citing) AS (node, other)"
+    assignments = _assignments(graph.edges.selectExpr(both_ways, "1L AS weight"))
     members = assignments.pop()
     for finer in reversed(assignments):
         finer, groups = finer.toDF("node", "group"), members.toDF("group", "community")
@@ -56,14 +56,55 @@ def run_citation_communities(spark: SparkSession, root: str) -> DataFrame:
     return citation_communities(read_table(spark, root, "works"))
 
 
+def _assignments(links: DataFrame) -> list[DataFrame]:
+    """The ``community`` of each ``node`` of every level, the finest first."""
+    with ExitStack() as levels:
+        level, assignments = levels.enter_context(closing(_Level(links))), []
+        while True:
+            is_first = not assignments
+            assignment = level.settle()
+            coarser = levels.enter_context(closing(level.merged(assignment)))
+            level.close()
+            gain = coarser.modularity - level.modularity
+            if is_first or gain > 0:
+                assignments.append(assignment)
+            if not is_first and gain < _MIN_GAIN:
+                return assignments
+            level = coarser
+
+
 class _Level:
-    """A graph of ``node``, ``other`` and ``weight``, listed in both directions, and its totals."""
+    """A graph and its totals, from stored rows of ``node``, ``other`` and ``weight``.
+
+    Links are listed in both directions. One that is listed repeatedly counts once.
+    """
 
     def __init__(self, links: DataFrame):
-        self.links = stage(links)
-        nodes = self.links.groupBy("node").agg(
-            F.sum("weight").alias("degree"),
-            F.expr("sum(if(node = other, weight, 0)) AS inside"),
+        n_links, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, n_links // _MIN_TASK_LINKS)
+        self.tasks = max(2, busy_cores, math.ceil(n_links / _MAX_TASK_LINKS))
+        # The list of a node with very many links is cut into several rows.
+        self.hot = find_hot_keys(links, "node", n_links)
+        self.keys = ["node", "part"] if self.hot.parts else ["node"]
+        self.lists = (
+            self.hot.dealt(links, "node", "part", by="other")
+            .select(*self.keys, "other", "weight")
+            .repartition(self.tasks, *self.keys)
+            .distinct()
+            .groupBy(*self.keys)
+            .agg(
+                F.collect_list(F.struct("other", "weight")).alias("links"),
+                F.sum("weight").alias("degree"),
+                F.expr("sum(if(node = other, weight, 0)) AS inside"),
+            )
+            .selectExpr("*", "links.other AS others", "links.weight AS weights")
+            .drop("links")
+            .persist(StorageLevel.DISK_ONLY)
+        )
+        nodes = self.lists.groupBy("node").agg(
+            F.sum("degree").alias("degree"),
+            F.sum("inside").alias("inside"),
+            F.sum(F.array_size("others")).alias("links"),
         )
         self.nodes, found = stage_measuring(
             nodes,
@@ -76,25 +117,24 @@ class _Level:
         self.inside = found["inside"] or 0
         # The modularity of the grouping in which every node is a community of its own.
         self.modularity = self._modularity(found)
-        self.hubs = find_hot_keys(self.links, "node", self.size)
+
+    def close(self) -> None:
+        self.lists.unpersist()
 
     def settle(self) -> DataFrame:
         """``node`` and ``community``, once no node would move or moves gain nothing."""
-        # A link of no weight to itself lets every node see its own community among the choices.
-        degrees = self.nodes.select("node", "degree")
-        choices = stage(
-            self.hubs.join(self.links.where("node != other"), degrees, "node").unionByName(
-                degrees.selectExpr("node", "node AS other", "0L AS weight", "degree")
-            )
-        )
-        state = degrees.withColumn("community", F.col("node"))
-        steps, reached, idle = StagedSteps(choices.sparkSession), -1.0, 0
+        crowded = self.nodes.where(F.col("links") > _MAX_TASK_LINKS / 2).orderBy(F.desc("links"))
+        hubs = dict(crowded.limit(MAX_HOT_KEYS).select("node", "degree").collect())
+        state, communities = self.nodes.selectExpr("node", "degree", "node AS community"), self.size
+        steps, reached, idle = StagedSteps(state.sparkSession), -1.0, 0
         for sweep in count():
             state, before = steps.advance(
-                self._sweep(choices, state, sweep),
+                self._sweep(state, communities, hubs, sweep),
                 restless=F.count_if("restless"),
                 inside=F.sum("inside") + self.inside,
                 squares=F.sum(F.col("degree").cast("decimal(18)") * F.col("own_volume")),
+                # The members' shares of a community add up to one, and no sweep founds a new one.
+                communities=F.sum(F.col("degree") / F.col("own_volume")),
             )
             modularity = self._modularity(before)
             gain = modularity - reached
@@ -103,42 +143,38 @@ class _Level:
             is_flat = idle == _RESTS_ONCE_IN if idle else gain < _MIN_SWEEP_GAIN * abs(modularity)
             if is_flat or not before["restless"]:
                 break
-            reached = modularity
+            reached, communities = modularity, before["communities"]
         return state.select("node", "community")
 
     def merged(self, assignment: DataFrame) -> _Level:
         """The graph whose nodes are the communities of this one."""
-        links = self.hubs.join(self.links, assignment, "node")
-        links = self.hubs.join(links, assignment.toDF("other", "other_community"), "other")
+        links = self._with_lists(assignment).selectExpr(
+            "community AS other_community", "inline(arrays_zip(others, weights)) AS (node, weight)"
+        )
+        links = self.hot.join(links, assignment.hint("merge"), "node")
         summed = links.groupBy("community", "other_community").sum("weight")
-        return _Level(summed.toDF("node", "other", "weight"))
+        return _Level(stage(summed.toDF("node", "other", "weight")))
 
     def _modularity(self, sums: dict) -> float:
         return (sums["inside"] or 0) / self.total - int(sums["squares"] or 0) / self.total**2
 
-    def _sweep(self, choices: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
+    def _with_lists(self, nodes: DataFrame) -> DataFrame:
+        """Bring one row per node to that node's lists, which stay where they are."""
+        copies = self.hot.copied(nodes, "node", "part") if self.hot.parts else nodes
+        copies = copies.repartition(self.tasks, *self.keys)
+        return self.lists.join(copies.hint("shuffle_hash"), self.keys)
+
+    def _sweep(self, state: DataFrame, communities: float, hubs: dict, sweep: int) -> DataFrame:
         """Each node's next ``community``, and what it had in the one that it was in."""
         volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        placed = state.selectExpr("node AS other", "community")
-        placed = salted_join(placed, volumes, "community", at_most=self.size)
-        gain = f"weight - degree / {self.total} * (volume - if(is_own, degree, 0))"
+        placed = state.select("node", "community")
+        if communities <= _MAX_BROADCAST_VOLUMES:
+            placed = placed.join(F.broadcast(volumes), "community")
+        else:
+            placed = salted_join(placed, volumes.hint("merge"), "community", at_most=self.size)
         rests = f"pmod(hash(node), {_RESTS_ONCE_IN}) = {sweep % _RESTS_ONCE_IN}"
-        offers = self.hubs.join(choices, placed, "other")
-        offers = offers.withColumn("is_own", F.expr("node = other")).drop("other")
-        # All offers to a node meet in one task, which passes on the best. A hub gets several tasks.
-        task = ["node", "part"] if self.hubs.parts else ["node"]
         return (
-            self.hubs.dealt(offers, "node", "part", by="community")
-            .repartition(*task)
-            .groupBy(*task, "degree", "community", "volume")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
-            .groupBy("node", "degree")
-            .agg(
-                F.expr(f"max_by(community, ({gain}, is_own, -community)) AS best"),
-                F.expr("max(community) FILTER (WHERE is_own) AS own"),
-                F.expr("max(weight) FILTER (WHERE is_own) AS inside"),
-                F.expr("max(volume) FILTER (WHERE is_own) AS own_volume"),
-            )
+            best_offers(self._with_lists(placed), self.total, hubs, self.tasks)
             .selectExpr("*", f"if({rests}, own, best) AS community", "best != own AS restless")
             .drop("best", "own")
         )
