@@ -17,7 +17,7 @@ from shelfmark.operators.staging import scratch_path
 from shelfmark.operators.versions import latest_rows
 from shelfmark.session import run_concurrently
 from shelfmark.sources.filesystem import child
-from shelfmark.sources.parquet import read_back, write_partitioned
+from shelfmark.sources.parquet import read_back, write_parquet
 from shelfmark.sources.tables import read_tables, union_all
 
 DOMAIN = "domain_id"
@@ -40,7 +40,8 @@ def extract_domains(
     placed = latest_rows(works).join(domains, main_topic_id() == F.col("_topic")).drop("_topic")
 
     def store(table: str, rows: DataFrame) -> DataFrame:
-        write_partitioned(rows, child(output, table), DOMAIN)
+        # Domains are few and large. Tasks of the session's usual size spread each over the cluster.
+        write_parquet(rows.hint("rebalance", DOMAIN), child(output, table), DOMAIN)
         # A folder name cannot tell an empty id from null, and no null is written.
         return read_back(rows, child(output, table)).fillna({DOMAIN: ""})
 
