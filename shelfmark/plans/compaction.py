@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.literals import literal_table
+from shelfmark.session import separate_union_tasks
 from shelfmark.sources.filesystem import Location, Usage, require_separate
 from shelfmark.sources.parquet import NULL_PARTITION, YEAR, read_back, write_parquet
 from shelfmark.sources.schemas import WORKS_SCHEMA
 from shelfmark.sources.tables import read_all_columns, union_all
 
 MAX_FILE_BYTES = 256 << 20
+# A year that fills more than this share of a file is worth a scan and a task of its own.
+_SMALL_YEAR_SHARE = 1 / 64
 
 
 def compact_years(
@@ -22,8 +26,8 @@ def compact_years(
     """Copy works to ``output`` in as few files per year as ``max_file_bytes`` allows.
 
     The source is not touched, so a stopped compaction loses nothing; point the table at the
-    output once this returns. A year that needs several files is merged without a shuffle, so only
-    the years that fit into one file each are moved between executors.
+    output once this returns. Each file is merged by a task of its own, without a shuffle. Only very
+    small years are moved between executors, to share tasks.
 
     Returns per year its ``rows``, ``distinct_ids``, ``files_before`` and ``files_after``.
     """
@@ -31,15 +35,15 @@ def compact_years(
     before = _usage_by_year(spark, source)
     works = read_all_columns(spark, source) if before else spark.createDataFrame([], WORKS_SCHEMA)
 
-    small, large = works, []
-    for year, usage in before.items():
-        if usage.size > max_file_bytes:
-            of_year = F.col(YEAR).eqNullSafe(year)
+    small_bytes = max_file_bytes * _SMALL_YEAR_SHARE
+    small = {year: usage.size for year, usage in before.items() if usage.size <= small_bytes}
+    large = []
+    for year, usage in sorted(before.items(), key=lambda entry: -entry[1].size):
+        if year not in small:
             files = min(usage.files, math.ceil(usage.size / max_file_bytes))
-            large.append(works.where(of_year).coalesce(files))
-            small = small.where(~of_year)
-    tasks = max(1, min(len(before), spark.sparkContext.defaultParallelism))
-    write_parquet(union_all([small.repartition(tasks, YEAR), *large]), output, YEAR)
+            large.append(works.where(F.col(YEAR).eqNullSafe(year)).coalesce(files))
+    with separate_union_tasks(spark):
+        write_parquet(union_all([*large, _dealt_by_size(works, small, small_bytes)]), output, YEAR)
 
     after = _usage_by_year(spark, output)
     files = literal_table(
@@ -56,6 +60,24 @@ def compact_years(
     )
 
 
+def _dealt_by_size(works: DataFrame, sizes: dict[int | None, int], task_bytes: float) -> DataFrame:
+    """The works of the years in ``sizes``, dealt out to tasks by whole years, largest first."""
+    spark = works.sparkSession
+    cores = min(len(sizes), spark.sparkContext.defaultParallelism)
+    tasks = max(1, cores, math.ceil(sum(sizes.values()) / task_bytes))
+    turns = zip(sorted(sizes, key=sizes.get, reverse=True), cycle(range(tasks)))
+    is_listed = F.col(YEAR).isin([year for year in sizes if year is not None])
+    return (
+        works.where(is_listed | F.col(YEAR).isNull() if None in sizes else is_listed)
+        .join(
+            F.broadcast(literal_table(spark, turns, "_year int, _task int")),
+            F.col(YEAR).eqNullSafe(F.col("_year")),
+        )
+        .repartitionById(tasks, "_task")
+        .drop("_year", "_task")
+    )
+
+
 def _usage_by_year(spark: SparkSession, path: str) -> dict[int | None, Usage]:
     table = Location(spark, path)
     if not table.exists():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -90,6 +90,14 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
                 del _OVERRIDDEN[spark, key]
 
 
+def separate_union_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, each part of a union keeps its own tasks.
+
+    Otherwise Spark has one task work through all parts that are partitioned alike.
+    """
+    return temporary_setting(spark, "spark.sql.unionOutputPartitioning", "false")
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
