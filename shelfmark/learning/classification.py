@@ -1,7 +1,8 @@
 """Telling a work's field from its title, to fill it in for works without topics.
 
 The model is multinomial naive Bayes. It is a table with a row per word that is joined to the
-titles, so every word counts however many there are.
+titles, so every word counts however many there are. The rows of the commonest words are broadcast,
+and all others are met by a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,13 @@ from shelfmark.functions.text import folded, words
 from shelfmark.learning.splits import is_train, split
 from shelfmark.operators.relations import current_with_field
 from shelfmark.operators.skew import salted_join
-from shelfmark.operators.staging import stage_counting
+from shelfmark.operators.staging import stage, stage_counting
+from shelfmark.session import shuffle_tasks
 from shelfmark.sources.tables import read_tables
 
 _SMOOTHING = 0.3
+# Pairs of a word and a field, about 20 MB. It decides where words are looked up, never the result.
+_MAX_BROADCAST_USES = 500_000
 
 
 def classify_work_field(works: DataFrame, topics: DataFrame) -> DataFrame:
@@ -29,8 +33,10 @@ def classify_work_field(works: DataFrame, topics: DataFrame) -> DataFrame:
         .select(F.col("id").alias("work_id"), split("field_id").alias("split"), "field_id", "words")
     )
     train = titled.where(is_train())
-    fields = train.groupBy("field_id").agg(
-        F.count("*").alias("titles"), F.sum(F.array_size("words")).alias("length")
+    fields, n_fields = stage_counting(
+        train.groupBy("field_id").agg(
+            F.count("*").alias("titles"), F.sum(F.array_size("words")).alias("length")
+        )
     )
     # How much likelier the word is in the field than one that the field has never used.
     lift = _summable(F.log1p(F.col("count") / _SMOOTHING)).alias("lift")
@@ -39,13 +45,11 @@ def classify_work_field(works: DataFrame, topics: DataFrame) -> DataFrame:
         .groupBy("word", "field_id")
         .count()
         .groupBy("word")
-        .agg(F.collect_list(F.struct("field_id", lift)).alias("uses"))
+        .agg(F.collect_list(F.struct("field_id", lift)).alias("uses"), F.sum("count").alias("seen"))
     )
 
-    occurrences = titled.select("work_id", F.explode("words").alias("word"))
-    # Each title's lifts are added up in the task that holds it, so only words are shuffled.
     evidence = (
-        salted_join(occurrences, model.hint("merge"), "word", at_most=titles)
+        _word_uses(titled, model, _MAX_BROADCAST_USES // max(n_fields, 1), titles)
         .groupBy("work_id")
         .agg(F.count("*").alias("known"), F.flatten(F.collect_list("uses")).alias("uses"))
         .select("work_id", "known", F.inline("uses"))
@@ -55,7 +59,7 @@ def classify_work_field(works: DataFrame, topics: DataFrame) -> DataFrame:
     unused_word = F.log(_SMOOTHING / (F.col("length") + _SMOOTHING * max(vocabulary, 1)))
     score = F.log("titles") + F.col("known") * unused_word + F.col("lift")
     best = (
-        salted_join(evidence, fields, "field_id", at_most=titles)
+        evidence.join(F.broadcast(fields), "field_id")
         .groupBy("work_id")
         .agg(F.min_by("field_id", F.struct(-score, "field_id")).alias("best"))
     )
@@ -70,6 +74,27 @@ def run_classify_work_field(spark: SparkSession, root: str) -> DataFrame:
     return classify_work_field(*read_tables(spark, root, "works", "topics"))
 
 
+def _word_uses(titled: DataFrame, model: DataFrame, n_common: int, titles: int) -> DataFrame:
+    """``work_id`` and ``uses`` for every known word of a title, all of them in one task.
+
+    Common words are used by most fields, so their long lists are added only after the shuffle.
+    """
+    commonest = model.select("word", "seen").orderBy(F.desc("seen"), "word").limit(n_common)
+    common = stage(model.join(F.broadcast(commonest), "word", "left_semi"))
+    occurrences = titled.select("work_id", F.explode("words").alias("word"))
+    rare = occurrences.join(F.broadcast(common.select("word")), "word", "left_anti")
+    return (
+        salted_join(rare, model.hint("merge"), "word", at_most=titles)
+        .select("work_id", F.col("uses").alias("rare_uses"))
+        .unionByName(titled.select("work_id", "words"), allowMissingColumns=True)
+        .repartition(shuffle_tasks(titled.sparkSession), "work_id")
+        .withColumn("word", F.explode_outer("words"))
+        .join(F.broadcast(common), "word", "left")
+        .select("work_id", F.coalesce("uses", "rare_uses").alias("uses"))
+        .where(F.col("uses").isNotNull())
+    )
+
+
 def _summable(value: Column) -> Column:
     """A decimal, so that sums do not depend on the order of adding and equal titles agree."""
     return value.cast("decimal(8, 6)")
