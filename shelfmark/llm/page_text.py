@@ -27,7 +27,7 @@ from shelfmark.llm.neighbours import with_neighbours
 from shelfmark.llm.tokens import by_portions
 from shelfmark.operators.numbering import with_places_in_groups, with_row_numbers
 from shelfmark.operators.skew import salted_join
-from shelfmark.operators.staging import StagedParts, stage, stage_counting
+from shelfmark.operators.staging import StagedInPlace, StagedParts, stage, stage_counting
 
 # A neighbour with the same headline that holds this share of a page's text is a copy of it.
 COPY_SHARE = 0.8
@@ -82,21 +82,21 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
         return pa.array(results, result_type)
 
     address = [urls.host().alias("host"), urls.path().alias("path"), "page_id"]
-    parsed, count = stage_counting(
+    parsed = StagedInPlace(
         pages.select("url", *address, by_portions(parse, _PAGE_TYPE, "html").alias("page"))
         .select("url", "host", "path", "page_id", "page.*")
         .withColumn("digest", F.xxhash64("outline"))
     )
     distinct = (
-        parsed.where(F.col("host") != "")
+        parsed.rows.where(F.col("host") != "")
         .groupBy(*_CONTENT)
         .agg(F.min(F.struct("path", "page_id")).alias("first"), F.first("outline").alias("outline"))
     )
     ordered = stage(distinct.orderBy("host", "first", "digest").drop("first"))
-    aligned = stage(_alignments(with_row_numbers(ordered, "position"), reach, count))
+    aligned = stage(_alignments(with_row_numbers(ordered, "position"), reach, parsed.count))
     result = F.arrow_udf(difference, _RESULT_TYPE)("lines", "alignments")
     return (
-        salted_join(parsed.drop("path", "outline"), aligned, _CONTENT, "left", at_most=count)
+        parsed.with_results(aligned, _CONTENT)
         .select("page_id", "url", result.alias("result"))
         .select("page_id", "url", "result.*")
     )

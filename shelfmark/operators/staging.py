@@ -13,13 +13,18 @@ from contextlib import contextmanager
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.errors import ShelfmarkError
+from shelfmark.operators.skew import salted_join
+from shelfmark.session import shuffle_tasks
 from shelfmark.sources.filesystem import TemporaryFolder, child
 
+# A stretch has up to 2,048 rows.
+_STRETCH_BITS = 11
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without it."""
@@ -61,6 +66,44 @@ def stage_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFr
     return staged, measured["count"]
 
 
+class StagedInPlace:
+    """Bulky ``rows``, staged so that results about them can be added without shuffling them.
+
+    Each stretch of consecutive rows is stored in one bucket, and the results travel to the buckets.
+    Spark keeps buckets only for named tables, so the catalog lists this one while it is written.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        name = f"spark_catalog.default.shelfmark_{uuid.uuid4().hex}"
+        self._buckets = shuffle_tasks(spark)
+        stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
+        writer = rows.withColumn("_bucket", stretch).write.bucketBy(self._buckets, "_bucket")
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark, "stage"), compression="zstd")
+        try:
+            # While the column is qualified by the table's name, a union forgets its buckets.
+            self._stored = spark.table(name).withColumnRenamed("_bucket", "_stretch")
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+        self.rows = self._stored.drop("_stretch")
+        self.count = self.rows.count()
+
+    def with_results(self, results: DataFrame, keys: list[str]) -> DataFrame:
+        """Like a left join of ``rows`` to ``results``, which has at most one row per key."""
+        places = self._stored.select("_stretch", *keys).distinct()
+        packed = results.select(*keys, F.struct(results.drop(*keys).columns).alias("_result"))
+        sent = salted_join(places, packed, keys, at_most=self.count)
+        sent = sent.repartition(self._buckets, "_stretch")
+        # A window is content with buckets by one of its keys, whereas a join would shuffle by all.
+        result = F.first("_result", ignorenulls=True).over(Window.partitionBy("_stretch", *keys))
+        return (
+            self._stored.unionByName(sent, allowMissingColumns=True)
+            .withColumn("_found", result)
+            .where(F.col("_result").isNull())
+            .select(*self.rows.columns, "_found.*")
+        )
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for models that need the partitions and the order within them kept."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)

@@ -7,8 +7,10 @@ from hypothesis import strategies as st
 from shelfmark.llm.html_lines import page_lines
 from shelfmark.llm.page_text import common_subsequence, extract_main_text
 from shelfmark.operators.literals import literal_table
+from shelfmark.session import temporary_setting
 from tests.comparing import assert_rows
 from tests.llm.builders import LONG_TEXT, prose, with_clashing_columns
+from tests.traffic import rows_and_shuffled_bytes
 
 # Nothing in these two says what is furniture, so only differencing can tell.
 FLAT = "<p>Welcome to {site}<p>{title}<p>{first}<p>Subscribe to {site}!<p>{second}<p>&copy; {site}"
@@ -85,6 +87,19 @@ def test_a_page_looks_past_all_longer_pages_that_hold_it(spark):
     assert_rows(found.where("page_id = 0").select("text"), [(text,)])
 
 
+def test_the_texts_of_pages_are_never_shuffled(spark):
+    bodies = [prose(number, 3_000) for number in range(100)]
+    rows = [(n, f"https://a.example/{n}", f"<p>Welcome<p>{body}") for n, body in enumerate(bodies)]
+    tables = spark.catalog.listTables("default")
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found, shuffled = rows_and_shuffled_bytes(
+            spark, lambda: extract_main_text(pages(spark, rows))
+        )
+    assert [row.text for row in sorted(found)] == bodies
+    assert 0 < shuffled < sum(map(len, bodies)) / 10
+    assert spark.catalog.listTables("default") == tables
+
+
 def test_odd_pages_give_what_text_they_have(spark):
     expected = {
         (1, "https://a.example/", None): "",
