@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.staging import stage_counting
+from shelfmark.session import separate_union_tasks, temporary_setting
 from shelfmark.sources.tables import union_all
 
 # Within a job each wave hands its partitioning to the next, and all share one shuffle of the edges.
 WAVES_PER_JOB = 5
+# The waves of a job share the cores. Their tasks are merged only up to about a million values.
+_TASK_SETTING, _TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
 
 
 def waves(start: DataFrame, advance: Callable[[DataFrame], DataFrame], last: int) -> DataFrame:
@@ -19,6 +22,7 @@ def waves(start: DataFrame, advance: Callable[[DataFrame], DataFrame], last: int
 
     It ends after wave ``last``, or earlier with the first empty wave.
     """
+    spark = start.sparkSession
     finished, wave, number = [start.withColumn("wave", F.lit(0))], start, 0
     while number < last:
         chain = []
@@ -26,7 +30,9 @@ def waves(start: DataFrame, advance: Callable[[DataFrame], DataFrame], last: int
             wave, number = advance(wave), number + 1
             chain.append(wave.withColumn("wave", F.lit(number)))
         is_newest = F.col("wave") == number
-        staged, newest_rows = stage_counting(union_all(chain), is_newest)
+        # Spark sizes tasks for one wave, so none of them may be given its part of all the waves.
+        with separate_union_tasks(spark), temporary_setting(spark, _TASK_SETTING, _TASK_BYTES):
+            staged, newest_rows = stage_counting(union_all(chain), is_newest)
         finished.append(staged)
         if not newest_rows:
             break
