@@ -24,4 +24,5 @@ def test_only_namesakes_who_share_a_partner_are_listed(spark, monkeypatch):
     assert_rows(
         found.select("work_id", "predicted_author_id"), [(f"W{n}-3", f"A{n}") for n in people]
     )
-    assert max(sizes) == len(people)
+    # Each asking name meets the two names on its byline, and then a single namesake.
+    assert sizes == [2 * len(people), len(people)]
